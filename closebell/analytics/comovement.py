@@ -46,7 +46,8 @@ def linked_groups(
 
     series = _return_series(prices, stocks)
     schema = "stock_symbol string, reaches string, links bigint"
-    found = materialize(_compare_blocks(series, count_and_connect, schema, least_days, block_stocks))
+    compared = _compare_blocks(series, count_and_connect, schema, least_days, block_stocks)
+    found = materialize(compared)
     roots = connected_components(found.select("stock_symbol", "reaches"))
     evidence = (
         series.selectExpr("stock_symbol", "stock_symbol AS reaches", "0L AS links")
@@ -83,7 +84,7 @@ def closest_peers(
     schema = "stock_symbol string, peer_symbol string, shared_days bigint, correlation double"
     series = _return_series(prices, stocks)
     found = _compare_blocks(series, best_in_blocks, schema, least_days, block_stocks)
-    order = [F.desc("correlation"), F.asc("peer_symbol")]
+    order = ["correlation DESC", "peer_symbol"]
     return top_rows(found, ["stock_symbol"], order, count, "peer_rank").select(
         "stock_symbol", "peer_rank", "peer_symbol", "shared_days", "correlation"
     )
@@ -93,7 +94,7 @@ def _return_series(prices: DataFrame, stocks: DataFrame) -> DataFrame:
     """One row per stock with its sector and its daily returns, a list bounded by the calendar."""
     point = "named_struct('day', unix_date(trade_date), 'value', double(daily_change_pct))"
     series = summarize(
-        closing_prices(prices, "daily_change_pct"),
+        closing_prices(prices),
         ["stock_symbol"],
         returns=f"collect_list({point}) FILTER (WHERE daily_change_pct IS NOT NULL)",
     )

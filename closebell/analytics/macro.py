@@ -11,6 +11,7 @@ from closebell.marts.signals import IS_STRONG
 
 RATES = ("usd", "interest")
 REGIME_DAYS = 30
+MOST_BROADCAST_DAYS = 100_000
 
 
 class RateCalendar:
@@ -19,7 +20,8 @@ class RateCalendar:
     An observation is known once its day has come and it has been published. Among those known,
     the newest observed day counts, in its last revision. Placeholders that are not a finite
     rate above 0 are ignored. The calendar has one row per day whatever the number of
-    observations or stocks, so it is broadcast and the rows it is joined to are not shuffled.
+    observations or stocks. Unless stray dates make it span centuries it is broadcast, so that
+    the rows it is joined to are not shuffled.
     """
 
     def __init__(self, observations: DataFrame, rates: Sequence[str] = RATES):
@@ -27,15 +29,14 @@ class RateCalendar:
         usable = with_sql(
             observations.where(f"{wanted} AND rate > 0 AND {is_finite('rate')}"),
             known_from="greatest(obs_date, date(published_at))",
+            observation="struct(obs_date, published_at, obs_id, rate)",
         )
-        last_news = usable.selectExpr("max(known_from)").first()[0]
+        first_news, last_news = usable.selectExpr("min(known_from)", "max(known_from)").first()
+        self._is_small = not last_news or (last_news - first_news).days < MOST_BROADCAST_DAYS
         self._last_day = day_literal(last_news) if last_news else "CAST(NULL AS date)"
-        news = summarize(
-            usable, ["series", "known_from"], newest="max(struct(obs_date, published_at, obs_id, rate))"
-        )
         along = "OVER (PARTITION BY series ORDER BY known_from)"
         periods = with_sql(
-            news,
+            summarize(usable, ["series", "known_from"], newest="max(observation)"),
             known=f"max(newest) {along}",
             known_to=f"coalesce(date_sub(lead(known_from) {along}, 1), {self._last_day})",
         )
@@ -50,16 +51,17 @@ class RateCalendar:
         )
 
     def attach(self, rows: DataFrame, days_earlier: int = 0, prefix: str = "") -> DataFrame:
-        """Add ``NAME_rate`` and ``NAME_obs_date`` as known some days before each ``trade_date``."""
+        """Add ``NAME_rate`` and ``NAME_obs_date`` as known some days before each trade date."""
         days = self._days.toDF("_day", *(prefix + name for name in self._days.columns[1:]))
         day = f"least(date_sub(trade_date, {days_earlier}), {self._last_day})"
-        return with_sql(rows, _day=day).join(F.broadcast(days), "_day", "left").drop("_day")
+        calendar = F.broadcast(days) if self._is_small else days
+        return with_sql(rows, _day=day).join(calendar, "_day", "left").drop("_day")
 
 
-def with_rate_history(rows: DataFrame, observations: DataFrame, days: int = REGIME_DAYS) -> DataFrame:
-    """Add the rates known on each trade date and, prefixed ``earlier_``, ``days`` before it."""
+def with_rate_history(rows: DataFrame, observations: DataFrame) -> DataFrame:
+    """Add the rates known on each trade date and, as ``earlier_*``, ``REGIME_DAYS`` before."""
     calendar = RateCalendar(observations)
-    return calendar.attach(calendar.attach(rows), days, "earlier_")
+    return calendar.attach(calendar.attach(rows), REGIME_DAYS, "earlier_")
 
 
 def signals_with_rates(daily: DataFrame, observations: DataFrame) -> DataFrame:
@@ -81,8 +83,8 @@ def uncontradicted_signals(daily: DataFrame, observations: DataFrame) -> DataFra
 
 def in_dollars(prices: DataFrame, observations: DataFrame) -> DataFrame:
     """Each close and turnover in dollars, with the growth since the stock's previous close."""
-    closes = closing_prices(prices, "last_price", "trade_turnover")
-    converted = RateCalendar(observations, ["usd"]).attach(closes).selectExpr(
+    closes = RateCalendar(observations, ["usd"]).attach(closing_prices(prices))
+    converted = closes.selectExpr(
         *DAILY_KEYS,
         "usd_rate",
         f"{ratio('last_price', 'usd_rate')} AS price_usd",

@@ -13,22 +13,24 @@ from closebell.marts.staging import stage_prices
 
 def crossovers(prices: DataFrame) -> DataFrame:
     """The days on which the 5-day average changes sides of a complete 20-day average."""
-    closes, history = closing_prices(prices, "last_price", "trade_volume", "daily_change_pct"), DAILY_SERIES.window()
-    rolled = closes.withColumns(
+    history = DAILY_SERIES.window()
+    rolled = closing_prices(prices).withColumns(
         {**features.rolling_columns(history), "seen": F.row_number().over(history)}
     )
-    sided = with_sql(
-        rolled.where("seen >= 20 AND sma_5 != sma_20"), direction="IF(sma_5 > sma_20, 'up', 'down')"
-    )
-    crossed = with_sql(sided, previous=f"lag(direction) {BY_DAY}").where("direction != previous")
-    return features.with_volume_surge(crossed).select(
-        *DAILY_KEYS, "direction", "sma_5", "sma_20", "volume_surge_ratio"
+    considered = rolled.where("seen >= 20 AND sma_5 != sma_20").selectExpr(
+        *DAILY_KEYS,
+        "IF(sma_5 > sma_20, 'up', 'down') AS direction",
+        "sma_5",
+        "sma_20",
+        f"{features.VOLUME_SURGE_RATIO} AS volume_surge_ratio",
     )
+    compared = with_sql(considered, previous=f"lag(direction) {BY_DAY}")
+    return compared.where("direction != previous").drop("previous")
 
 
 def close_breaks(prices: DataFrame) -> DataFrame:
     """The days on which the exchange's previous close is over 1% away from the stored one."""
-    compared = closing_prices(prices, "last_price", "prev_close").selectExpr(
+    compared = closing_prices(prices).selectExpr(
         *DAILY_KEYS,
         f"lag(trade_date) {BY_DAY} AS prior_date",
         f"lag(last_price) {BY_DAY} AS prior_price",
@@ -70,9 +72,8 @@ def gaps(prices: DataFrame) -> DataFrame:
 
 def weekly(prices: DataFrame) -> DataFrame:
     """Weekly bars. A high or low of 0 marks a day without trades and is passed over."""
-    figures = ["open_price", "day_high", "day_low", "last_price", "trade_volume", "trade_turnover"]
     return summarize(
-        with_sql(closing_prices(prices, *figures), week_start="trunc(trade_date, 'week')"),
+        with_sql(closing_prices(prices), week_start="trunc(trade_date, 'week')"),
         ["stock_symbol", "week_start"],
         days="count(*)",
         week_open="min_by(open_price, trade_date) FILTER (WHERE open_price IS NOT NULL)",
@@ -85,8 +86,8 @@ def weekly(prices: DataFrame) -> DataFrame:
 
 
 def risk_profiles(prices: DataFrame, stocks: DataFrame, indices: DataFrame) -> DataFrame:
-    """Each stock's volatility, worst drawdown and measured sector beta, beside the published one."""
-    closes = features.with_stock(closing_prices(prices, "last_price", "daily_change_pct"), stocks)
+    """Each stock's volatility, worst drawdown, and its measured and published beta."""
+    closes = features.with_stock(closing_prices(prices), stocks)
     peaked = with_sql(closes, peak=f"max(last_price) {BY_DAY}")
     paired = with_sql(
         features.with_index(peaked, closing_indices(indices)),
@@ -117,8 +118,9 @@ def caps_as_known(prices: DataFrame, lookups: DataFrame) -> DataFrame:
     caps = latest_lookups(fetched, "trade_date").selectExpr(
         "symbol AS stock_symbol", "trade_date", "struct(fetched_at, market_cap_total) AS lookup"
     )
-    events = closing_prices(prices, "trade_turnover").unionByName(caps, allowMissingColumns=True)
-    # The default frame includes all rows of the same date, so a day's lookup counts for its close.
+    closes = closing_prices(prices).select(*DAILY_KEYS, "trade_turnover")
+    events = closes.unionByName(caps, allowMissingColumns=True)
+    # The default frame includes all rows of a date, so a day's lookup counts for its close.
     carried = with_sql(events, known=f"last(lookup, true) {BY_DAY}").where("lookup IS NULL")
     return carried.selectExpr(
         *DAILY_KEYS,

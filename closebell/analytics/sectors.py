@@ -3,8 +3,16 @@
 from pyspark.sql import DataFrame
 
 from closebell.functions.sql import ratio, summarize, with_sql
-from closebell.marts.daily import closing_indices, closing_prices
+from closebell.marts.daily import (
+    DAILY_KEYS,
+    INDEX_ORDER,
+    PRICE_ORDER,
+    closing_prices,
+    counted_closes,
+)
 from closebell.marts.features import index_figures, with_stock
+from closebell.marts.staging import stage_indices, stage_prices
+from closebell.operators.ranking import summarize_last
 from closebell.schemas import UNKNOWN
 
 SECTOR_DAY = ["sector", "trade_date"]
@@ -29,15 +37,16 @@ def breadth(daily: DataFrame) -> DataFrame:
 
 def index_reconciliation(prices: DataFrame, stocks: DataFrame, indices: DataFrame) -> DataFrame:
     """Per sector and day: the index snapshots that its stocks join to, and both turnovers."""
-    closes = _with_named_sector(with_stock(closing_prices(prices, "trade_turnover"), stocks))
+    turnovers = stage_prices(prices).select(*DAILY_KEYS, *PRICE_ORDER, "trade_turnover")
     traded = summarize(
-        closes,
+        _with_named_sector(with_stock(counted_closes(turnovers), stocks)),
         SECTOR_DAY,
         stocks="count(*)",
         price_snapshots="sum(snapshots)",
         stock_turnover="sum(trade_turnover)",
     )
-    published = index_figures(closing_indices(indices), "trade_date", "index_snapshots")
+    figures = index_figures(stage_indices(indices), "trade_date", "extracted_at")
+    published = summarize_last(figures, SECTOR_DAY, INDEX_ORDER, index_snapshots="count(*)")
     return traded.join(published, SECTOR_DAY, "left").selectExpr(
         *traded.columns,
         "coalesce(index_snapshots, 0) AS index_snapshots",
@@ -48,7 +57,7 @@ def index_reconciliation(prices: DataFrame, stocks: DataFrame, indices: DataFram
 
 def return_tails(prices: DataFrame, stocks: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """The bad, typical and good daily return per sector and month, to a rank of 1 / accuracy."""
-    returns = closing_prices(prices, "daily_change_pct").where("daily_change_pct IS NOT NULL")
+    returns = closing_prices(prices).where("daily_change_pct IS NOT NULL")
     rows = with_sql(
         _with_named_sector(with_stock(returns, stocks)), month_start="trunc(trade_date, 'month')"
     )

@@ -1,9 +1,8 @@
 """Daily lists of the stocks most worth a look."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from closebell.functions.sql import summarize, with_sql
+from closebell.functions.sql import summarize
 from closebell.operators.ranking import top_rows
 from closebell.sources.workspace import materialize
 
@@ -14,9 +13,9 @@ def strongest_buys(daily: DataFrame, count: int = 10) -> DataFrame:
     Alpha is compared at six decimals, so that rounding noise does not decide a tie.
     """
     buys = daily.where("algorithmic_signal = 'STRONG_BUY'")
-    groups, order = ["trade_date", "market_cap_segment"], [F.desc("lead"), F.asc("stock_symbol")]
-    picks = top_rows(with_sql(buys, lead="round(alpha_vs_sector, 6)"), groups, order, count, "pick_rank")
-    return picks.select(
+    groups = ["trade_date", "market_cap_segment"]
+    order = ["round(alpha_vs_sector, 6) DESC", "stock_symbol"]
+    return top_rows(buys, groups, order, count, "pick_rank").select(
         *groups, "pick_rank", "stock_symbol", "last_price", "alpha_vs_sector", "volume_surge_ratio"
     )
 
@@ -25,7 +24,6 @@ def highest_forecasts(forecasts: DataFrame, count: int = 10) -> DataFrame:
     """Per date, the stocks with the highest prediction, and how many there were to pick from."""
     shown = ["stock_symbol", "algorithmic_signal", "prediction"]
     rows = materialize(forecasts.select("trade_date", *shown))
-    order = [F.desc("prediction"), F.asc("stock_symbol")]
-    picks = top_rows(rows, ["trade_date"], order, count, "pick_rank")
-    candidates = summarize(rows, ["trade_date"], candidates="count(*)")
-    return picks.join(candidates, "trade_date").select("trade_date", "pick_rank", "candidates", *shown)
+    picks = top_rows(rows, ["trade_date"], ["prediction DESC", "stock_symbol"], count, "pick_rank")
+    counted = picks.join(summarize(rows, ["trade_date"], candidates="count(*)"), "trade_date")
+    return counted.select("trade_date", "pick_rank", "candidates", *shown)

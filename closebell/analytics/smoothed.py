@@ -12,7 +12,7 @@ RANGE_DAYS = 14
 
 def smoothed_indicators(prices: DataFrame) -> DataFrame:
     """Each close's exponential price averages and average true range, over its whole history."""
-    closes = closing_prices(prices, "last_price", "day_high", "day_low")
+    closes = closing_prices(prices)
     averages = {f"ema_{days}": 2 / (days + 1) for days in AVERAGE_ROWS}
     inputs = with_sql(closes, prev_close_val=f"lag(last_price) {BY_DAY}").selectExpr(
         *DAILY_KEYS,

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 
 from closebell.functions import json_values
 from closebell.functions.sql import finite, names_where, summarize, with_sql
-from closebell.operators.ranking import last_rows
+from closebell.operators.ranking import summarize_last
 from closebell.operators.spans import unchanged_spans
+from closebell.schemas import TEXT_WIDTHS
 from closebell.sources.workspace import materialize
 
 # Where a response keeps each figure: its section and key, as the exchange spells them.
@@ -30,28 +31,23 @@ def checked_lookups(responses: DataFrame) -> DataFrame:
     rows = with_sql(rows, envelope=json_values.members("document", *SECTIONS))
     rows = with_sql(rows, **{section: _section(section) for section in SECTIONS})
     written = {name: ".".join(source) for name, source in METADATA_SOURCES.items()}
-    rows = with_sql(rows, **{f"{name}_kind": json_values.kind(written[name]) for name in METADATA})
-
-    def read_as(name: str, kind: str, data_type: str) -> str:
-        return f"IF({name}_kind = '{kind}', try_cast({written[name]} AS {data_type}), NULL)"
-
     rows = with_sql(
         rows,
-        isin=read_as("isin", "string", "string"),
-        beta_value=read_as("beta_value", "number", "double"),
-        market_cap_total=read_as("market_cap_total", "number", "double"),
-        issued_quantity=read_as("issued_quantity", "number", "double"),
+        isin=json_values.text(written["isin"]),
+        beta_value=json_values.number(written["beta_value"]),
+        market_cap_total=json_values.number(written["market_cap_total"]),
+        issued_quantity=json_values.number(written["issued_quantity"]),
     )
     rows = with_sql(
         rows,
-        isin="IF(length(isin) <= 20, isin, NULL)",
+        isin=f"IF(length(isin) <= {TEXT_WIDTHS['isin']}, isin, NULL)",
         beta_value=finite("beta_value"),
         market_cap_total=finite("market_cap_total"),
         issued_quantity=json_values.whole_number(written["issued_quantity"], "issued_quantity"),
     )
-    bad_parts = {name: f"envelope.{name} IS NOT NULL AND {name} IS NULL" for name in SECTIONS}
+    bad_parts = {name: f"{name} IS NULL AND envelope.{name} IS NOT NULL" for name in SECTIONS}
     for name in METADATA:
-        bad_parts[name] = f"{name} IS NULL AND {name}_kind NOT IN ('absent', 'null')"
+        bad_parts[name] = f"{name} IS NULL AND {json_values.is_given(written[name])}"
     faults = f"""CASE WHEN http_status IS DISTINCT FROM 200 THEN 'http_error'
         WHEN envelope IS NULL THEN 'malformed' ELSE {names_where(bad_parts)} END"""
     checked = json_values.computed_once(rows, "faults", faults)
@@ -65,7 +61,7 @@ def usable_lookups(responses: DataFrame) -> DataFrame:
 
 def latest_lookups(lookups: DataFrame, *within: str) -> DataFrame:
     """Each symbol's newest lookup, overall or per value of the ``within`` columns."""
-    return last_rows(lookups, ["symbol", *within], LOOKUP_ORDER)
+    return summarize_last(lookups, ["symbol", *within], LOOKUP_ORDER)
 
 
 def lookup_failures(checked: DataFrame) -> DataFrame:

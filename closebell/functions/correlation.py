@@ -22,7 +22,9 @@ def return_matrix(series: pa.ChunkedArray) -> np.ndarray:
     return matrix
 
 
-def correlate(left: np.ndarray, right: np.ndarray, least_days: int) -> tuple[np.ndarray, np.ndarray]:
+def correlate(
+    left: np.ndarray, right: np.ndarray, least_days: int
+) -> tuple[np.ndarray, np.ndarray]:
     """For each left and right row: the number of shared days, and Pearson's r over just those.
 
     The correlation is NaN with fewer than ``least_days``, or if either row is constant on them.
@@ -38,7 +40,8 @@ def correlate(left: np.ndarray, right: np.ndarray, least_days: int) -> tuple[np.
         r = (shared * (x @ y.T) - sum_x * sum_y) / np.sqrt(spread_x * spread_y)
     r[~eligible] = np.nan
     # Where a spread nearly cancels out, sums cannot tell a flat series from an almost flat one.
-    doubtful = (spread_x < CANCELLATION_LIMIT * squares_x) | (spread_y < CANCELLATION_LIMIT * squares_y)
+    doubtful = spread_x < CANCELLATION_LIMIT * squares_x
+    doubtful |= spread_y < CANCELLATION_LIMIT * squares_y
     for row, column in np.argwhere(eligible & doubtful):
         days = in_left[row] * in_right[column] > 0
         a, b = left[row, days], right[column, days]

@@ -43,41 +43,57 @@ def computed_once(rows: DataFrame, column: str, expression: str) -> DataFrame:
     return rows.selectExpr("*", f"explode(array({expression})) AS {column}")
 
 
-def kind(value: str) -> str:
-    """'string', 'number', 'boolean', 'null', 'array' or 'object'; 'absent' for SQL null."""
-    return f"""CASE left(coalesce(schema_of_variant({value}), ''), 3)
-        WHEN 'DEC' THEN 'number' WHEN 'BIG' THEN 'number' WHEN 'STR' THEN 'string'
-        WHEN 'DOU' THEN 'number' WHEN 'VOI' THEN 'null' WHEN 'BOO' THEN 'boolean'
-        WHEN 'ARR' THEN 'array' WHEN 'OBJ' THEN 'object' ELSE 'absent' END"""
-
-
 def members(value: str, *keys: str) -> str:
     """A struct with the named members of an object, as variants; null if it is no object."""
     declared = ", ".join(f"{key}: variant" for key in keys)
     return f"try_cast({value} AS struct<{declared}>)"
 
 
-def trimmed(value: str) -> str:
-    """A scalar's text without outer Unicode white space."""
-    blanks = "".join(map(chr, WHITE_SPACE))
-    return f"btrim(CAST({value} AS string), '{blanks}')"
+def kind(value: str) -> str:
+    """'string', 'number', 'boolean', 'null', 'array' or 'object'."""
+    return f"""CASE left(schema_of_variant({value}), 4)
+        WHEN 'STRI' THEN 'string' WHEN 'BOOL' THEN 'boolean' WHEN 'VOID' THEN 'null'
+        WHEN 'ARRA' THEN 'array' WHEN 'OBJE' THEN 'object' ELSE 'number' END"""
+
 
+def is_given(value: str) -> str:
+    """Whether the value is neither absent nor null."""
+    return f"({value} IS NOT NULL AND NOT is_variant_null({value}))"
 
-def coerced_number(value: str, value_kind: str) -> str:
-    """A double from a number, a boolean or a string that spells a number; else null."""
-    return f"""CASE
-        WHEN {value_kind} IN ('number', 'boolean') THEN try_cast({value} AS double)
-        WHEN {value_kind} = 'string'
-        THEN try_cast(regexp_extract({trimmed(value)}, '{NUMERAL}', 0) AS double) END"""
+
+def text(value: str) -> str:
+    """The content of a JSON string; null for any other kind."""
+    return f"IF(schema_of_variant({value}) = 'STRING', string({value}), NULL)"
+
+
+def trimmed(string: str) -> str:
+    """A SQL string without outer Unicode white space."""
+    return f"btrim({string}, '{''.join(map(chr, WHITE_SPACE))}')"
+
+
+def number(value: str) -> str:
+    """A JSON number as a double; null for any other kind."""
+    is_other_scalar = f"schema_of_variant({value}) IN ('STRING', 'BOOLEAN')"
+    return f"IF({is_other_scalar}, NULL, try_cast({value} AS double))"
+
+
+def coerced_number(value: str, its_text: str) -> str:
+    """A double from a number, a boolean or a string that spells a number; else null.
+
+    ``its_text`` is the trimmed ``text`` of the value. It is matched against a pattern because
+    Spark's cast would also accept spellings such as '1d' and '0x1p3'.
+    """
+    return f"""CASE WHEN {its_text} IS NULL THEN try_cast({value} AS double)
+        WHEN {its_text} RLIKE '{NUMERAL}' THEN double({its_text}) END"""
 
 
-def whole_number(value: str, number: str) -> str:
-    """The value as a bigint if it is whole and fits, given also as the double ``number``.
+def whole_number(value: str, its_double: str) -> str:
+    """The value as a bigint if it is whole and fits; else null.
 
     Doubles lose digits beyond 2**53, so larger values are read again from their text.
     """
-    exact = f"try_cast({trimmed(value)} AS decimal(38, 18))"
+    exact = f"try_cast({trimmed(f'string({value})')} AS decimal(38, 18))"
     return f"""CASE
-        WHEN {number} != rint({number}) OR abs({number}) > 1e19 THEN NULL
-        WHEN abs({number}) < 1e15 THEN bigint({number})
-        WHEN {number} IS NOT NULL AND {exact} % 1 = 0 THEN try_cast({exact} AS bigint) END"""
+        WHEN {its_double} IS NULL OR {its_double} % 1 != 0 OR abs({its_double}) > 1e19 THEN NULL
+        WHEN abs({its_double}) < 1e15 THEN bigint({its_double})
+        WHEN {exact} % 1 = 0 THEN try_cast({exact} AS bigint) END"""

@@ -5,6 +5,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def with_sql(rows: DataFrame, /, **expressions: str) -> DataFrame:
@@ -18,6 +19,12 @@ def summarize(rows: DataFrame, keys: Iterable[str], /, **aggregates: str) -> Dat
     return rows.groupBy(*keys).agg(*columns)
 
 
+def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The schema's columns, under its spelling of their names and cast to its types."""
+    casts = (f"CAST({field.name} AS {field.dataType.simpleString()})" for field in schema)
+    return rows.selectExpr(*casts).toDF(*schema.names)
+
+
 def is_finite(value: str) -> str:
     """False for NaN, which Spark orders above infinity, and for both infinities."""
     return f"abs({value}) < double('inf')"
@@ -44,6 +51,13 @@ def day_literal(day: date | str) -> str:
     return f"DATE'{day}'"
 
 
+def day_range(day: str, since: date | None, before: date | None) -> str:
+    """Whether a day lies from ``since`` up to but excluding ``before``; either may be open."""
+    bounds = {">=": since, "<": before}
+    tests = [f"{day} {sign} {day_literal(bound)}" for sign, bound in bounds.items() if bound]
+    return " AND ".join(tests) or "true"
+
+
 def time_literal(moment: datetime | None) -> str:
     """A wall-clock time as a SQL constant that no session time zone can shift."""
     return f"TIMESTAMP_NTZ'{moment}'" if moment else "CAST(NULL AS TIMESTAMP_NTZ)"

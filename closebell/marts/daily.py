@@ -1,40 +1,44 @@
 """One row per stock and day, the base of all day-by-day analysis.
 
-Snapshots are reduced to each day's last by an aggregate, which absorbs a heavily polled stock
-before the shuffle. After that the calendar bounds every stock's series, so plain windows by
-symbol stay balanced.
+Snapshots are reduced to each day's last before they are shuffled, which absorbs a heavily
+polled stock. After that the calendar bounds every stock's series, so plain windows by symbol
+stay balanced.
 """
 
 from pyspark.sql import DataFrame
 
 from closebell.marts import features
-from closebell.marts.signals import trade_signals
-from closebell.marts.staging import stage_indices, stage_prices
-from closebell.operators.ranking import last_rows
+from closebell.marts.signals import MART_KEYS, trade_signals
+from closebell.marts.staging import stage_indices, staged_columns, usable_prices
+from closebell.operators.ranking import last_rows, summarize_last
 from closebell.operators.series import Series
 
 DAILY_KEYS = ("stock_symbol", "trade_date")
 DAILY_SERIES = Series("stock_symbol", ("trade_date",), serial="fact_id")
 BY_DAY = "OVER (PARTITION BY stock_symbol ORDER BY trade_date)"
 
+# What makes one snapshot of a day later than another.
+PRICE_ORDER = ("extracted_at", "fact_id")
+INDEX_ORDER = ("extracted_at", "sector_id")
 
-def closing_prices(prices: DataFrame, *columns: str) -> DataFrame:
-    """Each stock's last staged snapshot of every day, and the day's number of ``snapshots``.
 
-    Naming the staged ``columns`` that are needed keeps the others out of the scan and shuffle.
-    """
-    order = ["extracted_at", "fact_id"]
-    staged = stage_prices(prices).where("stock_symbol IS NOT NULL")
-    if columns:
-        staged = staged.selectExpr(*DAILY_KEYS, *order, *columns)
-    return last_rows(staged, DAILY_KEYS, order, snapshots="count(*)").drop("extracted_at")
+def closing_prices(prices: DataFrame) -> DataFrame:
+    """Each stock's last usable snapshot of every day, staged."""
+    named = usable_prices(prices).where("stock_symbol IS NOT NULL")
+    closes = last_rows(named, ["trade_date", "stock_symbol"], PRICE_ORDER)
+    return staged_columns(closes).drop("extracted_at")
+
+
+def counted_closes(staged: DataFrame) -> DataFrame:
+    """The closing rows among staged prices, each with its day's number of ``snapshots``."""
+    named = staged.where("stock_symbol IS NOT NULL")
+    closes = summarize_last(named, DAILY_KEYS, PRICE_ORDER, snapshots="count(*)")
+    return closes.drop("extracted_at")
 
 
 def closing_indices(indices: DataFrame) -> DataFrame:
-    """Each index's last return and turnover of every day, and its ``index_snapshots``."""
-    staged = stage_indices(indices).drop("index_code", "index_value", "sector_volume")
-    keys, order = ["sector_name", "trade_date"], ["extracted_at", "sector_id"]
-    return last_rows(staged, keys, order, index_snapshots="count(*)").drop("extracted_at")
+    """Each index's last snapshot of every day, staged."""
+    return last_rows(stage_indices(indices), ["trade_date", "sector_name"], INDEX_ORDER)
 
 
 def signals_of_closes(closes: DataFrame, stocks: DataFrame, index_closes: DataFrame) -> DataFrame:
@@ -45,8 +49,8 @@ def signals_of_closes(closes: DataFrame, stocks: DataFrame, index_closes: DataFr
     """
     listed = features.with_stock(closes, stocks)
     rolled = listed.withColumns(features.rolling_columns(DAILY_SERIES.window()))
-    joined = features.with_index(features.with_volume_surge(rolled), index_closes)
-    return trade_signals(features.with_ratios(joined), keys=())
+    joined = features.with_index(rolled, index_closes)
+    return trade_signals(features.with_ratios(joined)).drop(*MART_KEYS)
 
 
 def daily_mart(prices: DataFrame, stocks: DataFrame, indices: DataFrame) -> DataFrame:

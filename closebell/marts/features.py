@@ -9,7 +9,6 @@ from closebell.operators.series import Series
 AVERAGE_ROWS = (5, 20, 50)
 ACTIVITY_ROWS = 20
 LOOKBACK_ROWS = max(*AVERAGE_ROWS, ACTIVITY_ROWS) - 1
-SURGE_THRESHOLD = "1.2"
 
 # Staged prices, and the same after the index join, which may repeat a price.
 PRICE_SERIES = Series("stock_symbol", ("trade_date", "fact_id"), serial="fact_id")
@@ -27,6 +26,8 @@ METRIC_COLUMNS = """
 TRUE_RANGE = """double(greatest(
     day_high - day_low, abs(day_high - prev_close_val), abs(day_low - prev_close_val)))"""
 
+VOLUME_SURGE_RATIO = ratio("double(trade_volume) * volume_count", "volume_sum")
+
 SECTOR_FEATURES = {
     "alpha_vs_sector": "double(daily_change_pct) - sector_daily_return_pct",
     "sector_turnover_share": ratio("trade_turnover", "total_sector_turnover"),
@@ -40,7 +41,7 @@ def stock_features(prices: DataFrame, stocks: DataFrame, indices: DataFrame) ->
     """
     joined = with_index(with_stock(prices, stocks), indices)
     rolled = JOINED_SERIES.with_window(joined, rolling_columns, before=LOOKBACK_ROWS)
-    return with_ratios(with_volume_surge(rolled)).selectExpr(*METRIC_COLUMNS, "is_volume_surge")
+    return with_ratios(rolled).selectExpr(*METRIC_COLUMNS)
 
 
 def with_stock(rows: DataFrame, stocks: DataFrame) -> DataFrame:
@@ -68,9 +69,9 @@ def index_figures(indices: DataFrame, *also: str) -> DataFrame:
 def rolling_columns(history: WindowSpec) -> dict[str, Column]:
     """All window columns. They share one ordering, so Spark computes them in a single pass.
 
-    Prices are summed as whole cents and divided once, which makes comparing an average with a
-    price or another average exact: a flat series never looks like a trend. Volumes are summed
-    as two 32-bit halves, which cannot overflow and is several times faster than decimals.
+    Cents and shares are summed as whole numbers, which doubles hold exactly up to 2**53, and
+    each sum is divided only once. So a flat series never looks like a trend, and a volume of
+    exactly 1.2 times its average never looks like more.
     """
 
     def over_last(count: int, aggregate: str) -> Column:
@@ -78,7 +79,7 @@ def rolling_columns(history: WindowSpec) -> dict[str, Column]:
 
     seen = F.row_number().over(history)
     averages = {
-        f"sma_{count}": over_last(count, "sum(bigint(last_price * 100))")
+        f"sma_{count}": over_last(count, "sum(rint(double(last_price) * 100))")
         / (F.least(seen, F.lit(count)) * 100)
         for count in AVERAGE_ROWS
     }
@@ -86,27 +87,11 @@ def rolling_columns(history: WindowSpec) -> dict[str, Column]:
         "prev_close_val": F.lag("last_price").over(history),
         **averages,
         "rolling_volatility_20d": over_last(ACTIVITY_ROWS, "stddev_samp(daily_change_pct)"),
-        "_volumes": over_last(ACTIVITY_ROWS, "count(trade_volume)"),
-        "_upper": over_last(ACTIVITY_ROWS, "sum(trade_volume >> 32)"),
-        "_lower": over_last(ACTIVITY_ROWS, f"sum(trade_volume & {2**32 - 1})"),
+        "volume_sum": over_last(ACTIVITY_ROWS, "sum(double(trade_volume))"),
+        "volume_count": over_last(ACTIVITY_ROWS, "count(trade_volume)"),
     }
 
 
-def with_volume_surge(rolled: DataFrame) -> DataFrame:
-    """Compare the volume with its average. ``is_volume_surge`` is decided without rounding."""
-    rows = with_sql(
-        rolled,
-        _total=f"CAST(_upper AS decimal(12, 0)) * {2**32} + _lower",
-        _scaled="CAST(trade_volume AS decimal(19, 0)) * CAST(_volumes AS decimal(2, 0))",
-    )
-    return with_sql(
-        rows,
-        avg_vol_20d=ratio("_total", "_volumes"),
-        volume_surge_ratio=ratio("_scaled", "_total"),
-        is_volume_surge=f"sign(_scaled - {SURGE_THRESHOLD} * _total) * sign(_total) > 0",
-    ).drop("_volumes", "_upper", "_lower", "_total", "_scaled")
-
-
 def with_ratios(rows: DataFrame) -> DataFrame:
     """Add the features that need no further history: ranges, gaps, liquidity and alpha."""
     day_range = "day_high - day_low"
@@ -117,6 +102,8 @@ def with_ratios(rows: DataFrame) -> DataFrame:
         price_range_proximity=f"IF(day_high = day_low, 0D, {place_in_range})",
         true_range=TRUE_RANGE,
         opening_gap_pct=ratio("open_price - prev_close_val", "prev_close_val"),
+        avg_vol_20d=ratio("volume_sum", "volume_count"),
+        volume_surge_ratio=VOLUME_SURGE_RATIO,
         avg_value_per_trade=ratio("trade_turnover", "trade_count"),
         turnover_to_mcap_ratio=ratio("trade_turnover", "market_cap_total"),
         **SECTOR_FEATURES,

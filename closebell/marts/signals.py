@@ -1,6 +1,5 @@
 """The signal mart: a rule-based trade signal and a size segment for every feature row."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -9,16 +8,11 @@ from closebell.functions.sql import day_literal, ratio, with_sql
 from closebell.marts.features import LOOKBACK_ROWS, PRICE_SERIES, stock_features
 from closebell.marts.staging import stage_indices, stage_prices
 from closebell.operators.lookback import rows_with_lookback
+from closebell.schemas import SIGNALS
 from closebell.sources.workspace import materialize
 from closebell.warehouse.store import MarketStore
 
 MART_KEYS = ("fact_id", "sector_id")
-SIGNAL_COLUMNS = """
-    stock_symbol trade_date sector last_price daily_change_pct opening_gap_pct alpha_vs_sector
-    sma_5 sma_20 sma_50 trend_momentum_ratio true_range rolling_volatility_20d
-    price_range_proximity trade_volume volume_surge_ratio sector_turnover_share
-    avg_value_per_trade algorithmic_signal market_cap_segment
-""".split()
 
 # Each segment with the market cap that a stock must exceed to be in it, in local money.
 CAP_SEGMENTS = {"MEGA_CAP": 50e9, "LARGE_CAP": 10e9, "MID_CAP": 2e9}
@@ -28,26 +22,27 @@ IS_STRONG = "algorithmic_signal IN ('STRONG_BUY', 'STRONG_SELL')"
 
 # The side of the 20-row average sets the direction. A volume surge that comes with a move
 # beyond the sector's, in that direction, makes the signal strong.
-SIGNAL = """CASE sign(double(last_price) - sma_20)
-    WHEN 1 THEN IF(is_volume_surge AND alpha_vs_sector > 0, 'STRONG_BUY', 'BULLISH_HOLD')
-    WHEN -1 THEN IF(is_volume_surge AND alpha_vs_sector < 0, 'STRONG_SELL', 'BEARISH_HOLD')
+IS_SURGE = "volume_surge_ratio > 1.2D"
+SIGNAL = f"""CASE sign(double(last_price) - sma_20)
+    WHEN 1 THEN IF({IS_SURGE} AND alpha_vs_sector > 0, 'STRONG_BUY', 'BULLISH_HOLD')
+    WHEN -1 THEN IF({IS_SURGE} AND alpha_vs_sector < 0, 'STRONG_SELL', 'BEARISH_HOLD')
     ELSE 'NEUTRAL' END"""
 
 
 def cap_segment(market_cap: str) -> str:
     """SQL for the size segment. A stock whose market cap is unknown counts as small."""
-    steps = " ".join(f"WHEN {market_cap} > {cap} THEN '{name}'" for name, cap in CAP_SEGMENTS.items())
-    return f"CASE {steps} ELSE '{SMALLEST_SEGMENT}' END"
+    steps = [f"WHEN {market_cap} > {cap} THEN '{name}'" for name, cap in CAP_SEGMENTS.items()]
+    return f"CASE {' '.join(steps)} ELSE '{SMALLEST_SEGMENT}' END"
 
 
-def trade_signals(features: DataFrame, keys: Sequence[str] = MART_KEYS) -> DataFrame:
-    """The mart's columns for some feature rows, after their ``keys``."""
+def trade_signals(features: DataFrame) -> DataFrame:
+    """The mart's rows for some feature rows."""
     return with_sql(
         features,
         trend_momentum_ratio=ratio("sma_5 - sma_20", "sma_20"),
         algorithmic_signal=SIGNAL,
         market_cap_segment=cap_segment("market_cap_total"),
-    ).selectExpr(*keys, *SIGNAL_COLUMNS)
+    ).selectExpr(*SIGNALS.names)
 
 
 def signal_mart(prices: DataFrame, stocks: DataFrame, indices: DataFrame) -> DataFrame:
@@ -56,12 +51,15 @@ def signal_mart(prices: DataFrame, stocks: DataFrame, indices: DataFrame) -> Dat
 
 
 def signals_since(warehouse: MarketStore, since: date) -> DataFrame:
-    """The mart's rows from a date on, computed from no more history than their windows reach."""
-    prices = rows_with_lookback(
-        lambda *days: stage_prices(warehouse.prices.read(*days)), PRICE_SERIES, since, LOOKBACK_ROWS
-    )
-    indices = stage_indices(warehouse.indices.read())
-    features = stock_features(materialize(prices), warehouse.stocks.read(), indices)
+    """The mart's rows from a date on, computed from only the history that their windows reach."""
+
+    def staged(start: date | None, end: date | None) -> DataFrame:
+        return stage_prices(warehouse.prices.read(start, end))
+
+    prices = materialize(rows_with_lookback(staged, PRICE_SERIES, since, LOOKBACK_ROWS))
+    earliest = prices.selectExpr("min(trade_date)").first()[0]
+    indices = stage_indices(warehouse.indices.read(earliest or since))
+    features = stock_features(prices, warehouse.stocks.read(), indices)
     return trade_signals(features.where(f"trade_date >= {day_literal(since)}"))
 
 

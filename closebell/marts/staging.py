@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from closebell.functions.sql import finite
+from closebell.functions.sql import finite, with_sql
 
 # The least price that no longer rounds into decimal(12, 2). NaN and infinity are above it too.
 PRICE_LIMIT = "9999999999.995D"
@@ -14,9 +14,20 @@ def stage_prices(prices: DataFrame) -> DataFrame:
     Values that are not finite or do not fit become null. ``extracted_at`` is kept so that a
     day's snapshots can still be ordered.
     """
-    return prices.where(f"price > 0 AND price < {PRICE_LIMIT}").selectExpr(
+    return staged_columns(usable_prices(prices))
+
+
+def usable_prices(prices: DataFrame) -> DataFrame:
+    """The rows that staging keeps, with their ``stock_symbol`` and ``trade_date``."""
+    usable = prices.where(f"price > 0 AND price < {PRICE_LIMIT}")
+    return with_sql(usable, stock_symbol="symbol", trade_date="date(extracted_at)")
+
+
+def staged_columns(usable: DataFrame) -> DataFrame:
+    """The staged form of ``usable_prices``. Rounding is costly, so thin the rows out first."""
+    return usable.selectExpr(
         "fact_id",
-        "symbol AS stock_symbol",
+        "stock_symbol",
         f"{_money('price')} AS last_price",
         f"{_money('open_price')} AS open_price",
         f"{_money('high')} AS day_high",
@@ -26,7 +37,7 @@ def stage_prices(prices: DataFrame) -> DataFrame:
         f"{finite('turnover')} AS trade_turnover",
         "trade_count",
         "try_cast(change_percentage AS decimal(12, 4)) AS daily_change_pct",
-        "date(extracted_at) AS trade_date",
+        "trade_date",
         "extracted_at",
     )
 
@@ -61,5 +72,6 @@ def _money(column: str) -> str:
 
 
 def _view(staged: DataFrame, name: str) -> DataFrame:
-    staged.drop("extracted_at").createOrReplaceTempView(name)
-    return staged.sparkSession.table(name)
+    view = staged.drop("extracted_at")
+    view.createOrReplaceTempView(name)
+    return view

@@ -48,10 +48,13 @@ def labelled_days(
     return _with_split(complete_rows(labelled, features), cutoff, label_known_on="target_date")
 
 
-def z_scores(scaled: DataFrame, columns: Sequence[str], features: Sequence[str] = FEATURES) -> DataFrame:
-    """Some columns of scaled rows, then each standardized feature as ``z_NAME``, then ``split``."""
+def z_scores(
+    scaled: DataFrame, columns: Sequence[str], features: Sequence[str] = FEATURES
+) -> DataFrame:
+    """Some columns of scaled rows, each standardized feature as ``z_NAME``, and ``split``."""
     values = [f"_z[{place}] AS z_{name}" for place, name in enumerate(features)]
-    return scaled.withColumn("_z", vector_to_array("features")).selectExpr(*columns, *values, "split")
+    unpacked = scaled.withColumn("_z", vector_to_array("features"))
+    return unpacked.selectExpr(*columns, *values, "split")
 
 
 def _with_split(rows: DataFrame, cutoff: date, label_known_on: str) -> DataFrame:

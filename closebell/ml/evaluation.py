@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import ElementwiseProduct
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebell.functions.sql import summarize, with_sql
+from closebell.functions.sql import ratio, summarize, with_sql
 from closebell.ml.datasets import FEATURES
 from closebell.ml.model import Forecaster
+from closebell.operators.ranking import top_rows
 
 
 def rmse(forecast: str = "prediction") -> str:
@@ -27,20 +27,16 @@ def errors_by_segment(forecasts: DataFrame, baseline: float | None) -> DataFrame
 
     Without a baseline there were no train rows, and neither error means anything.
     """
-    columns = ["market_cap_segment", "target", "prediction"]
-    rows = forecasts.selectExpr(*columns, "true AS is_row")
-    # A row that counts for nothing keeps the total present when there are no test rows.
-    filler = rows.sparkSession.range(1).select()
-    segments = rows.unionByName(filler, allowMissingColumns=True).withColumns(
-        {
-            "market_cap_segment": F.expr("explode(array_compact(array(market_cap_segment, 'ALL')))"),
-            "baseline": F.lit(baseline).cast("double"),
-        }
+    rows = forecasts.selectExpr(
+        "explode(array(market_cap_segment, 'ALL')) AS market_cap_segment", "target", "prediction"
     )
+    # A row without a forecast keeps the total present when there are no test rows.
+    total = rows.sparkSession.sql("SELECT 'ALL' AS market_cap_segment")
+    rows = rows.unionByName(total, allowMissingColumns=True)
     return summarize(
-        segments,
+        rows.withColumn("baseline", F.lit(baseline).cast("double")),
         ["market_cap_segment"],
-        test_rows="count(is_row)",
+        test_rows="count(prediction)",
         labelled_rows="count(target)",
         baseline_rmse=rmse("baseline"),
         rmse=rmse("IF(baseline IS NULL, NULL, prediction)"),
@@ -50,30 +46,24 @@ def errors_by_segment(forecasts: DataFrame, baseline: float | None) -> DataFrame
 def masking_importances(forecaster: Forecaster, test: DataFrame) -> DataFrame:
     """How much the error grows when each feature is held at its mean, from one pass."""
     names, trees = forecaster.features, forecaster.trees
-    labelled = test.where("target IS NOT NULL").select("target", *names)
-    rows = trees.transform(forecaster.scaling.transform(labelled))
-    for name in names:
-        keep = Vectors.dense([float(other != name) for other in names])
-        mask = ElementwiseProduct(scalingVec=keep, inputCol="features", outputCol="masked")
-        columns = {trees.featuresCol: "masked", trees.predictionCol: f"without_{name}"}
-        rows = trees.transform(mask.transform(rows), columns).drop("masked")
-    masked = ", ".join(
-        f"struct({rmse()} - {rmse(f'without_{name}')} AS gain, '{name}' AS feature, "
-        f"{rmse(f'without_{name}')} AS error)"
-        for name in names
+    scaled = forecaster.scaling.transform(test.where("target IS NOT NULL").select("target", *names))
+    copies = trees.transform(scaled).select(
+        "target",
+        F.col("prediction").alias("base"),
+        vector_to_array("features").alias("scores"),
+        F.posexplode(F.lit(names)).alias("place", "feature"),
     )
+    masked = array_to_vector(F.expr("transform(scores, (score, i) -> IF(i = place, 0D, score))"))
     errors = summarize(
-        rows, [], labelled_rows="count(*)", base_rmse=rmse(), ranked=f"sort_array(array({masked}))"
-    )
-    listed = errors.where("labelled_rows > 0").selectExpr("*", "posexplode(ranked) AS (place, one)")
-    return listed.selectExpr(
-        "one.feature",
-        "labelled_rows",
-        "base_rmse",
-        "one.error AS masked_rmse",
-        "one.error - base_rmse AS importance",
-        "place + 1 AS importance_rank",
+        trees.transform(copies.withColumn("features", masked)),
+        ["feature"],
+        labelled_rows="count(*)",
+        base_rmse=rmse("base"),
+        masked_rmse=rmse(),
+        importance=f"{rmse()} - {rmse('base')}",
     )
+    ranking = ["importance DESC", "feature"]
+    return top_rows(errors, ["labelled_rows"], ranking, len(names), "importance_rank")
 
 
 def describe_features(labelled: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -85,6 +75,7 @@ def describe_features(labelled: DataFrame, features: Sequence[str] = FEATURES) -
     paired = "FILTER (WHERE target IS NOT NULL)"
     both_vary = f"min(target) < max(target) AND min(value) {paired} < max(value) {paired}"
     spreads = f"stddev_pop(target) * stddev_pop(value) {paired}"
+    correlation = ratio("covar_pop(value, target)", spreads)
     return summarize(
         splits,
         ["feature", "split"],
@@ -93,5 +84,5 @@ def describe_features(labelled: DataFrame, features: Sequence[str] = FEATURES) -
         stddev_value="stddev_samp(value)",
         min_value="min(value)",
         max_value="max(value)",
-        target_correlation=f"IF({both_vary}, try_divide(covar_pop(value, target), {spreads}), NULL)",
+        target_correlation=f"IF({both_vary}, {correlation}, NULL)",
     )

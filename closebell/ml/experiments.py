@@ -4,32 +4,37 @@ import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
-from functools import partial, reduce
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import GBTRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebell.functions.sql import day_literal
+from closebell.functions.sql import day_literal, summarize, with_sql
+from closebell.marts.daily import DAILY_KEYS
+from closebell.ml.cells import weighted_cells
 from closebell.ml.datasets import FEATURES
-from closebell.ml.evaluation import rmse
 from closebell.ml.model import Forecaster, TreeSettings, fit_forecaster, fit_scaling, fit_trees
-from closebell.ml.registry import Registry
-from closebell.session import concurrently
+from closebell.ml.registry import RETURN_MODEL, Registry
+from closebell.session import for_each
 from closebell.sources.workspace import materialize
 
-TUNED_MODEL = "next_return_tuned"
+TUNED_MODEL = f"{RETURN_MODEL}_tuned"
 VALIDATION_START = date(2026, 3, 1)
 
 
 @dataclass(frozen=True)
-class _Trial:
+class Trial:
+    """The errors of one choice of settings; None where there are no rows to measure them on."""
+
     max_depth: int
     boosting_rounds: int
     fit_rmse: float | None
     validation_rmse: float | None
 
     @property
-    def merit(self) -> tuple[float, int, int]:
+    def cost(self) -> tuple[float, int, int]:
+        """What the best trial has least of: validation error, then size."""
         return self.validation_rmse or 0.0, self.max_depth, self.boosting_rounds
 
 
@@ -46,43 +51,24 @@ def tune(
     The last part of the train period serves for validation, so the test period stays unseen.
     A shorter ensemble is the start of a longer one, so each depth needs only one fit.
     """
-    spark, start = train.sparkSession, day_literal(validation_start)
-    rows = materialize(train.select("stock_symbol", "trade_date", "target", "target_date", *features))
-    is_fit, is_validation = f"target_date < {start}", f"trade_date >= {start}"
-    fit_rows, validation_rows, baseline = rows.selectExpr(
-        f"count_if({is_fit})",
-        f"count_if({is_validation})",
-        f"avg(double(target)) FILTER (WHERE {is_fit})",
-    ).first()
-    scaling = fit_scaling(rows.where(is_fit), features)
-    fit, validation = (scaling.transform(rows.where(part)) for part in (is_fit, is_validation))
-
-    def try_depth(depth: int) -> list[_Trial]:
-        trees = fit_trees(fit, len(features), TreeSettings(max(lengths), depth))
-
-        def errors(scaled: DataFrame, count: int) -> list[float | None]:
-            if not count:
-                return [None] * len(lengths)
-            squared = trees.evaluateEachIteration(scaled, "squared")
-            return [math.sqrt(squared[length - 1]) for length in lengths]
-
-        measured = zip(lengths, errors(fit, fit_rows), errors(validation, validation_rows))
-        return [_Trial(depth, *figures) for figures in measured]
-
-    by_depth = concurrently(spark, *(partial(try_depth, depth) for depth in depths))
-    trials = [trial for group in by_depth for trial in group]
-    best = min(trials, key=lambda trial: trial.merit)
+    start = day_literal(validation_start)
+    parts = [f"target_date < {start} AS is_fit", f"trade_date >= {start} AS is_validation"]
+    rows = materialize(train.selectExpr("target", *features, *parts))
+    scaling = fit_scaling(rows.where("is_fit"), features)
+    fit, validation = (scaling.transform(rows.where(part)) for part in ("is_fit", "is_validation"))
+    cells = weighted_cells(fit, len(features))
+
+    def try_depth(depth: int) -> dict[Trial, GBTRegressionModel]:
+        trees = fit_trees(cells, TreeSettings(max(lengths), depth))
+        errors = (_errors_by_length(trees, part, lengths) for part in (fit, validation))
+        return {Trial(depth, *figures): trees for figures in zip(lengths, *errors)}
+
+    trials = reduce(dict.__or__, for_each(train.sparkSession, try_depth, depths))
+    best = min(trials, key=lambda trial: trial.cost)
     settings = TreeSettings(best.boosting_rounds, best.max_depth)
-    winner = Forecaster(scaling, fit_trees(fit, len(features), settings))
-    registry.save(TUNED_MODEL, winner, **asdict(settings), validation_rmse=best.validation_rmse)
-
-    baseline_rmse = validation.selectExpr(rmse(f"{baseline or 0.0!r}D")).first()[0]
-    shared = {"fit_rows": fit_rows, "validation_rows": validation_rows, "baseline_rmse": baseline_rmse}
-    return spark.createDataFrame(
-        [{**asdict(trial), **shared, "is_best": trial is best} for trial in trials],
-        """max_depth int, boosting_rounds int, fit_rows bigint, validation_rows bigint,
-        baseline_rmse double, fit_rmse double, validation_rmse double, is_best boolean""",
-    )
+    trees = trials[best] if best.boosting_rounds == max(lengths) else fit_trees(cells, settings)
+    registry.save(TUNED_MODEL, Forecaster(scaling, trees), **(asdict(settings) | asdict(best)))
+    return _tuning_report(rows, list(trials), best)
 
 
 def walk_forward(
@@ -92,37 +78,57 @@ def walk_forward(
     settings: TreeSettings = TreeSettings(),
 ) -> DataFrame:
     """Forecast each of the latest months with a model fitted only to labels known before it."""
-    rows = materialize(
-        labelled.selectExpr(
-            "stock_symbol",
-            "trade_date",
-            "trunc(trade_date, 'month') AS fold_start",
-            "target",
-            "target_date",
-            *features,
-        )
-    )
+    kept = [*DAILY_KEYS, *features, "target", "target_date"]
+    rows = materialize(labelled.selectExpr(*kept, "trunc(trade_date, 'month') AS fold_start"))
 
     def report(forecasts: DataFrame, train_rows: int) -> DataFrame:
-        return forecasts.selectExpr(
-            "stock_symbol",
-            "trade_date",
-            "fold_start",
-            f"{train_rows}L AS train_rows",
-            "target",
-            "prediction",
-        )
+        counted = f"{train_rows}L AS train_rows"
+        return forecasts.selectExpr(*DAILY_KEYS, "fold_start", counted, "target", "prediction")
 
-    nothing = report(rows.limit(0).withColumn("prediction", F.lit(0.0)), 0)
+    nothing = report(with_sql(rows.where("false"), prediction="0D"), 0)
 
     def run_fold(month: date) -> DataFrame:
         past = rows.where(f"target IS NOT NULL AND target_date < {day_literal(month)}")
         count = past.count()
         if not count:
             return nothing
-        fold = rows.where(f"fold_start = {day_literal(month)}")
-        return report(fit_forecaster(past, features, settings).forecast(fold), count)
+        forecaster = fit_forecaster(past, fit_scaling(past, features), settings)
+        return report(forecaster.forecast(rows.where(f"fold_start = {day_literal(month)}")), count)
 
-    months = rows.select("fold_start").distinct().orderBy(F.desc("fold_start")).take(folds)
-    results = concurrently(rows.sparkSession, *(partial(run_fold, month) for (month,) in months))
+    latest = rows.select("fold_start").distinct().orderBy(F.desc("fold_start")).take(folds)
+    results = for_each(rows.sparkSession, run_fold, [row.fold_start for row in latest])
     return reduce(DataFrame.unionByName, results, nothing)
+
+
+def _errors_by_length(
+    trees: GBTRegressionModel, scaled: DataFrame, lengths: Sequence[int]
+) -> list[float | None]:
+    if scaled.isEmpty():
+        return [None] * len(lengths)
+    squared = trees.evaluateEachIteration(scaled, "squared")
+    return [math.sqrt(squared[length - 1]) for length in lengths]
+
+
+def _tuning_report(rows: DataFrame, trials: Sequence[Trial], best: Trial) -> DataFrame:
+    """A constant forecast's squared error is the targets' variance plus its squared bias."""
+
+    def line(trial: Trial) -> Column:
+        return F.struct(
+            F.lit(trial.max_depth).alias("max_depth"),
+            F.lit(trial.boosting_rounds).alias("boosting_rounds"),
+            F.lit(trial.fit_rmse).cast("double").alias("fit_rmse"),
+            F.lit(trial.validation_rmse).cast("double").alias("validation_rmse"),
+            F.lit(trial == best).alias("is_best"),
+        )
+
+    fitted, held_out = (f"IF({part}, double(target), NULL)" for part in ("is_fit", "is_validation"))
+    totals = summarize(
+        rows,
+        [],
+        fit_rows="count_if(is_fit)",
+        validation_rows="count_if(is_validation)",
+        baseline_rmse=f"sqrt(var_pop({held_out}) + pow(avg({held_out}) - avg({fitted}), 2))",
+    )
+    return totals.select("*", F.inline(F.array(*map(line, trials)))).select(
+        "max_depth", "boosting_rounds", *totals.columns, "fit_rmse", "validation_rmse", "is_best"
+    )

@@ -1,25 +1,16 @@
 """Fitting and applying the scaling and the boosted trees."""
 
-import logging
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from closebell.ml.cells import MOST_LEVELS, weighted_cells
 from closebell.ml.datasets import FEATURES, complete_rows
 
-log = logging.getLogger(__name__)
-
-ROW_IDENTITY = ("stock_symbol", "trade_date", "fact_id", "sector_id")
-FEWEST_ROWS_PER_TASK = 25_000
-MOST_ROWS_PER_TASK = 2_000_000
-
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -41,7 +32,7 @@ class Forecaster:
     @property
     def features(self) -> list[str]:
         """The columns that a forecast is made from."""
-        return self.scaling.stages[0].getInputCols()
+        return features_of(self.scaling)
 
     def forecast(self, rows: DataFrame) -> DataFrame:
         """The rows that have all features, with the next return in percent as ``prediction``."""
@@ -49,60 +40,46 @@ class Forecaster:
         return self.trees.transform(scaled).drop("raw_features", "features")
 
 
+def features_of(scaling: PipelineModel) -> list[str]:
+    """The columns that a fitted scaling reads."""
+    return scaling.stages[0].getInputCols()
+
+
 def fit_scaling(rows: DataFrame, features: Sequence[str] = FEATURES) -> PipelineModel:
     """Fit the step that adds the vectors ``raw_features`` and, standardized, ``features``.
 
     A feature that does not vary, or has no rows to vary over, is scaled to 0.
     """
-    rows = complete_rows(rows, features).select(*features).persist()
-    steps = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=list(features), outputCol="raw_features"),
-            StandardScaler(withMean=True, inputCol="raw_features", outputCol="features"),
-        ]
-    )
-    try:
-        if rows.isEmpty():
-            zeros = rows.sparkSession.range(1).selectExpr(*(f"0D AS {name}" for name in features))
-            return steps.fit(zeros)
-        return steps.fit(rows)
-    finally:
-        rows.unpersist()
-
-
-def fit_trees(
-    scaled: DataFrame, feature_count: int, settings: TreeSettings = TreeSettings()
-) -> GBTRegressionModel:
-    """Fit the trees to ``target`` on all given rows. Without rows they forecast no change.
-
-    Boosting passes over the rows once per tree level, so they are first spread evenly over a
-    number of tasks that suits their count. Placing them by their identity also makes the fit
-    independent of how the input happened to be divided into files.
-    """
-    spark, count = scaled.sparkSession, scaled.count()
-    if count:
-        identity = [name for name in ROW_IDENTITY if name in scaled.columns]
-        slots = min(spark.sparkContext.defaultParallelism, math.ceil(count / FEWEST_ROWS_PER_TASK))
-        tasks = max(slots, math.ceil(count / MOST_ROWS_PER_TASK))
-        rows = scaled.repartition(tasks, *identity).sortWithinPartitions(*identity)
-    else:
-        log.warning("There are no train rows; the model will forecast a return of 0")
-        origin = array_to_vector(F.expr(f"array_repeat(0D, {feature_count})"))
-        rows = spark.range(1).select(origin.alias("features"), F.lit(0.0).alias("target"))
+    values = complete_rows(rows, features).select(*features)
+    if values.isEmpty():
+        values = rows.sparkSession.range(1).selectExpr(*(f"0D AS {name}" for name in features))
+    stages = [
+        VectorAssembler(inputCols=list(features), outputCol="raw_features"),
+        StandardScaler(withMean=True, inputCol="raw_features", outputCol="features"),
+    ]
+    return Pipeline(stages=stages).fit(values)
+
+
+def fit_trees(cells: DataFrame, settings: TreeSettings = TreeSettings()) -> GBTRegressionModel:
+    """Fit the trees to the ``weighted_cells`` of the train rows."""
     estimator = GBTRegressor(
         labelCol="target",
+        weightCol="weight",
+        maxBins=MOST_LEVELS,
         maxIter=settings.boosting_rounds,
         maxDepth=settings.max_depth,
         stepSize=settings.learning_rate,
         seed=settings.seed,
     )
-    return estimator.fit(rows.selectExpr("features", "double(target) AS target"))
+    trees = estimator.fit(cells)
+    trees.clear(trees.weightCol)
+    return trees
 
 
 def fit_forecaster(
-    train: DataFrame, features: Sequence[str] = FEATURES, settings: TreeSettings = TreeSettings()
+    train: DataFrame, scaling: PipelineModel, settings: TreeSettings = TreeSettings()
 ) -> Forecaster:
-    """Fit both the scaling and the trees to labelled rows, and to nothing else."""
-    scaling = fit_scaling(train, features)
-    scaled = scaling.transform(complete_rows(train, features))
-    return Forecaster(scaling, fit_trees(scaled, len(features), settings))
+    """Fit trees to the labelled rows that have all the features of a fitted scaling."""
+    features = features_of(scaling)
+    cells = weighted_cells(scaling.transform(complete_rows(train, features)), len(features))
+    return Forecaster(scaling, fit_trees(cells, settings))

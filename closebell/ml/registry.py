@@ -8,7 +8,7 @@ from pyspark.ml.util import MLWritable
 from pyspark.sql import SparkSession
 
 from closebell.ml.model import Forecaster
-from closebell.session import concurrently
+from closebell.session import concurrently, for_each
 from closebell.sources.versions import Versions
 
 RETURN_MODEL = "next_return"
@@ -27,16 +27,15 @@ class Registry:
 
     def save_pipeline(self, name: str, pipeline: PipelineModel) -> str:
         """Store a fitted pipeline, such as a scaling, as the name's newest; return its id."""
-        return self._save(name, "pipeline", pipeline)
+        return self._save(name, {"pipeline": pipeline})["pipeline"]
 
     def save_trees(self, name: str, trees: GBTRegressionModel, scaling: str, **notes: Any) -> None:
         """Store trees that were fitted under the saved scaling with the given id."""
-        self._save(name, "trees", trees, scaling=scaling, notes=notes)
+        self._save(name, {"trees": trees}, scaling=scaling, notes=notes)
 
     def save(self, name: str, forecaster: Forecaster, **notes: Any) -> None:
         """Store a scaling and its trees, with notes such as settings and errors."""
-        scaling = self.save_pipeline(name, forecaster.scaling)
-        self.save_trees(name, forecaster.trees, scaling, **notes)
+        self._save(name, {"scaling": forecaster.scaling, "trees": forecaster.trees}, notes=notes)
 
     def load_pipeline(self, name: str) -> PipelineModel:
         """The name's newest pipeline."""
@@ -60,12 +59,13 @@ class Registry:
     def _versions(self, name: str) -> Versions:
         return Versions(self.spark, f"{self.location}/{name}")
 
-    def _save(self, name: str, role: str, fitted: MLWritable, **also: Any) -> str:
+    def _save(self, name: str, fitted: dict[str, MLWritable], **also: Any) -> dict[str, str]:
+        """Write the fitted objects side by side, publish them together, and return their ids."""
         versions = self._versions(name)
-        state, part = versions.current(), versions.new_part()
-        fitted.save(versions.path(part))
-        versions.publish(state, **{role: part}, **also)
-        return part
+        state, parts = versions.current(), {role: versions.new_part() for role in fitted}
+        for_each(self.spark, lambda role: fitted[role].save(versions.path(parts[role])), fitted)
+        versions.publish(state, **parts, **also)
+        return parts
 
     def _saved(self, name: str, role: str) -> tuple[Versions, dict[str, Any]]:
         versions = self._versions(name)

@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame
 
 from closebell.analytics.macro import with_rate_history
 from closebell.functions.sql import day_literal, with_sql
-from closebell.ml.datasets import FEATURES
-from closebell.ml.model import TreeSettings, fit_forecaster
+from closebell.ml.model import TreeSettings, fit_forecaster, fit_scaling
 from closebell.ml.registry import Registry
 from closebell.sources.workspace import materialize
 
@@ -44,7 +43,8 @@ def train_tiers(
 ) -> None:
     """Fit the first tier to the labelled days before a date, and the second to the later ones."""
     start = day_literal(second_tier_start)
-    first_tier = fit_forecaster(train.where(f"target_date < {start}"), FEATURES, settings)
+    early = train.where(f"target_date < {start}")
+    first_tier = fit_forecaster(early, fit_scaling(early), settings)
     unseen = first_tier.forecast(train.where(f"trade_date >= {start} AND target != 0"))
     examples = _with_gate_inputs(unseen, observations).selectExpr(
         *GATE_INPUTS, "double(prediction * target > 0) AS label"
@@ -79,7 +79,8 @@ def _with_gate_inputs(forecasts: DataFrame, observations: DataFrame) -> DataFram
 def _fit_gate(examples: DataFrame) -> PipelineModel:
     """One neutral hit and one miss act as a prior, so without evidence the odds are even."""
     neutral = [f"0D AS {name}" for name in GATE_INPUTS]
-    prior = examples.sparkSession.range(2, numPartitions=1).selectExpr(*neutral, "double(id) AS label")
+    hit_and_miss = examples.sparkSession.range(2, numPartitions=1)
+    prior = hit_and_miss.selectExpr(*neutral, "double(id) AS label")
     stages = [
         VectorAssembler(inputCols=list(GATE_INPUTS), outputCol="features"),
         LogisticRegression(regParam=0.01, predictionCol="is_likely_right"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.functions.sql import day_literal, summarize
-from closebell.operators.ranking import top_rows
+from closebell.operators.ranking import last_rows
 from closebell.operators.series import Series
 from closebell.sources.workspace import materialize
 
@@ -27,10 +27,8 @@ def rows_with_lookback(
     horizon = since - timedelta(days=DAYS_PER_ROW * length)
     recent, older = read(horizon, None), read(None, horizon)
     is_new = f"{series.order[0]} >= {day_literal(since)}"
-    counts = summarize(recent, [series.key], active=f"any({is_new})", past=f"count_if(NOT {is_new})")
-    short = counts.where(f"active AND past < {length}").selectExpr(f"{series.key} AS _short")
+    counts = summarize(recent, [series.key], new=f"count_if({is_new})", total="count(*)")
+    short = counts.where(f"new > 0 AND total - new < {length}").select(series.key).toDF("_short")
     found = older.join(materialize(short), F.expr(f"{series.key} <=> _short"), "left_semi")
     past = recent.where(f"NOT {is_new}").unionByName(found)
-    newest_first = [F.desc(name) for name in series.order]
-    context = top_rows(past, [series.key], newest_first, length, "_age").drop("_age")
-    return recent.where(is_new).unionByName(context)
+    return recent.where(is_new).unionByName(last_rows(past, [series.key], series.order, length))

@@ -1,42 +1,45 @@
 """Picking the last, first or top rows of each group.
 
-All three reduce a group inside every task before the shuffle, so a key with a third of the
+All of these reduce a group inside every task before the shuffle, so a key with a third of the
 rows sends as little to its reducer as any other.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from closebell.functions.sql import summarize
+from closebell.functions.sql import summarize, with_sql
 
 
-def last_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **also: str) -> DataFrame:
-    """Each group's last row by ``order``, whole, beside any further SQL aggregates."""
-    return _one_row_per_group("max_by", rows, keys, order, also)
+def top_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, rank: str
+) -> DataFrame:
+    """Each group's first ``count`` rows by SQL ``order``, numbered from 1 in column ``rank``.
+
+    Spark plans a filter on ``row_number`` as a group limit on both sides of the shuffle.
+    """
+    number = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
+    return with_sql(rows, **{rank: number}).where(f"{rank} <= {count}")
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each group's first row by ``order``, whole."""
-    return _one_row_per_group("min_by", rows, keys, order, {})
+    """Each group's first row by the ``order`` columns."""
+    return top_rows(rows, keys, order, 1, "_place").drop("_place")
 
 
-def top_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, rank: str
+def last_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int = 1
 ) -> DataFrame:
-    """Each group's first ``count`` rows, numbered from 1 in column ``rank``.
-
-    Spark plans a filter on ``row_number`` as a group limit on both sides of the shuffle.
-    """
-    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(rank, number).where(f"{rank} <= {count}")
+    """Each group's last ``count`` rows by the ``order`` columns."""
+    backwards = [f"{name} DESC" for name in order]
+    return top_rows(rows, keys, backwards, count, "_place").drop("_place")
 
 
-def _one_row_per_group(
-    pick: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str], also: dict[str, str]
+def summarize_last(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: str
 ) -> DataFrame:
+    """Each group's last row beside SQL aggregates of all its rows. Streams can use this too."""
     values = ", ".join(name for name in rows.columns if name not in keys)
-    chosen = f"{pick}(struct({values}), struct({', '.join(order)}))"
+    last = f"max_by(struct({values}), struct({', '.join(order)}))"
     columns = [name if name in keys else f"_row.{name}" for name in rows.columns]
-    return summarize(rows, keys, _row=chosen, **also).selectExpr(*columns, *also)
+    return summarize(rows, keys, _row=last, **aggregates).selectExpr(*columns, *aggregates)

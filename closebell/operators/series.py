@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType
 from closebell.functions.sql import summarize, with_sql
 
 MIN_PIECE_ROWS_SETTING = "spark.closebell.series.minPieceRows"
-MIN_PIECE_ROWS = 50_000
+MIN_PIECE_ROWS = 20_000
 PIECES_PER_PARTITION = 4
 MARKS_PER_PIECE = 1_000
 PIECE = "_piece"

@@ -21,11 +21,10 @@ def smooth_sorted(rows: DataFrame, key: str, weights: Mapping[str, float]) -> Da
         for batch in batches:
             frame = batch if carried is None else pd.concat([carried, batch], ignore_index=True)
             series = frame.groupby(key, sort=False, dropna=False)
-            averages = {
-                name: series[name].ewm(alpha=weight, adjust=False, ignore_na=True).mean().droplevel(0)
-                for name, weight in weights.items()
-            }
-            smoothed = frame.assign(**averages)
+            smoothed = frame.copy()
+            for name, weight in weights.items():
+                averages = series[name].ewm(alpha=weight, adjust=False, ignore_na=True).mean()
+                smoothed[name] = averages.droplevel(0)
             carried = smoothed.tail(1)
             yield smoothed.tail(len(batch))
 

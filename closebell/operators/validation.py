@@ -32,12 +32,6 @@ class Field:
         """The record keys to try, in order."""
         return [self.feed_key, self.column] if self.feed_key else [self.column]
 
-    @property
-    def defaults(self) -> dict[str, str]:
-        """The value for each of the kinds 'absent' and 'null' that is no fault."""
-        both = {"absent": self.if_absent, "null": self.if_null}
-        return {kind: value for kind, value in both.items() if value != REJECT}
-
 
 def optional(column: str, data_type: str, feed_key: str | None = None) -> Field:
     """A field that is null where the record has no value for it."""
@@ -51,50 +45,59 @@ def validate(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
     for a valid record. Text must be a JSON string and is trimmed. Numbers must be finite and
     may be spelled as strings or booleans; integers must be whole and fit their type.
     """
-
-    def step(rows: DataFrame, name: str, formula) -> DataFrame:
-        return with_sql(rows, **{name.format(field.column): formula(field) for field in fields})
-
     keys = [key for field in fields for key in field.keys]
+    numeric = [field for field in fields if field.data_type != "string"]
     rows = with_sql(records, _members=json_values.members("record", *keys))
-    rows = step(rows, "_{}_json", _written_value)
-    rows = step(rows, "_{}_kind", lambda field: json_values.kind(f"_{field.column}_json"))
-    rows = step(rows, "_{}_scalar", _scalar)
-    rows = step(rows, "{}", _typed)
+    rows = with_sql(rows, **{_written(field): _first_present(field) for field in fields})
+    rows = with_sql(rows, **{field.column: _as_text(field) for field in fields})
+    rows = with_sql(rows, **{field.column: _as_double(field) for field in numeric})
+    rows = with_sql(rows, **{field.column: _as_declared(field) for field in numeric})
     faults = names_where({field.column: _is_faulty(field) for field in fields})
-    rows = json_values.computed_once(rows, "bad_fields", f"IF(_members IS NULL, 'record', {faults})")
+    verdict = f"IF(_members IS NULL, 'record', {faults})"
     values = [f"{_with_defaults(field)} AS {field.column}" for field in fields]
-    return rows.selectExpr(*records.columns, *values, "bad_fields")
+    checked = json_values.computed_once(rows, "bad_fields", verdict)
+    return checked.selectExpr(*records.columns, *values, "bad_fields")
+
 
+def _written(field: Field) -> str:
+    return f"_{field.column}_json"
 
-def _written_value(field: Field) -> str:
+
+def _first_present(field: Field) -> str:
     return f"coalesce({', '.join(f'_members.{key}' for key in field.keys)})"
 
 
-def _scalar(field: Field) -> str:
-    value, kind = f"_{field.column}_json", f"_{field.column}_kind"
-    if field.data_type == "string":
-        return f"IF({kind} = 'string', {json_values.trimmed(value)}, NULL)"
-    return json_values.coerced_number(value, kind)
+def _as_text(field: Field) -> str:
+    return json_values.trimmed(json_values.text(_written(field)))
+
+
+def _as_double(field: Field) -> str:
+    return json_values.coerced_number(_written(field), its_text=field.column)
 
 
-def _typed(field: Field) -> str:
-    value, scalar = f"_{field.column}_json", f"_{field.column}_scalar"
-    if field.data_type == "string":
-        return scalar
+def _as_declared(field: Field) -> str:
     if field.data_type == "double":
-        return finite(scalar)
-    return f"try_cast({json_values.whole_number(value, scalar)} AS {field.data_type})"
+        return finite(field.column)
+    if field.data_type == "bigint":
+        return json_values.whole_number(_written(field), its_double=field.column)
+    return f"IF({field.column} % 1 = 0, try_cast({field.column} AS {field.data_type}), NULL)"
+
+
+def _defaults(field: Field) -> dict[str, str]:
+    """Each condition under which the field may lack a value, with the value it then gets."""
+    value = _written(field)
+    both = {f"{value} IS NULL": field.if_absent, f"is_variant_null({value})": field.if_null}
+    return {condition: default for condition, default in both.items() if default != REJECT}
 
 
 def _is_faulty(field: Field) -> str:
-    excused = "".join(f" AND _{field.column}_kind != '{kind}'" for kind in field.defaults)
-    return f"({field.column} IS NULL OR NOT ({field.check})){excused}"
+    excused = " OR ".join(_defaults(field)) or "false"
+    return f"NOT IF({field.column} IS NULL, {excused}, {field.check})"
 
 
 def _with_defaults(field: Field) -> str:
     value = field.column
-    for kind, default in field.defaults.items():
+    for condition, default in _defaults(field).items():
         if default != "NULL":
-            value = f"IF(_{field.column}_kind = '{kind}', {default}, {value})"
+            value = f"IF({condition}, {default}, {value})"
     return value

@@ -1 +1 @@
-"""Batch jobs: which tables are read and written, and in what order."""
+"""The jobs: which tables are read and written, and in what order."""

@@ -4,7 +4,6 @@ import logging
 from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import date
-from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +13,20 @@ from closebell.functions.sql import day_literal
 from closebell.marts.daily import DAILY_KEYS
 from closebell.marts.signals import MART_KEYS
 from closebell.ml import datasets
+from closebell.ml.cells import weighted_cells
 from closebell.ml.datasets import CUTOFF, FEATURES, IS_TEST, IS_TRAIN
 from closebell.ml.evaluation import rmse
-from closebell.ml.model import Forecaster, TreeSettings, fit_scaling, fit_trees
+from closebell.ml.model import (
+    Forecaster,
+    TreeSettings,
+    features_of,
+    fit_forecaster,
+    fit_scaling,
+    fit_trees,
+)
 from closebell.ml.registry import RETURN_MODEL, Registry
-from closebell.session import concurrently
+from closebell.session import concurrently, for_each
+from closebell.sources.database import Database
 from closebell.sources.tables import Table
 from closebell.sources.workspace import materialize
 
@@ -34,6 +42,11 @@ class TrainingSets:
         self.test = Table(spark, f"{location}/test")
 
 
+def fetch_mart(spark: SparkSession, database: Database, table: str) -> DataFrame:
+    """A mart that was published to a database, fetched once for the passes that follow."""
+    return materialize(database.read(spark, table, split_by="trade_date"))
+
+
 def prepare(
     mart: DataFrame,
     sets: TrainingSets,
@@ -43,8 +56,12 @@ def prepare(
     cutoff: date = CUTOFF,
 ) -> dict[str, int]:
     """Store training sets of all snapshots, scaled over the whole history; return their sizes."""
-    labelled = datasets.labelled_snapshots(mart, features, cutoff)
-    return _store_sets(labelled, fit_scaling(mart, features), sets, registry, name)
+    labelled, scaling = concurrently(
+        registry.spark,
+        lambda: datasets.labelled_snapshots(mart, features, cutoff),
+        lambda: fit_scaling(mart, features),
+    )
+    return _store_sets(labelled, scaling, sets, registry, name)
 
 
 def prepare_leak_free(
@@ -67,15 +84,25 @@ def train(
     name: str = RETURN_MODEL,
     settings: TreeSettings = TreeSettings(),
 ) -> float | None:
-    """Fit the trees to the stored train set, save them, and return their error on the test set."""
+    """Fit trees to the stored train set, save them, and return their error on the test set."""
     prepared = sets.train.notes()
-    trees = fit_trees(sets.train.read(), len(prepared["features"]), settings)
+    trees = fit_trees(weighted_cells(sets.train.read(), len(prepared["features"])), settings)
     error = trees.transform(sets.test.read()).selectExpr(rmse()).first()[0]
     registry.save_trees(name, trees, prepared["scaling"], **asdict(settings), test_rmse=error)
     log.info("Saved model %s, whose error on labelled test rows is %s", name, error)
     return error
 
 
+def train_variant(
+    labelled: DataFrame, features: Sequence[str], registry: Registry, variant: str
+) -> Forecaster:
+    """Fit a model to other features of the train rows, and save it beside the return model."""
+    rows = labelled.where(IS_TRAIN)
+    forecaster = fit_forecaster(rows, fit_scaling(rows, features))
+    registry.save(f"{RETURN_MODEL}_{variant}", forecaster, **asdict(TreeSettings()))
+    return forecaster
+
+
 def score(
     mart: DataFrame,
     registry: Registry,
@@ -108,15 +135,14 @@ def _store_sets(
         lambda: registry.save_pipeline(name, scaling),
         lambda: sets.all_rows.overwrite(scaling.transform(labelled)),
     )
-    features = scaling.stages[0].getInputCols()
 
     def store(table: Table, condition: str) -> int:
         rows = sets.all_rows.read().where(condition)
-        table.overwrite(rows, scaling=scaling_id, features=features)
+        table.overwrite(rows, scaling=scaling_id, features=features_of(scaling))
         return table.read().count()
 
-    train_rows, test_rows = concurrently(
-        registry.spark, partial(store, sets.train, IS_TRAIN), partial(store, sets.test, IS_TEST)
+    train_rows, test_rows = for_each(
+        registry.spark, store, (sets.train, sets.test), (IS_TRAIN, IS_TEST)
     )
     log.info("Stored %d train rows and %d test rows", train_rows, test_rows)
     return {"train": train_rows, "test": test_rows}

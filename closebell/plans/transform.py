@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from closebell.marts.daily import daily_mart
 from closebell.marts.features import stock_features
-from closebell.marts.signals import signals_since, trade_signals
+from closebell.marts.signals import signal_mart, signals_since, trade_signals
 from closebell.marts.staging import index_view, price_view
-from closebell.session import concurrently
+from closebell.session import for_each
 from closebell.sources.tables import Table
+from closebell.warehouse.facts import FactTable
 from closebell.warehouse.store import MarketStore
 
 
@@ -23,16 +24,6 @@ class Marts:
         self.daily_signals = Table(spark, f"{location}/daily_signals", "trade_date")
 
 
-def build_features(warehouse: MarketStore, marts: Marts) -> None:
-    """Register the source tables and staging views for SQL, and replace the feature table."""
-    spark = warehouse.spark
-    for name, table in warehouse.tables.items():
-        table.read().createOrReplaceTempView(name)
-    prices = price_view(spark.table("fact_stock_prices"))
-    indices = index_view(spark.table("fact_sector_indices"))
-    marts.features.overwrite(stock_features(prices, spark.table("dim_stocks"), indices))
-
-
 def transform(warehouse: MarketStore, marts: Marts) -> None:
     """Rebuild the feature table and the signal mart, which is stored newest date first."""
     open_from = _first_open_day(warehouse)
@@ -41,6 +32,27 @@ def transform(warehouse: MarketStore, marts: Marts) -> None:
     marts.signals.overwrite(signals, open_from=open_from)
 
 
+def build_features(warehouse: MarketStore, marts: Marts) -> None:
+    """Register the source tables and staging views for SQL, and replace the feature table."""
+    sources = {name: table.read() for name, table in warehouse.tables.items()}
+    for name, rows in sources.items():
+        rows.createOrReplaceTempView(name)
+    prices = price_view(sources["fact_stock_prices"])
+    indices = index_view(sources["fact_sector_indices"])
+    marts.features.overwrite(stock_features(prices, sources["dim_stocks"], indices))
+
+
+def build_signals(warehouse: MarketStore, marts: Marts) -> None:
+    """Rebuild the signal mart alone and in no order, which saves a table and a shuffle."""
+    open_from = _first_open_day(warehouse)
+    marts.signals.overwrite(signal_mart(*_sources(warehouse)), open_from=open_from)
+
+
+def build_daily_signals(warehouse: MarketStore, marts: Marts) -> None:
+    """Rebuild the mart that has one row per stock and day."""
+    marts.daily_signals.overwrite(daily_mart(*_sources(warehouse)))
+
+
 def refresh_signals(warehouse: MarketStore, marts: Marts) -> DataFrame:
     """Recompute only the dates of the mart that syncs can have changed, and return their rows.
 
@@ -51,7 +63,7 @@ def refresh_signals(warehouse: MarketStore, marts: Marts) -> DataFrame:
     mart = marts.signals
     noted = mart.notes().get("open_from")
     if noted is None:
-        transform(warehouse, marts)
+        build_signals(warehouse, marts)
         return mart.read()
     since, open_from = date.fromisoformat(noted), _first_open_day(warehouse)
     stale_days = mart.days_of(mart.read(since))
@@ -59,14 +71,11 @@ def refresh_signals(warehouse: MarketStore, marts: Marts) -> DataFrame:
     return mart.read(since)
 
 
-def build_daily_signals(warehouse: MarketStore, marts: Marts) -> None:
-    """Replace the mart that has one row per stock and day."""
-    marts.daily_signals.overwrite(
-        daily_mart(warehouse.prices.read(), warehouse.stocks.read(), warehouse.indices.read())
-    )
+def _sources(warehouse: MarketStore) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return warehouse.prices.read(), warehouse.stocks.read(), warehouse.indices.read()
 
 
 def _first_open_day(warehouse: MarketStore) -> str | None:
     """The earliest date that the next sync can add rows to; None if it can be any."""
-    watermarks = concurrently(warehouse.spark, *(table.watermark for table in warehouse.facts))
+    watermarks = for_each(warehouse.spark, FactTable.watermark, warehouse.facts)
     return str(min(watermarks).date()) if all(watermarks) else None

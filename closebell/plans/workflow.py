@@ -1,36 +1,21 @@
-"""The scheduled runs, which chain the jobs. A job that fails raises, and the later ones wait."""
+"""The scheduled runs, which chain the jobs. If one fails, the later ones do not start."""
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from closebell.marts.daily import DAILY_KEYS
 from closebell.marts.signals import MART_KEYS
 from closebell.ml.datasets import CUTOFF
-from closebell.ml.registry import Registry
 from closebell.operators.ranking import last_rows
 from closebell.plans import forecast
+from closebell.plans.deployment import Deployment
 from closebell.plans.ingest import load_feeds
 from closebell.plans.sync import sync
 from closebell.plans.transform import Marts, transform
-from closebell.sources.tables import Table
 from closebell.warehouse.store import MarketStore
 
 
-class Deployment:
-    """The standard layout of everything the jobs store, under one folder."""
-
-    def __init__(self, spark: SparkSession, location: str):
-        self.spark = spark
-        self.location = location
-        self.buffer = MarketStore(spark, f"{location}/buffer")
-        self.warehouse = MarketStore(spark, f"{location}/warehouse")
-        self.marts = Marts(spark, f"{location}/marts")
-        self.training_sets = forecast.TrainingSets(spark, f"{location}/training_sets")
-        self.registry = Registry(spark, f"{location}/models")
-        self.predictions = Table(spark, f"{location}/predictions")
-
-
 def sync_then_transform(
     buffer: MarketStore, warehouse: MarketStore, marts: Marts, synced_at: datetime
 ) -> None:

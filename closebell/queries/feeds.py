@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from closebell.feeds import companies, pages
 from closebell.feeds.listings import checked_listings
 from closebell.feeds.pages import SECTOR_FEED, TRADE_FEED, PagedFeed
-from closebell.feeds.quarantine import Quarantine
 from closebell.feeds.runs import run_report
 from closebell.plans import ingest
 from closebell.plans.setup import refresh_companies
 from closebell.queries.market import Market
+from closebell.schemas import FEED_TABLES
 from closebell.sources.workspace import materialize
 
 
@@ -35,7 +35,7 @@ def validate_price_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_price_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the price records that fail validation; return them with their bad fields."""
     market = Market(spark, data_dir)
-    quarantine = Quarantine(spark, market.path("quarantine"))
+    quarantine = market.site.quarantine
     quarantine.admit(_entries(market, TRADE_FEED), TRADE_FEED)
     rejected = quarantine.read().where(pages.REJECTED_RECORD)
     return rejected.selectExpr(
@@ -47,7 +47,7 @@ def validate_sector_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sector record, typed and with holiday defaults, or flagged and quarantined."""
     market = Market(spark, data_dir)
     entries = materialize(_entries(market, SECTOR_FEED))
-    Quarantine(spark, market.path("quarantine")).admit(entries, SECTOR_FEED)
+    market.site.quarantine.admit(entries, SECTOR_FEED)
     return pages.flagged_records(entries, SECTOR_FEED)
 
 
@@ -65,16 +65,15 @@ def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_market_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole daily load into the buffer; return the buffer's prices afterwards."""
     market = Market(spark, data_dir)
-    buffer = market.buffer()
-    feeds = (market.read(name) for name in ("trade_feed", "sector_feed", "company_feed"))
-    ingest.load_feeds(*feeds, buffer)
+    buffer = market.create_buffer()
+    ingest.load_feeds(*map(market.read, FEED_TABLES), buffer)
     return buffer.prices.read().drop("fact_id")
 
 
 def ingest_sector_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the index rows of the faultless runs; return the buffer's indices afterwards."""
     market = Market(spark, data_dir)
-    indices = market.buffer().indices
+    indices = market.create_buffer().indices
     _runs(market).store_facts(indices)
     return indices.read().drop("sector_id")
 
@@ -82,7 +81,7 @@ def ingest_sector_indices(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_stock_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load names and Friday lookups of the faultless runs; return the buffer's stocks."""
     market = Market(spark, data_dir)
-    stocks = market.buffer().stocks
+    stocks = market.create_buffer().stocks
     _runs(market).store_stocks(stocks, market.read("company_feed"))
     return stocks.read()
 
@@ -90,7 +89,7 @@ def ingest_stock_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load prices although some are faulty, quarantining those; return the buffer's prices."""
     market = Market(spark, data_dir)
-    prices, quarantine = market.buffer().prices, Quarantine(spark, market.path("quarantine"))
+    prices, quarantine = market.create_buffer().prices, market.site.quarantine
     ingest.load_prices_tolerantly(market.read("trade_feed"), prices, quarantine)
     return prices.read().drop("fact_id")
 
@@ -98,8 +97,8 @@ def ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_company_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update every buffered stock from its newest usable lookup; return the stocks."""
     market = Market(spark, data_dir)
-    stocks = market.buffer().stocks
-    refresh_companies(stocks, market.read("company_feed"), market.table("failed_lookups"))
+    stocks = market.create_buffer().stocks
+    refresh_companies(stocks, market.read("company_feed"), market.site.failed_lookups)
     return stocks.read()
 
 

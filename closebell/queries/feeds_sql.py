@@ -18,7 +18,8 @@ def _written(column: str, feed_key: str | None = None) -> str:
 
     if feed_key is None:
         return f"{member(column)} AS j_{column}"
-    return f"IF(json_exists(record, '$.{feed_key}'), {member(feed_key)}, {member(column)}) AS j_{column}"
+    has_feed_key = f"json_exists(record, '$.{feed_key}')"
+    return f"IF({has_feed_key}, {member(feed_key)}, {member(column)}) AS j_{column}"
 
 
 def _text(column: str) -> str:
@@ -265,7 +266,8 @@ def _with_metadata(stocks: str, lookups: str) -> str:
     return f"""
     WITH newest AS (
         FROM ({lookups})
-        QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY fetched_at DESC, request_id DESC) = 1)
+        QUALIFY row_number() OVER (
+            PARTITION BY symbol ORDER BY fetched_at DESC, request_id DESC) = 1)
     SELECT symbol, name, sector, n.isin, n.beta_value, n.market_cap_total, n.issued_quantity,
         fetched_at AS last_updated
     FROM {stocks} JOIN newest n USING (symbol)

@@ -2,37 +2,20 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from closebell.marts.daily import daily_mart
 from closebell.marts.signals import signal_mart
-from closebell.plans.workflow import Deployment
-from closebell.schemas import INPUT_TABLES
-from closebell.sources.inputs import input_path, read_input, stream_files
-from closebell.sources.tables import Table
+from closebell.plans.deployment import Deployment
+from closebell.schemas import BUFFER_TABLES, WAREHOUSE_TABLES
+from closebell.sources.inputs import InputFolder
 from closebell.sources.workspace import new_folder
-from closebell.streaming.runner import StreamRun
 from closebell.warehouse.store import MarketStore
 
-WAREHOUSE_TABLES = ("dim_stocks", "fact_stock_prices", "fact_sector_indices")
-BUFFER_TABLES = ("buffer_stocks", "buffer_stock_prices", "buffer_sector_indices")
 
-
-class Market:
+class Market(InputFolder):
     """Reads the folder's tables, and sets up a fresh deployment on top of them when asked."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
-        self.data_dir = data_dir
-
-    def read(self, name: str) -> DataFrame:
-        """An input table."""
-        return read_input(self.spark, self.data_dir, name)
-
-    def stream(self, name: str) -> DataFrame:
-        """An input table as a stream."""
-        return stream_files(self.spark, input_path(self.data_dir, name), INPUT_TABLES[name])
-
     @property
     def prices(self) -> DataFrame:
         """The warehouse's price snapshots."""
@@ -48,7 +31,7 @@ class Market:
         """The warehouse's index snapshots."""
         return self.read("fact_sector_indices")
 
-    @property
+    @cached_property
     def mart(self) -> DataFrame:
         """The signal mart, computed without being stored."""
         return signal_mart(self.prices, self.stocks, self.indices)
@@ -63,22 +46,10 @@ class Market:
         """Where this query stores its tables and models."""
         return Deployment(self.spark, new_folder(self.spark, "query"))
 
-    def warehouse(self) -> MarketStore:
-        """The stored warehouse, which starts with the folder's rows without copying them."""
-        return self.site.warehouse.create(*(input_path(self.data_dir, n) for n in WAREHOUSE_TABLES))
-
-    def buffer(self) -> MarketStore:
-        """The stored buffer, which starts with the folder's rows without copying them."""
-        return self.site.buffer.create(*(input_path(self.data_dir, n) for n in BUFFER_TABLES))
-
-    def path(self, name: str) -> str:
-        """A place for further output."""
-        return f"{self.site.location}/{name}"
-
-    def table(self, name: str, day_column: str | None = None) -> Table:
-        """A further stored table."""
-        return Table(self.spark, self.path(name), day_column)
+    def create_warehouse(self) -> MarketStore:
+        """The site's warehouse, which starts with the folder's rows without copying them."""
+        return self.site.warehouse.create(*map(self.path, WAREHOUSE_TABLES))
 
-    def stream_run(self, name: str = "stream") -> StreamRun:
-        """Settings for a stream that works off what has landed and then ends."""
-        return StreamRun(self.path(f"checkpoints/{name}"))
+    def create_buffer(self) -> MarketStore:
+        """The site's buffer, which starts with the folder's rows without copying them."""
+        return self.site.buffer.create(*map(self.path, BUFFER_TABLES))

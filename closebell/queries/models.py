@@ -9,12 +9,14 @@ from closebell.marts.daily import DAILY_KEYS
 from closebell.marts.signals import MART_KEYS
 from closebell.ml import datasets, evaluation, experiments, second_tier
 from closebell.ml.datasets import CUTOFF, FEATURES, IS_TEST, IS_TRAIN
-from closebell.ml.model import Forecaster, fit_forecaster, fit_scaling, fit_trees
-from closebell.ml.registry import RETURN_MODEL
+from closebell.ml.model import Forecaster, fit_forecaster, fit_scaling
+from closebell.ml.registry import RETURN_MODEL, Registry
 from closebell.plans import forecast
-from closebell.plans.workflow import Deployment, run_everything
+from closebell.plans.deployment import Deployment
+from closebell.plans.workflow import run_everything
 from closebell.queries.market import Market
 from closebell.queries.warehouse import SYNC_TIME
+from closebell.schemas import FEED_TABLES
 from closebell.sources.workspace import materialize
 
 ROW_KEYS = (*MART_KEYS, *DAILY_KEYS)
@@ -36,13 +38,13 @@ def leak_free_training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model feature's spread and correlation with the target, in train, test and all rows."""
+    """Each model feature's spread and correlation with the target, per split and overall."""
     return evaluation.describe_features(datasets.labelled_snapshots(Market(spark, data_dir).mart))
 
 
 def train_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the model; return the reloaded model's forecasts for both stored sets."""
-    site = trained_site(Market(spark, data_dir))
+    site = _trained(Market(spark, data_dir))
     rows = site.training_sets.train.read().unionByName(site.training_sets.test.read())
     forecasts = site.registry.load().trees.transform(rows)
     return forecasts.select(*ROW_KEYS, "split", "target", "prediction")
@@ -50,20 +52,20 @@ def train_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's error on the test period against a constant forecast, by size segment."""
-    labelled, forecaster = _fitted(Market(spark, data_dir))
+    labelled, forecaster = _fitted(Market(spark, data_dir).mart)
     baseline = evaluation.mean_target(labelled.where(IS_TRAIN))
     return evaluation.errors_by_segment(forecaster.forecast(labelled.where(IS_TEST)), baseline)
 
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's features, ranked by how much its test error grows without each."""
-    labelled, forecaster = _fitted(Market(spark, data_dir))
+    labelled, forecaster = _fitted(Market(spark, data_dir).mart)
     return evaluation.masking_importances(forecaster, labelled.where(IS_TEST))
 
 
 def score_day_zero(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the saved model's forecasts for the mart's dates after the cutoff."""
-    site = trained_site(Market(spark, data_dir))
+    site = _trained(Market(spark, data_dir))
     forecast.score(site.marts.signals.read(since=CUTOFF), site.registry, site.predictions)
     return site.predictions.read()
 
@@ -72,17 +74,16 @@ def top_daily_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day after the cutoff, the ten stocks with the saved model's highest forecast."""
     market = Market(spark, data_dir)
     registry = market.site.registry
-    registry.save(RETURN_MODEL, _fitted(market)[1])
+    save_return_model(market.mart, registry)
     return highest_forecasts(registry.load().forecast(market.daily.where(AFTER_CUTOFF)))
 
 
 def feeds_to_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every job from the feeds to the scoring; return a forecast per stock and recent day."""
     market = Market(spark, data_dir)
-    market.buffer()
-    market.warehouse()
-    feeds = (market.read(name) for name in ("trade_feed", "sector_feed", "company_feed"))
-    return run_everything(*feeds, market.site, SYNC_TIME)
+    market.create_buffer()
+    market.create_warehouse()
+    return run_everything(*map(market.read, FEED_TABLES), market.site, SYNC_TIME)
 
 
 def train_with_sector_alpha(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,8 +91,7 @@ def train_with_sector_alpha(spark: SparkSession, data_dir: str) -> DataFrame:
     market, features = Market(spark, data_dir), [*FEATURES, "alpha_vs_sector"]
     labelled = datasets.labelled_snapshots(market.mart, features)
     rows = materialize(labelled.select(*ROW_KEYS, *features, "target", "split"))
-    forecaster = fit_forecaster(rows.where(IS_TRAIN), features)
-    market.site.registry.save(f"{RETURN_MODEL}_with_alpha", forecaster)
+    forecaster = forecast.train_variant(rows, features, market.site.registry, "with_alpha")
     forecasts = forecaster.forecast(rows.where(IS_TEST))
     return forecasts.select(*ROW_KEYS, "alpha_vs_sector", "target", "prediction")
 
@@ -99,11 +99,11 @@ def train_with_sector_alpha(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_with_macro_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a model that also sees both macro rates; return its forecasts."""
     market, rates = Market(spark, data_dir), ["usd_rate", "interest_rate"]
+    features = [*FEATURES, *rates]
     labelled = datasets.labelled_days(market.daily).where(f"{IS_TRAIN} OR {IS_TEST}")
     with_rates = RateCalendar(market.read("macro_rates")).attach(labelled)
-    rows = materialize(with_rates.select(*DAILY_KEYS, *FEATURES, *rates, "target", "split"))
-    forecaster = fit_forecaster(rows.where(IS_TRAIN), [*FEATURES, *rates])
-    market.site.registry.save(f"{RETURN_MODEL}_with_rates", forecaster)
+    rows = materialize(with_rates.select(*DAILY_KEYS, *features, "target", "split"))
+    forecaster = forecast.train_variant(rows, features, market.site.registry, "with_rates")
     return forecaster.forecast(rows).select(*DAILY_KEYS, "split", *rates, "target", "prediction")
 
 
@@ -129,11 +129,16 @@ def two_tier_trade_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return second_tier.tiered_signals(rows.where(IS_TEST), observations, registry)
 
 
-def trained_site(market: Market) -> Deployment:
-    """A deployment with the mart and the training sets stored and the return model saved."""
-    site = _prepared(market)
-    forecast.train(site.training_sets, site.registry)
-    return site
+def save_return_model(mart: DataFrame, registry: Registry) -> None:
+    """Fit and save the return model, for queries that use it without its training sets."""
+    registry.save(RETURN_MODEL, _fitted(mart)[1])
+
+
+def _fitted(mart: DataFrame) -> tuple[DataFrame, Forecaster]:
+    """The labelled rows, with just the columns that reports need, and the model fitted to them."""
+    kept = [*FEATURES, "market_cap_segment", "target", "split"]
+    labelled = materialize(datasets.labelled_snapshots(mart).select(*kept))
+    return labelled, fit_forecaster(labelled.where(IS_TRAIN), fit_scaling(labelled))
 
 
 def _prepared(market: Market) -> Deployment:
@@ -143,10 +148,7 @@ def _prepared(market: Market) -> Deployment:
     return site
 
 
-def _fitted(market: Market) -> tuple[DataFrame, Forecaster]:
-    """The labelled rows and the return model, for queries that need no stored training sets."""
-    kept = [*ROW_KEYS, *FEATURES, "market_cap_segment", "target", "split"]
-    labelled = materialize(datasets.labelled_snapshots(market.mart).select(*kept))
-    scaling = fit_scaling(labelled)
-    trees = fit_trees(scaling.transform(labelled.where(IS_TRAIN)), len(FEATURES))
-    return labelled, Forecaster(scaling, trees)
+def _trained(market: Market) -> Deployment:
+    site = _prepared(market)
+    forecast.train(site.training_sets, site.registry)
+    return site

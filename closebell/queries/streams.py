@@ -2,108 +2,65 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closebell.feeds.quarantine import Quarantine
-from closebell.ml.datasets import CUTOFF
-from closebell.plans import forecast
+from closebell.plans.live import LiveJobs
 from closebell.queries.market import Market
-from closebell.sources.inputs import stream_files
-from closebell.streaming import feeds, quotes, scoring, warehouse
-from closebell.streaming.sector_alpha import pair_with_sector
-from closebell.warehouse.audit import sync_coverage
+from closebell.queries.models import save_return_model
+from closebell.sources.inputs import InputFolder
 
 
 def stream_price_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load price pages as they land, with a quarantine; return the final price table."""
-    market = Market(spark, data_dir)
-    prices = market.table("prices", "extracted_at")
-    quarantine = Quarantine(spark, market.path("quarantine"))
-    pages = market.stream("trade_feed")
-    feeds.ingest_prices(pages, prices, quarantine, market.stream_run()).awaitTermination()
-    return prices.read()
+    return _jobs(Market(spark, data_dir)).price_ingest()
 
 
 def stream_company_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the company lookups; return each symbol's newest usable figures."""
-    market = Market(spark, data_dir)
-    companies, lookups = market.table("companies"), market.stream("company_feed")
-    feeds.track_companies(lookups, companies, market.stream_run()).awaitTermination()
-    return companies.read()
+    return _jobs(Market(spark, data_dir)).company_metadata()
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow all three feeds; return their hourly responses, redeliveries and failures."""
-    market = Market(spark, data_dir)
-    seen, health = market.table("responses", "hour_start"), market.table("health", "hour_start")
-    landing = (market.stream(name) for name in ("trade_feed", "sector_feed", "company_feed"))
-    feeds.monitor_feeds(*landing, seen, health, market.stream_run()).awaitTermination()
-    return health.read()
-
-
-def stream_buffer_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge both buffer streams into the warehouse by id; return a summary per table and day."""
-    market = Market(spark, data_dir)
-    tables = {table.kind.buffer_name: table for table in market.warehouse().facts}
-    running = [
-        warehouse.sync_facts(market.stream(name), table, market.stream_run(name))
-        for name, table in tables.items()
-    ]
-    for stream in running:
-        stream.awaitTermination()
-    prices, indices = (sync_coverage(t.read(), market.read(name), t.kind) for name, t in tables.items())
-    return prices.unionByName(indices)
+    return _jobs(Market(spark, data_dir)).feed_health()
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the price snapshots; return the final quote board."""
-    market = Market(spark, data_dir)
-    board, prices = market.table("quotes"), market.stream("fact_stock_prices")
-    quotes.keep_quote_board(prices, board, market.stream_run()).awaitTermination()
-    return board.read()
+    return _jobs(Market(spark, data_dir)).latest_quotes()
 
 
 def stream_intraday_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the price snapshots; return each stock's 15-minute bars."""
-    market = Market(spark, data_dir)
-    bars, prices = market.table("bars", "window_start"), market.stream("fact_stock_prices")
-    quotes.keep_bars(prices, bars, market.stream_run()).awaitTermination()
-    return bars.read().drop(*quotes.BAR_BOOKKEEPING)
+    return _jobs(Market(spark, data_dir)).intraday_bars()
+
+
+def stream_buffer_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge both buffer streams into the warehouse by id; return a summary per table and day."""
+    return _warehouse_jobs(Market(spark, data_dir)).buffer_sync()
 
 
 def stream_daily_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the buffered prices, correcting for late ones; return the final daily mart."""
-    market = Market(spark, data_dir)
-    buffered = market.read("buffer_sector_indices")
-    indices = market.indices.join(buffered, "sector_id", "left_anti").unionByName(buffered)
-    signals = market.site.marts.daily_signals
-    warehouse.keep_daily_signals(
-        market.stream("buffer_stock_prices"),
-        market.warehouse().prices,
-        market.stocks,
-        indices,
-        signals,
-        market.stream_run(),
-    ).awaitTermination()
-    return signals.read()
+    return _warehouse_jobs(Market(spark, data_dir)).daily_signals()
 
 
 def stream_sector_alpha(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the buffer's two streams; return each price against its sector in the same load."""
-    market = Market(spark, data_dir)
-    seen, pairs = market.table("snapshots", "extracted_at"), market.table("pairs", "extracted_at")
-    landing = (market.stream(name) for name in ("buffer_stock_prices", "buffer_sector_indices"))
-    pair_with_sector(*landing, market.stocks, seen, pairs, market.stream_run()).awaitTermination()
-    return pairs.read()
+    return _warehouse_jobs(Market(spark, data_dir)).sector_alpha()
 
 
 def stream_day_zero_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the mart's rows with the saved model as they land; return all predictions."""
+    """Store the mart, save its model, and score the stored rows as a stream; return the scores."""
     market = Market(spark, data_dir)
-    site, mart = market.site, market.mart
-    landing, predictions = market.path("landed_signals"), market.path("streamed_predictions")
-    mart.write.parquet(landing)
-    forecast.prepare(spark.read.schema(mart.schema).parquet(landing), site.training_sets, site.registry)
-    forecast.train(site.training_sets, site.registry)
-    rows = stream_files(spark, landing, mart.schema)
-    run = market.stream_run()
-    scoring.score_arrivals(rows, site.registry, predictions, run, CUTOFF).awaitTermination()
-    return spark.read.parquet(predictions)
+    landing = InputFolder(spark, market.site.path("landing"))
+    market.mart.write.parquet(landing.path("investment_signals"))
+    save_return_model(landing.read("investment_signals"), market.site.registry)
+    return LiveJobs(landing, market.site).day_zero_scoring()
+
+
+def _jobs(market: Market) -> LiveJobs:
+    return LiveJobs(market, market.site)
+
+
+def _warehouse_jobs(market: Market) -> LiveJobs:
+    market.create_warehouse()
+    return _jobs(market)

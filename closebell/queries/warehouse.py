@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from closebell.plans import setup, sync
-from closebell.queries.market import BUFFER_TABLES, WAREHOUSE_TABLES, Market
+from closebell.queries.market import Market
+from closebell.schemas import BUFFER_TABLES, WAREHOUSE_TABLES
 from closebell.warehouse import audit
 from closebell.warehouse.dimension import pending_changes
 from closebell.warehouse.facts import FACT_KINDS
@@ -20,7 +21,7 @@ SYNC_TIME = datetime(2026, 5, 30, 6)
 def init_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the missing tables and seed the dimension from master records; return it."""
     market = Market(spark, data_dir)
-    warehouse = market.warehouse()
+    warehouse = market.create_warehouse()
     setup.initialize(warehouse, market.read("listing_feed"), SEED_TIME)
     return warehouse.stocks.read()
 
@@ -28,44 +29,44 @@ def init_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_unknown_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace sectors that match no index from master records; return each stock's change."""
     market = Market(spark, data_dir)
-    return setup.backfill_sectors(market.warehouse(), market.read("listing_feed"))
+    return setup.backfill_sectors(market.create_warehouse(), market.read("listing_feed"))
 
 
 def sync_buffer_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole sync, with its purge; return what moved, per table."""
     market = Market(spark, data_dir)
-    return sync.sync(market.buffer(), market.warehouse(), SYNC_TIME)
+    return sync.sync(market.create_buffer(), market.create_warehouse(), SYNC_TIME)
 
 
 def sync_stock_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the buffer's stocks, keeping the warehouse's sectors; return the dimension."""
     market = Market(spark, data_dir)
-    warehouse = market.warehouse()
-    sync.sync_dimension(market.buffer(), warehouse, SYNC_TIME)
+    warehouse = market.create_warehouse()
+    sync.sync_dimension(market.read("buffer_stocks"), warehouse, SYNC_TIME)
     return warehouse.stocks.read()
 
 
 def sync_stock_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy buffered prices from the warehouse's watermark on; return the warehouse's prices."""
+    """Copy buffered prices from the warehouse's watermark on; return its price table."""
     market = Market(spark, data_dir)
-    prices = market.warehouse().prices
-    prices.pull(market.buffer().prices)
+    prices = market.create_warehouse().prices
+    prices.pull(market.read("buffer_stock_prices"))
     return prices.read()
 
 
 def sync_sector_indices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy buffered indices from the warehouse's watermark on; return the warehouse's indices."""
+    """Copy buffered indices from the warehouse's watermark on; return its index table."""
     market = Market(spark, data_dir)
-    indices = market.warehouse().indices
-    indices.pull(market.buffer().indices)
+    indices = market.create_warehouse().indices
+    indices.pull(market.read("buffer_sector_indices"))
     return indices.read()
 
 
 def purge_synced_buffer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clear the buffer up to the warehouse's watermarks; return the rows that remain."""
     market = Market(spark, data_dir)
-    buffer = market.buffer()
-    sync.purge_buffer(buffer, market.warehouse())
+    buffer = market.create_buffer()
+    sync.purge_buffer(buffer, market.create_warehouse())
     return _stacked(audit.buffer_listing(table.read(), table.kind) for table in buffer.facts)
 
 
@@ -80,9 +81,9 @@ def late_buffer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_late_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge buffered prices by id, late ones too; return all prices and what befell each."""
     market = Market(spark, data_dir)
-    prices, buffered = market.warehouse().prices, market.read("buffer_stock_prices")
+    prices, buffered = market.create_warehouse().prices, market.read("buffer_stock_prices")
     before = prices.read()
-    prices.merge(buffered)
+    prices.merge(prices.batch_of(buffered))
     return audit.with_merge_actions(prices.read(), before, buffered, ["fact_id"])
 
 

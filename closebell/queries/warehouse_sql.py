@@ -97,8 +97,8 @@ SELECT symbol, 'changed' AS change_type,
     {_fields_where("b.{0} IS NULL AND d.{0} IS NOT NULL")} AS erased_fields
 FROM buffer_stocks b JOIN dim_stocks d USING (symbol) WHERE changed_fields IS NOT NULL
 UNION ALL SELECT symbol, 'new', NULL, NULL FROM buffer_stocks ANTI JOIN dim_stocks USING (symbol)
-UNION ALL
-SELECT symbol, 'warehouse_only', NULL, NULL FROM dim_stocks ANTI JOIN buffer_stocks USING (symbol)"""
+UNION ALL SELECT symbol, 'warehouse_only', NULL, NULL
+FROM dim_stocks ANTI JOIN buffer_stocks USING (symbol)"""
 
 
 def _checks(table: str, key: str, **broken: str) -> list[str]:

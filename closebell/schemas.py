@@ -1,4 +1,4 @@
-"""Declared schemas of the input tables, so that no read has to infer one."""
+"""Declared schemas of the tables, so that no read has to infer one."""
 
 from pyspark.sql.types import StructType
 
@@ -11,8 +11,21 @@ def schema_of(**types: str) -> StructType:
     return schema
 
 
+# The placeholder for a name or sector that no feed has given.
 UNKNOWN = "Unknown"
 
+# What a relational database enforces on these tables: text widths in characters, and the
+# columns besides the keys that may not be null.
+TEXT_WIDTHS = {
+    "symbol": 20,
+    "name": 255,
+    "sector": 100,
+    "isin": 20,
+    "index_name": 100,
+    "index_code": 20,
+}
+REQUIRED_COLUMNS = ("name", "price", "index_name", "extracted_at")
+
 STOCKS = schema_of(
     symbol="string",
     name="string",
@@ -66,6 +79,35 @@ MACRO_RATES = schema_of(
     obs_id="long", series="string", obs_date="date", rate="double", published_at="timestamp_ntz"
 )
 
+SIGNALS = schema_of(
+    fact_id="long",
+    sector_id="long",
+    stock_symbol="string",
+    trade_date="date",
+    sector="string",
+    last_price="decimal(12,2)",
+    daily_change_pct="decimal(12,4)",
+    opening_gap_pct="double",
+    alpha_vs_sector="double",
+    sma_5="double",
+    sma_20="double",
+    sma_50="double",
+    trend_momentum_ratio="double",
+    true_range="double",
+    rolling_volatility_20d="double",
+    price_range_proximity="double",
+    trade_volume="long",
+    volume_surge_ratio="double",
+    sector_turnover_share="double",
+    avg_value_per_trade="double",
+    algorithmic_signal="string",
+    market_cap_segment="string",
+)
+
+PREDICTIONS = schema_of(
+    fact_id="long", sector_id="long", stock_symbol="string", trade_date="date", prediction="double"
+)
+
 INPUT_TABLES = {
     "dim_stocks": STOCKS,
     "fact_stock_prices": PRICES,
@@ -79,3 +121,8 @@ INPUT_TABLES = {
     "listing_feed": LISTINGS,
     "macro_rates": MACRO_RATES,
 }
+DERIVED_TABLES = {"investment_signals": SIGNALS}
+
+WAREHOUSE_TABLES = ("dim_stocks", "fact_stock_prices", "fact_sector_indices")
+BUFFER_TABLES = ("buffer_stocks", "buffer_stock_prices", "buffer_sector_indices")
+FEED_TABLES = ("trade_feed", "sector_feed", "company_feed")

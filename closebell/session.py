@@ -1,24 +1,41 @@
 """Starting a Spark session and submitting independent work to it."""
 
-from collections.abc import Callable, Mapping
+import os
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# The last three spare small jobs work that they would otherwise repeat: compiling generated
+# code again, fetching classes per session, and recording a call site for every column.
+LOCAL_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "8g",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
-def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
+
+def local_session(
+    cores: int | str = "*", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session sized for one machine. On a cluster, configure Spark through spark-submit."""
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "8g",
-        "spark.sql.shuffle.partitions": "8",
-    }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("closebell")
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return builder.config(map={**LOCAL_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def job_session() -> SparkSession:
+    """The running session, else the one that spark-submit configured, else a local one."""
+    if "PYSPARK_GATEWAY_PORT" in os.environ:
+        return SparkSession.builder.getOrCreate()
+    return SparkSession.getActiveSession() or local_session()
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
@@ -31,3 +48,8 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         running = [pool.submit(copy_context().run, with_job_settings(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def for_each(spark: SparkSession, step: Callable[..., Any], *arguments: Iterable) -> list[Any]:
+    """Like ``map``, with the calls running ``concurrently``."""
+    return concurrently(spark, *(partial(step, *one) for one in zip(*arguments, strict=True)))

@@ -1,10 +1,9 @@
-"""Publishing a table to a relational database and reading it back, through JDBC."""
+"""Reading and replacing tables in a relational database, through JDBC."""
 
+import os
 import re
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass, field
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from urllib.parse import parse_qsl, unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from closebell.functions.sql import day_literal
 from closebell.sources.workspace import runs_locally
 
+# Spark redacts settings with 'secret' in their name from its logs.
 URL_SETTING = "spark.closebell.database.secretUrl"
-EMBEDDED_URL = "jdbc:derby:memory:closebell;create=true"
+URL_VARIABLE = "CLOSEBELL_DATABASE_URL"
+BATCH_ROWS = 10_000
 LOAD_ATTEMPTS = 3
 
 JDBC_CLASSES = {
@@ -49,77 +50,97 @@ class Database:
         return cls(f"jdbc:{scheme}:{host}{parts.path}", given, connections)
 
     @classmethod
-    def of_session(cls, spark: SparkSession) -> "Database":
-        """The database named by ``URL_SETTING``, whose value Spark redacts from its logs.
-
-        A local session falls back on the Derby engine that ships with Spark. That database
-        lives inside the process and opens no port, so executors elsewhere could not reach it.
-        """
-        url = spark.conf.get(URL_SETTING, None)
+    def configured(cls, spark: SparkSession, or_embedded: bool = False) -> "Database":
+        """The database whose URL is in the session's settings or in the environment."""
+        url = spark.conf.get(URL_SETTING, None) or os.environ.get(URL_VARIABLE)
         if url:
             return cls.from_url(url)
-        if not runs_locally(spark):
-            raise ValueError(f"Set {URL_SETTING} to a database that all executors can reach")
+        if or_embedded and runs_locally(spark):
+            return cls.embedded(spark)
+        raise ValueError(f"Set {URL_SETTING} or {URL_VARIABLE} to a database that executors reach")
+
+    @classmethod
+    def embedded(cls, spark: SparkSession, name: str = "closebell") -> "Database":
+        """An in-memory database for trials, in the Derby engine that ships with Spark.
+
+        It lives inside the process and opens no port, so only a local session can use it. More
+        than two writers at once only wait for each other there.
+        """
         no_log = "java.io.OutputStream.nullOutputStream"
         spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.method", no_log)
-        return cls.from_url(EMBEDDED_URL)
+        return cls.from_url(f"jdbc:derby:memory:{name};create=true", connections=2)
+
+    def read(
+        self,
+        spark: SparkSession,
+        table: str,
+        split_by: str | None = None,
+        split_from: int | date | None = None,
+    ) -> DataFrame:
+        """A whole table. Filters on the result are applied by the database.
+
+        With ``split_by``, a number or date column, each connection fetches its own range of
+        values. The ranges are of equal width from ``split_from`` or the column's least value on.
+        """
+        whole = self._load(spark, _checked(table))
+        if split_by is None:
+            return whole
+        column = _quoted(whole, split_by)
+        least, most = self._row(spark, f"min({column}) AS a, max({column}) AS b FROM {table}")
+        if least is None:
+            return whole
+        lower = min(max(least, split_from or least), most)
+        ranges = {"lowerBound": lower, "upperBound": most, "numPartitions": self.connections}
+        return self._load(spark, table, partitionColumn=split_by, **ranges)
+
+    def read_after(self, spark: SparkSession, table: str, column: str, day: date) -> DataFrame:
+        """The rows whose date ``column`` is after ``day``; no others leave the database."""
+        rows = self.read(spark, table, split_by=column, split_from=day + timedelta(days=1))
+        return rows.where(f"{column} > {day_literal(day)}")
 
     def replace_table(self, rows: DataFrame, table: str) -> None:
-        """Replace a table, so that readers see either all old or all new rows.
+        """Replace a table with stored rows, so that readers see either all old or all new ones.
 
         The rows are loaded into a side table, which is then renamed in one transaction. If an
         executor is lost just after it commits, its task runs again and inserts its rows twice;
         the count gives that away, and the load is repeated.
         """
         spark, incoming, expected = rows.sparkSession, f"{_checked(table)}_incoming", rows.count()
-        writer = rows.write.options(numPartitions=self.connections, batchsize=10_000)
+        writer = rows.write.options(numPartitions=self.connections, batchsize=BATCH_ROWS)
         for _ in range(LOAD_ATTEMPTS):
             writer.jdbc(self.url, incoming, "overwrite", self.properties)
-            if self._scalar(spark, f"SELECT count(*) AS answer FROM {incoming}") == expected:
-                self._swap(spark, incoming, table)
-                return
-        raise RuntimeError(f"{incoming} did not receive exactly {expected} rows")
+            if self._row(spark, f"count(*) AS a FROM {incoming}")[0] == expected:
+                break
+        else:
+            raise RuntimeError(f"{incoming} did not receive exactly {expected} rows")
+        # This creates the table if it is missing, so that it can always be dropped.
+        rows.limit(0).write.jdbc(self.url, table, "ignore", self.properties)
+        is_derby = self.url.startswith("jdbc:derby:")
+        rename = "RENAME TABLE {} TO {}" if is_derby else "ALTER TABLE {} RENAME TO {}"
+        self._execute(spark, f"DROP TABLE {table}", rename.format(incoming, table.split(".")[-1]))
 
-    def read_after(self, spark: SparkSession, table: str, column: str, day: date) -> DataFrame:
-        """The rows whose date ``column`` is after ``day``.
+    def delete_through(self, spark: SparkSession, table: str, column: str, last: datetime) -> None:
+        """Delete the rows whose timestamp ``column`` is at or before ``last``."""
+        stamp = _quoted(self.read(spark, table), column)
+        self._execute(spark, f"DELETE FROM {table} WHERE {stamp} <= '{last.isoformat(' ')}'")
 
-        The database applies the filter, and each connection fetches its own range of dates.
-        """
-        last = self._scalar(spark, f'SELECT max("{column}") AS answer FROM {_checked(table)}')
-        first = self._scalar(spark, f'SELECT min("{column}") AS answer FROM {table}')
-        first = max(first or day, day + timedelta(days=1))
-        reader = spark.read.options(
-            partitionColumn=column,
-            lowerBound=str(first),
-            upperBound=str(max(last or first, first)),
-            numPartitions=self.connections,
-            fetchsize=10_000,
-        )
-        rows = reader.jdbc(self.url, table, properties=self.properties)
-        return rows.where(f"{column} > {day_literal(day)}")
+    def _load(self, spark: SparkSession, source: str, **options) -> DataFrame:
+        reader = spark.read.options(preferTimestampNTZ=True, fetchsize=BATCH_ROWS, **options)
+        return reader.jdbc(self.url, source, properties=self.properties)
 
-    def _scalar(self, spark: SparkSession, query: str):
-        return spark.read.jdbc(self.url, f"({query}) AS q", properties=self.properties).collect()[0][0]
+    def _row(self, spark: SparkSession, aggregates: str) -> tuple:
+        return self._load(spark, f"(SELECT {aggregates}) AS totals").collect()[0]
 
-    def _swap(self, spark: SparkSession, incoming: str, table: str) -> None:
-        name = table.rpartition(".")[2]
-        is_derby = self.url.startswith("jdbc:derby:")
-        rename = "RENAME TABLE {} TO {}" if is_derby else "ALTER TABLE {} RENAME TO {}"
-        # Appending no rows creates the table if it is missing, so that it can always be dropped.
-        shape = spark.read.jdbc(self.url, incoming, properties=self.properties).limit(0)
-        shape.write.jdbc(self.url, table, "ignore", self.properties)
-        with self._transaction(spark) as statement:
-            statement.execute(f"DROP TABLE {table}")
-            statement.execute(rename.format(incoming, name))
-
-    @contextmanager
-    def _transaction(self, spark: SparkSession) -> Iterator:
+    def _execute(self, spark: SparkSession, *statements: str) -> None:
+        """Run statements in one transaction."""
         settings = getattr(spark._jvm, "java.util.Properties")()
         settings.putAll(self.properties)
-        connection = getattr(spark._jvm, "java.sql.DriverManager").getConnection(self.url, settings)
+        manager = getattr(spark._jvm, "java.sql.DriverManager")
+        connection = manager.getConnection(self.url, settings)
         try:
             connection.setAutoCommit(False)
-            yield connection.createStatement()
+            for statement in statements:
+                connection.createStatement().execute(statement)
             connection.commit()
         finally:
             connection.rollback()
@@ -130,3 +151,9 @@ def _checked(table: str) -> str:
     if not re.fullmatch(r"(\w+\.)?\w+", table):
         raise ValueError(f"Not a plain table name: {table!r}")
     return table
+
+
+def _quoted(table: DataFrame, column: str) -> str:
+    """A column's name in the letter case that the database keeps it in."""
+    names = {name.lower(): name for name in table.columns}
+    return f'"{names[column.lower()]}"'

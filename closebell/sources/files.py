@@ -3,6 +3,7 @@
 They go through Hadoop's file system client, so they work wherever Spark can write.
 """
 
+import posixpath
 import uuid
 
 from pyspark.sql import SparkSession
@@ -20,6 +21,12 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, located = locate(spark, path)
+    return file_system.exists(located)
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries; none if the folder is missing."""
     file_system, located = locate(spark, folder)
@@ -45,14 +52,14 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
-    """Create a text file that appears whole or not at all. The name must be free."""
-    file_system, draft = locate(spark, f"{folder}/.{uuid.uuid4().hex}")
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a text file that appears whole or not at all. The path must be free."""
+    file_system, final = locate(spark, path)
+    _, draft = locate(spark, f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}")
     stream = file_system.create(draft)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    _, final = locate(spark, f"{folder}/{name}")
     if file_system.exists(final) or not file_system.rename(draft, final):
-        raise FileExistsError(f"{folder}/{name} was written by someone else")
+        raise FileExistsError(f"{path} was written by someone else")

@@ -1,30 +1,34 @@
-"""Input files, read in batch or as a stream, always with a declared schema."""
+"""A folder of input tables, read in batch or as streams, always with declared schemas."""
 
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from closebell.schemas import INPUT_TABLES
+from closebell.schemas import DERIVED_TABLES, INPUT_TABLES
 
+SCHEMAS = {**INPUT_TABLES, **DERIVED_TABLES}
 
-def input_path(folder: str, name: str) -> str:
-    """Where a data folder keeps an input table, as one file or a folder of files."""
-    return posixpath.join(folder, f"{name}.parquet")
 
+class InputFolder:
+    """Each table lies at ``NAME.parquet``, which is one file or a folder of files."""
 
-def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the input tables of a data folder."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(input_path(folder, name))
+    def __init__(self, spark: SparkSession, location: str, files_per_batch: int = 1_000):
+        self.spark = spark
+        self.location = location
+        self.files_per_batch = files_per_batch
 
+    def path(self, name: str) -> str:
+        """Where a table lies."""
+        return posixpath.join(self.location, f"{name}.parquet")
 
-def stream_files(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1000
-) -> DataFrame:
-    """The Parquet files at ``path`` as a stream. A backlog is worked off over several batches.
+    def read(self, name: str) -> DataFrame:
+        """All rows of a table."""
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
-    Spark streams from a single file only when it is named by a pattern, hence the braces.
-    """
-    parent, name = posixpath.split(path.rstrip("/"))
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(posixpath.join(parent, f"{{{name}}}"))
+    def stream(self, name: str) -> DataFrame:
+        """A table's files as they land. A backlog is worked off over several batches.
+
+        Spark streams from a single file only when it is named by a pattern, hence the braces.
+        """
+        reader = self.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.schema(SCHEMAS[name]).parquet(self.path(f"{{{name}}}"))

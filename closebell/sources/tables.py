@@ -1,6 +1,6 @@
 """Parquet tables whose changes take effect whole or not at all."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date
 from functools import reduce
 from typing import Any
@@ -9,19 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from closebell.functions.sql import day_literal, one_of
+from closebell.functions.sql import day_literal, day_range, one_of
 from closebell.sources import files
 from closebell.sources.versions import Versions
+from closebell.sources.workspace import materialize
 
 DAY_FOLDER = "stored_day"
 
 
 class Table:
-    """A stored table: one bulk folder, plus a folder for each day written since.
+    """A stored table: the bulk of its last full write, plus a folder per day written since.
 
-    Replacing days writes only those days and hides them in the bulk folder, so a daily job
-    costs a day of data however long the history is. No file is ever changed or deleted: a
-    DataFrame from ``read`` stays valid while the table moves on, and may feed its next version.
+    Replacing days writes only those days and hides them in the bulk, so a daily job costs a
+    day of data however long the history is. No file is ever changed or deleted: a DataFrame
+    from ``read`` stays valid while the table moves on, and may feed its next version.
 
     Every write takes keyword ``notes``, which are published together with the rows. Jobs keep
     their progress there, so that it cannot disagree with the data after a stop.
@@ -57,24 +58,31 @@ class Table:
     def read(self, since: date | None = None, before: date | None = None) -> DataFrame:
         """All rows, or those of the days from ``since`` up to but excluding ``before``."""
         state = self._state()
-        bounds = [(">=", since), ("<", before)]
-        wanted = [f"{self.day} {sign} {day_literal(day)}" for sign, day in bounds if day]
         days = [
             day
-            for day in state.get("days", {})
-            if (not since or day >= str(since)) and (not before or day < str(before))
+            for day in _written_days(state)
+            if (not since or day >= since) and (not before or day < before)
         ]
+        wanted = day_range(self.day, since, before) if since or before else "true"
         return self._scan(state, days, wanted)
 
     def read_days(self, days: Collection[date]) -> DataFrame:
         """The rows of some days."""
-        wanted = [one_of(self.day, map(day_literal, sorted(days)))]
-        return self._scan(self._state(), sorted({str(day) for day in days}), wanted)
+        listed = [day_literal(day) for day in sorted(set(days))]
+        wanted = one_of(self.day, listed)
+        if listed:
+            # Unlike the list, the range can be checked against the statistics of each file.
+            wanted += f" AND {self.day} >= {listed[0]} AND {self.day} <= {listed[-1]}"
+        return self._scan(self._state(), sorted(set(days)), wanted)
 
     def days_of(self, rows: DataFrame) -> set[date]:
         """The days that some rows belong to. The calendar bounds their number."""
         return {row[0] for row in rows.selectExpr(self.day).distinct().collect()}
 
+    def last_written_day(self) -> date | None:
+        """The latest day that has a folder of its own, and so is known to have rows."""
+        return max(_written_days(self._state()), default=None)
+
     def overwrite(self, rows: DataFrame, **notes: Any) -> None:
         """Replace all rows, keeping the order and division in which they come."""
         state, part = self._versions.current(), self._versions.new_part()
@@ -85,30 +93,57 @@ class Table:
         """Add rows to their days."""
         self.replace_days((), rows, **notes)
 
-    def replace_days(self, days: Collection[date], rows: DataFrame, **notes: Any) -> None:
-        """Remove the stored rows of ``days`` and add ``rows``, in one step."""
+    def replace_days(
+        self, days: Iterable[date], rows: DataFrame, *, in_order: bool = False, **notes: Any
+    ) -> None:
+        """Remove the stored rows of ``days`` and add ``rows``, in one step.
+
+        Unless they come ``in_order`` of their days, the rows are rebalanced, which splits a
+        large day over many tasks and gives a small one a single file.
+        """
         state, part = self._versions.current(), self._versions.new_part()
+        rows = self._conformed(state, rows)
+        if not _has_files(state):
+            self.overwrite(rows, **notes)
+            return
+        dated = rows.withColumn(DAY_FOLDER, F.expr(self.day))
+        arranged = dated if in_order else dated.hint("rebalance", DAY_FOLDER)
+        arranged.write.partitionBy(DAY_FOLDER).parquet(self._versions.path(part))
+
         removed = {str(day) for day in days}
-        kept = {day: parts for day, parts in state.get("days", {}).items() if day not in removed}
-        for day in self._write_by_day(rows, part):
-            kept[day] = [*kept.get(day, []), part]
+        parts = {day: ids for day, ids in state.get("days", {}).items() if day not in removed}
+        for name in files.names_in(self.spark, self._versions.path(part)):
+            column, _, day = name.partition("=")
+            if column == DAY_FOLDER:
+                parts[day] = [*parts.get(day, []), part]
         hidden = sorted(removed.union(state.get("hidden", [])))
-        self._publish(state, rows.schema, notes, days=kept, hidden=hidden)
+        self._publish(state, rows.schema, notes, days=parts, hidden=hidden)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], **notes: Any) -> None:
-        """Add rows in place of the stored ones with the same keys.
+    def fold_in(
+        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], **notes: Any
+    ) -> None:
+        """Store ``combine(stored, rows)``, or just the rows if nothing is stored yet.
 
-        A table with a day column rewrites only the days of ``rows``, so there a key must
-        always fall on the same day.
+        A table with a day column reads and rewrites only the days that the rows fall on.
         """
-        self.create(rows.schema)
-        days = self.days_of(rows) if self.day_column else None
-        stored = self.read() if days is None else self.read_days(days)
-        merged = rows.unionByName(stored.join(rows.select(*keys), list(keys), "left_anti"))
-        if days is None:
-            self.overwrite(merged, **notes)
-        elif days or notes:
-            self.replace_days(days, merged, **notes)
+        state = self._versions.current()
+        if not _has_files(state):
+            self.overwrite(self._conformed(state, rows), **notes)
+        elif self.day_column is None:
+            self.overwrite(combine(self.read(), materialize(rows)), **notes)
+        else:
+            rows = materialize(rows)
+            days = self.days_of(rows)
+            if days or notes:
+                self.replace_days(days, combine(self.read_days(days), rows), **notes)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], **notes: Any) -> None:
+        """Add rows in place of the stored ones with the same keys, which must not change days."""
+
+        def replace(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return new.unionByName(stored.join(new.select(*keys), list(keys), "left_anti"))
+
+        self.fold_in(rows, replace, **notes)
 
     def unused_folders(self) -> list[str]:
         """Folders that only older versions or unfinished writes use, for a retention job."""
@@ -122,31 +157,33 @@ class Table:
             raise FileNotFoundError(f"No table has been created at {self.location}")
         return state
 
+    def _conformed(self, state: dict, rows: DataFrame) -> DataFrame:
+        """The rows in the table's column order. Only ``overwrite`` may change the columns."""
+        if not state:
+            return rows
+        schema = StructType.fromJson(state["schema"])
+        if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
+            stored, given = schema.simpleString(), rows.schema.simpleString()
+            raise ValueError(f"The table at {self.location} holds {stored}, not {given}")
+        return rows.selectExpr(*schema.names)
+
     def _publish(self, state: dict, schema: StructType, notes: dict, **layout: Any) -> None:
         all_notes = {**state.get("notes", {}), **notes}
         self._versions.publish(state, schema=schema.jsonValue(), notes=all_notes, **layout)
 
-    def _write_by_day(self, rows: DataFrame, part: str) -> list[str]:
-        """Rebalancing splits a large day over many tasks and gives a small one a single file."""
-        folder, prefix = self._versions.path(part), f"{DAY_FOLDER}="
-        dated = rows.withColumn(DAY_FOLDER, F.expr(self.day)).hint("rebalance", DAY_FOLDER)
-        dated.write.partitionBy(DAY_FOLDER).parquet(folder)
-        names = files.names_in(self.spark, folder)
-        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
-
-    def _scan(self, state: dict, days: Sequence[str], wanted: Sequence[str]) -> DataFrame:
-        """The folders of ``days``, and the visible bulk rows that meet the ``wanted`` tests."""
+    def _scan(self, state: dict, days: Sequence[date], wanted: str) -> DataFrame:
+        """The folders of ``days``, and the visible bulk rows that meet the condition."""
         schema = StructType.fromJson(state["schema"])
         reader, scans = self.spark.read.schema(schema), []
         bulk = self._versions.path(state["bulk"]) if state.get("bulk") else state.get("adopted")
         if bulk:
             if state.get("hidden"):
-                wanted = [*wanted, f"NOT {one_of(self.day, map(day_literal, state['hidden']))}"]
-            scans.append(reader.parquet(bulk).where(" AND ".join(wanted) or "true"))
+                wanted += f" AND NOT {one_of(self.day, map(day_literal, state['hidden']))}"
+            scans.append(reader.parquet(bulk).where(wanted))
         folders = [
-            f"{self._versions.path(part)}/{DAY_FOLDER}={day}"
+            self._versions.path(part, f"{DAY_FOLDER}={day}")
             for day in days
-            for part in state.get("days", {}).get(day, [])
+            for part in state.get("days", {}).get(str(day), [])
         ]
         if folders:
             scans.append(reader.parquet(*folders))
@@ -154,3 +191,11 @@ class Table:
             return reduce(DataFrame.unionByName, scans)
         nothing = self.spark.range(0).select(F.lit(None).cast(schema).alias("row"))
         return nothing.select("row.*").limit(0)
+
+
+def _has_files(state: dict) -> bool:
+    return any(state.get(place) for place in ("bulk", "adopted", "days"))
+
+
+def _written_days(state: dict) -> list[date]:
+    return [date.fromisoformat(day) for day in state.get("days", {})]

@@ -6,8 +6,8 @@ written last, says which subfolders are current.
 """
 
 import json
+import posixpath
 import uuid
-from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -15,22 +15,29 @@ from pyspark.sql import SparkSession
 from closebell.sources import files
 
 
-@dataclass(frozen=True)
 class Versions:
     """The published states of one location. It takes one writer at a time."""
 
-    spark: SparkSession
-    location: str
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
+        self.location = location
+        self._last_seen = "{}"
 
     def current(self) -> dict[str, Any]:
         """The newest state; empty if nothing was published yet."""
-        newest = files.last_match(self.spark, f"{self._log}/*.json")
-        return json.loads(files.read_text(self.spark, newest)) if newest else {}
+        seen = json.loads(self._last_seen)
+        if seen and not files.exists(self.spark, self._entry(seen["version"] + 1)):
+            return seen
+        newest = files.last_match(self.spark, f"{self.location}/versions/*.json")
+        self._last_seen = files.read_text(self.spark, newest) if newest else "{}"
+        return json.loads(self._last_seen)
 
     def publish(self, previous: dict[str, Any], **changes: Any) -> None:
         """Make the changed state current. Fails if ``previous`` is no longer the newest."""
-        state = {**previous, **changes, "version": previous.get("version", 0) + 1}
-        files.create_text(self.spark, self._log, f"{state['version']:012}.json", json.dumps(state))
+        version = previous.get("version", 0) + 1
+        text = json.dumps({**previous, **changes, "version": version})
+        files.create_text(self.spark, self._entry(version), text)
+        self._last_seen = text
 
     def new_part(self) -> str:
         """The name of a subfolder that nothing was written to."""
@@ -40,10 +47,9 @@ class Versions:
         """The names of all subfolders, current or not."""
         return files.names_in(self.spark, f"{self.location}/data")
 
-    def path(self, part: str) -> str:
-        """Where a subfolder lies."""
-        return f"{self.location}/data/{part}"
+    def path(self, *names: str) -> str:
+        """Where a subfolder, or something inside it, lies."""
+        return posixpath.join(self.location, "data", *names)
 
-    @property
-    def _log(self) -> str:
-        return f"{self.location}/versions"
+    def _entry(self, version: int) -> str:
+        return f"{self.location}/versions/{version:012}.json"

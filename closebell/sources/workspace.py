@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closebell.sources import files
 
-_step_folders: ContextVar[list[str]] = ContextVar("step_folders")
+_step_folders: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("step_folders")
 
 
 def runs_locally(spark: SparkSession) -> bool:
@@ -42,21 +42,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors. Later steps read only
     the columns they need, and Spark knows the true size when it chooses a join strategy.
     """
-    folder = new_folder(rows.sparkSession, "step")
+    spark = rows.sparkSession
+    folder = new_folder(spark, "step")
     rows.write.parquet(folder)
-    _step_folders.get([]).append(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _step_folders.get([]).append((spark, folder))
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
-def temporary_steps(spark: SparkSession) -> Iterator[None]:
+def temporary_steps() -> Iterator[None]:
     """On leaving the block, remove the folders that ``materialize`` made inside it."""
-    made: list[str] = []
+    made: list[tuple[SparkSession, str]] = []
     outer = _step_folders.set(made)
     try:
         yield
     finally:
         _step_folders.reset(outer)
-        for folder in made:
+        for spark, folder in made:
             file_system, located = files.locate(spark, folder)
             file_system.delete(located, True)

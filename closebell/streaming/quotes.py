@@ -1,11 +1,14 @@
 """Live summaries of the price snapshots."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from closebell.functions.sql import is_finite, summarize
-from closebell.operators.ranking import last_rows
+from closebell.marts.daily import PRICE_ORDER
+from closebell.operators.ranking import summarize_last
 from closebell.sources.tables import Table
 from closebell.streaming.runner import StreamRun, has_batch
 
@@ -20,9 +23,7 @@ def keep_quote_board(prices: DataFrame, board: Table, run: StreamRun) -> Streami
 
     The state is one row per symbol, and each task reduces its rows before they are shuffled.
     """
-    newest = last_rows(
-        prices.where(IS_QUOTE), ["symbol"], ["extracted_at", "fact_id"], snapshots="count(*)"
-    )
+    newest = summarize_last(prices.where(IS_QUOTE), ["symbol"], PRICE_ORDER, snapshots="count(*)")
     return run.mirror(newest, board, ["symbol"])
 
 
@@ -31,7 +32,8 @@ def keep_bars(prices: DataFrame, bars: Table, run: StreamRun, minutes: int = 15)
 
     A snapshot is a bar of its own, and bars of one window merge in any order.
     """
-    windowed = prices.where(IS_QUOTE).withColumn("window", F.window("extracted_at", f"{minutes} minutes"))
+    window = F.window("extracted_at", f"{minutes} minutes")
+    windowed = prices.where(IS_QUOTE).withColumn("window", window)
     single = windowed.selectExpr(
         "symbol",
         "window.start AS window_start",
@@ -43,21 +45,22 @@ def keep_bars(prices: DataFrame, bars: Table, run: StreamRun, minutes: int = 15)
     bars.create(single.schema)
 
     def apply(batch: DataFrame, number: int) -> None:
-        if has_batch(bars, number):
-            return
-        days = bars.days_of(batch)
-        merged = summarize(
-            bars.read_days(days).unionByName(batch),
-            ["symbol", "window_start"],
-            bar_open="min_by(bar_open, opened_by)",
-            bar_high="max(bar_high)",
-            bar_low="min(bar_low)",
-            bar_close="max_by(bar_close, closed_by)",
-            day_volume="max_by(day_volume, closed_by)",
-            snapshots="sum(snapshots)",
-            opened_by="min(opened_by)",
-            closed_by="max(closed_by)",
-        )
-        bars.replace_days(days, merged, batch=number)
+        if not has_batch(bars, number):
+            bars.fold_in(_merged(batch), _merged, batch=number)
 
     return run.start(single, apply)
+
+
+def _merged(*bars: DataFrame) -> DataFrame:
+    return summarize(
+        reduce(DataFrame.unionByName, bars),
+        ["symbol", "window_start"],
+        bar_open="min_by(bar_open, opened_by)",
+        bar_high="max(bar_high)",
+        bar_low="min(bar_low)",
+        bar_close="max_by(bar_close, closed_by)",
+        day_volume="max_by(day_volume, closed_by)",
+        snapshots="sum(snapshots)",
+        opened_by="min(opened_by)",
+        closed_by="max(closed_by)",
+    )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from closebell.sources.tables import Table
-from closebell.sources.workspace import materialize, temporary_steps
+from closebell.sources.workspace import temporary_steps
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,7 @@ class StreamRun:
         """Call ``apply`` with each batch and its number, clearing its working files after it."""
 
         def apply_and_clear(batch: DataFrame, number: int) -> None:
-            with temporary_steps(batch.sparkSession):
+            with temporary_steps():
                 apply(batch, number)
 
         return self.writer(stream).outputMode(mode).foreachBatch(apply_and_clear).start()
@@ -49,9 +49,27 @@ class StreamRun:
     def mirror(self, aggregate: DataFrame, table: Table, keys: Sequence[str]) -> StreamingQuery:
         """Keep a table equal to a streaming aggregate by upserting the groups that change."""
         table.create(aggregate.schema)
-        return self.start(aggregate, lambda rows, _: table.upsert(materialize(rows), keys), "update")
+        return self.start(aggregate, lambda rows, _: table.upsert(rows, keys), "update")
 
 
 def has_batch(table: Table, number: int) -> bool:
-    """Whether a write with the note ``batch=number``, or a later one, has reached the table."""
-    return table.notes().get("batch", -1) >= number
+    """Whether a write with the note ``batch=number`` has reached the table.
+
+    Spark repeats only the last batch. A table that is further on belongs to another checkpoint,
+    and going on would skip or double its rows.
+    """
+    reached = table.notes().get("batch", -1)
+    if reached > number:
+        raise RuntimeError(f"{table.location} is at batch {reached}, its stream at {number}")
+    return reached == number
+
+
+def await_all(*streams: StreamingQuery) -> None:
+    """Wait until the streams have ended. If one fails, stop the others and raise its error."""
+    running = list(streams)
+    try:
+        while running:
+            running = [stream for stream in running if not stream.awaitTermination(1)]
+    finally:
+        for stream in running:
+            stream.stop()

@@ -2,11 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from closebell.ml.registry import RETURN_MODEL, Registry
 from closebell.plans.forecast import forecasts_after
+from closebell.schemas import PREDICTIONS
 from closebell.streaming.runner import StreamRun
 
 
@@ -24,3 +25,8 @@ def score_arrivals(
     """
     forecasts = forecasts_after(mart_rows, registry.load(name), cutoff)
     return run.writer(forecasts).format("parquet").start(folder)
+
+
+def read_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The forecasts of the completed batches in such a folder."""
+    return spark.read.schema(PREDICTIONS).parquet(folder)

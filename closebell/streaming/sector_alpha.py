@@ -9,10 +9,12 @@ from closebell.functions.sql import with_sql
 from closebell.marts.features import SECTOR_FEATURES, index_figures, with_stock
 from closebell.marts.staging import stage_indices, stage_prices
 from closebell.sources.tables import Table
+from closebell.sources.workspace import materialize
 from closebell.streaming.runner import StreamRun, has_batch
 
 SAME_LOAD = timedelta(minutes=5)
 
+ROW_KEY = ["is_price", "id"]
 PRICE_FIGURES = ("stock_symbol", "daily_change_pct", "trade_turnover")
 INDEX_FIGURES = ("sector_daily_return_pct", "total_sector_turnover")
 
@@ -50,7 +52,7 @@ def pair_with_sector(
         old = seen.read_days(days)
         listed = with_stock(batch.where("is_price").drop("sector"), stocks).select(*batch.columns)
         arrived = listed.where("sector IS NOT NULL").union(batch.where("NOT is_price"))
-        new = arrived.dropDuplicates(["is_price", "id"]).join(old, ["is_price", "id"], "left_anti")
+        new = materialize(arrived.dropDuplicates(ROW_KEY).join(old, ROW_KEY, "left_anti"))
         if not has_batch(pairs, number):
             made = _pairs(new, old.unionByName(new), tolerance).union(_pairs(old, new, tolerance))
             pairs.append(made, batch=number)

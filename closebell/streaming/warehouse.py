@@ -1,22 +1,24 @@
 """Streams that follow the buffer's fact rows."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from closebell.functions.sql import day_literal, summarize
+from closebell.functions.sql import day_literal, day_range, summarize
 from closebell.marts import daily
 from closebell.marts.features import LOOKBACK_ROWS
 from closebell.operators.lookback import rows_with_lookback
 from closebell.sources.tables import Table
 from closebell.sources.workspace import materialize
 from closebell.streaming.runner import StreamRun
-from closebell.warehouse.facts import FactTable
+from closebell.warehouse.facts import Batch, FactTable
 
 
 def sync_facts(rows: DataFrame, table: FactTable, run: StreamRun) -> StreamingQuery:
     """Merge streamed fact rows into a stored table by id, however late they come."""
-    return run.start(rows, lambda batch, _: table.merge(batch.dropDuplicates([table.kind.id])))
+    return run.start(rows, lambda batch, _: table.merge(_distinct_batch(batch, table)))
 
 
 def keep_daily_signals(
@@ -37,28 +39,35 @@ def keep_daily_signals(
         signals.overwrite(daily.daily_mart(history.read(), stocks, indices))
     index_closes = daily.closing_indices(indices)
 
-    def apply(batch: DataFrame, _number: int) -> None:
-        arrived = materialize(batch.dropDuplicates(["fact_id"]))
-        ids = arrived.select("fact_id")
-        replaced = history.read().join(ids, "fact_id", "left_semi")
-        touched = materialize(
-            summarize(arrived.unionByName(replaced), ["symbol"], first_day=f"min({history.day})")
-        )
-        since = touched.where("symbol IS NOT NULL").agg(F.min("first_day")).first()[0]
-
-        def merged_closes(start, end) -> DataFrame:
-            kept = history.read(start, end).join(ids, "fact_id", "left_anti")
-            within = f">= {day_literal(start)}" if start else f"< {day_literal(end)}"
-            rows = kept.unionByName(arrived.where(f"{history.day} {within}"))
-            return daily.closing_prices(rows.join(touched, "symbol", "left_semi"))
-
+    def apply(rows: DataFrame, _number: int) -> None:
+        batch = _distinct_batch(rows, history)
+        changed = batch.rows.unionByName(history.replaced_by(batch)).where("symbol IS NOT NULL")
+        touched = materialize(summarize(changed, ["symbol"], first_day=f"min({history.day})"))
+        since = touched.agg(F.min("first_day")).first()[0]
         if since:
-            closes = rows_with_lookback(merged_closes, daily.DAILY_SERIES, since, LOOKBACK_ROWS)
+            closes = _closes_with_lookback(history, batch, touched, since)
             computed = daily.signals_of_closes(closes, stocks, index_closes)
             stored = signals.read(since)
             others = stored.join(touched, F.expr("stock_symbol = symbol"), "left_anti")
             current = others.unionByName(computed.where(f"trade_date >= {day_literal(since)}"))
             signals.replace_days(signals.days_of(stored), current)
-        history.merge(arrived)
+        history.merge(batch)
 
     return run.start(snapshots, apply)
+
+
+def _distinct_batch(rows: DataFrame, table: FactTable) -> Batch:
+    return table.batch_of(materialize(rows.dropDuplicates([table.kind.id])))
+
+
+def _closes_with_lookback(
+    history: FactTable, batch: Batch, symbols: DataFrame, since: date
+) -> DataFrame:
+    """The closes that some symbols' signals need from a day on, once the batch is merged."""
+
+    def closes(start: date | None, end: date | None) -> DataFrame:
+        kept = history.read(start, end).join(batch.rows.select("fact_id"), "fact_id", "left_anti")
+        merged = kept.unionByName(batch.rows.where(day_range(history.day, start, end)))
+        return daily.closing_prices(merged.join(symbols, "symbol", "left_semi"))
+
+    return rows_with_lookback(closes, daily.DAILY_SERIES, since, LOOKBACK_ROWS)

@@ -6,19 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.functions.sql import finite, summarize, with_sql
+from closebell.schemas import REQUIRED_COLUMNS, TEXT_WIDTHS
 from closebell.warehouse.facts import FactKind
 
-# The widths of the text columns in the relational schema, in characters.
-TEXT_WIDTHS = {
-    "symbol": 20,
-    "name": 255,
-    "sector": 100,
-    "isin": 20,
-    "index_name": 100,
-    "index_code": 20,
-}
-REQUIRED_COLUMNS = ("name", "price", "index_name", "extracted_at")
-
 
 def constraint_violations(
     table_name: str, rows: DataFrame, stocks: DataFrame | None = None

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from closebell import schemas
-from closebell.functions.sql import summarize, time_literal, with_sql
+from closebell.functions.sql import time_literal
 from closebell.sources.tables import Table
 
 
@@ -44,6 +44,27 @@ INDEX_FACTS = FactKind(
 FACT_KINDS = (PRICE_FACTS, INDEX_FACTS)
 
 
+@dataclass(frozen=True)
+class Batch:
+    """Incoming fact rows and their extent. The bounds are None if there are no rows."""
+
+    rows: DataFrame
+    count: int
+    days: list[date]
+    lowest_id: int | None
+    first_at: datetime | None
+    last_at: datetime | None
+
+
+@dataclass(frozen=True)
+class Pulled:
+    """What a pull copied. ``new_watermark`` is None if there was nothing to copy."""
+
+    rows: int
+    old_watermark: datetime | None
+    new_watermark: datetime | None
+
+
 class FactTable(Table):
     """A stored fact table. Each change rewrites only the days it touches and can be repeated."""
 
@@ -53,7 +74,7 @@ class FactTable(Table):
 
     def watermark(self) -> datetime | None:
         """The newest stamp; None for an empty table."""
-        return self.read().agg(F.max("extracted_at")).first()[0]
+        return self.read(since=self.last_written_day()).agg(F.max("extracted_at")).first()[0]
 
     def highest_id(self) -> int:
         """The highest id the table has held, counting rows that were purged or replaced."""
@@ -64,7 +85,8 @@ class FactTable(Table):
         """Replace ``days`` with validated feed records, stamped with the time of their run.
 
         New ids rise in feed order. Like those of a database sequence they have gaps, which
-        lets every task number its share of the sorted records on its own.
+        lets every task number its share of the sorted records on its own. The order is total,
+        so a task that runs again hands out the same ids.
         """
         if not days:
             return
@@ -75,42 +97,50 @@ class FactTable(Table):
                 "extracted_at": F.col("run_at"),
             }
         )
-        self.replace_days(days, numbered.selectExpr(*self.kind.schema.names), highest_id=highest)
+        facts = numbered.selectExpr(*self.kind.schema.names)
+        self.replace_days(days, facts, in_order=True, highest_id=highest)
+
+    def batch_of(self, rows: DataFrame) -> Batch:
+        """Measure incoming rows, whose ids must not repeat."""
+        extent = rows.selectExpr(
+            "count(*)",
+            f"collect_set({self.day})",
+            f"min({self.kind.id})",
+            "min(extracted_at)",
+            "max(extracted_at)",
+        )
+        return Batch(rows, *extent.first())
+
+    def replaced_by(self, batch: Batch) -> DataFrame:
+        """The stored rows that have the id of a row in the batch.
+
+        Ids are serial, so the lower bound lets file statistics rule out most of the history.
+        """
+        candidates = self.read().where(F.col(self.kind.id) >= F.lit(batch.lowest_id))
+        return candidates.join(batch.rows.select(self.kind.id), self.kind.id, "left_semi")
 
-    def merge(self, rows: DataFrame, also_remove: str = "false") -> None:
+    def merge(self, batch: Batch, also_remove: str = "false") -> None:
         """Add rows in place of the stored ones with their ids, on whichever day those lie.
 
         On the rewritten days, stored rows that meet the condition ``also_remove`` go as well.
         """
-        key = self.kind.id
-        arrivals = summarize(with_sql(rows, day=self.day), ["day"], lowest=f"min({key})")
-        lowest_by_day = dict(arrivals.collect())
-        if not lowest_by_day:
-            return
-        ids = rows.select(key)
-        # Ids are serial, so file statistics rule out nearly all of the history.
-        candidates = self.read().where(f"{key} >= {min(lowest_by_day.values())}")
-        days = self.days_of(candidates.join(ids, key, "left_semi")).union(lowest_by_day)
-        kept = self.read_days(days).where(f"NOT ({also_remove})").join(ids, key, "left_anti")
-        self.replace_days(days, kept.unionByName(rows))
-
-    def pull(self, source: "FactTable") -> "Pulled":
+        if batch.count:
+            days = self.days_of(self.replaced_by(batch)).union(batch.days)
+            others = self.read_days(days).where(f"NOT ({also_remove})")
+            kept = others.join(batch.rows.select(self.kind.id), self.kind.id, "left_anti")
+            self.replace_days(days, kept.unionByName(batch.rows))
+
+    def pull(self, source: DataFrame) -> Pulled:
         """Copy the source's rows from this table's watermark on, replacing the overlap.
 
         Stored rows are removed if the batch has their id or their stamp. No stored stamp is
-        after the watermark and none of the batch is before it, so that is the only stamp the
-        two can share.
+        after the watermark and none of the batch is before it, so the batch's first stamp is
+        the only one that the two can share.
         """
         old = self.watermark()
-        batch = source.read(since=old.date() if old else None)
-        if old:
-            batch = batch.where(f"extracted_at >= {time_literal(old)}")
-        count, first, last = batch.selectExpr(
-            "count(*)", "min(extracted_at)", "max(extracted_at)"
-        ).first()
-        if count:
-            self.merge(batch, also_remove=f"extracted_at = {time_literal(first)}")
-        return Pulled(count, old, last)
+        batch = self.batch_of(stamped_since(source, old))
+        self.merge(batch, also_remove=f"extracted_at = {time_literal(batch.first_at)}")
+        return Pulled(batch.count, old, batch.last_at)
 
     def purge_through(self, watermark: datetime | None) -> None:
         """Remove the rows stamped at or before the watermark; without one, remove nothing."""
@@ -120,10 +150,6 @@ class FactTable(Table):
             self.overwrite(remaining, highest_id=self.highest_id())
 
 
-@dataclass(frozen=True)
-class Pulled:
-    """What a pull copied. ``new_watermark`` is None if there was nothing to copy."""
-
-    rows: int
-    old_watermark: datetime | None = None
-    new_watermark: datetime | None = None
+def stamped_since(rows: DataFrame, watermark: datetime | None) -> DataFrame:
+    """The fact rows stamped at or after the watermark; without one, all rows."""
+    return rows.where(f"extracted_at >= {time_literal(watermark)}") if watermark else rows
