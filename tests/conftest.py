@@ -3,6 +3,12 @@ import os
 import pytest
 
 from closebell.session import local_session
+from closebell.sources.versions import Versions
+from tests import odd_market
+from tests.support import Outages, write_tables
+
+# On small rows the JVM's quick compiler finishes long before the thorough one would pay off.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -12,18 +18,30 @@ def spark(tmp_path_factory):
         settings={
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.driver.extraJavaOptions": QUICK_START,
         }
     )
     session.sparkContext.setLogLevel("OFF")
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     yield session
     session.stop()
 
 
 @pytest.fixture(scope="session")
-def data_root() -> str:
-    """The folder that holds the test tables at their three scales."""
-    return os.environ["TEST_DATA_DIR"]
+def full_tables() -> str:
+    """The test tables at the scale that has enough rows to fit a model."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_tables(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_market.tables())
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.fixture
@@ -41,3 +59,12 @@ def settings(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture(scope="module")
+def outages():
+    """Lets a test stop jobs at the moments when they publish a table."""
+    planned = Outages(Versions.publish)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Versions, "publish", lambda *given, **named: planned.publish(*given, **named))
+        yield planned

@@ -1,26 +1,36 @@
-"""Building small tables and comparing results."""
+"""Building small tables, running jobs and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from closebell.queries.catalog import all_queries
 from closebell.schemas import INPUT_TABLES
 
+Result = DataFrame | pa.Table
+
 
 def arrow_table(rows: Iterable[Mapping], schema: StructType) -> pa.Table:
     """Rows given as mappings, with null in the columns that they leave out."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
 
 
-def frame(spark: SparkSession, rows: Iterable[Mapping], schema: StructType) -> DataFrame:
-    return spark.createDataFrame(arrow_table(rows, schema), schema)
+def frame(spark: SparkSession, rows: Iterable[Mapping | tuple], schema: StructType) -> DataFrame:
+    """Rows given as mappings, or as tuples of the first columns."""
+    named = (dict(zip(schema.names, row)) if isinstance(row, tuple) else row for row in rows)
+    return spark.createDataFrame(arrow_table(named, schema), schema)
 
 
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
@@ -41,10 +51,34 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
         return list(result.columns), result.fetchall()
 
 
-def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+def sql_frame(sql: str, data_dir: str) -> pd.DataFrame:
+    columns, rows = run_sql(sql, data_dir)
+    return pd.DataFrame(rows, columns=columns)
+
+
+def selected(request: pytest.FixtureRequest, parameter: str) -> list:
+    """The values of a parameter among the tests of this module that are going to run."""
+    tests = [item for item in request.session.items if item.module is request.module]
+    values = [item.callspec.params.get(parameter) for item in tests if hasattr(item, "callspec")]
+    return [value for value in dict.fromkeys(values) if value]
+
+
+def side_by_side(work: Callable[[str], object], names: Iterable[str]) -> dict[str, Future]:
+    """Do the work for several names at a time, since small jobs leave most cores idle."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(work, name) for name in names}
+
+
+def run_queries(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, Future]:
+    """The finished run of each query, whose result is an Arrow table."""
+    queries = all_queries()
+    return side_by_side(lambda name: queries[name](spark, data_dir).toArrow(), names)
+
+
+def rows_of(result: Result, *columns: str) -> list[tuple]:
     """A result's rows as plain tuples, in a fixed order."""
-    table = (result.select(*columns) if columns else result).toArrow()
-    return in_order(zip(*(column.to_pylist() for column in table.columns)))
+    table = result.toArrow() if isinstance(result, DataFrame) else result
+    return in_order(zip(*(table[name].to_pylist() for name in columns or table.column_names)))
 
 
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
@@ -57,24 +91,60 @@ def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     return sorted(map(tuple, rows), key=key)
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | Iterable[Sequence]) -> None:
+def assert_same_rows(actual: Result, expected: Result | Iterable[Sequence]) -> None:
     """The same rows in any order; doubles may differ in their last digits."""
     got = rows_of(actual)
-    wanted = rows_of(expected) if isinstance(expected, DataFrame) else in_order(expected)
+    wanted = rows_of(expected) if isinstance(expected, Result) else in_order(expected)
     for left, right in zip(got, wanted):
         if left != right:
-            pairs = zip(actual.columns, left, right, strict=True)
+            pairs = zip(actual.schema.names, left, right, strict=True)
             differing = {name: (a, b) for name, a, b in pairs if not _same_value(a, b)}
             assert not differing, f"{differing} in {left}; {len(got)} rows for {len(wanted)}"
     assert len(got) == len(wanted)
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(actual: Result, sql: str, data_dir: str) -> None:
     columns, rows = run_sql(sql, data_dir)
-    assert actual.columns == columns
+    assert actual.schema.names == columns
     assert_same_rows(actual, rows)
 
 
+class Outage(Exception):
+    """A stop that a test has planned."""
+
+
+class Outages:
+    """Stops a job just before, and just after, it first publishes each of its tables."""
+
+    def __init__(self, publish: Callable):
+        self._publish = publish
+        self._moments: dict[str, Sequence[str]] = {}
+        self._attempts: Counter[str] = Counter()
+
+    def publish(self, versions, *given, **named) -> None:
+        planned = [m for root, m in self._moments.copy().items() if root in versions.location]
+        moments = planned[0][self._attempts[versions.location] :][:1] if planned else ()
+        self._attempts[versions.location] += len(moments)
+        if "before" not in moments:
+            self._publish(versions, *given, **named)
+        if moments:
+            raise Outage(f"planned stop at {versions.location}")
+
+    def survive(self, root: str, job: Callable, moments: Sequence[str] = ("before", "after")):
+        """Restart a job that stores tables under ``root`` until it gets through."""
+        self._moments[f"{root}/"] = moments
+        for restarts in range(50):
+            try:
+                result = job()
+            except (Outage, StreamingQueryException) as error:
+                if "planned stop" not in str(error):
+                    raise
+            else:
+                assert restarts, "The job was never stopped"
+                return result
+        raise AssertionError("The job never got through")
+
+
 def _same_value(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         both_nan = math.isnan(left) and math.isnan(right)

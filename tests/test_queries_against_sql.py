@@ -3,37 +3,34 @@
 import pytest
 
 from closebell.queries import (
-    analytics,
     analytics_sql,
-    feeds,
     feeds_sql,
-    marts,
     marts_sql,
-    models,
     models_sql,
-    streams,
     streams_sql,
-    warehouse,
     warehouse_sql,
 )
-from tests.support import assert_matches_sql
-
-STATED = [
-    pytest.param(query, getattr(statements, name.upper()), id=name)
-    for queries, statements in (
-        (feeds, feeds_sql),
-        (warehouse, warehouse_sql),
-        (marts, marts_sql),
-        (analytics, analytics_sql),
-        (models, models_sql),
-        (streams, streams_sql),
-    )
-    for name, query in vars(queries).items()
-    if hasattr(statements, name.upper()) and getattr(query, "__module__", "") == queries.__name__
-]
-
-
-@pytest.mark.parametrize("query, sql", STATED)
-def test_on_the_test_tables(spark, data_root, query, sql):
-    data_dir = f"{data_root}/sf0.01"
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+from closebell.queries.catalog import all_queries
+from tests.support import assert_matches_sql, run_queries, selected
+
+STATEMENTS = {
+    name: getattr(module, name.upper())
+    for module in (feeds_sql, warehouse_sql, marts_sql, analytics_sql, models_sql, streams_sql)
+    for name in all_queries()
+    if hasattr(module, name.upper())
+}
+
+
+@pytest.fixture(scope="module", params=["full_tables", "odd_tables", "empty_tables"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, data_dir):
+    return run_queries(spark, data_dir, selected(request, "name"))
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_agrees_with_its_statement(runs, data_dir, name):
+    assert_matches_sql(runs[name].result(), STATEMENTS[name], data_dir)
