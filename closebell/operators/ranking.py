@@ -36,7 +36,7 @@ def last_rows(
 
 
 def summarize_last(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **aggregates: str
 ) -> DataFrame:
     """Each group's last row beside SQL aggregates of all its rows. Streams can use this too."""
     values = ", ".join(name for name in rows.columns if name not in keys)

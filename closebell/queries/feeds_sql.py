@@ -234,6 +234,28 @@ INGEST_WITH_QUARANTINE = _with_days_replaced(
     "buffer_stock_prices", _PRICE_VALUES, LAST_READABLE_RUNS, VALIDATE_PRICE_RECORDS
 )
 
+
+def _numbered_load(buffer: str, table: str, key: str, values: str, records: str) -> str:
+    return f"""
+    WITH loaded AS MATERIALIZED ({_LOADED_RUNS})
+    FROM {buffer} WHERE extracted_at::DATE NOT IN (SELECT run_at::DATE FROM loaded)
+    UNION ALL
+    SELECT (SELECT coalesce(max({key}), 0) FROM (FROM {buffer} UNION ALL FROM {table}))
+        + row_number() OVER (ORDER BY run_at, page_id, record_no), {values}, run_at
+    FROM ({records}) WHERE run_at IN (FROM loaded)"""
+
+
+LOADED_PRICES = _numbered_load(
+    "buffer_stock_prices", "fact_stock_prices", "fact_id", _PRICE_VALUES, VALIDATE_PRICE_RECORDS
+)
+LOADED_INDICES = _numbered_load(
+    "buffer_sector_indices",
+    "fact_sector_indices",
+    "sector_id",
+    _INDEX_VALUES,
+    VALIDATE_SECTOR_RECORDS,
+)
+
 CHECKED_LOOKUPS = f"""
 WITH figures AS (
     SELECT * EXCLUDE (body),

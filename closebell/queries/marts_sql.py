@@ -1,5 +1,6 @@
 """The results of the mart queries, stated in SQL for DuckDB."""
 
+from closebell.queries.feeds_sql import INGEST_STOCK_DIMENSION, LOADED_INDICES, LOADED_PRICES
 from closebell.queries.warehouse_sql import (
     SYNC_SECTOR_INDICES,
     SYNC_STOCK_DIMENSION,
@@ -152,3 +153,18 @@ INCREMENTAL_SIGNAL_REFRESH = f"""
 FROM ({SYNC_AND_TRANSFORM})
 WHERE (trade_date < (SELECT max(extracted_at) FROM fact_stock_prices)::DATE
     AND trade_date < (SELECT max(extracted_at) FROM fact_sector_indices)::DATE) IS NOT TRUE"""
+
+# The days that the whole workflow forecasts. The loaded buffer stands in for the stored one.
+SCORED_DAYS = f"""
+WITH loaded_stocks AS MATERIALIZED ({INGEST_STOCK_DIMENSION}),
+loaded_prices AS MATERIALIZED ({LOADED_PRICES}),
+loaded_indices AS MATERIALIZED ({LOADED_INDICES})
+SELECT stock_symbol, trade_date, last_price, algorithmic_signal, market_cap_segment
+FROM (
+    WITH buffer_stocks AS (FROM loaded_stocks), buffer_stock_prices AS (FROM loaded_prices),
+        buffer_sector_indices AS (FROM loaded_indices)
+    FROM ({SYNC_AND_TRANSFORM}))
+WHERE trade_date > DATE '2026-04-07' AND stock_symbol IS NOT NULL
+    AND volume_surge_ratio + rolling_volatility_20d IS NOT NULL
+QUALIFY row_number() OVER (
+    PARTITION BY stock_symbol, trade_date ORDER BY fact_id DESC, sector_id DESC) = 1"""

@@ -2,6 +2,7 @@
 
 import posixpath
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 PAGES_PER_RUN = 10**9
@@ -25,24 +26,37 @@ class LandingFolder:
 
     def read(self, name: str) -> DataFrame:
         """A feed's responses, with the same columns as its Parquet table."""
-        reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.json")
-        responses = reader.format("binaryFile").load(posixpath.join(self.location, name))
-        stamp = f"""regexp_extract(path, '([^/]*)/[^/]*$'), "{STAMP_FORMAT}" """
-        named = responses.selectExpr(
-            f"{_required(f'to_timestamp_ntz({stamp})')} AS asked_at",
-            "regexp_extract(path, '([^/]*)[.]json$') AS stem",
-            "string(content) AS body",
-            "path",
+        stamp = f"""to_timestamp_ntz(split_part(path, '/', 1), "{STAMP_FORMAT}")"""
+        named = self._files(name).selectExpr(
+            f"{_required(stamp)} AS asked_at",
+            "regexp_extract(path, '/(.*)[.]json$') AS stem",
+            "*",
         )
         if name == "company_feed":
-            request_id = "xxhash64(asked_at, stem) AS request_id"
-            identity = [request_id, "stem AS symbol", "asked_at AS fetched_at"]
+            identity = ["xxhash64(path) AS request_id", "stem AS symbol", "asked_at AS fetched_at"]
         else:
             run = "timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', asked_at)"
             page = _required("bigint(regexp_substr(stem, '^[0-9]{1,9}$'))")
             identity = [f"{run} * {PAGES_PER_RUN} + {page} AS page_id", "asked_at AS run_at"]
         return named.selectExpr(*identity, "200 AS http_status", "body")
 
+    def _files(self, name: str) -> DataFrame:
+        """Each file's ``body``, and its ``path`` from its own folder on.
+
+        Spark lists empty files but gives no rows for them. They are failed responses, without
+        which a partial run would pass for a whole one, so they are added from the listing.
+        """
+        reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.json")
+        found = reader.format("binaryFile").load(posixpath.join(self.location, name))
+        filled = found.selectExpr(_short_path("_metadata.file_path"), "string(content) AS body")
+        listed = self.spark.createDataFrame(pa.table({"url": found.inputFiles()}), "url string")
+        empty = listed.selectExpr(_short_path("url")).join(filled, "path", "left_anti")
+        return filled.union(empty.selectExpr("path", "''"))
+
+
+def _short_path(url: str) -> str:
+    return f"url_decode(replace(substring_index({url}, '/', -2), '+', '%2B')) AS path"
+
 
 def _required(value: str) -> str:
     return f"coalesce({value}, raise_error(concat('Unexpected name of a landed file: ', path)))"
