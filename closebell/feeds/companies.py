@@ -27,8 +27,8 @@ def checked_lookups(responses: DataFrame) -> DataFrame:
     Any figure may be absent or null. Unlike in the paged feeds, nothing is trimmed or coerced:
     one figure of the wrong JSON kind makes the whole response unusable.
     """
-    rows = json_values.with_document(responses, "document")
-    rows = with_sql(rows, envelope=json_values.members("document", *SECTIONS))
+    envelope = json_values.body_at("", json_values.object_with(*SECTIONS))
+    rows = json_values.with_parsed(responses, "envelope", envelope)
     rows = with_sql(rows, **{section: _section(section) for section in SECTIONS})
     written = {name: ".".join(source) for name, source in METADATA_SOURCES.items()}
     rows = with_sql(
@@ -92,4 +92,4 @@ def metadata_versions(lookups: DataFrame) -> DataFrame:
 
 def _section(name: str) -> str:
     keys = [key for section, key in METADATA_SOURCES.values() if section == name]
-    return json_values.members(f"envelope.{name}", *keys)
+    return f"try_cast(envelope.{name} AS {json_values.object_with(*keys)})"

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from closebell.functions.json_values import with_document
+from closebell.functions.json_values import body_at, with_parsed
 from closebell.functions.sql import with_sql
 from closebell.operators.validation import Field, optional, validate
 from closebell.schemas import UNKNOWN
@@ -21,7 +21,7 @@ LISTING_FIELDS = (
 
 def checked_listings(listings: DataFrame) -> DataFrame:
     """Each distinct master record: its cleaned values, or else its ``bad_fields``."""
-    records = with_document(listings.dropDuplicates(["record_id"]), "record")
+    records = with_parsed(listings.dropDuplicates(["record_id"]), "record", body_at())
     checked = with_sql(validate(records, LISTING_FIELDS), symbol="upper(symbol)")
     names = [field.column for field in LISTING_FIELDS]
     values = [f"IF(bad_fields IS NULL, {name}, NULL) AS {name}" for name in names]

@@ -65,17 +65,10 @@ SECTOR_FEED = PagedFeed(
 
 def parse_pages(responses: DataFrame, feed: PagedFeed) -> DataFrame:
     """Add ``feed``, ``page_status`` and ``records``, which is null unless the page is 'ok'."""
-    rows = json_values.with_document(responses, "document")
-    records = "try_cast(document AS array<variant>)"
-    if feed.records_key:
-        envelope = json_values.members("document", feed.records_key)
-        records = f"""coalesce(
-            try_variant_get(document, '$.{feed.records_key}', 'array<variant>'),
-            IF({envelope} IS NOT NULL AND {envelope}.{feed.records_key} IS NULL, array(), NULL))"""
-    rows = with_sql(rows, feed=f"'{feed.name}'", records=f"IF(http_status = 200, {records}, NULL)")
+    rows = json_values.with_parsed(responses, "records", _records_of_page(feed))
     status = """CASE WHEN http_status IS DISTINCT FROM 200 THEN 'http_error'
         WHEN records IS NULL THEN 'malformed' ELSE 'ok' END"""
-    return with_sql(rows, page_status=status).drop("document")
+    return with_sql(rows, feed=f"'{feed.name}'", page_status=status)
 
 
 def page_statuses(responses: DataFrame, feed: PagedFeed) -> DataFrame:
@@ -135,3 +128,14 @@ def key_census(responses: DataFrame, feed: PagedFeed) -> DataFrame:
         first_run_at="min(run_at)",
         last_run_at="max(run_at)",
     )
+
+
+def _records_of_page(feed: PagedFeed) -> str:
+    """An object without the records key is an empty page. After an error no body is trusted."""
+    path = f".{feed.records_key}" if feed.records_key else ""
+    records = json_values.body_at(path, "array<variant>")
+    if feed.records_key:
+        envelope = json_values.body_at("", json_values.object_with(feed.records_key))
+        lacks_key = f"{json_values.body_at(path)} IS NULL AND {envelope} IS NOT NULL"
+        records = f"coalesce({records}, IF({lacks_key}, array(), NULL))"
+    return f"IF(http_status = 200, {records}, NULL)"

@@ -19,8 +19,8 @@ WHITE_SPACE = (
 NUMERAL = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def with_document(rows: DataFrame, column: str) -> DataFrame:
-    """Add ``column``: the parsed ``body``, or null unless it is exactly one well-formed value.
+def with_parsed(rows: DataFrame, column: str, expression: str) -> DataFrame:
+    """Add an expression over ``body_at``; null unless ``body`` is one well-formed JSON value.
 
     Spark's parser stops after the first value and overlooks whatever follows. The body is
     therefore parsed as ``[body, its hash]``: the hash is the second element only if the body
@@ -30,8 +30,12 @@ def with_document(rows: DataFrame, column: str) -> DataFrame:
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     sealed = with_sql(rows, _sealed="try_parse_json(concat('[', body, ',', xxhash64(body), ']'))")
     intact = "try_variant_get(_sealed, '$[1]', 'bigint') = xxhash64(body)"
-    document = f"IF({intact}, variant_get(_sealed, '$[0]'), NULL)"
-    return computed_once(sealed, column, document).drop("_sealed")
+    return computed_once(sealed, column, f"IF({intact}, {expression}, NULL)").drop("_sealed")
+
+
+def body_at(path: str = "", data_type: str = "variant") -> str:
+    """The body, or its part at a path such as ``.key``; null if absent or of another shape."""
+    return f"try_variant_get(_sealed, '$[0]{path}', '{data_type}')"
 
 
 def computed_once(rows: DataFrame, column: str, expression: str) -> DataFrame:
@@ -43,10 +47,9 @@ def computed_once(rows: DataFrame, column: str, expression: str) -> DataFrame:
     return rows.selectExpr("*", f"explode(array({expression})) AS {column}")
 
 
-def members(value: str, *keys: str) -> str:
-    """A struct with the named members of an object, as variants; null if it is no object."""
-    declared = ", ".join(f"{key}: variant" for key in keys)
-    return f"try_cast({value} AS struct<{declared}>)"
+def object_with(*keys: str) -> str:
+    """The type that takes the named members of an object as variants, and fits nothing else."""
+    return f"struct<{', '.join(f'{key}: variant' for key in keys)}>"
 
 
 def kind(value: str) -> str:

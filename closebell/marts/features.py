@@ -9,6 +9,7 @@ from closebell.operators.series import Series
 AVERAGE_ROWS = (5, 20, 50)
 ACTIVITY_ROWS = 20
 LOOKBACK_ROWS = max(*AVERAGE_ROWS, ACTIVITY_ROWS) - 1
+ROLLING_INPUTS = ("last_price", "daily_change_pct", "trade_volume")
 
 # Staged prices, and the same after the index join, which may repeat a price.
 PRICE_SERIES = Series("stock_symbol", ("trade_date", "fact_id"), serial="fact_id")
@@ -71,7 +72,8 @@ def rolling_columns(history: WindowSpec) -> dict[str, Column]:
 
     Cents and shares are summed as whole numbers, which doubles hold exactly up to 2**53, and
     each sum is divided only once. So a flat series never looks like a trend, and a volume of
-    exactly 1.2 times its average never looks like more.
+    exactly 1.2 times its average never looks like more. Spark adds up each frame anew for every
+    row, which is quicker when it knows that no term is null.
     """
 
     def over_last(count: int, aggregate: str) -> Column:
@@ -79,7 +81,7 @@ def rolling_columns(history: WindowSpec) -> dict[str, Column]:
 
     seen = F.row_number().over(history)
     averages = {
-        f"sma_{count}": over_last(count, "sum(rint(double(last_price) * 100))")
+        f"sma_{count}": over_last(count, "sum(nvl(rint(double(last_price) * 100), 0))")
         / (F.least(seen, F.lit(count)) * 100)
         for count in AVERAGE_ROWS
     }
@@ -87,7 +89,7 @@ def rolling_columns(history: WindowSpec) -> dict[str, Column]:
         "prev_close_val": F.lag("last_price").over(history),
         **averages,
         "rolling_volatility_20d": over_last(ACTIVITY_ROWS, "stddev_samp(daily_change_pct)"),
-        "volume_sum": over_last(ACTIVITY_ROWS, "sum(double(trade_volume))"),
+        "volume_sum": over_last(ACTIVITY_ROWS, "sum(nvl(double(trade_volume), 0))"),
         "volume_count": over_last(ACTIVITY_ROWS, "count(trade_volume)"),
     }
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from closebell.functions.sql import day_literal, ratio, with_sql
 from closebell.marts.features import LOOKBACK_ROWS, PRICE_SERIES, stock_features
 from closebell.marts.staging import stage_indices, stage_prices
-from closebell.operators.lookback import rows_with_lookback
+from closebell.operators.lookback import rows_before
 from closebell.schemas import SIGNALS
 from closebell.sources.workspace import materialize
 from closebell.warehouse.store import MarketStore
@@ -53,10 +53,11 @@ def signal_mart(prices: DataFrame, stocks: DataFrame, indices: DataFrame) -> Dat
 def signals_since(warehouse: MarketStore, since: date) -> DataFrame:
     """The mart's rows from a date on, computed from only the history that their windows reach."""
 
-    def staged(start: date | None, end: date | None) -> DataFrame:
+    def staged(start: date | None, end: date | None = None) -> DataFrame:
         return stage_prices(warehouse.prices.read(start, end))
 
-    prices = materialize(rows_with_lookback(staged, PRICE_SERIES, since, LOOKBACK_ROWS))
+    new = staged(since)
+    prices = materialize(new.union(rows_before(staged, PRICE_SERIES, new, since, LOOKBACK_ROWS)))
     earliest = prices.selectExpr("min(trade_date)").first()[0]
     indices = stage_indices(warehouse.indices.read(earliest or since))
     features = stock_features(prices, warehouse.stocks.read(), indices)

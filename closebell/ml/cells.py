@@ -20,37 +20,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.functions.sql import ratio, summarize
+from closebell.operators.sampling import hash_sample
 from closebell.sources.workspace import materialize
 
 QUANTILE_LEVELS = 32
-RANK_ERROR = 0.001
-
-# MLlib takes values that its sample lacks for zeros, so zero is always a level as well.
+# MLlib takes values that its own sample lacks for zeros, so zero is always a level as well.
 MOST_LEVELS = QUANTILE_LEVELS + 1
+ROWS_FOR_LEVELS = 20_000
+CELLS_PER_TASK = 30_000
 
 
 def weighted_cells(scaled: DataFrame, feature_count: int) -> DataFrame:
     """Per occupied cell: its ``features``, its rows' mean ``target``, their number as ``weight``.
 
-    Without any rows there is one cell that says that nothing changes.
+    The same rows give the same cells in the same order, however they are divided into files,
+    and hence the same model. Without any rows there is one cell that says that nothing changes.
     """
-    values = [f"value_{place}" for place in range(feature_count)]
-    rows = scaled.select("target", vector_to_array("features").alias("all")).selectExpr(
-        "target", *(f"all[{place}] AS {name}" for place, name in enumerate(values))
-    )
-    shares = [(number + 0.5) / QUANTILE_LEVELS for number in range(QUANTILE_LEVELS)]
-    quantiles = rows.approxQuantile(values, shares, RANK_ERROR)
-    if not all(quantiles):
-        nothing = rows.sparkSession.range(1).selectExpr("0D AS target", "1D AS weight")
+    spark, count = scaled.sparkSession, scaled.count()
+    if not count:
+        nothing = spark.range(1, numPartitions=1).selectExpr("0D AS target", "1D AS weight")
         return nothing.withColumn("features", array_to_vector(F.lit([0.0] * feature_count)))
 
-    grid = {f"{name}_level": sorted({0.0, *found}) for name, found in zip(values, quantiles)}
+    values = [f"value_{place}" for place in range(feature_count)]
+    rows = scaled.withColumn("scores", vector_to_array("features")).selectExpr(
+        "raw_features", "target", *(f"scores[{n}] AS {name}" for n, name in enumerate(values))
+    )
+    grid = _levels(hash_sample(rows, "raw_features", ROWS_FOR_LEVELS / count), values)
     edges = [_edges(levels) for levels in grid.values()]
     placed = Bucketizer(splitsArray=edges, inputCols=values, outputCols=list(grid)).transform(rows)
-    cells = summarize(placed, grid, target=ratio("sum(target)", "count(*)"), weight="count(*)")
+    cells = materialize(
+        summarize(placed, grid, target=ratio("sum(target)", "count(*)"), weight="count(*)")
+    )
+    arranged = cells.repartition(math.ceil(cells.count() / CELLS_PER_TASK), *grid)
     position = ", ".join(f"{_array(levels)}[int({name})]" for name, levels in grid.items())
     features = array_to_vector(F.expr(f"array({position})")).alias("features")
-    return materialize(cells.sortWithinPartitions(*grid)).select(features, "target", "weight")
+    return arranged.sortWithinPartitions(*grid).select(features, "target", "weight")
+
+
+def _levels(sample: DataFrame, values: list[str]) -> dict[str, list[float]]:
+    """The rank error is under half a row, so the quantiles do not depend on the rows' order."""
+    shares = [(number + 0.5) / QUANTILE_LEVELS for number in range(QUANTILE_LEVELS)]
+    quantiles = sample.approxQuantile(values, shares, 0.1 / ROWS_FOR_LEVELS)
+    return {f"{name}_level": sorted({0.0, *found}) for name, found in zip(values, quantiles)}
 
 
 def _edges(levels: Sequence[float]) -> list[float]:

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebell.functions.sql import day_literal, summarize
+from closebell.functions.sql import summarize
 from closebell.operators.ranking import last_rows
 from closebell.operators.series import Series
 from closebell.sources.workspace import materialize
@@ -14,21 +14,34 @@ from closebell.sources.workspace import materialize
 DAYS_PER_ROW = 2
 
 
-def rows_with_lookback(
-    read: Callable[[date | None, date | None], DataFrame], series: Series, since: date, length: int
+def rows_before(
+    read: Callable[[date | None, date], DataFrame],
+    series: Series,
+    keys: DataFrame,
+    day: date,
+    length: int,
 ) -> DataFrame:
-    """The rows from ``since`` on, and for each of their keys the ``length`` rows before.
+    """For each of some ``keys``, which may repeat, its last ``length`` rows before a day.
 
     ``read(since, before)`` returns the rows of a range of days, and the series is ordered by
     day first. Frames count rows, so no number of days is always enough. Most keys find their
     rows in the last few months; older days are searched only for the keys that do not, such as
     new listings and stocks that return from a suspension.
     """
-    horizon = since - timedelta(days=DAYS_PER_ROW * length)
-    recent, older = read(horizon, None), read(None, horizon)
-    is_new = f"{series.order[0]} >= {day_literal(since)}"
-    counts = summarize(recent, [series.key], new=f"count_if({is_new})", total="count(*)")
-    short = counts.where(f"new > 0 AND total - new < {length}").select(series.key).toDF("_short")
-    found = older.join(materialize(short), F.expr(f"{series.key} <=> _short"), "left_semi")
-    past = recent.where(f"NOT {is_new}").unionByName(found)
-    return recent.where(is_new).unionByName(last_rows(past, [series.key], series.order, length))
+    horizon = day - timedelta(days=DAYS_PER_ROW * length)
+    recent, key = read(horizon, day), series.key
+    both = keys.selectExpr(key, "true AS is_wanted").union(recent.selectExpr(key, "false"))
+    counts = summarize(both, [key], is_wanted="any(is_wanted)", found="count_if(NOT is_wanted)")
+    wanted = materialize(counts.where("is_wanted"))
+    older = with_key_among(read(None, horizon), key, wanted.where(f"found < {length}").select(key))
+    past = with_key_among(recent, key, wanted.select(key)).unionByName(older)
+    return last_rows(past, [key], series.order, length)
+
+
+def with_key_among(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """The rows whose ``key``, which may be null, occurs in the one column of ``keys``.
+
+    No later step can reuse the partitioning of a null-safe join. That leaves Spark free to split
+    a hot key's partition when there are too many keys to broadcast.
+    """
+    return rows.join(keys.toDF("_wanted"), F.expr(f"{key} <=> _wanted"), "left_semi")

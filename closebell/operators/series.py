@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from closebell.functions.sql import summarize, with_sql
+from closebell.operators.sampling import hash_sample
 
 MIN_PIECE_ROWS_SETTING = "spark.closebell.series.minPieceRows"
 MIN_PIECE_ROWS = 20_000
-PIECES_PER_PARTITION = 4
+PIECES_PER_PARTITION = 16
+MOST_PIECES = 20_000
 MARKS_PER_PIECE = 1_000
 PIECE = "_piece"
 
@@ -28,9 +30,9 @@ _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 class Series:
     """Rows that belong together by ``key`` (nulls form one series), in a total ``order``.
 
-    ``serial`` names a column with many distinct values. Rows whose serial has a low hash serve
-    as marks, from which the places to cut are chosen. That test is pushed down to the scan, so
-    finding the cuts reads a few columns and shuffles next to nothing.
+    ``serial`` names a column with many distinct values. A sample of the rows by its hash serves
+    as marks, from which the places to cut are chosen. Finding the cuts thus reads a few columns
+    and shuffles next to nothing.
     """
 
     key: str
@@ -79,18 +81,14 @@ class Series:
     def _position(self) -> Column:
         return F.struct(self.key, *self.order)
 
-    def _marks(self, rows: DataFrame, share: float) -> DataFrame:
-        if share >= 1:
-            return rows
-        return rows.where(f"xxhash64({self.serial}) < {int(share * 2**64) - 2**63}")
-
     def _piece_rows(self, rows: DataFrame) -> int | None:
         """The size of a piece, a fraction of a shuffle partition; None if no series fills two."""
         settings = rows.sparkSession.conf
         least = int(settings.get(MIN_PIECE_ROWS_SETTING, str(MIN_PIECE_ROWS)))
-        pieces = PIECES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+        partitions = int(settings.get("spark.sql.shuffle.partitions"))
+        pieces = min(PIECES_PER_PARTITION * partitions, MOST_PIECES)
         share = min(1.0, 100 / least)
-        lengths = self._marks(rows, share).groupBy(self.key).count()
+        lengths = hash_sample(rows, self.serial, share).groupBy(self.key).count()
         total, longest = summarize(lengths, [], total="sum(count)", longest="max(count)").first()
         piece_rows = max(least, int((total or 0) / share / pieces))
         return piece_rows if (longest or 0) / share >= 2 * piece_rows else None
@@ -101,11 +99,11 @@ class Series:
         """The places where a new piece starts, as a sorted constant array, and their number.
 
         Marks are real rows, so going back ``before`` marks passes at least as many rows. There
-        are at most about ``PIECES_PER_PARTITION`` cuts per shuffle partition, whatever the data.
+        are at most about ``MOST_PIECES`` cuts, whatever the data.
         """
         step = max(min(MARKS_PER_PIECE, piece_rows), before, after)
         along = self.window()
-        marks = self._marks(rows, step / piece_rows).select(
+        marks = hash_sample(rows, self.serial, step / piece_rows).select(
             self._position().alias("at"),
             F.lag(self._position(), before).over(along).alias("reach_back"),
             F.lead(self._position(), after).over(along).alias("reach_ahead"),

@@ -47,7 +47,7 @@ def validate(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """
     keys = [key for field in fields for key in field.keys]
     numeric = [field for field in fields if field.data_type != "string"]
-    rows = with_sql(records, _members=json_values.members("record", *keys))
+    rows = with_sql(records, _members=f"try_cast(record AS {json_values.object_with(*keys)})")
     rows = with_sql(rows, **{_written(field): _first_present(field) for field in fields})
     rows = with_sql(rows, **{field.column: _as_text(field) for field in fields})
     rows = with_sql(rows, **{field.column: _as_double(field) for field in numeric})

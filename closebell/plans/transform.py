@@ -58,7 +58,8 @@ def refresh_signals(warehouse: MarketStore, marts: Marts) -> DataFrame:
 
     The mart itself records from which date on it was incomplete, so the refresh covers any
     number of syncs since, and a stop between a sync and its refresh loses nothing. The feature
-    table is left to the next full transform.
+    table, late rows merged by id, and the bearing of new market caps on old dates are left to
+    the next full transform.
     """
     mart = marts.signals
     noted = mart.notes().get("open_from")

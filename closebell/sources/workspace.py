@@ -1,5 +1,6 @@
 """Working folders on storage that every executor can reach."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -20,14 +21,19 @@ def runs_locally(spark: SparkSession) -> bool:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may go without. It gets a temporary one that ends with the process.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
     if not runs_locally(spark):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="closebell-"))
+    own = tempfile.TemporaryDirectory(prefix="closebell-", ignore_cleanup_errors=True)
+    atexit.register(own.cleanup)
+    context.setCheckpointDir(own.name)
     return context.getCheckpointDir()
 
 

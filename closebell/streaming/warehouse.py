@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from closebell.functions.sql import day_literal, day_range, summarize
+from closebell.functions.sql import day_literal, summarize
 from closebell.marts import daily
-from closebell.marts.features import LOOKBACK_ROWS
-from closebell.operators.lookback import rows_with_lookback
+from closebell.marts.features import LOOKBACK_ROWS, ROLLING_INPUTS
+from closebell.operators.lookback import rows_before, with_key_among
 from closebell.sources.tables import Table
 from closebell.sources.workspace import materialize
 from closebell.streaming.runner import StreamRun
@@ -42,15 +42,17 @@ def keep_daily_signals(
     def apply(rows: DataFrame, _number: int) -> None:
         batch = _distinct_batch(rows, history)
         changed = batch.rows.unionByName(history.replaced_by(batch)).where("symbol IS NOT NULL")
-        touched = materialize(summarize(changed, ["symbol"], first_day=f"min({history.day})"))
-        since = touched.agg(F.min("first_day")).first()[0]
+        days = changed.selectExpr("symbol AS stock_symbol", f"{history.day} AS day")
+        touched = materialize(summarize(days, ["stock_symbol"], day="min(day)"))
+        since, symbols = touched.agg(F.min("day")).first()[0], touched.select("stock_symbol")
         if since:
-            closes = _closes_with_lookback(history, batch, touched, since)
+            kept = history.read(since).join(batch.rows.select("fact_id"), "fact_id", "left_anti")
+            merged = with_key_among(kept.unionByName(batch.rows), "symbol", symbols)
+            closes = daily.closing_prices(merged).unionByName(
+                _earlier_closes(signals, symbols, since), allowMissingColumns=True
+            )
             computed = daily.signals_of_closes(closes, stocks, index_closes)
-            stored = signals.read(since)
-            others = stored.join(touched, F.expr("stock_symbol = symbol"), "left_anti")
-            current = others.unionByName(computed.where(f"trade_date >= {day_literal(since)}"))
-            signals.replace_days(signals.days_of(stored), current)
+            _replace_from(since, signals, symbols, computed)
         history.merge(batch)
 
     return run.start(snapshots, apply)
@@ -60,14 +62,16 @@ def _distinct_batch(rows: DataFrame, table: FactTable) -> Batch:
     return table.batch_of(materialize(rows.dropDuplicates([table.kind.id])))
 
 
-def _closes_with_lookback(
-    history: FactTable, batch: Batch, symbols: DataFrame, since: date
-) -> DataFrame:
-    """The closes that some symbols' signals need from a day on, once the batch is merged."""
+def _earlier_closes(signals: Table, symbols: DataFrame, since: date) -> DataFrame:
+    """What the windows need of earlier days is in the mart, so no old snapshot is read."""
 
-    def closes(start: date | None, end: date | None) -> DataFrame:
-        kept = history.read(start, end).join(batch.rows.select("fact_id"), "fact_id", "left_anti")
-        merged = kept.unionByName(batch.rows.where(day_range(history.day, start, end)))
-        return daily.closing_prices(merged.join(symbols, "symbol", "left_semi"))
+    def read(start: date | None, end: date) -> DataFrame:
+        return signals.read(start, end).select(*daily.DAILY_KEYS, *ROLLING_INPUTS)
 
-    return rows_with_lookback(closes, daily.DAILY_SERIES, since, LOOKBACK_ROWS)
+    return rows_before(read, daily.DAILY_SERIES, symbols, since, LOOKBACK_ROWS)
+
+
+def _replace_from(since: date, signals: Table, symbols: DataFrame, computed: DataFrame) -> None:
+    stored, new = signals.read(since), computed.where(f"trade_date >= {day_literal(since)}")
+    others = stored.join(symbols, "stock_symbol", "left_anti")
+    signals.replace_days(signals.days_of(stored), others.unionByName(new))

@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 
 from closebell.functions.sql import day_literal, with_sql
-from closebell.ml.cells import MOST_LEVELS, weighted_cells
+from closebell.ml.cells import MOST_LEVELS, ROWS_FOR_LEVELS, weighted_cells
 from closebell.ml.datasets import CUTOFF
 from closebell.ml.evaluation import masking_importances, rmse
 from closebell.ml.model import TreeSettings, fit_forecaster, fit_scaling
@@ -58,6 +58,15 @@ def test_cells_hold_every_row_and_trees_split_only_between_cells(rows, forecaste
         assert value == pytest.approx(float(mean_of_rows), abs=1e-7)
 
 
+def test_the_model_does_not_depend_on_how_the_rows_are_divided(spark):
+    rows = examples(spark, *np.random.default_rng(3).normal(size=(2, 3 * ROWS_FOR_LEVELS)))
+    forecasts = [
+        fit_forecaster(train, fit_scaling(train, ["x", "y"]), SMALL).forecast(rows)
+        for train in (rows.coalesce(1), rows.repartition(7, "x"))
+    ]
+    assert_same_rows(*(scored.groupBy("prediction").count() for scored in forecasts))
+
+
 def test_constant_features_scale_to_zero_and_incomplete_rows_get_no_forecast(spark):
     odd = [(1, 0.1, -0.0, Decimal(1)), (2, 0.1, 0.0, Decimal(3)), (3, None, 9.0, Decimal(99))]
     rows = frame(spark, odd, EXAMPLES)

@@ -89,6 +89,12 @@ def test_scoring_covers_every_recent_row_with_or_without_an_outcome(result, snap
     assert rmse(rows) < linear_rmse(snapshots.query("split == 'train'"), rows)
 
 
+@pytest.mark.parametrize("name", ["score_day_zero", "stream_day_zero_scoring"])
+def test_separate_runs_arrive_at_the_same_model(result, name):
+    both = result(name).merge(result("train_return_model"), on=ROW)
+    assert np.allclose(both.prediction_x, both.prediction_y, rtol=1e-9)
+
+
 def test_segment_errors_add_up_to_the_total(result, snapshots):
     report = result("evaluate_return_model").set_index("market_cap_segment")
     train, test = snapshots.query("split == 'train'"), snapshots.query("split == 'test'")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from closebell.functions.sql import day_range
 from closebell.operators.components import connected_components
-from closebell.operators.lookback import rows_with_lookback
+from closebell.operators.lookback import rows_before
 from closebell.operators.ranking import first_rows, last_rows, summarize_last
 from closebell.operators.series import MIN_PIECE_ROWS_SETTING, PIECE, Series
 from closebell.operators.smoothing import smooth_sorted
@@ -95,13 +95,12 @@ def test_lookback_reaches_as_far_back_as_each_key_needs(spark):
     rows = [*skewed_readings(600), ("new", since, -1, None), ("resumed", since, -2, None)]
     rows += [("resumed", START - timedelta(400 + n), 1000 + n, None) for n in range(9)]
     readings = frame(spark, rows, READINGS)
-    found = rows_with_lookback(
-        lambda *days: readings.where(day_range("day", *days)), SERIES, since, length
+    keys = readings.where("key IS DISTINCT FROM 'b'")
+    found = rows_before(
+        lambda *days: readings.where(day_range("day", *days)), SERIES, keys, since, length
     )
-    expected = []
-    for series in by_key(rows):
-        past = [row for row in series if row[1] < since]
-        expected += series[max(len(past) - length, 0) :]
+    past = by_key([row for row in rows if row[1] < since and row[0] != "b"])
+    expected = [row for series in past for row in series[-length:]]
     assert_same_rows(found, expected)
 
 
