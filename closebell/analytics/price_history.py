@@ -1,6 +1,6 @@
 """Studies of each stock's daily closes. Every function takes the warehouse's price snapshots."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebell.feeds.companies import latest_lookups
@@ -10,6 +10,9 @@ from closebell.marts.daily import BY_DAY, DAILY_KEYS, DAILY_SERIES, closing_indi
 from closebell.marts.signals import cap_segment
 from closebell.marts.staging import stage_prices
 
+LARGEST_SPLIT = 100
+SPLIT_TOLERANCE = 0.03
+
 
 def crossovers(prices: DataFrame) -> DataFrame:
     """The days on which the 5-day average changes sides of a complete 20-day average."""
@@ -40,6 +43,32 @@ def close_breaks(prices: DataFrame) -> DataFrame:
     return with_sql(broken, adjustment_factor=ratio("prior_price", "prev_close"))
 
 
+def split_adjusted(prices: DataFrame) -> DataFrame:
+    """Each close and volume in today's shares, so that a split does not look like a crash.
+
+    The exchange adjusts its previous close for a split. One is recognized where that figure is
+    a whole multiple or fraction of the stored close, and the day's price lies on its side.
+    """
+    closes = with_sql(closing_prices(prices), prior=f"lag(last_price) {BY_DAY}")
+    size = ratio("greatest(prior, prev_close)", "least(prior, prev_close)")
+    is_split = f"""rint(size) BETWEEN 2 AND {LARGEST_SPLIT}
+        AND abs(size - rint(size)) <= {SPLIT_TOLERANCE} * rint(size)
+        AND abs(last_price - prev_close) < abs(last_price - prior)"""
+    splits = with_sql(
+        with_sql(closes, size=size),
+        split_ratio=f"IF({is_split}, pow(rint(size), sign(prior - prev_close)), NULL)",
+    )
+    backwards = Window.partitionBy("stock_symbol").orderBy(F.desc("trade_date"))
+    later = F.product("split_ratio").over(backwards.rowsBetween(Window.unboundedPreceding, -1))
+    return splits.withColumn("shares_today", F.coalesce(later, F.lit(1.0))).selectExpr(
+        *DAILY_KEYS,
+        "last_price",
+        "split_ratio",
+        f"{ratio('last_price', 'shares_today')} AS adjusted_price",
+        "trade_volume * shares_today AS adjusted_volume",
+    )
+
+
 def gaps(prices: DataFrame) -> DataFrame:
     """The stretches of market days, after a stock's first close, on which it has none.
 

@@ -53,6 +53,8 @@ def build_parser() -> ArgumentParser:
     option("--listings", metavar="FOLDER", required=True, help="holds listing_feed.parquet")
 
     add(commands.sync, _locations, _clock)
+    add(commands.merge_late, _locations)
+    add(commands.purge, _locations)
     option = add(commands.sync_database, _locations, _clock)
     option("--purge", action="store_true", help="delete the synced rows from the database")
 
@@ -86,8 +88,8 @@ def build_parser() -> ArgumentParser:
     option("--output", metavar="FOLDER", help="write the result to this new Parquet folder")
 
     add(commands.list_queries)
-    option = add(commands.list_unused)
-    option("tables", nargs="+", metavar="FOLDER", help="the folder of a stored table")
+    add(commands.compact, _tables)
+    add(commands.list_unused, _tables)
     return parser
 
 
@@ -97,6 +99,10 @@ def _locations(option: Callable) -> None:
         option(f"--{place.replace('_', '-')}", metavar="FOLDER", help=f"default: ROOT/{place}")
 
 
+def _tables(option: Callable) -> None:
+    option("tables", nargs="+", metavar="FOLDER", help="the folder of a stored table")
+
+
 def _feeds(option: Callable) -> None:
     option("--feeds", metavar="FOLDER", required=True, help="holds the landed responses")
     option("--json-files", action="store_true", help="they are JSON files, not Parquet tables")

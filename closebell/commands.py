@@ -77,6 +77,19 @@ def sync(options: Namespace) -> None:
     syncs.sync(site.buffer, site.warehouse, options.at).show(truncate=False)
 
 
+def merge_late(options: Namespace) -> None:
+    """Merge the buffer's facts into the warehouse by id, also those too late for a sync."""
+    site = _site(options)
+    for source, table in zip(site.buffer.facts, site.warehouse.facts):
+        syncs.merge_by_id(source.read(), table)
+
+
+def purge(options: Namespace) -> None:
+    """Clear the buffer's facts up to the warehouse's newest stamps, without syncing them."""
+    site = _site(options)
+    syncs.purge_buffer(site.buffer, site.warehouse)
+
+
 def sync_database(options: Namespace) -> None:
     """Sync the warehouse from a buffer that is a relational database."""
     site = _site(options)
@@ -163,6 +176,12 @@ def list_queries(_options: Namespace) -> None:
         print(f"{name:28} {function.__doc__}")
 
 
+def compact(options: Namespace) -> None:
+    """Rewrite stored tables that many small writes have scattered over folders."""
+    for location in options.tables:
+        Table(job_session(), location).compact()
+
+
 def list_unused(options: Namespace) -> None:
     """List the folders that stored tables no longer use, for a retention job to remove."""
     for location in options.tables:

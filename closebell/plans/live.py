@@ -58,10 +58,7 @@ class LiveJobs:
             for name, table in tables.items()
         ]
         await_all(*streams)
-        prices, indices = (
-            sync_coverage(table.read(), inputs.read(name), table.kind)
-            for name, table in tables.items()
-        )
+        prices, indices = (sync_coverage(tables[name], inputs.read(name)) for name in tables)
         return prices.unionByName(indices)
 
     def latest_quotes(self) -> DataFrame:

@@ -56,6 +56,11 @@ def previous_close_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_history.close_breaks(Market(spark, data_dir).prices)
 
 
+def split_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each close and volume adjusted for the splits that came after it."""
+    return price_history.split_adjusted(Market(spark, data_dir).prices)
+
+
 def trading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of market days on which a stock has no close."""
     return price_history.gaps(Market(spark, data_dir).prices)

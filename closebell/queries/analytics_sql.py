@@ -108,6 +108,24 @@ SELECT stock_symbol, trade_date, lag(trade_date) {_BY_DAY} AS prior_date,
     {quotient("prior_price", "prev_close")} AS adjustment_factor
 FROM closes QUALIFY prev_close > 0 AND abs(prev_close - prior_price) > 0.01 * prior_price"""
 
+SPLIT_ADJUSTED_CLOSES = f"""
+WITH {_CLOSES},
+compared AS (
+    SELECT *, lag(last_price) {_BY_DAY} AS prior FROM closes QUALIFY prior > 0 AND prev_close > 0),
+splits AS MATERIALIZED (
+    SELECT stock_symbol, trade_date, greatest(prior / prev_close, prev_close / prior) AS size,
+        IF(prior > prev_close, round(size), 1 / round(size)) AS split_ratio
+    FROM compared
+    WHERE round(size) BETWEEN 2 AND 100 AND abs(size / round(size) - 1) <= 0.03
+        AND abs(last_price - prev_close) < abs(last_price - prior)),
+factors AS (
+    SELECT *, (SELECT coalesce(product(split_ratio), 1) FROM splits
+        WHERE stock_symbol = closes.stock_symbol AND trade_date > closes.trade_date) AS factor
+    FROM closes)
+SELECT stock_symbol, trade_date, last_price, split_ratio, last_price / factor AS adjusted_price,
+    trade_volume * factor AS adjusted_volume
+FROM factors LEFT JOIN splits USING (stock_symbol, trade_date)"""
+
 TRADING_GAPS = f"""
 WITH {_CLOSES}
 SELECT stock_symbol, min(market_day) AS gap_start, max(market_day) AS gap_end,

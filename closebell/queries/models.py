@@ -7,7 +7,7 @@ from closebell.analytics.shortlists import highest_forecasts
 from closebell.functions.sql import day_literal
 from closebell.marts.daily import DAILY_KEYS
 from closebell.marts.signals import MART_KEYS
-from closebell.ml import datasets, evaluation, experiments, second_tier
+from closebell.ml import datasets, evaluation, experiments, monitoring, second_tier
 from closebell.ml.datasets import CUTOFF, FEATURES, IS_TEST, IS_TRAIN
 from closebell.ml.model import Forecaster, fit_forecaster, fit_scaling
 from closebell.ml.registry import RETURN_MODEL, Registry
@@ -42,6 +42,11 @@ def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.describe_features(datasets.labelled_snapshots(Market(spark, data_dir).mart))
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model feature and month: how far its daily values have moved from the train rows."""
+    return monitoring.drift_by_month(datasets.labelled_days(Market(spark, data_dir).daily))
+
+
 def train_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the model; return the reloaded model's forecasts for both stored sets."""
     site = _trained(Market(spark, data_dir))
@@ -78,6 +83,14 @@ def top_daily_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return highest_forecasts(registry.load().forecast(market.daily.where(AFTER_CUTOFF)))
 
 
+def daily_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each test day: error, hit rate and payoff of the model's forecasts for its closes."""
+    market = Market(spark, data_dir)
+    _, forecaster = _fitted(market.mart)
+    test_days = datasets.labelled_days(market.daily).where(IS_TEST)
+    return monitoring.accuracy_by_day(forecaster.forecast(test_days))
+
+
 def feeds_to_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every job from the feeds to the scoring; return a forecast per stock and recent day."""
     market = Market(spark, data_dir)

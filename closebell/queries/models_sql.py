@@ -49,3 +49,16 @@ SELECT feature, split, count(*) AS row_count, avg(reading) AS mean_value,
 FROM (FROM readings WHERE split != 'unused'
     UNION ALL SELECT * REPLACE ('all' AS split) FROM readings)
 GROUP BY feature, split"""
+
+FEATURE_DRIFT = f"""
+WITH readings AS MATERIALIZED (
+    SELECT feature, date_trunc('month', trade_date)::DATE AS month_start, split, reading
+    FROM ({LABELLED_DAYS}) UNPIVOT (reading FOR feature IN ({", ".join(_FEATURES)}))),
+norms AS (
+    SELECT feature, avg(reading) AS mean, nullif(stddev_samp(reading), 0) AS spread,
+        min(reading) AS lowest, max(reading) AS highest
+    FROM readings WHERE split = 'train' GROUP BY feature)
+SELECT feature, month_start, count(*) AS value_count, (avg(reading) - mean) / spread AS mean_shift,
+    stddev_samp(reading) / spread AS spread_ratio,
+    avg((reading NOT BETWEEN lowest AND highest)::INTEGER) AS outside_share
+FROM readings LEFT JOIN norms USING (feature) GROUP BY feature, month_start, mean, spread"""

@@ -72,19 +72,15 @@ def purge_synced_buffer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_buffer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buffer rows that are too old for the next sync to copy, and how late each is."""
-    read = Market(spark, data_dir).read
-    return _stacked(
-        audit.late_rows(read(kind.buffer_name), read(kind.table_name), kind) for kind in FACT_KINDS
-    )
+    market = Market(spark, data_dir)
+    tables = market.create_warehouse().facts
+    return _stacked(audit.late_rows(market.read(table.kind.buffer_name), table) for table in tables)
 
 
 def merge_late_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge buffered prices by id, late ones too; return all prices and what befell each."""
     market = Market(spark, data_dir)
-    prices, buffered = market.create_warehouse().prices, market.read("buffer_stock_prices")
-    before = prices.read()
-    prices.merge(prices.batch_of(buffered))
-    return audit.with_merge_actions(prices.read(), before, buffered, ["fact_id"])
+    return sync.merge_by_id(market.read("buffer_stock_prices"), market.create_warehouse().prices)
 
 
 def stock_dimension_changes(spark: SparkSession, data_dir: str) -> DataFrame:

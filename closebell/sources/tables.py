@@ -31,14 +31,19 @@ class Table:
     def __init__(self, spark: SparkSession, location: str, day_column: str | None = None):
         self.spark = spark
         self.location = location
-        self.day_column = day_column
+        self._day_column = day_column
         self._versions = Versions(spark, location)
 
+    @property
+    def day_column(self) -> str | None:
+        """The date or time column that places a row on a day. An existing table remembers it."""
+        return self._day_column or self._versions.current().get("day_column")
+
     @property
     def day(self) -> str:
         """SQL for the calendar day that a row belongs to."""
         if self.day_column is None:
-            raise ValueError(f"The table at {self.location} was opened without a day column")
+            raise ValueError(f"The table at {self.location} has no day column")
         return f"CAST({self.day_column} AS date)"
 
     def exists(self) -> bool:
@@ -145,6 +150,11 @@ class Table:
 
         self.fold_in(rows, replace, **notes)
 
+    def compact(self) -> None:
+        """Gather all rows in one folder again, after many small writes have scattered them."""
+        rows = self.read()
+        self.overwrite(rows.sortWithinPartitions(self.day_column) if self.day_column else rows)
+
     def unused_folders(self) -> list[str]:
         """Folders that only older versions or unfinished writes use, for a retention job."""
         state = self._state()
@@ -169,7 +179,8 @@ class Table:
 
     def _publish(self, state: dict, schema: StructType, notes: dict, **layout: Any) -> None:
         all_notes = {**state.get("notes", {}), **notes}
-        self._versions.publish(state, schema=schema.jsonValue(), notes=all_notes, **layout)
+        shape = {"schema": schema.jsonValue(), "day_column": self.day_column}
+        self._versions.publish(state, notes=all_notes, **shape, **layout)
 
     def _scan(self, state: dict, days: Sequence[date], wanted: str) -> DataFrame:
         """The folders of ``days``, and the visible bulk rows that meet the condition."""

@@ -41,13 +41,12 @@ def keep_daily_signals(
 
     def apply(rows: DataFrame, _number: int) -> None:
         batch = _distinct_batch(rows, history)
-        changed = batch.rows.unionByName(history.replaced_by(batch)).where("symbol IS NOT NULL")
+        changed = batch.rows.unionByName(batch.twins_in(history.read())).where("symbol IS NOT NULL")
         days = changed.selectExpr("symbol AS stock_symbol", f"{history.day} AS day")
         touched = materialize(summarize(days, ["stock_symbol"], day="min(day)"))
         since, symbols = touched.agg(F.min("day")).first()[0], touched.select("stock_symbol")
         if since:
-            kept = history.read(since).join(batch.rows.select("fact_id"), "fact_id", "left_anti")
-            merged = with_key_among(kept.unionByName(batch.rows), "symbol", symbols)
+            merged = with_key_among(batch.laid_over(history.read(since)), "symbol", symbols)
             closes = daily.closing_prices(merged).unionByName(
                 _earlier_closes(signals, symbols, since), allowMissingColumns=True
             )
@@ -59,7 +58,7 @@ def keep_daily_signals(
 
 
 def _distinct_batch(rows: DataFrame, table: FactTable) -> Batch:
-    return table.batch_of(materialize(rows.dropDuplicates([table.kind.id])))
+    return Batch.of(materialize(rows.dropDuplicates([table.kind.id])), table.kind)
 
 
 def _earlier_closes(signals: Table, symbols: DataFrame, since: date) -> DataFrame:

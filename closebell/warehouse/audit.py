@@ -1,13 +1,10 @@
 """Reports on the health of the stored tables."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from closebell.functions.sql import finite, summarize, with_sql
+from closebell.functions.sql import finite, summarize, time_literal, with_sql
 from closebell.schemas import REQUIRED_COLUMNS, TEXT_WIDTHS
-from closebell.warehouse.facts import FactKind
+from closebell.warehouse.facts import Batch, FactKind, FactTable
 
 
 def constraint_violations(
@@ -70,42 +67,41 @@ def buffer_listing(buffered: DataFrame, kind: FactKind) -> DataFrame:
     )
 
 
-def late_rows(buffered: DataFrame, stored: DataFrame, kind: FactKind) -> DataFrame:
+def late_rows(buffered: DataFrame, table: FactTable) -> DataFrame:
     """The buffer rows that a watermark sync would purge without ever having copied them."""
-    watermark = stored.select(F.max("extracted_at")).scalar()
-    late = buffered.where(F.col("extracted_at") < watermark).join(stored, kind.id, "left_anti")
-    return buffer_listing(late, kind).withColumn(
-        "days_late", F.datediff(watermark.cast("date"), F.expr("date(extracted_at)"))
-    )
+    watermark = time_literal(table.watermark())
+    older = Batch.of(buffered.where(f"extracted_at < {watermark}"), table.kind)
+    late = older.rows.join(older.twins_in(table.read()).select(older.id), older.id, "left_anti")
+    days_late = f"datediff(date({watermark}), date(extracted_at))"
+    return with_sql(buffer_listing(late, table.kind), days_late=days_late)
 
 
-def with_merge_actions(
-    merged: DataFrame, before: DataFrame, incoming: DataFrame, keys: Sequence[str]
-) -> DataFrame:
-    """Add to a table's rows what merging ``incoming`` into ``before`` did to each of them."""
-    keys = list(keys)
-    compared = incoming.selectExpr(*keys, "struct(*) AS new").join(
-        before.selectExpr(*keys, "struct(*) AS old"), keys, "left"
-    )
+def with_merge_actions(merged: DataFrame, before: DataFrame, batch: Batch) -> DataFrame:
+    """Add to a table's rows what merging the batch into ``before`` did to each of them."""
+    old = batch.twins_in(before).selectExpr(batch.id, "struct(*) AS old")
+    compared = batch.rows.selectExpr(batch.id, "struct(*) AS new").join(old, batch.id, "left")
     actions = compared.selectExpr(
-        *keys,
+        batch.id,
         """CASE WHEN old IS NULL THEN 'inserted' WHEN old <=> new THEN 'unchanged'
             ELSE 'updated' END AS merge_action""",
     )
-    return with_sql(merged.join(actions, keys, "left"), merge_action="nvl(merge_action, 'kept')")
+    recent = merged.where(batch.may_share_id).join(actions, batch.id, "left")
+    rows = recent.unionByName(merged.where(f"NOT {batch.may_share_id}"), allowMissingColumns=True)
+    return rows.fillna({"merge_action": "kept"})
 
 
-def sync_coverage(stored: DataFrame, synced: DataFrame, kind: FactKind) -> DataFrame:
+def sync_coverage(table: FactTable, synced: DataFrame) -> DataFrame:
     """Per day: a fact table's rows, how many of them are among ``synced``, and a checksum."""
-    marked = stored.join(synced.selectExpr(kind.id, "true AS is_synced"), kind.id, "left")
+    stored = with_sql(table.read(), load_date=table.day, is_twin="false")
+    twins = with_sql(Batch.of(synced, table.kind).twins_in(stored), is_twin="true")
     return summarize(
-        with_sql(marked, load_date="date(extracted_at)"),
+        stored.unionByName(twins),
         ["load_date"],
-        row_count="count(*)",
-        synced_rows="count(is_synced)",
-        value_sum=f"sum({finite(kind.value)})",
+        row_count="count_if(NOT is_twin)",
+        synced_rows="count_if(is_twin)",
+        value_sum=f"sum({finite(table.kind.value)}) FILTER (WHERE NOT is_twin)",
         last_at="max(extracted_at)",
-    ).selectExpr(_named(kind.table_name), "*")
+    ).selectExpr(_named(table.kind.table_name), "*")
 
 
 def _named(table_name: str) -> str:

@@ -46,15 +46,41 @@ FACT_KINDS = (PRICE_FACTS, INDEX_FACTS)
 
 @dataclass(frozen=True)
 class Batch:
-    """Incoming fact rows and their extent. The bounds are None if there are no rows."""
+    """Incoming fact rows and their extent. The stamps are None if there are no rows."""
 
     rows: DataFrame
+    id: str
     count: int
     days: list[date]
-    lowest_id: int | None
+    lowest_id: int
     first_at: datetime | None
     last_at: datetime | None
 
+    @classmethod
+    def of(cls, rows: DataFrame, kind: FactKind) -> "Batch":
+        """Measure rows whose ids do not repeat."""
+        extent = rows.selectExpr(
+            "count(*)",
+            "collect_set(date(extracted_at))",
+            f"coalesce(min({kind.id}), {2**63 - 1})",
+            "min(extracted_at)",
+            "max(extracted_at)",
+        )
+        return cls(rows, kind.id, *extent.first())
+
+    @property
+    def may_share_id(self) -> str:
+        """A condition on other rows. Ids are serial, so it skips most files of a long history."""
+        return f"{self.id} >= {self.lowest_id}"
+
+    def twins_in(self, stored: DataFrame) -> DataFrame:
+        """The stored rows that have the id of a row in this batch."""
+        return stored.where(self.may_share_id).join(self.rows.select(self.id), self.id, "left_semi")
+
+    def laid_over(self, stored: DataFrame) -> DataFrame:
+        """This batch's rows, and the stored ones that are not their twins."""
+        return stored.join(self.rows.select(self.id), self.id, "left_anti").unionByName(self.rows)
+
 
 @dataclass(frozen=True)
 class Pulled:
@@ -100,35 +126,15 @@ class FactTable(Table):
         facts = numbered.selectExpr(*self.kind.schema.names)
         self.replace_days(days, facts, in_order=True, highest_id=highest)
 
-    def batch_of(self, rows: DataFrame) -> Batch:
-        """Measure incoming rows, whose ids must not repeat."""
-        extent = rows.selectExpr(
-            "count(*)",
-            f"collect_set({self.day})",
-            f"min({self.kind.id})",
-            "min(extracted_at)",
-            "max(extracted_at)",
-        )
-        return Batch(rows, *extent.first())
-
-    def replaced_by(self, batch: Batch) -> DataFrame:
-        """The stored rows that have the id of a row in the batch.
-
-        Ids are serial, so the lower bound lets file statistics rule out most of the history.
-        """
-        candidates = self.read().where(F.col(self.kind.id) >= F.lit(batch.lowest_id))
-        return candidates.join(batch.rows.select(self.kind.id), self.kind.id, "left_semi")
-
     def merge(self, batch: Batch, also_remove: str = "false") -> None:
         """Add rows in place of the stored ones with their ids, on whichever day those lie.
 
         On the rewritten days, stored rows that meet the condition ``also_remove`` go as well.
         """
         if batch.count:
-            days = self.days_of(self.replaced_by(batch)).union(batch.days)
-            others = self.read_days(days).where(f"NOT ({also_remove})")
-            kept = others.join(batch.rows.select(self.kind.id), self.kind.id, "left_anti")
-            self.replace_days(days, kept.unionByName(batch.rows))
+            days = self.days_of(batch.twins_in(self.read())).union(batch.days)
+            stored = self.read_days(days).where(f"NOT ({also_remove})")
+            self.replace_days(days, batch.laid_over(stored))
 
     def pull(self, source: DataFrame) -> Pulled:
         """Copy the source's rows from this table's watermark on, replacing the overlap.
@@ -138,7 +144,7 @@ class FactTable(Table):
         the only one that the two can share.
         """
         old = self.watermark()
-        batch = self.batch_of(stamped_since(source, old))
+        batch = Batch.of(stamped_since(source, old), self.kind)
         self.merge(batch, also_remove=f"extracted_at = {time_literal(batch.first_at)}")
         return Pulled(batch.count, old, batch.last_at)
 

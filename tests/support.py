@@ -137,9 +137,9 @@ class Outages:
         if moments:
             raise Outage(f"planned stop at {versions.location}")
 
-    def survive(self, root: str, job: Callable, moments: Sequence[str] = ("before", "after")):
+    def survive(self, job: Callable, root: str, moments: Sequence[str] = ("before", "after")):
         """Restart a job that stores tables under ``root`` until it gets through."""
-        self._moments[f"{root}/"] = moments
+        self._moments[root] = moments
         for restarts in range(50):
             try:
                 result = job()

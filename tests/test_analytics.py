@@ -1,4 +1,4 @@
-"""The studies that SQL does not state, against brute force over every value or pair."""
+"""Studies checked by hand, or against brute force over every value or pair."""
 
 from collections import Counter
 from datetime import datetime, timedelta
@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from closebell import schemas
-from closebell.analytics import comovement
+from closebell.analytics import comovement, price_history
 from closebell.queries import analytics, marts_sql
 from tests.support import assert_same_rows, frame, sql_frame
 
@@ -91,6 +91,23 @@ def test_closest_peers_are_the_best_of_all_pairs(market, returns, pairs, block_s
     assert_same_rows(comovement.closest_peers(*market, block_stocks=block_stocks), expected)
 
 
+def test_splits_adjust_earlier_days_and_other_breaks_do_not(spark):
+    days = [
+        (100.0, None, None, 250.0),
+        (51.0, 50.0, 2.0, 255.0),
+        (52.0, 25.5, None, 260.0),
+        (40.0, 41.0, None, 200.0),
+        (210.0, 200.0, 0.2, 210.0),
+    ]
+    rows = [
+        {"fact_id": n, "symbol": "A", "price": price, "prev_close": previous}
+        | {"extracted_at": datetime(2026, 1, 5 + n)}
+        for n, (price, previous, _, _) in enumerate(days)
+    ]
+    adjusted = price_history.split_adjusted(frame(spark, rows, schemas.PRICES))
+    assert_same_rows(adjusted.select("split_ratio", "adjusted_price"), [day[2:] for day in days])
+
+
 def assert_is_quantile(found, values: pd.Series, share: float, rank_error: float) -> None:
     numbers = values.to_numpy(float)
     equal = np.isclose(numbers, float(found), rtol=1e-9, atol=1e-11)

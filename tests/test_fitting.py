@@ -1,5 +1,6 @@
 """Scaling, fitting and storing models, on rows that the tests build."""
 
+from datetime import date
 from decimal import Decimal
 
 import numpy as np
@@ -12,6 +13,7 @@ from closebell.ml.cells import MOST_LEVELS, ROWS_FOR_LEVELS, weighted_cells
 from closebell.ml.datasets import CUTOFF
 from closebell.ml.evaluation import masking_importances, rmse
 from closebell.ml.model import TreeSettings, fit_forecaster, fit_scaling
+from closebell.ml.monitoring import accuracy_by_day
 from closebell.ml.registry import Registry
 from closebell.plans import forecast
 from closebell.queries.market import Market
@@ -84,6 +86,16 @@ def test_masking_equals_scoring_with_the_feature_at_its_mean(rows, forecaster):
     assert report["x"].importance_rank == 1
 
 
+def test_accuracy_of_a_day_with_outcomes_and_of_one_without(spark):
+    past, today = date(2026, 5, 1), date(2026, 5, 4)
+    outcomes = [(past, 1.0, 2), (past, -1.0, 2), (past, -1.0, -2), (past, 1.0, 0), (past, 9.0)]
+    schema = schema_of(trade_date="date", prediction="double", target="decimal(12,4)")
+    assert_same_rows(
+        accuracy_by_day(frame(spark, [*outcomes, (today, 1.0)], schema)),
+        [(past, 5, 4, 3**0.5, 3**0.5, 2 / 3, 1.0), (today, 1, 0, None, None, None, None)],
+    )
+
+
 def test_saved_trees_keep_the_scaling_they_were_fitted_under(spark, tmp_path, rows, forecaster):
     registry = Registry(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):

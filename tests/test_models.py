@@ -22,6 +22,7 @@ FITTING_QUERIES = (
     "two_tier_trade_signals",
     "stream_day_zero_scoring",
     "top_daily_forecasts",
+    "daily_forecast_accuracy",
     "evaluate_return_model",
     "feature_importances",
     "train_with_sector_alpha",
@@ -129,6 +130,14 @@ def test_top_forecasts_are_the_ten_highest_of_each_day(result, days):
         assert set(ranked.candidates) == {count}
 
 
+def test_daily_accuracy_covers_every_test_day(result, days):
+    report = result("daily_forecast_accuracy").sort_values("trade_date")
+    targets = days.query("split == 'test'").groupby("trade_date").target
+    assert list(report.forecasts) == list(targets.size())
+    assert list(report.outcomes) == list(targets.count())
+    assert report.rmse.mean() < report.no_change_rmse.mean()
+
+
 def test_the_model_with_alpha_beats_a_linear_fit_with_alpha(result, snapshots):
     known = snapshots.dropna(subset="alpha_vs_sector")
     test = matched(result("train_with_sector_alpha"), known.query("split == 'test'"), ROW)

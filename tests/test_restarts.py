@@ -1,7 +1,10 @@
 """Jobs that are stopped at each of their writes, and run again, end with the same tables."""
 
+from functools import partial
+
 import pytest
 
+from closebell.functions.sql import is_finite
 from closebell.plans import ingest, setup, transform, workflow
 from closebell.plans.sync import sync
 from closebell.queries import feeds_sql, marts_sql, warehouse_sql
@@ -61,9 +64,23 @@ def incremental_refresh(market: Market, survive) -> dict:
     return {marts_sql.INCREMENTAL_SIGNAL_REFRESH: marts.signals.read(since)}
 
 
+def whole_run(market: Market, survive) -> dict:
+    """This one stops late, so the feeds are loaded again after their rows were synced."""
+    market.create_buffer()
+    market.create_warehouse()
+    feeds = [market.read(name) for name in FEED_TABLES]
+    sheet = survive(
+        lambda: workflow.run_everything(*feeds, market.site, SYNC_TIME),
+        root=market.site.marts.features.location,
+        moments=["before"],
+    )
+    scored = sheet.where(is_finite("prediction")).drop("prediction")
+    return {marts_sql.SCORED_DAYS: scored}
+
+
 JOBS = {
     job.__name__: job
-    for job in (seeding, daily_load, tolerant_load, scheduled_run, incremental_refresh)
+    for job in (whole_run, seeding, daily_load, tolerant_load, scheduled_run, incremental_refresh)
 }
 
 
@@ -71,7 +88,7 @@ JOBS = {
 def runs(request, spark, odd_tables, outages):
     def run(name: str) -> dict:
         market = Market(spark, odd_tables)
-        return JOBS[name](market, lambda job: outages.survive(market.site.root, job))
+        return JOBS[name](market, partial(outages.survive, root=market.site.root))
 
     return side_by_side(run, selected(request, "name"))
 

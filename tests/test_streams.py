@@ -6,15 +6,18 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
+from closebell.ml.model import TreeSettings
+from closebell.plans import forecast
 from closebell.plans.live import LIVE_JOBS, LiveJobs
 from closebell.queries import streams_sql
 from closebell.queries.market import Market
 from closebell.schemas import INPUT_TABLES
 from closebell.sources.inputs import InputFolder
 from closebell.sources.tables import Table
+from closebell.sources.workspace import materialize
 from closebell.streaming.runner import has_batch
 from tests import odd_market
-from tests.support import arrow_table, assert_matches_sql, selected, side_by_side
+from tests.support import arrow_table, assert_matches_sql, assert_same_rows, selected, side_by_side
 
 FILES = 3
 STATEMENTS = {
@@ -51,7 +54,7 @@ def runs(request, spark, odd_tables, outages, tmp_path_factory):
         land(inputs, 0)
         assert not LIVE_JOBS[name](jobs).isEmpty()
         land(inputs, *range(1, FILES))
-        return outages.survive(market.site.root, lambda: LIVE_JOBS[name](jobs))
+        return outages.survive(lambda: LIVE_JOBS[name](jobs), market.site.root)
 
     return side_by_side(run, folders)
 
@@ -61,6 +64,19 @@ def test_a_stopped_stream_of_shuffled_rows_ends_at_the_batch_answer(runs, odd_ta
     assert_matches_sql(runs[name].result(), STATEMENTS[name], odd_tables)
 
 
+def test_resumed_scoring_equals_batch_scoring(spark, odd_tables):
+    market = Market(spark, odd_tables)
+    site, mart = market.site, materialize(market.mart)
+    forecast.prepare(mart, site.training_sets, site.registry)
+    forecast.train(site.training_sets, site.registry, settings=TreeSettings(boosting_rounds=2))
+    forecast.score(mart, site.registry, site.predictions)
+    landing = InputFolder(spark, site.path("landing"))
+    for arrival in ("sector_id IS NULL", "sector_id IS NOT NULL"):
+        mart.where(arrival).write.mode("append").parquet(landing.path("investment_signals"))
+        scores = LiveJobs(landing, site).day_zero_scoring()
+    assert_same_rows(scores, site.predictions.read())
+
+
 def test_a_table_that_is_ahead_of_its_checkpoint_is_refused(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.overwrite(spark.range(1), batch=3)

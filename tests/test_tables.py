@@ -80,8 +80,15 @@ def test_rows_of_another_shape_are_refused(table, events):
 
 
 def test_a_table_sees_what_was_written_through_another_handle(spark, table, events):
-    Table(spark, table.location).overwrite(events(z=9))
-    assert names(table.read()) == "z"
+    Table(spark, table.location).replace_days([day(3)], events(z=9))
+    assert names(table.read()) == names(Table(spark, table.location).read()) == "abz"
+
+
+def test_compacting_keeps_rows_and_notes_in_one_folder(table, events):
+    table.replace_days([day(3)], events(d=3, e=4), progress=1)
+    table.compact()
+    assert (names(table.read()), table.notes()) == ("abde", {"progress": 1})
+    assert len({Path(path).parent for path in table.read().inputFiles()}) == 1
 
 
 def test_the_second_of_two_writers_fails(spark, tmp_path):

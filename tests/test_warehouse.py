@@ -6,7 +6,7 @@ import pytest
 
 from closebell import schemas
 from closebell.warehouse import audit, dimension
-from closebell.warehouse.facts import PRICE_FACTS, FactTable, Pulled
+from closebell.warehouse.facts import PRICE_FACTS, Batch, FactTable, Pulled
 from tests.support import assert_same_rows, frame, rows_of
 
 
@@ -49,7 +49,7 @@ def test_a_pull_keeps_the_newest_stamp_if_the_batch_lacks_it(table, prices):
 
 
 def test_a_merge_rewrites_only_the_days_that_it_touches(table, prices):
-    table.merge(table.batch_of(prices((3, "revised", at(2)), (9, "new", at(5)))))
+    table.merge(Batch.of(prices((3, "revised", at(2)), (9, "new", at(5))), PRICE_FACTS))
     written = {path.split("/")[-2] for path in table.read().inputFiles() if "stored_day" in path}
     assert written == {"stored_day=2026-05-02", "stored_day=2026-05-05"}
     assert contents(table) == {1: "old", 2: "early", 3: "revised", 9: "new"}
