@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebell.functions.correlation import correlate, least_linked, return_matrix
+from closebell.functions.correlation import correlate, least_reached, return_matrix
 from closebell.functions.sql import summarize, with_sql
 from closebell.marts.daily import closing_prices
 from closebell.marts.features import with_stock
@@ -24,8 +24,6 @@ from closebell.sources.workspace import materialize
 LEAST_SHARED_DAYS = 60
 BLOCK_STOCKS = 1_000
 
-Summary = Callable[[pa.ChunkedArray, np.ndarray, np.ndarray], dict]
-
 
 def linked_groups(
     prices: DataFrame,
@@ -36,11 +34,11 @@ def linked_groups(
 ) -> DataFrame:
     """Each stock's group: all that it reaches through chains of strong correlations."""
 
-    def count_and_connect(symbols, _shared, correlations):
-        linked = np.round(correlations, 6) >= least_correlation
+    def count_and_connect(symbols, own, others, _shared, correlations):
+        linked = correlations >= least_correlation
         return {
-            "stock_symbol": symbols,
-            "reaches": symbols.take(least_linked(linked)),
+            "stock_symbol": symbols.take(own),
+            "reaches": symbols.take(least_reached(linked, own, others)),
             "links": linked.sum(axis=1),
         }
 
@@ -70,15 +68,15 @@ def closest_peers(
 ) -> DataFrame:
     """Each stock's most correlated peers in its sector. Ties at six decimals go by symbol."""
 
-    def best_in_blocks(symbols, shared, correlations):
-        best = np.argsort(-np.round(correlations, 6), axis=1, kind="stable")[:, :count]
-        own, place = np.nonzero(np.isfinite(np.take_along_axis(correlations, best, axis=1)))
-        peer = best[own, place]
+    def best_in_blocks(symbols, own, others, shared, correlations):
+        best = np.argsort(-correlations, axis=1, kind="stable")[:, :count]
+        row, place = np.nonzero(np.isfinite(np.take_along_axis(correlations, best, axis=1)))
+        column = best[row, place]
         return {
-            "stock_symbol": symbols.take(own),
-            "peer_symbol": symbols.take(peer),
-            "shared_days": shared[own, peer],
-            "correlation": np.round(correlations[own, peer], 6),
+            "stock_symbol": symbols.take(own[row]),
+            "peer_symbol": symbols.take(others[column]),
+            "shared_days": shared[row, column],
+            "correlation": correlations[row, column],
         }
 
     schema = "stock_symbol string, peer_symbol string, shared_days bigint, correlation double"
@@ -102,25 +100,26 @@ def _return_series(prices: DataFrame, stocks: DataFrame) -> DataFrame:
 
 
 def _compare_blocks(
-    series: DataFrame, summary: Summary, schema: str, least_days: int, block_stocks: int
+    series: DataFrame, summary: Callable, schema: str, least_days: int, block_stocks: int
 ) -> DataFrame:
-    """Apply ``summary`` to the stocks of every two blocks of a sector, and of every single one.
+    """Apply ``summary`` to each block of a sector against each block of it, itself included.
 
-    It gets their sorted symbols and square matrices of shared days and correlations. Any two
-    stocks have their correlation in exactly one call; it is NaN in the others.
+    It gets sorted symbols, the places among them of the block's own stocks and of the others,
+    and matrices of shared days and of correlations at six decimals, with a row per own stock.
     """
 
     def compare(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("stock_symbol")
-        returns, block = return_matrix(tile["returns"]), tile["block"].to_numpy()
-        left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low", "high"))
-        shared = np.zeros((len(tile), len(tile)), dtype=np.int64)
-        correlations = np.full(shared.shape, np.nan)
-        computed = correlate(returns[left], returns[right], least_days)
-        for square, values in zip((shared, correlations), computed):
-            square[np.ix_(left, right)], square[np.ix_(right, left)] = values, values.T
-        np.fill_diagonal(correlations, np.nan)
-        return pa.table(summary(tile["stock_symbol"], shared, correlations))
+        symbols, returns = tile["stock_symbol"], return_matrix(tile["returns"])
+        block, low, high = tile["block"].to_numpy(), tile["low"][0].as_py(), tile["high"][0].as_py()
+        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        shared, exact = correlate(returns[left], returns[right], least_days)
+        rounded = np.round(exact, 6)
+        if low == high:
+            np.fill_diagonal(rounded, np.nan)
+            return pa.table(summary(symbols, left, right, shared, rounded))
+        both_ways = [(left, right, shared, rounded), (right, left, shared.T, rounded.T)]
+        return pa.concat_tables(pa.table(summary(symbols, *way)) for way in both_ways)
 
     eligible = series.where(f"sector != '{UNKNOWN}' AND size(returns) >= {max(least_days, 1)}")
     sizes = summarize(eligible, ["sector"], blocks=f"ceil(count(*) / {block_stocks})")

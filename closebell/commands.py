@@ -172,12 +172,11 @@ def query(options: Namespace) -> None:
 
 def list_queries(_options: Namespace) -> None:
     """List the queries, with what each returns."""
-    for name, function in all_queries().items():
-        print(f"{name:28} {function.__doc__}")
+    print("\n".join(f"{name:28} {function.__doc__}" for name, function in all_queries().items()))
 
 
 def compact(options: Namespace) -> None:
-    """Rewrite stored tables that many small writes have scattered over folders."""
+    """Lay out stored tables with one folder per day, as after adopting or streaming them."""
     for location in options.tables:
         Table(job_session(), location).compact()
 

@@ -49,12 +49,20 @@ def correlate(
     return shared.astype(np.int64), r
 
 
-def least_linked(linked: np.ndarray) -> np.ndarray:
-    """For each row of a symmetric matrix of links, the first row that it can reach."""
-    roots = np.full(len(linked), -1)
-    for start in range(len(linked)):
-        frontier = np.array([start] if roots[start] < 0 else [], dtype=int)
-        while frontier.size:
-            roots[frontier] = start
-            frontier = np.flatnonzero(linked[frontier].any(axis=0) & (roots < 0))
-    return roots
+def least_reached(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """For each row of a matrix of links, the least number among all that it is connected to.
+
+    ``rows`` and ``columns`` give the numbers of the nodes on the two sides.
+    """
+    least, is_open = rows.copy(), linked.any(axis=1)
+    while is_open.any():
+        in_rows, in_columns = np.zeros(len(rows), bool), np.zeros(len(columns), bool)
+        frontier = np.arange(len(rows)) == is_open.argmax()
+        while frontier.any():
+            in_rows |= frontier
+            reached = linked[frontier].any(axis=0) & ~in_columns
+            in_columns |= reached
+            frontier = linked[:, reached].any(axis=1) & ~in_rows
+        least[in_rows] = min(rows[in_rows].min(), columns[in_columns].min())
+        is_open &= ~in_rows
+    return least

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from closebell.functions.sql import day_literal, ratio, with_sql
-from closebell.marts.features import LOOKBACK_ROWS, PRICE_SERIES, stock_features
+from closebell.marts.features import LOOKBACK_ROWS, PRICE_SERIES, ROLLING_INPUTS, stock_features
 from closebell.marts.staging import stage_indices, stage_prices
 from closebell.operators.lookback import rows_before
 from closebell.schemas import SIGNALS
@@ -35,14 +35,14 @@ def cap_segment(market_cap: str) -> str:
     return f"CASE {' '.join(steps)} ELSE '{SMALLEST_SEGMENT}' END"
 
 
-def trade_signals(features: DataFrame) -> DataFrame:
-    """The mart's rows for some feature rows."""
+def trade_signals(features: DataFrame, *also: str) -> DataFrame:
+    """The mart's rows for some feature rows, with any further columns of those."""
     return with_sql(
         features,
         trend_momentum_ratio=ratio("sma_5 - sma_20", "sma_20"),
         algorithmic_signal=SIGNAL,
         market_cap_segment=cap_segment("market_cap_total"),
-    ).selectExpr(*SIGNALS.names)
+    ).selectExpr(*SIGNALS.names, *also)
 
 
 def signal_mart(prices: DataFrame, stocks: DataFrame, indices: DataFrame) -> DataFrame:
@@ -53,11 +53,13 @@ def signal_mart(prices: DataFrame, stocks: DataFrame, indices: DataFrame) -> Dat
 def signals_since(warehouse: MarketStore, since: date) -> DataFrame:
     """The mart's rows from a date on, computed from only the history that their windows reach."""
 
-    def staged(start: date | None, end: date | None = None) -> DataFrame:
-        return stage_prices(warehouse.prices.read(start, end))
+    def past(start: date | None, end: date) -> DataFrame:
+        staged = stage_prices(warehouse.prices.read(start, end))
+        return staged.select(PRICE_SERIES.key, *PRICE_SERIES.order, *ROLLING_INPUTS)
 
-    new = staged(since)
-    prices = materialize(new.union(rows_before(staged, PRICE_SERIES, new, since, LOOKBACK_ROWS)))
+    new = stage_prices(warehouse.prices.read(since))
+    context = rows_before(past, PRICE_SERIES, new, since, LOOKBACK_ROWS)
+    prices = materialize(new.unionByName(context, allowMissingColumns=True))
     earliest = prices.selectExpr("min(trade_date)").first()[0]
     indices = stage_indices(warehouse.indices.read(earliest or since))
     features = stock_features(prices, warehouse.stocks.read(), indices)

@@ -27,10 +27,10 @@ QUANTILE_LEVELS = 32
 # MLlib takes values that its own sample lacks for zeros, so zero is always a level as well.
 MOST_LEVELS = QUANTILE_LEVELS + 1
 ROWS_FOR_LEVELS = 20_000
-CELLS_PER_TASK = 30_000
+CELLS_PER_TASK = 15_000
 
 
-def weighted_cells(scaled: DataFrame, feature_count: int) -> DataFrame:
+def weighted_cells(scaled: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per occupied cell: its ``features``, its rows' mean ``target``, their number as ``weight``.
 
     The same rows give the same cells in the same order, however they are divided into files,
@@ -39,13 +39,13 @@ def weighted_cells(scaled: DataFrame, feature_count: int) -> DataFrame:
     spark, count = scaled.sparkSession, scaled.count()
     if not count:
         nothing = spark.range(1, numPartitions=1).selectExpr("0D AS target", "1D AS weight")
-        return nothing.withColumn("features", array_to_vector(F.lit([0.0] * feature_count)))
+        return nothing.withColumn("features", array_to_vector(F.lit([0.0] * len(features))))
 
-    values = [f"value_{place}" for place in range(feature_count)]
+    values = [f"z_{name}" for name in features]
     rows = scaled.withColumn("scores", vector_to_array("features")).selectExpr(
-        "raw_features", "target", *(f"scores[{n}] AS {name}" for n, name in enumerate(values))
+        "target", *features, *(f"scores[{n}] AS {name}" for n, name in enumerate(values))
     )
-    grid = _levels(hash_sample(rows, "raw_features", ROWS_FOR_LEVELS / count), values)
+    grid = _levels(hash_sample(rows, ", ".join(features), ROWS_FOR_LEVELS / count), values)
     edges = [_edges(levels) for levels in grid.values()]
     placed = Bucketizer(splitsArray=edges, inputCols=values, outputCols=list(grid)).transform(rows)
     cells = materialize(
@@ -53,8 +53,8 @@ def weighted_cells(scaled: DataFrame, feature_count: int) -> DataFrame:
     )
     arranged = cells.repartition(math.ceil(cells.count() / CELLS_PER_TASK), *grid)
     position = ", ".join(f"{_array(levels)}[int({name})]" for name, levels in grid.items())
-    features = array_to_vector(F.expr(f"array({position})")).alias("features")
-    return arranged.sortWithinPartitions(*grid).select(features, "target", "weight")
+    vector = array_to_vector(F.expr(f"array({position})")).alias("features")
+    return arranged.sortWithinPartitions(*grid).select(vector, "target", "weight")
 
 
 def _levels(sample: DataFrame, values: list[str]) -> dict[str, list[float]]:

@@ -4,12 +4,14 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from closebell.functions.sql import day_literal, with_sql
+from closebell.marts import features as metrics
 from closebell.marts.daily import BY_DAY
-from closebell.marts.features import JOINED_SERIES
+from closebell.marts.signals import trade_signals
+from closebell.marts.staging import stage_indices, stage_prices
 
 # The model's inputs, and the first day of its test period.
 FEATURES = ("sma_5", "sma_20", "volume_surge_ratio", "rolling_volatility_20d")
@@ -32,9 +34,28 @@ def labelled_snapshots(
     The next row may be a later snapshot of the same day, and the last train row of a stock
     takes its label from the test period. ``labelled_days`` avoids both.
     """
-    labelled = JOINED_SERIES.with_window(
-        mart, lambda series: {"target": F.lead("daily_change_pct").over(series)}, after=1
+    labelled = metrics.JOINED_SERIES.with_window(mart, _next_change, after=1)
+    return _with_split(complete_rows(labelled, features), cutoff, label_known_on="trade_date")
+
+
+def labelled_prices(
+    prices: DataFrame,
+    stocks: DataFrame,
+    indices: DataFrame,
+    features: Sequence[str] = FEATURES,
+    cutoff: date = CUTOFF,
+) -> DataFrame:
+    """The same rows from the warehouse tables, with labels and features from a single window."""
+    joined = metrics.with_index(
+        metrics.with_stock(stage_prices(prices), stocks), stage_indices(indices)
     )
+    rolled = metrics.JOINED_SERIES.with_window(
+        joined,
+        lambda series: metrics.rolling_columns(series) | _next_change(series),
+        before=metrics.LOOKBACK_ROWS,
+        after=1,
+    )
+    labelled = trade_signals(metrics.with_ratios(rolled), "target")
     return _with_split(complete_rows(labelled, features), cutoff, label_known_on="trade_date")
 
 
@@ -57,6 +78,10 @@ def z_scores(
     return unpacked.selectExpr(*columns, *values, "split")
 
 
+def _next_change(series: WindowSpec) -> dict[str, Column]:
+    return {"target": F.lead("daily_change_pct").over(series)}
+
+
 def _with_split(rows: DataFrame, cutoff: date, label_known_on: str) -> DataFrame:
     """Test rows need no label, so that the newest day can be scored."""
     split = f"""CASE WHEN trade_date >= {day_literal(cutoff)} THEN 'test'

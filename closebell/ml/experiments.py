@@ -56,7 +56,7 @@ def tune(
     rows = materialize(train.selectExpr("target", *features, *parts))
     scaling = fit_scaling(rows.where("is_fit"), features)
     fit, validation = (scaling.transform(rows.where(part)) for part in ("is_fit", "is_validation"))
-    cells = weighted_cells(fit, len(features))
+    cells = weighted_cells(fit, features)
 
     def try_depth(depth: int) -> dict[Trial, GBTRegressionModel]:
         trees = fit_trees(cells, TreeSettings(max(lengths), depth))

@@ -81,5 +81,5 @@ def fit_forecaster(
 ) -> Forecaster:
     """Fit trees to the labelled rows that have all the features of a fitted scaling."""
     features = features_of(scaling)
-    cells = weighted_cells(scaling.transform(complete_rows(train, features)), len(features))
+    cells = weighted_cells(scaling.transform(complete_rows(train, features)), features)
     return Forecaster(scaling, fit_trees(cells, settings))

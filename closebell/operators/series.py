@@ -13,14 +13,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from closebell.functions.sql import summarize, with_sql
+from closebell.functions.sql import with_sql
 from closebell.operators.sampling import hash_sample
 
 MIN_PIECE_ROWS_SETTING = "spark.closebell.series.minPieceRows"
 MIN_PIECE_ROWS = 20_000
 PIECES_PER_PARTITION = 16
 MOST_PIECES = 20_000
-MARKS_PER_PIECE = 1_000
+MARKS_PER_SMALLEST_PIECE = 200
+MOST_MARKS_PER_PIECE = 1_000
 PIECE = "_piece"
 
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -62,10 +63,9 @@ class Series:
 
         A row appears in its own piece, ``_home``, and in a neighbouring one that needs it.
         """
-        piece_rows = self._piece_rows(rows)
-        if piece_rows is None:
+        cuts, count = self._choose_cuts(rows, before, after)
+        if not count:
             return None
-        cuts, count = self._cuts(rows, piece_rows, before, after)
         placed = rows.withColumns({"_at": self._position(), "_cuts": cuts, "_home": F.lit(0)})
         for power in reversed(range(count.bit_length())):
             # One step of a binary search for the number of cuts at or before the row.
@@ -81,36 +81,44 @@ class Series:
     def _position(self) -> Column:
         return F.struct(self.key, *self.order)
 
-    def _piece_rows(self, rows: DataFrame) -> int | None:
-        """The size of a piece, a fraction of a shuffle partition; None if no series fills two."""
+    def _choose_cuts(self, rows: DataFrame, before: int, after: int) -> tuple[Column | None, int]:
+        """The places where a new piece starts, as a sorted constant array, and their number.
+
+        A piece is a fraction of a shuffle partition, and only series that fill two are cut. So
+        there are at most about ``MOST_PIECES`` cuts, whatever the data.
+        """
         settings = rows.sparkSession.conf
         least = int(settings.get(MIN_PIECE_ROWS_SETTING, str(MIN_PIECE_ROWS)))
         partitions = int(settings.get("spark.sql.shuffle.partitions"))
         pieces = min(PIECES_PER_PARTITION * partitions, MOST_PIECES)
-        share = min(1.0, 100 / least)
-        lengths = hash_sample(rows, self.serial, share).groupBy(self.key).count()
-        total, longest = summarize(lengths, [], total="sum(count)", longest="max(count)").first()
-        piece_rows = max(least, int((total or 0) / share / pieces))
-        return piece_rows if (longest or 0) / share >= 2 * piece_rows else None
-
-    def _cuts(
-        self, rows: DataFrame, piece_rows: int, before: int, after: int
+        share = min(1.0, MARKS_PER_SMALLEST_PIECE / least)
+        columns = dict.fromkeys([self.key, *self.order, self.serial])
+        marks = hash_sample(rows, self.serial, share).select(*columns).persist()
+        try:
+            lengths = marks.groupBy(self.key).count()
+            total, longest = lengths.selectExpr("nvl(sum(count), 0)", "nvl(max(count), 0)").first()
+            per_piece = max(round(least * share), total // pieces, before, after)
+            if longest < 2 * per_piece:
+                return None, 0
+            step = max(min(per_piece, MOST_MARKS_PER_PIECE), before, after)
+            thinned = hash_sample(marks, self.serial, share * step / per_piece)
+            return self._cuts_at_every(step, thinned, before, after)
+        finally:
+            marks.unpersist()
+
+    def _cuts_at_every(
+        self, step: int, marks: DataFrame, before: int, after: int
     ) -> tuple[Column, int]:
-        """The places where a new piece starts, as a sorted constant array, and their number.
-
-        Marks are real rows, so going back ``before`` marks passes at least as many rows. There
-        are at most about ``MOST_PIECES`` cuts, whatever the data.
-        """
-        step = max(min(MARKS_PER_PIECE, piece_rows), before, after)
+        """Marks are real rows, so going back ``before`` marks passes at least as many rows."""
         along = self.window()
-        marks = hash_sample(rows, self.serial, step / piece_rows).select(
+        placed = marks.select(
             self._position().alias("at"),
             F.lag(self._position(), before).over(along).alias("reach_back"),
             F.lead(self._position(), after).over(along).alias("reach_ahead"),
             (F.row_number().over(along) - 1).alias("earlier"),
         )
-        cuts = marks.where(f"earlier > 0 AND earlier % {step} = 0 AND reach_ahead IS NOT NULL")
-        cuts = cuts.drop("earlier")
+        is_cut = f"earlier > 0 AND earlier % {step} = 0 AND reach_ahead IS NOT NULL"
+        cuts = placed.where(is_cut).drop("earlier")
         listed = F.sort_array(F.collect_list(F.struct(*cuts.columns)))
         text, count = cuts.select(F.to_json(listed, _EXACT_TIMES), F.size(listed)).first()
         return F.from_json(F.lit(text), ArrayType(cuts.schema), _EXACT_TIMES), count

@@ -86,13 +86,22 @@ def train(
 ) -> float | None:
     """Fit trees to the stored train set, save them, and return their error on the test set."""
     prepared = sets.train.notes()
-    trees = fit_trees(weighted_cells(sets.train.read(), len(prepared["features"])), settings)
+    trees = fit_trees(weighted_cells(sets.train.read(), prepared["features"]), settings)
     error = trees.transform(sets.test.read()).selectExpr(rmse()).first()[0]
     registry.save_trees(name, trees, prepared["scaling"], **asdict(settings), test_rmse=error)
     log.info("Saved model %s, whose error on labelled test rows is %s", name, error)
     return error
 
 
+def fit_without_sets(labelled: DataFrame) -> tuple[DataFrame, Forecaster]:
+    """The model that ``prepare`` and ``train`` give, for jobs that need no stored training sets.
+
+    The labelled rows come back too, with just the columns that reports on the model use.
+    """
+    rows = materialize(labelled.select(*FEATURES, "market_cap_segment", "target", "split"))
+    return rows, fit_forecaster(rows.where(IS_TRAIN), fit_scaling(rows))
+
+
 def train_variant(
     labelled: DataFrame, features: Sequence[str], registry: Registry, variant: str
 ) -> Forecaster:

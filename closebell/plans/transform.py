@@ -67,8 +67,7 @@ def refresh_signals(warehouse: MarketStore, marts: Marts) -> DataFrame:
         build_signals(warehouse, marts)
         return mart.read()
     since, open_from = date.fromisoformat(noted), _first_open_day(warehouse)
-    stale_days = mart.days_of(mart.read(since))
-    mart.replace_days(stale_days, signals_since(warehouse, since), open_from=open_from)
+    mart.replace_since(since, signals_since(warehouse, since), open_from=open_from)
     return mart.read(since)
 
 

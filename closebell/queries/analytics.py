@@ -73,8 +73,7 @@ def weekly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's volatility, worst drawdown, and measured and published beta."""
-    market = Market(spark, data_dir)
-    return price_history.risk_profiles(market.prices, market.stocks, market.indices)
+    return price_history.risk_profiles(*Market(spark, data_dir).tables)
 
 
 def point_in_time_cap_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +94,7 @@ def sector_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sector_index_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sector and day: whether the index join misses or multiplies, and turnover coverage."""
-    market = Market(spark, data_dir)
-    return sectors.index_reconciliation(market.prices, market.stocks, market.indices)
+    return sectors.index_reconciliation(*Market(spark, data_dir).tables)
 
 
 def sector_return_tails(spark: SparkSession, data_dir: str) -> DataFrame:

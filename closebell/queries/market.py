@@ -31,15 +31,20 @@ class Market(InputFolder):
         """The warehouse's index snapshots."""
         return self.read("fact_sector_indices")
 
-    @cached_property
+    @property
+    def tables(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Prices, stocks and indices, in the order in which the marts take them."""
+        return self.prices, self.stocks, self.indices
+
+    @property
     def mart(self) -> DataFrame:
         """The signal mart, computed without being stored."""
-        return signal_mart(self.prices, self.stocks, self.indices)
+        return signal_mart(*self.tables)
 
     @property
     def daily(self) -> DataFrame:
         """The daily signal mart, computed without being stored."""
-        return daily_mart(self.prices, self.stocks, self.indices)
+        return daily_mart(*self.tables)
 
     @cached_property
     def site(self) -> Deployment:

@@ -9,8 +9,8 @@ from closebell.marts.daily import DAILY_KEYS
 from closebell.marts.signals import MART_KEYS
 from closebell.ml import datasets, evaluation, experiments, monitoring, second_tier
 from closebell.ml.datasets import CUTOFF, FEATURES, IS_TEST, IS_TRAIN
-from closebell.ml.model import Forecaster, fit_forecaster, fit_scaling
-from closebell.ml.registry import RETURN_MODEL, Registry
+from closebell.ml.model import Forecaster
+from closebell.ml.registry import RETURN_MODEL
 from closebell.plans import forecast
 from closebell.plans.deployment import Deployment
 from closebell.plans.workflow import run_everything
@@ -39,7 +39,7 @@ def leak_free_training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model feature's spread and correlation with the target, per split and overall."""
-    return evaluation.describe_features(datasets.labelled_snapshots(Market(spark, data_dir).mart))
+    return evaluation.describe_features(datasets.labelled_prices(*Market(spark, data_dir).tables))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,14 +57,14 @@ def train_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's error on the test period against a constant forecast, by size segment."""
-    labelled, forecaster = _fitted(Market(spark, data_dir).mart)
+    labelled, forecaster = _fitted(Market(spark, data_dir))
     baseline = evaluation.mean_target(labelled.where(IS_TRAIN))
     return evaluation.errors_by_segment(forecaster.forecast(labelled.where(IS_TEST)), baseline)
 
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's features, ranked by how much its test error grows without each."""
-    labelled, forecaster = _fitted(Market(spark, data_dir).mart)
+    labelled, forecaster = _fitted(Market(spark, data_dir))
     return evaluation.masking_importances(forecaster, labelled.where(IS_TEST))
 
 
@@ -79,14 +79,14 @@ def top_daily_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day after the cutoff, the ten stocks with the saved model's highest forecast."""
     market = Market(spark, data_dir)
     registry = market.site.registry
-    save_return_model(market.mart, registry)
+    registry.save(RETURN_MODEL, _fitted(market)[1])
     return highest_forecasts(registry.load().forecast(market.daily.where(AFTER_CUTOFF)))
 
 
 def daily_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each test day: error, hit rate and payoff of the model's forecasts for its closes."""
     market = Market(spark, data_dir)
-    _, forecaster = _fitted(market.mart)
+    _, forecaster = _fitted(market)
     test_days = datasets.labelled_days(market.daily).where(IS_TEST)
     return monitoring.accuracy_by_day(forecaster.forecast(test_days))
 
@@ -102,7 +102,7 @@ def feeds_to_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_with_sector_alpha(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a model with sector alpha as a fifth feature; return its test forecasts."""
     market, features = Market(spark, data_dir), [*FEATURES, "alpha_vs_sector"]
-    labelled = datasets.labelled_snapshots(market.mart, features)
+    labelled = datasets.labelled_prices(*market.tables, features)
     rows = materialize(labelled.select(*ROW_KEYS, *features, "target", "split"))
     forecaster = forecast.train_variant(rows, features, market.site.registry, "with_alpha")
     forecasts = forecaster.forecast(rows.where(IS_TEST))
@@ -142,16 +142,8 @@ def two_tier_trade_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return second_tier.tiered_signals(rows.where(IS_TEST), observations, registry)
 
 
-def save_return_model(mart: DataFrame, registry: Registry) -> None:
-    """Fit and save the return model, for queries that use it without its training sets."""
-    registry.save(RETURN_MODEL, _fitted(mart)[1])
-
-
-def _fitted(mart: DataFrame) -> tuple[DataFrame, Forecaster]:
-    """The labelled rows, with just the columns that reports need, and the model fitted to them."""
-    kept = [*FEATURES, "market_cap_segment", "target", "split"]
-    labelled = materialize(datasets.labelled_snapshots(mart).select(*kept))
-    return labelled, fit_forecaster(labelled.where(IS_TRAIN), fit_scaling(labelled))
+def _fitted(market: Market) -> tuple[DataFrame, Forecaster]:
+    return forecast.fit_without_sets(datasets.labelled_prices(*market.tables))
 
 
 def _prepared(market: Market) -> Deployment:

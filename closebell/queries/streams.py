@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from closebell.ml.datasets import labelled_snapshots
+from closebell.ml.registry import RETURN_MODEL
+from closebell.plans.forecast import fit_without_sets
 from closebell.plans.live import LiveJobs
 from closebell.queries.market import Market
-from closebell.queries.models import save_return_model
 from closebell.sources.inputs import InputFolder
 
 
@@ -53,7 +55,8 @@ def stream_day_zero_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     market = Market(spark, data_dir)
     landing = InputFolder(spark, market.site.path("landing"))
     market.mart.write.parquet(landing.path("investment_signals"))
-    save_return_model(landing.read("investment_signals"), market.site.registry)
+    _, forecaster = fit_without_sets(labelled_snapshots(landing.read("investment_signals")))
+    market.site.registry.save(RETURN_MODEL, forecaster)
     return LiveJobs(landing, market.site).day_zero_scoring()
 
 

@@ -1,6 +1,6 @@
 """Parquet tables whose changes take effect whole or not at all."""
 
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 from functools import reduce
 from typing import Any
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from closebell.functions.sql import day_literal, day_range, one_of
+from closebell.session import concurrently
 from closebell.sources import files
 from closebell.sources.versions import Versions
 from closebell.sources.workspace import materialize
@@ -20,14 +21,17 @@ DAY_FOLDER = "stored_day"
 class Table:
     """A stored table: the bulk of its last full write, plus a folder per day written since.
 
-    Replacing days writes only those days and hides them in the bulk, so a daily job costs a
-    day of data however long the history is. No file is ever changed or deleted: a DataFrame
-    from ``read`` stays valid while the table moves on, and may feed its next version.
+    Replacing days writes only those days and strikes them from the bulk's list of days. Reads
+    skip the bulk unless they ask for one of its days, so a daily job costs a day of data however
+    long the history is. No file is ever changed or deleted: a DataFrame from ``read`` stays
+    valid while the table moves on, and may feed its next version.
 
     Every write takes keyword ``notes``, which are published together with the rows. Jobs keep
     their progress there, so that it cannot disagree with the data after a stop.
     """
 
+    starts_in_bulk = True
+
     def __init__(self, spark: SparkSession, location: str, day_column: str | None = None):
         self.spark = spark
         self.location = location
@@ -58,71 +62,54 @@ class Table:
         """Create the table unless it exists: empty, or on top of Parquet files that stay put."""
         if not self.exists():
             adopted = files.absolute(self.spark, adopt) if adopt else None
-            self._publish({}, schema, {}, adopted=adopted)
+            self._publish({}, schema, {}, bulk=adopted, bulk_days=None, days={})
 
     def read(self, since: date | None = None, before: date | None = None) -> DataFrame:
         """All rows, or those of the days from ``since`` up to but excluding ``before``."""
-        state = self._state()
-        days = [
-            day
-            for day in _written_days(state)
-            if (not since or day >= since) and (not before or day < before)
-        ]
-        wanted = day_range(self.day, since, before) if since or before else "true"
-        return self._scan(state, days, wanted)
+
+        def is_wanted(day: date) -> bool:
+            return (not since or day >= since) and (not before or day < before)
+
+        condition = day_range(self.day, since, before) if since or before else "true"
+        return self._scan(is_wanted, condition)
 
     def read_days(self, days: Collection[date]) -> DataFrame:
         """The rows of some days."""
-        listed = [day_literal(day) for day in sorted(set(days))]
-        wanted = one_of(self.day, listed)
-        if listed:
-            # Unlike the list, the range can be checked against the statistics of each file.
-            wanted += f" AND {self.day} >= {listed[0]} AND {self.day} <= {listed[-1]}"
-        return self._scan(self._state(), sorted(set(days)), wanted)
+        return self._scan(lambda day: day in days, one_of(self.day, map(day_literal, days)))
 
     def days_of(self, rows: DataFrame) -> set[date]:
         """The days that some rows belong to. The calendar bounds their number."""
         return {row[0] for row in rows.selectExpr(self.day).distinct().collect()}
 
-    def last_written_day(self) -> date | None:
-        """The latest day that has a folder of its own, and so is known to have rows."""
-        return max(_written_days(self._state()), default=None)
+    def last_day(self) -> date | None:
+        """The latest day with rows; None if there is none, or only a scan could tell."""
+        state = self._state()
+        days = [*state["days"], *(state["bulk_days"] or ())]
+        return date.fromisoformat(max(days)) if days else None
 
     def overwrite(self, rows: DataFrame, **notes: Any) -> None:
         """Replace all rows, keeping the order and division in which they come."""
         state, part = self._versions.current(), self._versions.new_part()
         rows.write.parquet(self._versions.path(part))
-        self._publish(state, rows.schema, notes, bulk=part, adopted=None, hidden=[], days={})
+        self._publish(state, rows.schema, notes, bulk=part, bulk_days=None, days={})
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows to their days."""
-        self.replace_days((), rows, **notes)
+        self._replace(lambda day: False, rows, notes)
 
     def replace_days(
-        self, days: Iterable[date], rows: DataFrame, *, in_order: bool = False, **notes: Any
+        self, days: Collection[date], rows: DataFrame, *, in_order: bool = False, **notes: Any
     ) -> None:
         """Remove the stored rows of ``days`` and add ``rows``, in one step.
 
         Unless they come ``in_order`` of their days, the rows are rebalanced, which splits a
         large day over many tasks and gives a small one a single file.
         """
-        state, part = self._versions.current(), self._versions.new_part()
-        rows = self._conformed(state, rows)
-        if not _has_files(state):
-            self.overwrite(rows, **notes)
-            return
-        dated = rows.withColumn(DAY_FOLDER, F.expr(self.day))
-        arranged = dated if in_order else dated.hint("rebalance", DAY_FOLDER)
-        arranged.write.partitionBy(DAY_FOLDER).parquet(self._versions.path(part))
+        self._replace(lambda day: day in days, rows, notes, in_order)
 
-        removed = {str(day) for day in days}
-        parts = {day: ids for day, ids in state.get("days", {}).items() if day not in removed}
-        for name in files.names_in(self.spark, self._versions.path(part)):
-            column, _, day = name.partition("=")
-            if column == DAY_FOLDER:
-                parts[day] = [*parts.get(day, []), part]
-        hidden = sorted(removed.union(state.get("hidden", [])))
-        self._publish(state, rows.schema, notes, days=parts, hidden=hidden)
+    def replace_since(self, since: date, rows: DataFrame, **notes: Any) -> None:
+        """Remove the stored rows from a day on and add ``rows``, in one step."""
+        self._replace(lambda day: day >= since, rows, notes)
 
     def fold_in(
         self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], **notes: Any
@@ -131,9 +118,8 @@ class Table:
 
         A table with a day column reads and rewrites only the days that the rows fall on.
         """
-        state = self._versions.current()
-        if not _has_files(state):
-            self.overwrite(self._conformed(state, rows), **notes)
+        if self._is_blank():
+            self.overwrite(self._conformed(rows), **notes)
         elif self.day_column is None:
             self.overwrite(combine(self.read(), materialize(rows)), **notes)
         else:
@@ -151,14 +137,17 @@ class Table:
         self.fold_in(rows, replace, **notes)
 
     def compact(self) -> None:
-        """Gather all rows in one folder again, after many small writes have scattered them."""
-        rows = self.read()
-        self.overwrite(rows.sortWithinPartitions(self.day_column) if self.day_column else rows)
+        """Give one folder of its own to each day that lies in the bulk or in several folders."""
+        state = self._state()
+        scattered = [day for day, parts in state["days"].items() if len(parts) > 1]
+        days = set(map(date.fromisoformat, [*scattered, *self._bulk_days(state)]))
+        if days:
+            self.replace_days(days, self.read_days(days))
 
     def unused_folders(self) -> list[str]:
         """Folders that only older versions or unfinished writes use, for a retention job."""
         state = self._state()
-        used = {state.get("bulk")}.union(*state.get("days", {}).values())
+        used = {state["bulk"]}.union(*state["days"].values())
         return [self._versions.path(part) for part in self._versions.parts() if part not in used]
 
     def _state(self) -> dict[str, Any]:
@@ -167,34 +156,74 @@ class Table:
             raise FileNotFoundError(f"No table has been created at {self.location}")
         return state
 
-    def _conformed(self, state: dict, rows: DataFrame) -> DataFrame:
+    def _is_blank(self) -> bool:
+        state = self._versions.current()
+        return not state or not (state["bulk"] or state["days"])
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
         """The rows in the table's column order. Only ``overwrite`` may change the columns."""
-        if not state:
-            return rows
-        schema = StructType.fromJson(state["schema"])
+        self.create(rows.schema)
+        schema = StructType.fromJson(self._state()["schema"])
         if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
             stored, given = schema.simpleString(), rows.schema.simpleString()
             raise ValueError(f"The table at {self.location} holds {stored}, not {given}")
         return rows.selectExpr(*schema.names)
 
+    def _bulk_days(self, state: dict) -> list[str]:
+        """They are listed on the first partial write, while the bulk is still the whole table."""
+        if state["bulk"] and state["bulk_days"] is None:
+            return sorted(day.isoformat() for day in self.days_of(self.read()))
+        return state["bulk_days"] or []
+
+    def _replace(
+        self, is_gone: Callable[[date], bool], rows: DataFrame, notes: dict, in_order: bool = False
+    ) -> None:
+        rows = self._conformed(rows)
+        if self.starts_in_bulk and self._is_blank():
+            self.overwrite(rows, **notes)
+            return
+
+        def stays(day: str) -> bool:
+            return not is_gone(date.fromisoformat(day))
+
+        state, part = self._state(), self._versions.new_part()
+        written, bulk_days = concurrently(
+            self.spark,
+            lambda: self._write_by_day(rows, self._versions.path(part), in_order),
+            lambda: list(filter(stays, self._bulk_days(state))),
+        )
+        days = {day: parts for day, parts in state["days"].items() if stays(day)}
+        days |= {str(day): [*days.get(str(day), []), part] for day in written}
+        bulk = state["bulk"] if bulk_days else None
+        self._publish(state, rows.schema, notes, bulk=bulk, bulk_days=bulk_days, days=days)
+
+    def _write_by_day(self, rows: DataFrame, folder: str, in_order: bool) -> list[date]:
+        dated = rows.withColumn(DAY_FOLDER, F.expr(self.day))
+        arranged = dated if in_order else dated.hint("rebalance", DAY_FOLDER)
+        arranged.write.partitionBy(DAY_FOLDER).parquet(folder)
+        entries = (name.partition("=") for name in files.names_in(self.spark, folder))
+        return [date.fromisoformat(day) for column, _, day in entries if column == DAY_FOLDER]
+
     def _publish(self, state: dict, schema: StructType, notes: dict, **layout: Any) -> None:
         all_notes = {**state.get("notes", {}), **notes}
         shape = {"schema": schema.jsonValue(), "day_column": self.day_column}
         self._versions.publish(state, notes=all_notes, **shape, **layout)
 
-    def _scan(self, state: dict, days: Sequence[date], wanted: str) -> DataFrame:
-        """The folders of ``days``, and the visible bulk rows that meet the condition."""
+    def _scan(self, is_wanted: Callable[[date], bool], condition: str) -> DataFrame:
+        """The wanted days. The SQL ``condition`` picks them from a bulk of unlisted days."""
+        state, scans = self._state(), []
         schema = StructType.fromJson(state["schema"])
-        reader, scans = self.spark.read.schema(schema), []
-        bulk = self._versions.path(state["bulk"]) if state.get("bulk") else state.get("adopted")
-        if bulk:
-            if state.get("hidden"):
-                wanted += f" AND NOT {one_of(self.day, map(day_literal, state['hidden']))}"
-            scans.append(reader.parquet(bulk).where(wanted))
+        reader = self.spark.read.schema(schema)
+        if state["bulk_days"] is not None:
+            listed = [day for day in state["bulk_days"] if is_wanted(date.fromisoformat(day))]
+            condition = one_of(self.day, map(day_literal, listed))
+        if state["bulk"] and condition != "false":
+            scans.append(reader.parquet(self._versions.path(state["bulk"])).where(condition))
         folders = [
-            self._versions.path(part, f"{DAY_FOLDER}={day}")
-            for day in days
-            for part in state.get("days", {}).get(str(day), [])
+            f"{self._versions.path(part)}/{DAY_FOLDER}={day}"
+            for day, parts in state["days"].items()
+            for part in parts
+            if is_wanted(date.fromisoformat(day))
         ]
         if folders:
             scans.append(reader.parquet(*folders))
@@ -202,11 +231,3 @@ class Table:
             return reduce(DataFrame.unionByName, scans)
         nothing = self.spark.range(0).select(F.lit(None).cast(schema).alias("row"))
         return nothing.select("row.*").limit(0)
-
-
-def _has_files(state: dict) -> bool:
-    return any(state.get(place) for place in ("bulk", "adopted", "days"))
-
-
-def _written_days(state: dict) -> list[date]:
-    return [date.fromisoformat(day) for day in state.get("days", {})]

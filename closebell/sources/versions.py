@@ -6,7 +6,6 @@ written last, says which subfolders are current.
 """
 
 import json
-import posixpath
 import uuid
 from typing import Any
 
@@ -47,9 +46,9 @@ class Versions:
         """The names of all subfolders, current or not."""
         return files.names_in(self.spark, f"{self.location}/data")
 
-    def path(self, *names: str) -> str:
-        """Where a subfolder, or something inside it, lies."""
-        return posixpath.join(self.location, "data", *names)
+    def path(self, part: str) -> str:
+        """Where a subfolder lies. A full path, as of files that lie elsewhere, stays as it is."""
+        return part if "/" in part else f"{self.location}/data/{part}"
 
     def _entry(self, version: int) -> str:
         return f"{self.location}/versions/{version:012}.json"

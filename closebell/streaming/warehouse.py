@@ -51,7 +51,9 @@ def keep_daily_signals(
                 _earlier_closes(signals, symbols, since), allowMissingColumns=True
             )
             computed = daily.signals_of_closes(closes, stocks, index_closes)
-            _replace_from(since, signals, symbols, computed)
+            new = computed.where(f"trade_date >= {day_literal(since)}")
+            others = signals.read(since).join(symbols, "stock_symbol", "left_anti")
+            signals.replace_since(since, others.unionByName(new))
         history.merge(batch)
 
     return run.start(snapshots, apply)
@@ -68,9 +70,3 @@ def _earlier_closes(signals: Table, symbols: DataFrame, since: date) -> DataFram
         return signals.read(start, end).select(*daily.DAILY_KEYS, *ROLLING_INPUTS)
 
     return rows_before(read, daily.DAILY_SERIES, symbols, since, LOOKBACK_ROWS)
-
-
-def _replace_from(since: date, signals: Table, symbols: DataFrame, computed: DataFrame) -> None:
-    stored, new = signals.read(since), computed.where(f"trade_date >= {day_literal(since)}")
-    others = stored.join(symbols, "stock_symbol", "left_anti")
-    signals.replace_days(signals.days_of(stored), others.unionByName(new))

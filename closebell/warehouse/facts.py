@@ -94,13 +94,16 @@ class Pulled:
 class FactTable(Table):
     """A stored fact table. Each change rewrites only the days it touches and can be repeated."""
 
+    # Spark cannot skip Parquet files by a zoneless timestamp, so only folders tell days apart.
+    starts_in_bulk = False
+
     def __init__(self, spark: SparkSession, location: str, kind: FactKind):
         super().__init__(spark, location, day_column="extracted_at")
         self.kind = kind
 
     def watermark(self) -> datetime | None:
         """The newest stamp; None for an empty table."""
-        return self.read(since=self.last_written_day()).agg(F.max("extracted_at")).first()[0]
+        return self.read(since=self.last_day()).agg(F.max("extracted_at")).first()[0]
 
     def highest_id(self) -> int:
         """The highest id the table has held, counting rows that were purged or replaced."""

@@ -53,7 +53,7 @@ def test_a_fit_to_cells_equals_a_fit_to_the_rows_themselves(spark):
 
 def test_cells_hold_every_row_and_trees_split_only_between_cells(rows, forecaster):
     scaled = forecaster.scaling.transform(rows)
-    cells, total = weighted_cells(scaled, 2).selectExpr("count(*)", "sum(weight)").first()
+    cells, total = weighted_cells(scaled, ["x", "y"]).selectExpr("count(*)", "sum(weight)").first()
     assert cells <= MOST_LEVELS**2 < total == rows.count()
     leaves = forecaster.trees.trees[0].transform(scaled).groupBy("prediction").avg("target")
     for value, mean_of_rows in leaves.collect():

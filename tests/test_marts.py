@@ -12,6 +12,7 @@ from closebell.marts.daily import closing_prices
 from closebell.marts.features import stock_features
 from closebell.marts.signals import signal_mart
 from closebell.marts.staging import stage_indices, stage_prices
+from closebell.ml.datasets import labelled_prices
 from closebell.operators.series import MIN_PIECE_ROWS_SETTING
 from closebell.plans import transform
 from closebell.plans.sync import sync
@@ -126,6 +127,8 @@ def test_results_hold_when_series_are_cut_and_nothing_is_broadcast(spark, settin
     settings(MIN_PIECE_ROWS_SETTING, 10)
     settings("spark.sql.autoBroadcastJoinThreshold", -1)
     assert_matches_sql(Market(spark, odd_tables).mart, marts_sql.INVESTMENT_SIGNALS, odd_tables)
+    labelled = labelled_prices(*Market(spark, odd_tables).tables)
+    assert_matches_sql(labelled, models_sql.LABELLED_SNAPSHOTS, odd_tables)
     prepared = models.prepare_training_sets(spark, odd_tables)
     assert_matches_sql(prepared, models_sql.PREPARE_TRAINING_SETS, odd_tables)
 

@@ -3,7 +3,8 @@
 import re
 import subprocess
 import sys
-from datetime import date
+from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark import cloudpickle
@@ -13,6 +14,8 @@ from closebell.functions.correlation import correlate
 from closebell.marts.daily import closing_prices
 from closebell.queries.catalog import all_queries
 from closebell.queries.market import Market
+from closebell.schemas import PRICES
+from tests.support import frame, write_tables
 
 # HotSpot never compiles a method with more bytecode than this.
 LARGEST_COMPILED_METHOD = 8_000
@@ -54,10 +57,14 @@ def test_growing_tables_are_never_forced_to_broadcast(market, explained, setting
     assert "Broadcast" not in explained(market.mart) + explained(market.daily)
 
 
-def test_reading_days_of_a_table_reaches_the_file_statistics(market, explained):
-    plan = explained(market.create_warehouse().prices.read_days([date(2026, 1, 5)]))
-    pushed = re.search(r"PushedFilters: .*", plan)[0]
-    assert "GreaterThanOrEqual(extracted_at" in pushed and "LessThan(extracted_at" in pushed
+def test_after_a_sync_the_watermark_needs_no_history(spark, tmp_path):
+    stamps = [{"fact_id": day, "extracted_at": datetime(2026, 5, day)} for day in (1, 2)]
+    market = Market(spark, write_tables(tmp_path, fact_stock_prices=stamps[:1]))
+    prices = market.create_warehouse().prices
+    prices.pull(frame(spark, stamps[1:], PRICES))
+    # The history file is corrupted on purpose, so that any read of it fails.
+    Path(market.path("fact_stock_prices")).write_text("unreadable")
+    assert prices.watermark() == datetime(2026, 5, 2)
 
 
 @pytest.mark.parametrize(

@@ -84,11 +84,22 @@ def test_a_table_sees_what_was_written_through_another_handle(spark, table, even
     assert names(table.read()) == names(Table(spark, table.location).read()) == "abz"
 
 
-def test_compacting_keeps_rows_and_notes_in_one_folder(table, events):
-    table.replace_days([day(3)], events(d=3, e=4), progress=1)
+def test_days_that_the_bulk_lacks_are_read_without_it(table, events):
+    bulk = set(table.read().inputFiles())
+    table.replace_since(day(2), events(d=4))
+    assert (names(table.read()), table.last_day()) == ("ad", day(4))
+    for rows in (table.read(since=day(2)), table.read_days([day(3), day(4)])):
+        assert names(rows) == "d"
+        assert bulk.isdisjoint(rows.inputFiles())
+
+
+def test_compacting_leaves_one_folder_per_day(table, events):
+    table.replace_days([day(3)], events(d=2, e=4), progress=1)
+    table.append(events(f=4))
     table.compact()
-    assert (names(table.read()), table.notes()) == ("abde", {"progress": 1})
-    assert len({Path(path).parent for path in table.read().inputFiles()}) == 1
+    assert (names(table.read()), table.notes()) == ("abdef", {"progress": 1})
+    folders = {Path(path).parent for path in table.read().inputFiles()}
+    assert sorted(folder.name for folder in folders) == [f"stored_day={day(n)}" for n in (1, 2, 4)]
 
 
 def test_the_second_of_two_writers_fails(spark, tmp_path):
