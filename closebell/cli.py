@@ -69,7 +69,7 @@ def build_parser() -> ArgumentParser:
     option("--features", nargs="+", default=FEATURES, metavar="COLUMN")
     option("--leak-free", action="store_true", help="use the daily mart, and scale on train only")
 
-    option = add(commands.train, _locations, _model)
+    option = add(commands.train, _locations)
     option("--trees", type=int, default=TreeSettings.boosting_rounds)
     option("--depth", type=int, default=TreeSettings.max_depth)
     option("--learning-rate", type=float, default=TreeSettings.learning_rate)

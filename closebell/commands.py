@@ -132,7 +132,7 @@ def train(options: Namespace) -> None:
     """Fit the return model to the stored train set, report its test error, and save it."""
     site = _site(options)
     settings = TreeSettings(options.trees, options.depth, options.learning_rate)
-    forecast.train(site.training_sets, site.registry, options.model, settings)
+    forecast.train(site.training_sets, site.registry, settings)
 
 
 def score(options: Namespace) -> None:

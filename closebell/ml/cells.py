@@ -19,7 +19,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebell.functions.sql import ratio, summarize
+from closebell.functions.sql import ratio, summarize, with_sql
+from closebell.marts.daily import DAILY_KEYS
 from closebell.operators.sampling import hash_sample
 from closebell.sources.workspace import materialize
 
@@ -42,10 +43,12 @@ def weighted_cells(scaled: DataFrame, features: Sequence[str]) -> DataFrame:
         return nothing.withColumn("features", array_to_vector(F.lit([0.0] * len(features))))
 
     values = [f"z_{name}" for name in features]
-    rows = scaled.withColumn("scores", vector_to_array("features")).selectExpr(
-        "target", *features, *(f"scores[{n}] AS {name}" for n, name in enumerate(values))
+    rows = with_sql(
+        scaled.withColumn("scores", vector_to_array("features")),
+        **{name: f"nanvl(scores[{place}], 0)" for place, name in enumerate(values)},
     )
-    grid = _levels(hash_sample(rows, ", ".join(features), ROWS_FOR_LEVELS / count), values)
+    identity = [name for name in (*DAILY_KEYS, *features, "target") if name in scaled.columns]
+    grid = _levels(hash_sample(rows, identity, ROWS_FOR_LEVELS / count), values)
     edges = [_edges(levels) for levels in grid.values()]
     placed = Bucketizer(splitsArray=edges, inputCols=values, outputCols=list(grid)).transform(rows)
     cells = materialize(
@@ -58,10 +61,16 @@ def weighted_cells(scaled: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def _levels(sample: DataFrame, values: list[str]) -> dict[str, list[float]]:
-    """The rank error is under half a row, so the quantiles do not depend on the rows' order."""
+    """Each value's quantiles, of which those that differ only by rounding noise count as one.
+
+    The rank error is under half a row, so the quantiles do not depend on the rows' order.
+    """
     shares = [(number + 0.5) / QUANTILE_LEVELS for number in range(QUANTILE_LEVELS)]
     quantiles = sample.approxQuantile(values, shares, 0.1 / ROWS_FOR_LEVELS)
-    return {f"{name}_level": sorted({0.0, *found}) for name, found in zip(values, quantiles)}
+    return {
+        f"{name}_level": sorted({0.0, *(round(level, 12) for level in found)})
+        for name, found in zip(values, quantiles)
+    }
 
 
 def _edges(levels: Sequence[float]) -> list[float]:

@@ -53,7 +53,7 @@ def tune(
     """
     start = day_literal(validation_start)
     parts = [f"target_date < {start} AS is_fit", f"trade_date >= {start} AS is_validation"]
-    rows = materialize(train.selectExpr("target", *features, *parts))
+    rows = materialize(train.selectExpr(*DAILY_KEYS, *features, "target", *parts))
     scaling = fit_scaling(rows.where("is_fit"), features)
     fit, validation = (scaling.transform(rows.where(part)) for part in ("is_fit", "is_validation"))
     cells = weighted_cells(fit, features)

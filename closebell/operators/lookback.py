@@ -30,11 +30,12 @@ def rows_before(
     """
     horizon = day - timedelta(days=DAYS_PER_ROW * length)
     recent, key = read(horizon, day), series.key
-    both = keys.selectExpr(key, "true AS is_wanted").union(recent.selectExpr(key, "false"))
+    wanted = keys.select(key).distinct()
+    both = wanted.selectExpr(key, "true AS is_wanted").union(recent.selectExpr(key, "false"))
     counts = summarize(both, [key], is_wanted="any(is_wanted)", found="count_if(NOT is_wanted)")
-    wanted = materialize(counts.where("is_wanted"))
-    older = with_key_among(read(None, horizon), key, wanted.where(f"found < {length}").select(key))
-    past = with_key_among(recent, key, wanted.select(key)).unionByName(older)
+    short = materialize(counts.where(f"is_wanted AND found < {length}").select(key))
+    older = with_key_among(read(None, horizon), key, short)
+    past = with_key_among(recent, key, wanted).unionByName(older)
     return last_rows(past, [key], series.order, length)
 
 

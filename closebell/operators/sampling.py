@@ -1,14 +1,16 @@
 """A repeatable sample, for choosing boundaries. No result is ever computed from one alone."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 
-def hash_sample(rows: DataFrame, columns: str, share: float) -> DataFrame:
-    """The rows whose ``columns``, a SQL list, have one of the lowest ``share`` of all hashes.
+def hash_sample(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
+    """The rows whose ``columns`` have one of the lowest ``share`` of all hashes.
 
     Unlike a random sample, this picks the same rows however the input is divided or retried,
     and Spark pushes the test down below joins.
     """
     if share >= 1:
         return rows
-    return rows.where(f"xxhash64({columns}) < {int(share * 2**64) - 2**63}")
+    return rows.where(f"xxhash64({', '.join(columns)}) < {int(share * 2**64) - 2**63}")

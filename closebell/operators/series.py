@@ -93,7 +93,7 @@ class Series:
         pieces = min(PIECES_PER_PARTITION * partitions, MOST_PIECES)
         share = min(1.0, MARKS_PER_SMALLEST_PIECE / least)
         columns = dict.fromkeys([self.key, *self.order, self.serial])
-        marks = hash_sample(rows, self.serial, share).select(*columns).persist()
+        marks = hash_sample(rows, [self.serial], share).select(*columns).persist()
         try:
             lengths = marks.groupBy(self.key).count()
             total, longest = lengths.selectExpr("nvl(sum(count), 0)", "nvl(max(count), 0)").first()
@@ -101,7 +101,7 @@ class Series:
             if longest < 2 * per_piece:
                 return None, 0
             step = max(min(per_piece, MOST_MARKS_PER_PIECE), before, after)
-            thinned = hash_sample(marks, self.serial, share * step / per_piece)
+            thinned = hash_sample(marks, [self.serial], share * step / per_piece)
             return self._cuts_at_every(step, thinned, before, after)
         finally:
             marks.unpersist()

@@ -79,14 +79,17 @@ def prepare_leak_free(
 
 
 def train(
-    sets: TrainingSets,
-    registry: Registry,
-    name: str = RETURN_MODEL,
-    settings: TreeSettings = TreeSettings(),
+    sets: TrainingSets, registry: Registry, settings: TreeSettings = TreeSettings()
 ) -> float | None:
-    """Fit trees to the stored train set, save them, and return their error on the test set."""
-    prepared = sets.train.notes()
-    trees = fit_trees(weighted_cells(sets.train.read(), prepared["features"]), settings)
+    """Fit trees to the stored train set, and return their error on the labelled test rows.
+
+    They are saved under the name that the sets were prepared for.
+    """
+    rows, prepared = sets.train.read(), sets.train.notes()
+    if sets.test.notes() != prepared:
+        raise RuntimeError("The train and test sets are from different runs; prepare them again")
+    name = prepared["model"]
+    trees = fit_trees(weighted_cells(rows, prepared["features"]), settings)
     error = trees.transform(sets.test.read()).selectExpr(rmse()).first()[0]
     registry.save_trees(name, trees, prepared["scaling"], **asdict(settings), test_rmse=error)
     log.info("Saved model %s, whose error on labelled test rows is %s", name, error)
@@ -98,7 +101,8 @@ def fit_without_sets(labelled: DataFrame) -> tuple[DataFrame, Forecaster]:
 
     The labelled rows come back too, with just the columns that reports on the model use.
     """
-    rows = materialize(labelled.select(*FEATURES, "market_cap_segment", "target", "split"))
+    kept = [*DAILY_KEYS, *FEATURES, "market_cap_segment", "target", "split"]
+    rows = materialize(labelled.select(*kept))
     return rows, fit_forecaster(rows.where(IS_TRAIN), fit_scaling(rows))
 
 
@@ -147,7 +151,7 @@ def _store_sets(
 
     def store(table: Table, condition: str) -> int:
         rows = sets.all_rows.read().where(condition)
-        table.overwrite(rows, scaling=scaling_id, features=features_of(scaling))
+        table.overwrite(rows, model=name, scaling=scaling_id, features=features_of(scaling))
         return table.read().count()
 
     train_rows, test_rows = for_each(

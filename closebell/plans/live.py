@@ -1,7 +1,8 @@
 """The streaming jobs of a deployment: what each one follows, and which tables it keeps.
 
 Without an ``interval`` a job works off what has landed and returns its table's rows; run again,
-it goes on from there. With one, such as ``"1 minute"``, it keeps running.
+it goes on from there. With one, such as ``"1 minute"``, it keeps running. What a job does not
+follow, such as the stock dimension or a model, is read once when it starts.
 """
 
 from dataclasses import dataclass

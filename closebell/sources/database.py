@@ -36,6 +36,8 @@ class Database:
         """Read ``scheme://user:password@host:port/name?option=value``, or a JDBC URL."""
         address, *attributes = url[5:].split(";") if url.startswith("jdbc:") else [url]
         parts = urlsplit(address)
+        if "@" in parts.path + parts.fragment + parts.query.partition("=")[0]:
+            raise ValueError("Special characters in a database password must be percent-encoded")
         scheme = parts.scheme.partition("+")[0]
         scheme = "postgresql" if scheme == "postgres" else scheme
         properties = {

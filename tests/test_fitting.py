@@ -18,6 +18,7 @@ from closebell.ml.registry import Registry
 from closebell.plans import forecast
 from closebell.queries.market import Market
 from closebell.schemas import schema_of
+from closebell.sources.workspace import materialize
 from tests.support import assert_same_rows, frame, rows_of
 
 EXAMPLES = schema_of(id="long", x="double", y="double", target="decimal(12,4)")
@@ -27,7 +28,8 @@ SMALL = TreeSettings(boosting_rounds=3, max_depth=3)
 def examples(spark, x: np.ndarray, y: np.ndarray):
     noise = np.random.default_rng(0).normal(0, 0.3, len(x))
     targets = (Decimal(f"{value:.4f}") for value in np.sin(x) * 3 + (y > 1) + noise)
-    return frame(spark, zip(range(len(x)), map(float, x), map(float, y), targets), EXAMPLES)
+    rows = zip(range(len(x)), map(float, x), map(float, y), targets)
+    return materialize(frame(spark, rows, EXAMPLES))
 
 
 @pytest.fixture(scope="module")
@@ -78,6 +80,21 @@ def test_constant_features_scale_to_zero_and_incomplete_rows_get_no_forecast(spa
     assert rows_of(fitted.forecast(rows), "id", "prediction") == [(1, 2.0), (2, 2.0)]
 
 
+def test_values_an_ulp_apart_or_too_large_to_scale_still_give_forecasts(spark):
+    nearly_equal = 1 + np.arange(200) % 20 * np.finfo(float).eps
+    rows = examples(spark, np.r_[nearly_equal, np.zeros(200)], np.r_[1e300, np.ones(399)])
+    forecasts = fit_forecaster(rows, fit_scaling(rows, ["x", "y"]), SMALL).forecast(rows)
+    assert forecasts.selectExpr(rmse()).first()[0] < 0.35
+
+
+def test_training_refuses_sets_that_a_stopped_run_left_unmatched(spark, tmp_path, rows):
+    sets = forecast.TrainingSets(spark, str(tmp_path))
+    sets.train.overwrite(rows, scaling="new")
+    sets.test.overwrite(rows, scaling="old")
+    with pytest.raises(RuntimeError, match="prepare them again"):
+        forecast.train(sets, Registry(spark, str(tmp_path / "registry")))
+
+
 def test_masking_equals_scoring_with_the_feature_at_its_mean(rows, forecaster):
     report = {row.feature: row for row in masking_importances(forecaster, rows).collect()}
     for name, mean in zip(forecaster.features, forecaster.scaling.stages[1].mean):

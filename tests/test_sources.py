@@ -74,6 +74,13 @@ def test_credentials_move_from_the_url_into_hidden_properties(url):
     assert "p@ss" not in repr(database)
 
 
+@pytest.mark.parametrize("character", "/?#")
+def test_a_password_that_would_stay_in_the_url_is_refused_without_showing_it(character):
+    with pytest.raises(ValueError) as refusal:
+        Database.from_url(f"postgresql://ann:hidden{character}word@db.example/market")
+    assert "hidden" not in str(refusal.value)
+
+
 def test_the_database_comes_from_the_session_before_the_environment(spark, settings, monkeypatch):
     monkeypatch.delenv(URL_VARIABLE, raising=False)
     with pytest.raises(ValueError, match=URL_SETTING):
