@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
         settings={
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.driver.extraJavaOptions": QUICK_START,
         }
     )

@@ -20,7 +20,7 @@ SYMBOLS = [*SECTORS, "UNLISTED", "bank", None]
 MARKET_CAPS = [50e9, 50e9 + 1, math.nan, 10e9, 0.0, 2.5e9, math.inf, None]
 ODD_DOUBLES = [None, 0.0, -0.0, -3.5, 0.004, 1.005, 1e12, math.nan, math.inf, -math.inf]
 ODD_COUNTS = [None, 0, -7]
-ODD_JSON = [None, "", "1,500", "NaN", "1d", -1, 5.5, [], {"a": 1}, 10**25, " 7 ", True]
+ODD_JSON = [None, "", "1,500", "NaN", "1d", -1, 5.5, [], {"a": 1}, 10**25, " 7\u00a0", True]
 
 FIRST_DAY, LAST_DAY = date(2025, 12, 1), date(2026, 5, 15)
 WATERMARK = datetime(2026, 5, 15, 16)

@@ -32,8 +32,8 @@ def trade_page(*records) -> dict:
 
 ACCEPTED_PRICES = {
     "feed keys": (price_record(), {"open_price": 10.0, "volume": 500, "turnover": 1.25e7}),
-    "padded text": (price_record(symbol="  bank\t\n"), {"symbol": "bank"}),
-    "number as text": (price_record(price="  1.5e1 "), {"price": 15.0}),
+    "padded text": (price_record(symbol="\u00a0 bank\t\n"), {"symbol": "bank"}),
+    "number as text": (price_record(price="\u2003 1.5e1 "), {"price": 15.0}),
     "whole double": (price_record(sharevolume=500.0, tradevolume="4.0"), {"trade_count": 4}),
     "booleans": (price_record(price=True, sharevolume=False), {"price": 1.0, "volume": 0}),
     "largest volume": (price_record(sharevolume=2**63 - 1), {"volume": 2**63 - 1}),
