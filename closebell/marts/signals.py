@@ -68,5 +68,8 @@ def signals_since(warehouse: MarketStore, since: date) -> DataFrame:
 
 def newest_signals(warehouse: MarketStore) -> DataFrame:
     """The mart's rows for its newest trade date."""
-    newest = stage_prices(warehouse.prices.read()).selectExpr("max(trade_date)").first()[0]
-    return signals_since(warehouse, newest or date.max)
+
+    def newest(since: date | None) -> date | None:
+        return stage_prices(warehouse.prices.read(since)).selectExpr("max(trade_date)").first()[0]
+
+    return signals_since(warehouse, newest(warehouse.prices.last_day()) or newest(None) or date.max)

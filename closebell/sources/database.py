@@ -14,6 +14,8 @@ from closebell.sources.workspace import runs_locally
 # Spark redacts settings with 'secret' in their name from its logs.
 URL_SETTING = "spark.closebell.database.secretUrl"
 URL_VARIABLE = "CLOSEBELL_DATABASE_URL"
+CONNECTIONS_SETTING = "spark.closebell.database.connections"
+CONNECTIONS = 8
 BATCH_ROWS = 10_000
 LOAD_ATTEMPTS = 3
 
@@ -29,10 +31,10 @@ class Database:
 
     url: str
     properties: dict[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
+    connections: int = CONNECTIONS
 
     @classmethod
-    def from_url(cls, url: str, connections: int = 8) -> "Database":
+    def from_url(cls, url: str, connections: int = CONNECTIONS) -> "Database":
         """Read ``scheme://user:password@host:port/name?option=value``, or a JDBC URL."""
         address, *attributes = url[5:].split(";") if url.startswith("jdbc:") else [url]
         parts = urlsplit(address)
@@ -56,7 +58,7 @@ class Database:
         """The database whose URL is in the session's settings or in the environment."""
         url = spark.conf.get(URL_SETTING, None) or os.environ.get(URL_VARIABLE)
         if url:
-            return cls.from_url(url)
+            return cls.from_url(url, int(spark.conf.get(CONNECTIONS_SETTING, str(CONNECTIONS))))
         if or_embedded and runs_locally(spark):
             return cls.embedded(spark)
         raise ValueError(f"Set {URL_SETTING} or {URL_VARIABLE} to a database that executors reach")

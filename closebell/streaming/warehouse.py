@@ -34,6 +34,7 @@ def keep_daily_signals(
     A batch recomputes only the stocks it touches, from the earliest day it touches. That
     includes the stock and day of each stored row that it replaces. The signals are stored
     before the prices, so those replaced rows are still there if the batch has to be repeated.
+    Rebuild ``signals`` first if another job has changed ``history`` since this one last ran.
     """
     if not signals.exists():
         signals.overwrite(daily.daily_mart(history.read(), stocks, indices))

@@ -1,6 +1,6 @@
 """Scaling, fitting and storing models, on rows that the tests build."""
 
-from datetime import date
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import numpy as np
@@ -8,16 +8,17 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 
-from closebell.functions.sql import day_literal, with_sql
+from closebell.functions.sql import day_literal, summarize, with_sql
+from closebell.ml import second_tier
 from closebell.ml.cells import MOST_LEVELS, ROWS_FOR_LEVELS, weighted_cells
-from closebell.ml.datasets import CUTOFF
+from closebell.ml.datasets import CUTOFF, FEATURES
 from closebell.ml.evaluation import masking_importances, rmse
 from closebell.ml.model import TreeSettings, fit_forecaster, fit_scaling
 from closebell.ml.monitoring import accuracy_by_day
 from closebell.ml.registry import Registry
 from closebell.plans import forecast
 from closebell.queries.market import Market
-from closebell.schemas import schema_of
+from closebell.schemas import MACRO_RATES, schema_of
 from closebell.sources.workspace import materialize
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -124,6 +125,30 @@ def test_saved_trees_keep_the_scaling_they_were_fitted_under(spark, tmp_path, ro
     assert registry.load_pipeline("model").stages[1].mean[0] > 3
 
 
+def test_the_second_tier_learns_to_hold_back_when_the_dollar_works_against_a_trade(spark, tmp_path):
+    first_day = datetime(2025, 9, 1)
+    stamps = [first_day + timedelta(number) for number in range(300)]
+    dollar = [(n, "usd_rate", at.date(), 100 + np.sin(n / 10), at) for n, at in enumerate(stamps)]
+    rates, registry = frame(spark, dollar, MACRO_RATES), Registry(spark, str(tmp_path))
+    grid = spark.range(30 * 20, 300 * 20).selectExpr("int(id / 20) AS n", "id % 20 AS stock")
+    days = with_sql(grid, own="IF(stock < 10, 1D, -1D)", rise="sin(n / 10) - sin(n / 10 - 3)")
+    rows = days.selectExpr(
+        "string(stock) AS stock_symbol",
+        f"date_add('{first_day.date()}', n) AS trade_date",
+        f"date_add('{first_day.date()}', n + 1) AS target_date",
+        *(f"own AS {name}" for name in FEATURES),
+        "CAST(own - 2 * sign(rise) AS decimal(12, 4)) AS target",
+        "'NEUTRAL' AS algorithmic_signal",
+    )
+    is_test = f"trade_date >= {day_literal(CUTOFF)}"
+    second_tier.train_tiers(rows.where(f"NOT {is_test}"), rates, registry, settings=SMALL)
+    signals = second_tier.tiered_signals(rows.where(is_test), rates, registry)
+    outcomes = signals.join(rows, ["stock_symbol", "trade_date"])
+    hits = summarize(outcomes, ["trade_signal"], rate="avg(int(prediction * target > 0))")
+    hit_rates = dict(rows_of(hits))
+    assert min(hit_rates["BUY"], hit_rates["SELL"]) > 0.9 > 0.1 > hit_rates["HOLD"]
+
+
 def test_the_test_period_has_no_bearing_on_a_leak_free_train_set(spark, odd_tables):
     def train_set(factor: int):
         market, later = Market(spark, odd_tables), f"trade_date >= {day_literal(CUTOFF)}"

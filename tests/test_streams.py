@@ -15,7 +15,8 @@ from closebell.schemas import INPUT_TABLES
 from closebell.sources.inputs import InputFolder
 from closebell.sources.tables import Table
 from closebell.sources.workspace import materialize
-from closebell.streaming.runner import has_batch
+from closebell.streaming.quotes import keep_quote_board
+from closebell.streaming.runner import StreamRun, has_batch
 from tests import odd_market
 from tests.support import arrow_table, assert_matches_sql, assert_same_rows, selected, side_by_side
 
@@ -40,7 +41,8 @@ def land(inputs: InputFolder, *numbers: int) -> None:
         folder.mkdir(exist_ok=True)
         for number in numbers:
             part = arrow_table(rows[number::FILES], INPUT_TABLES[name])
-            pq.write_table(part, folder / f"{number}.parquet")
+            pq.write_table(part, folder / ".landing")
+            (folder / ".landing").rename(folder / f"{number}.parquet")
 
 
 @pytest.fixture(scope="module")
@@ -64,6 +66,20 @@ def test_a_stopped_stream_of_shuffled_rows_ends_at_the_batch_answer(runs, odd_ta
     assert_matches_sql(runs[name].result(), STATEMENTS[name], odd_tables)
 
 
+def test_a_stream_with_an_interval_takes_up_files_while_it_runs(spark, odd_tables, tmp_path):
+    inputs, board = InputFolder(spark, str(tmp_path)), Table(spark, str(tmp_path / "board"))
+    run = StreamRun(str(tmp_path / "checkpoint"), interval="100 milliseconds")
+    land(inputs, 0)
+    stream = keep_quote_board(inputs.stream("fact_stock_prices"), board, run)
+    try:
+        stream.processAllAvailable()
+        land(inputs, *range(1, FILES))
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert_matches_sql(board.read(), streams_sql.STREAM_LATEST_QUOTES, odd_tables)
+
+
 def test_resumed_scoring_equals_batch_scoring(spark, odd_tables):
     market = Market(spark, odd_tables)
     site, mart = market.site, materialize(market.mart)
