@@ -11,10 +11,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from closebell.functions.sql import with_sql
 from closebell.operators.sampling import hash_sample
+from closebell.sources.workspace import materialize
 
 MIN_PIECE_ROWS_SETTING = "spark.closebell.series.minPieceRows"
 MIN_PIECE_ROWS = 20_000
@@ -24,8 +23,6 @@ MARKS_PER_SMALLEST_PIECE = 200
 MOST_MARKS_PER_PIECE = 1_000
 PIECE = "_piece"
 
-_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-
 
 @dataclass(frozen=True)
 class Series:
@@ -63,26 +60,28 @@ class Series:
 
         A row appears in its own piece, ``_home``, and in a neighbouring one that needs it.
         """
-        cuts, count = self._choose_cuts(rows, before, after)
-        if not count:
+        listed = self._choose_cuts(rows, before, after)
+        if listed is None:
             return None
-        placed = rows.withColumns({"_at": self._position(), "_cuts": cuts, "_home": F.lit(0)})
-        for power in reversed(range(count.bit_length())):
-            # One step of a binary search for the number of cuts at or before the row.
-            passed = f"get(_cuts, _home + {2**power - 1}).at <= _at"
-            placed = with_sql(placed, _home=f"IF({passed}, _home + {2**power}, _home)")
-        first = "IF(_at <= get(_cuts, _home - 1).reach_ahead, _home - 1, _home)"
-        last = "IF(_at >= get(_cuts, _home).reach_back, _home + 1, _home)"
-        needed_by = f"sequence({first if after else '_home'}, {last})"
-        pieces = placed.selectExpr(*rows.columns, "_home", f"explode({needed_by}) AS {PIECE}")
+        at, home, cuts = F.col("_at"), F.col("_home"), listed.scalar()
+        placed = rows.withColumns({"_at": self._position(), "_home": F.lit(0)})
+        # A binary search for the number of cuts at or before each row.
+        for power in reversed(range(listed.selectExpr("size(cuts)").first()[0].bit_length())):
+            is_passed = F.get(cuts, home + (2**power - 1))["at"] <= at
+            placed = placed.withColumn("_home", F.when(is_passed, home + 2**power).otherwise(home))
+        first = F.when(at <= F.get(cuts, home - 1)["reach_ahead"], home - 1).otherwise(home)
+        last = F.when(at >= F.get(cuts, home)["reach_back"], home + 1).otherwise(home)
+        pieces = placed.withColumns({"_first": first if after else home, "_last": last}).selectExpr(
+            *rows.columns, "_home", f"explode(sequence(_first, _last)) AS {PIECE}"
+        )
         # Without this, a window would reuse an earlier join's partitioning by the key alone.
         return pieces.repartition(self.key, PIECE)
 
     def _position(self) -> Column:
         return F.struct(self.key, *self.order)
 
-    def _choose_cuts(self, rows: DataFrame, before: int, after: int) -> tuple[Column | None, int]:
-        """The places where a new piece starts, as a sorted constant array, and their number.
+    def _choose_cuts(self, rows: DataFrame, before: int, after: int) -> DataFrame | None:
+        """One stored row with the sorted array of ``cuts``, the places where a piece starts.
 
         A piece is a fraction of a shuffle partition, and only series that fill two are cut. So
         there are at most about ``MOST_PIECES`` cuts, whatever the data.
@@ -99,16 +98,14 @@ class Series:
             total, longest = lengths.selectExpr("nvl(sum(count), 0)", "nvl(max(count), 0)").first()
             per_piece = max(round(least * share), total // pieces, before, after)
             if longest < 2 * per_piece:
-                return None, 0
+                return None
             step = max(min(per_piece, MOST_MARKS_PER_PIECE), before, after)
             thinned = hash_sample(marks, [self.serial], share * step / per_piece)
             return self._cuts_at_every(step, thinned, before, after)
         finally:
             marks.unpersist()
 
-    def _cuts_at_every(
-        self, step: int, marks: DataFrame, before: int, after: int
-    ) -> tuple[Column, int]:
+    def _cuts_at_every(self, step: int, marks: DataFrame, before: int, after: int) -> DataFrame:
         """Marks are real rows, so going back ``before`` marks passes at least as many rows."""
         along = self.window()
         placed = marks.select(
@@ -118,7 +115,5 @@ class Series:
             (F.row_number().over(along) - 1).alias("earlier"),
         )
         is_cut = f"earlier > 0 AND earlier % {step} = 0 AND reach_ahead IS NOT NULL"
-        cuts = placed.where(is_cut).drop("earlier")
-        listed = F.sort_array(F.collect_list(F.struct(*cuts.columns)))
-        text, count = cuts.select(F.to_json(listed, _EXACT_TIMES), F.size(listed)).first()
-        return F.from_json(F.lit(text), ArrayType(cuts.schema), _EXACT_TIMES), count
+        listed = "sort_array(collect_list(struct(at, reach_back, reach_ahead))) AS cuts"
+        return materialize(placed.where(is_cut).selectExpr(listed))
