@@ -3,7 +3,7 @@
 import atexit
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -67,3 +67,12 @@ def temporary_steps() -> Iterator[None]:
         for spark, folder in made:
             file_system, located = files.locate(spark, folder)
             file_system.delete(located, True)
+
+
+def stored_result(build: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what a function returns, and remove the steps that it took to get there."""
+    outer = _step_folders.get([])
+    with temporary_steps():
+        result = materialize(build())
+        outer.append(_step_folders.get().pop())
+    return result
