@@ -19,6 +19,14 @@ def summarize(rows: DataFrame, keys: Iterable[str], /, **aggregates: str) -> Dat
     return rows.groupBy(*keys).agg(*columns)
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate by the same key, in a way that lets Spark split a hot key.
+
+    Adaptive execution splits no join that reuses an aggregate's partitioning, so that is undone.
+    """
+    return rows.join(summary.hint("rebalance"), key, how)
+
+
 def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
     """The schema's columns, under its spelling of their names and cast to its types."""
     casts = (f"CAST({field.name} AS {field.dataType.simpleString()})" for field in schema)

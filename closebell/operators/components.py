@@ -7,7 +7,7 @@ step is an aggregate or a join, so no task has to hold the neighbours of a hub.
 
 from pyspark.sql import DataFrame
 
-from closebell.functions.sql import summarize
+from closebell.functions.sql import join_summary, summarize
 from closebell.sources.workspace import materialize
 
 
@@ -33,11 +33,11 @@ def _are_stars(links: DataFrame) -> bool:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each node's greater neighbours to its least neighbour."""
     least = summarize(links, ["node"], least="min(root)").withColumnRenamed("node", "root")
-    moved = links.join(least, "root", "left")
+    moved = join_summary(links, least, "root", "left")
     return moved.selectExpr("node", "coalesce(least, root) AS root").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node and its lesser neighbours to the least of them."""
-    moved = links.join(summarize(links, ["node"], least="min(root)"), "node")
+    moved = join_summary(links, summarize(links, ["node"], least="min(root)"), "node")
     return moved.selectExpr("IF(root = least, node, root) AS node", "least AS root").distinct()
