@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from closebell.functions.sql import summarize, with_sql
+from closebell.functions.sql import join_summary, summarize, with_sql
 from closebell.llm.arrays import changes, stretches
 from closebell.llm.batches import Columns, map_groups, numbers
 from closebell.sources.workspace import materialize
@@ -33,7 +33,7 @@ def spanning_links(members: DataFrame, tester: Tester) -> DataFrame:
         members, ["group"], blocks="ceil(sum(weight))", hub="max(struct(centrality, key)).key"
     )
     dealt = with_sql(
-        members.join(groups, "group"),
+        join_summary(members, groups, "group"),
         block="explode(IF(key = hub, sequence(0, blocks - 1), array(pmod(xxhash64(key), blocks))))",
     )
     schema = "group long, key long, node long, root long, blocks long, weight double, loose boolean"
@@ -59,8 +59,9 @@ def _tiles(members: DataFrame, crowded: DataFrame) -> DataFrame:
         hub_root="min(IF(loose, NULL, root))",
     )
     states = summarize(crowded, ["group", "key"], loose="any(loose)", root="min(root)")
+    unfinished = join_summary(states, sizes.where("loose_blocks > 0"), "group")
     dealt = with_sql(
-        members.join(states.join(sizes.where("loose_blocks > 0"), "group"), ["group", "key"]),
+        members.join(unfinished, ["group", "key"]),
         root="IF(loose, root, hub_root)",
         block="""IF(loose, pmod(xxhash64(key), loose_blocks),
                     loose_blocks + pmod(xxhash64(key), hub_blocks))""",

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebell.functions.sql import summarize, with_sql
+from closebell.functions.sql import join_summary, summarize, with_sql
 from closebell.llm import odd_sketch
 from closebell.llm.batches import Columns, binaries, flat_bytes, map_slices, matrix_of, row_lists
 from closebell.llm.frames import broadcast_if_few, restored, shielded
@@ -106,7 +106,7 @@ def _clusters(sets: DataFrame, threshold: float) -> DataFrame:
     of a set's bucket sizes tells how central it is.
     """
     entries = sets.selectExpr("key", "explode(bands) AS bucket")
-    shared = entries.join(entries.groupBy("bucket").count().where("count > 1"), "bucket")
+    shared = join_summary(entries, entries.groupBy("bucket").count().where("count > 1"), "bucket")
     by_set = summarize(shared, ["key"], buckets="collect_set(bucket)", centrality="sum(count)")
     candidates = materialize(sets.select("key", "node", "sketch").join(by_set, "key"))
     members = with_sql(candidates, group="explode(buckets)", weight=f"1 / {SKETCHES_PER_BLOCK}")

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-from closebell.functions.sql import summarize, with_sql
+from closebell.functions.sql import join_summary, summarize, with_sql
 from closebell.llm.arrays import bounds_of, changes, stretches
 from closebell.llm.batches import Columns, binaries, flat_bytes, map_groups, map_slices, numbers
 from closebell.llm.frames import keyed
@@ -118,7 +118,8 @@ def _list_runs(texts: DataFrame, matcher: Matcher) -> DataFrame:
         shared="min(id) < max(id)" if matcher.keeps_first else "count(*) > 1",
     )
     parts = f"int(ceil(least(size / {RUNS_PER_PART}, sqrt(size)))) AS parts"
-    travelling = unknown.join(buckets.where("shared").selectExpr("minimizer", parts), "minimizer")
+    shared = buckets.where("shared").selectExpr("minimizer", parts)
+    travelling = join_summary(unknown, shared, "minimizer")
     return summarize(
         travelling.unionByName(runs.where("known"), allowMissingColumns=True),
         KEY,
