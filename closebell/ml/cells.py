@@ -2,8 +2,8 @@
 
 Trees compare each feature with a few dozen thresholds at most, and under squared error they
 need only the number and the mean target of the rows between thresholds. Rows are therefore
-grouped, once, into the cells of a grid of quantiles. The hundred passes of a fit then read at
-most a row per cell, some million for four features, however many train rows there are.
+grouped, once, into the cells of a grid of their quantiles. The hundred passes of a fit then read
+at most a row per cell, some million for four features, however many train rows there are.
 
 Each value is moved to the nearest level of its feature. MLlib splits halfway between the values
 it sees, which is just where one cell ends, so the trees apply to the original values unchanged.
@@ -19,15 +19,13 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebell.functions.sql import ratio, summarize, with_sql
-from closebell.marts.daily import DAILY_KEYS
-from closebell.operators.sampling import hash_sample
+from closebell.functions.sql import is_finite, ratio, summarize, with_sql
 from closebell.sources.workspace import materialize
 
 QUANTILE_LEVELS = 32
 # MLlib takes values that its own sample lacks for zeros, so zero is always a level as well.
 MOST_LEVELS = QUANTILE_LEVELS + 1
-ROWS_FOR_LEVELS = 20_000
+LEVEL_BITS = 16
 CELLS_PER_TASK = 15_000
 
 
@@ -37,9 +35,9 @@ def weighted_cells(scaled: DataFrame, features: Sequence[str]) -> DataFrame:
     The same rows give the same cells in the same order, however they are divided into files,
     and hence the same model. Without any rows there is one cell that says that nothing changes.
     """
-    spark, count = scaled.sparkSession, scaled.count()
-    if not count:
-        nothing = spark.range(1, numPartitions=1).selectExpr("0D AS target", "1D AS weight")
+    if scaled.isEmpty():
+        one_row = scaled.sparkSession.range(1, numPartitions=1)
+        nothing = one_row.selectExpr("0D AS target", "1D AS weight")
         return nothing.withColumn("features", array_to_vector(F.lit([0.0] * len(features))))
 
     values = [f"z_{name}" for name in features]
@@ -47,8 +45,7 @@ def weighted_cells(scaled: DataFrame, features: Sequence[str]) -> DataFrame:
         scaled.withColumn("scores", vector_to_array("features")),
         **{name: f"nanvl(scores[{place}], 0)" for place, name in enumerate(values)},
     )
-    identity = [name for name in (*DAILY_KEYS, *features, "target") if name in scaled.columns]
-    grid = _levels(hash_sample(rows, identity, ROWS_FOR_LEVELS / count), values)
+    grid = quantile_levels(rows, values)
     edges = [_edges(levels) for levels in grid.values()]
     placed = Bucketizer(splitsArray=edges, inputCols=values, outputCols=list(grid)).transform(rows)
     cells = materialize(
@@ -60,16 +57,25 @@ def weighted_cells(scaled: DataFrame, features: Sequence[str]) -> DataFrame:
     return arranged.sortWithinPartitions(*grid).select(vector, "target", "weight")
 
 
-def _levels(sample: DataFrame, values: list[str]) -> dict[str, list[float]]:
-    """Each value's quantiles, of which those that differ only by rounding noise count as one.
+def quantile_levels(rows: DataFrame, values: Sequence[str]) -> dict[str, list[float]]:
+    """Zero and each value's quantiles over all rows, to ``LEVEL_BITS`` significant bits.
 
-    The rank error is under half a row, so the quantiles do not depend on the rows' order.
+    Rows are counted per rounded value. That is exact and independent of their order, and the
+    number of counts is bounded by the rounding instead of growing with the rows.
     """
-    shares = [(number + 0.5) / QUANTILE_LEVELS for number in range(QUANTILE_LEVELS)]
-    quantiles = sample.approxQuantile(values, shares, 0.1 / ROWS_FOR_LEVELS)
+    factor = f"{2 ** (sys.float_info.mant_dig - LEVEL_BITS) + 1}D"
+    rounded = ", ".join(f"{name} * {factor} - ({name} * {factor} - {name})" for name in values)
+    listed = rows.selectExpr(f"posexplode(array({rounded})) AS (place, level)")
+    counts = with_sql(
+        listed.where(is_finite("level")).groupBy("place", "level").count(),
+        through="sum(count) OVER (PARTITION BY place ORDER BY level)",
+        total="sum(count) OVER (PARTITION BY place)",
+    )
+    passed = f"floor(({{}}) * {QUANTILE_LEVELS} / total + 0.5D)".format
+    found = counts.where(f"{passed('through')} > {passed('through - count')}").collect()
     return {
-        f"{name}_level": sorted({0.0, *(round(level, 12) for level in found)})
-        for name, found in zip(values, quantiles)
+        f"{name}_level": sorted({0.0, *(round(row.level, 12) for row in found if row.place == at)})
+        for at, name in enumerate(values)
     }
 
 

@@ -22,8 +22,8 @@ IS_TEST = "split = 'test'"
 
 
 def complete_rows(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """The rows that have a value for every feature."""
-    return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in features))
+    """The rows that have a value for every feature. NaN is no value."""
+    return rows.where(" AND ".join(f"{one} IS NOT NULL AND NOT isnan({one})" for one in features))
 
 
 def labelled_snapshots(

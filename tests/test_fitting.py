@@ -10,7 +10,7 @@ from pyspark.ml.regression import GBTRegressor
 
 from closebell.functions.sql import day_literal, summarize, with_sql
 from closebell.ml import second_tier
-from closebell.ml.cells import MOST_LEVELS, ROWS_FOR_LEVELS, weighted_cells
+from closebell.ml.cells import MOST_LEVELS, QUANTILE_LEVELS, quantile_levels, weighted_cells
 from closebell.ml.datasets import CUTOFF, FEATURES
 from closebell.ml.evaluation import masking_importances, rmse
 from closebell.ml.model import TreeSettings, fit_forecaster, fit_scaling
@@ -54,6 +54,26 @@ def test_a_fit_to_cells_equals_a_fit_to_the_rows_themselves(spark):
     )
 
 
+def test_levels_are_the_quantiles_of_all_rows(spark):
+    x, y = np.random.default_rng(4).standard_cauchy((2, 50_001))
+    shares = (np.arange(QUANTILE_LEVELS) + 0.5) / QUANTILE_LEVELS
+    for levels, values in zip(quantile_levels(examples(spark, x, y), ["x", "y"]).values(), (x, y)):
+        exact = np.quantile(values, shares, method="inverted_cdf")
+        assert levels == pytest.approx(sorted([0, *exact]), rel=2**-16)
+
+
+def test_on_continuous_features_the_error_is_that_of_a_fit_to_the_rows(spark):
+    random = np.random.default_rng(5)
+    rows = examples(spark, random.normal(2, 2, 80_000), random.lognormal(size=80_000))
+    train, test = rows.where("id < 60000"), rows.where("id >= 60000")
+    scaling = fit_scaling(train, ["x", "y"])
+    direct = GBTRegressor(labelCol="target", maxIter=5).fit(scaling.transform(train))
+    by_cells = fit_forecaster(train, scaling, TreeSettings(boosting_rounds=5))
+    forecasts = by_cells.forecast(test), direct.transform(scaling.transform(test))
+    error, direct_error = (scored.selectExpr(rmse()).first()[0] for scored in forecasts)
+    assert error <= 1.02 * direct_error
+
+
 def test_cells_hold_every_row_and_trees_split_only_between_cells(rows, forecaster):
     scaled = forecaster.scaling.transform(rows)
     cells, total = weighted_cells(scaled, ["x", "y"]).selectExpr("count(*)", "sum(weight)").first()
@@ -64,7 +84,7 @@ def test_cells_hold_every_row_and_trees_split_only_between_cells(rows, forecaste
 
 
 def test_the_model_does_not_depend_on_how_the_rows_are_divided(spark):
-    rows = examples(spark, *np.random.default_rng(3).normal(size=(2, 3 * ROWS_FOR_LEVELS)))
+    rows = examples(spark, *np.random.default_rng(3).normal(size=(2, 60_000)))
     forecasts = [
         fit_forecaster(train, fit_scaling(train, ["x", "y"]), SMALL).forecast(rows)
         for train in (rows.coalesce(1), rows.repartition(7, "x"))
@@ -74,7 +94,7 @@ def test_the_model_does_not_depend_on_how_the_rows_are_divided(spark):
 
 def test_constant_features_scale_to_zero_and_incomplete_rows_get_no_forecast(spark):
     odd = [(1, 0.1, -0.0, Decimal(1)), (2, 0.1, 0.0, Decimal(3)), (3, None, 9.0, Decimal(99))]
-    rows = frame(spark, odd, EXAMPLES)
+    rows = frame(spark, [*odd, (4, 5.0, float("nan"), Decimal(99))], EXAMPLES)
     fitted = fit_forecaster(rows, fit_scaling(rows, ["x", "y"]), SMALL)
     scaled = fitted.scaling.transform(rows.dropna()).select(vector_to_array("features"))
     assert rows_of(scaled) == [([0.0, 0.0],)] * 2

@@ -6,9 +6,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from closebell.ml.datasets import CUTOFF, FEATURES
+from closebell.ml.datasets import CUTOFF, FEATURES, labelled_prices
 from closebell.ml.experiments import VALIDATION_START
+from closebell.plans.forecast import fit_without_sets
 from closebell.queries import analytics_sql, marts_sql, models_sql
+from closebell.queries.market import Market
 from tests.support import assert_matches_sql, run_queries, sql_frame
 
 ROW = ["fact_id", "sector_id"]
@@ -119,15 +121,17 @@ def test_importances_are_ranked_growths_of_the_test_error(result, snapshots):
     assert report.importance.max() > 0
 
 
-def test_top_forecasts_are_the_ten_highest_of_each_day(result, days):
-    picks, candidates = result("top_daily_forecasts"), days[days.trade_date > CUTOFF]
-    assert len(picks.merge(candidates).drop_duplicates(DAY)) == len(picks)
-    for day, count in candidates.trade_date.value_counts().items():
-        ranked = picks[picks.trade_date == day].sort_values(
-            ["prediction", "stock_symbol"], ascending=[False, True]
-        )
-        assert list(ranked.pick_rank) == list(range(1, min(count, 10) + 1))
-        assert set(ranked.candidates) == {count}
+def test_top_forecasts_are_the_ten_highest_of_each_day(spark, full_tables, result):
+    market = Market(spark, full_tables)
+    _, forecaster = fit_without_sets(labelled_prices(*market.tables))
+    scored = forecaster.forecast(market.daily).toPandas().query("trade_date > @CUTOFF")
+    by_day = scored.sort_values(["prediction", "stock_symbol"], ascending=[False, True]).groupby(
+        "trade_date"
+    )
+    ranked = scored.assign(pick_rank=by_day.cumcount() + 1, candidates=by_day.transform("size"))
+    picks = result("top_daily_forecasts").set_index(["trade_date", "pick_rank"]).sort_index()
+    expected = ranked.query("pick_rank <= 10").set_index(picks.index.names).sort_index()
+    pd.testing.assert_frame_equal(picks, expected[picks.columns], check_index_type=False)
 
 
 def test_daily_accuracy_covers_every_test_day(result, days):
