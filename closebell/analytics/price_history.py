@@ -10,8 +10,8 @@ from closebell.marts.daily import BY_DAY, DAILY_KEYS, DAILY_SERIES, closing_indi
 from closebell.marts.signals import cap_segment
 from closebell.marts.staging import stage_prices
 
-LARGEST_SPLIT = 100
-SPLIT_TOLERANCE = 0.03
+# A split swaps any number of shares for one of these, or the other way: 200 for 1, or 4 for 5.
+SPLIT_UNITS = (1, 2, 3, 4, 5)
 
 
 def crossovers(prices: DataFrame) -> DataFrame:
@@ -43,21 +43,26 @@ def close_breaks(prices: DataFrame) -> DataFrame:
     return with_sql(broken, adjustment_factor=ratio("prior_price", "prev_close"))
 
 
-def split_adjusted(prices: DataFrame) -> DataFrame:
+def split_adjusted(prices: DataFrame, tick: float = 0.05) -> DataFrame:
     """Each close and volume in today's shares, so that a split does not look like a crash.
 
-    The exchange adjusts its previous close for a split. One is recognized where that figure is
-    a whole multiple or fraction of the stored close, and the day's price lies on its side.
+    The exchange adjusts its previous close for a split, and rounds it to its price ``tick``. A
+    split is recognized where that figure and the stored close are in a simple ratio but for their
+    rounding, and the day's price lies on the adjusted side. Other breaks, as after a missed load,
+    stay.
     """
     closes = with_sql(closing_prices(prices), prior=f"lag(last_price) {BY_DAY}")
-    size = ratio("greatest(prior, prev_close)", "least(prior, prev_close)")
-    is_split = f"""rint(size) BETWEEN 2 AND {LARGEST_SPLIT}
-        AND abs(size - rint(size)) <= {SPLIT_TOLERANCE} * rint(size)
+
+    def swap(unit: int) -> str:
+        new = f"greatest({unit}, bigint(rint({unit} * {ratio('prior', 'prev_close')})))"
+        old = f"greatest({unit}, bigint(rint({unit} * {ratio('prev_close', 'prior')})))"
+        fits = f"2 * abs(prior * {old} - prev_close * {new}) <= 0.01 * {old} + {tick} * {new}"
+        return f"WHEN {new} != {old} AND {fits} THEN {new} / {old}"
+
+    is_break = f"""least(prior, prev_close) > 0 AND abs(prior - prev_close) > {tick}
         AND abs(last_price - prev_close) < abs(last_price - prior)"""
-    splits = with_sql(
-        with_sql(closes, size=size),
-        split_ratio=f"IF({is_split}, pow(rint(size), sign(prior - prev_close)), NULL)",
-    )
+    simplest = f"CASE {' '.join(map(swap, SPLIT_UNITS))} END"
+    splits = with_sql(closes, split_ratio=f"IF({is_break}, {simplest}, NULL)")
     backwards = Window.partitionBy("stock_symbol").orderBy(F.desc("trade_date"))
     later = F.product("split_ratio").over(backwards.rowsBetween(Window.unboundedPreceding, -1))
     return splits.withColumn("shares_today", F.coalesce(later, F.lit(1.0))).selectExpr(

@@ -113,11 +113,16 @@ WITH {_CLOSES},
 compared AS (
     SELECT *, lag(last_price) {_BY_DAY} AS prior FROM closes QUALIFY prior > 0 AND prev_close > 0),
 splits AS MATERIALIZED (
-    SELECT stock_symbol, trade_date, greatest(prior / prev_close, prev_close / prior) AS size,
-        IF(prior > prev_close, round(size), 1 / round(size)) AS split_ratio
-    FROM compared
-    WHERE round(size) BETWEEN 2 AND 100 AND abs(size / round(size) - 1) <= 0.03
-        AND abs(last_price - prev_close) < abs(last_price - prior)),
+    SELECT stock_symbol, trade_date,
+        round(greatest(prior / prev_close, prev_close / prior) * few)::HUGEINT AS many,
+        IF(prior > prev_close, many, few) AS new_shares, many + few - new_shares AS old_shares,
+        new_shares / old_shares AS split_ratio
+    FROM compared, range(1, 6) AS units(few)
+    WHERE 2 * abs((100 * prior)::HUGEINT * old_shares - (100 * prev_close)::HUGEINT * new_shares)
+            <= old_shares + 5 * new_shares
+        AND many > few AND abs(prior - prev_close) > 0.05
+        AND abs(last_price - prev_close) < abs(last_price - prior)
+    QUALIFY few = min(few) OVER (PARTITION BY stock_symbol, trade_date)),
 factors AS (
     SELECT *, (SELECT coalesce(product(split_ratio), 1) FROM splits
         WHERE stock_symbol = closes.stock_symbol AND trade_date > closes.trade_date) AS factor
