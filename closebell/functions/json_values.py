@@ -6,8 +6,9 @@ absent key is SQL null and everything else keeps its JSON kind.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from closebell.functions.sql import with_sql
+from closebell.functions.json_limits import PARSER_OPTIONS, body_within_limits
 
 # The code points with the Unicode White_Space property.
 WHITE_SPACE = (
@@ -17,6 +18,7 @@ WHITE_SPACE = (
     *(0x2028, 0x2029, 0x202F, 0x205F, 0x3000),
 )
 NUMERAL = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+FRACTION = "[.][0-9]*[1-9][^eE]*$"
 
 
 def with_parsed(rows: DataFrame, column: str, expression: str) -> DataFrame:
@@ -28,14 +30,16 @@ def with_parsed(rows: DataFrame, column: str, expression: str) -> DataFrame:
     offers only as a session setting.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    sealed = with_sql(rows, _sealed="try_parse_json(concat('[', body, ',', xxhash64(body), ']'))")
-    intact = "try_variant_get(_sealed, '$[1]', 'bigint') = xxhash64(body)"
-    return computed_once(sealed, column, f"IF({intact}, {expression}, NULL)").drop("_sealed")
+    listed = F.concat(F.lit("["), body_within_limits(), F.expr("',' || xxhash64(body) || ']'"))
+    sealed = rows.withColumn("_sealed", F.from_json(listed, "array<variant>", PARSER_OPTIONS))
+    intact = "try_cast(get(_sealed, 1) AS bigint) = xxhash64(body)"
+    parsed = sealed.withColumn("_parsed", F.expr(f"IF({intact}, get(_sealed, 0), NULL)"))
+    return computed_once(parsed, column, expression).drop("_sealed", "_parsed")
 
 
 def body_at(path: str = "", data_type: str = "variant") -> str:
     """The body, or its part at a path such as ``.key``; null if absent or of another shape."""
-    return f"try_variant_get(_sealed, '$[0]{path}', '{data_type}')"
+    return f"try_variant_get(_parsed, '${path}', '{data_type}')"
 
 
 def computed_once(rows: DataFrame, column: str, expression: str) -> DataFrame:
@@ -54,9 +58,10 @@ def object_with(*keys: str) -> str:
 
 def kind(value: str) -> str:
     """'string', 'number', 'boolean', 'null', 'array' or 'object'."""
-    return f"""CASE left(schema_of_variant({value}), 4)
-        WHEN 'STRI' THEN 'string' WHEN 'BOOL' THEN 'boolean' WHEN 'VOID' THEN 'null'
-        WHEN 'ARRA' THEN 'array' WHEN 'OBJE' THEN 'object' ELSE 'number' END"""
+    return f"""CASE WHEN try_cast({value} AS array<variant>) IS NOT NULL THEN 'array'
+        WHEN try_cast({value} AS map<string, variant>) IS NOT NULL THEN 'object'
+        ELSE decode(schema_of_variant({value}),
+            'STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'number') END"""
 
 
 def is_given(value: str) -> str:
@@ -90,13 +95,19 @@ def coerced_number(value: str, its_text: str) -> str:
         WHEN {its_text} RLIKE '{NUMERAL}' THEN double({its_text}) END"""
 
 
+def has_fraction(value: str) -> str:
+    """Whether the value is written with a fraction, however small, and without an exponent."""
+    return f"string({value}) RLIKE '{FRACTION}'"
+
+
 def whole_number(value: str, its_double: str) -> str:
     """The value as a bigint if it is whole and fits; else null.
 
-    Doubles lose digits beyond 2**53, so larger values are read again from their text.
+    Doubles lose digits beyond 2**53, so larger values and fractions are read from the text.
     """
     exact = f"try_cast({trimmed(f'string({value})')} AS decimal(38, 18))"
     return f"""CASE
-        WHEN {its_double} IS NULL OR {its_double} % 1 != 0 OR abs({its_double}) > 1e19 THEN NULL
+        WHEN {its_double} % 1 IS DISTINCT FROM 0 OR abs({its_double}) > 1e19 THEN NULL
+        WHEN {has_fraction(value)} THEN NULL
         WHEN abs({its_double}) < 1e15 THEN bigint({its_double})
         WHEN {exact} % 1 = 0 THEN try_cast({exact} AS bigint) END"""

@@ -80,7 +80,8 @@ def _as_declared(field: Field) -> str:
         return finite(field.column)
     if field.data_type == "bigint":
         return json_values.whole_number(_written(field), its_double=field.column)
-    return f"IF({field.column} % 1 = 0, try_cast({field.column} AS {field.data_type}), NULL)"
+    is_whole = f"{field.column} % 1 = 0 AND NOT {json_values.has_fraction(_written(field))}"
+    return f"IF({is_whole}, try_cast({field.column} AS {field.data_type}), NULL)"
 
 
 def _defaults(field: Field) -> dict[str, str]:

@@ -6,7 +6,7 @@ They go through Hadoop's file system client, so they work wherever Spark can wri
 import posixpath
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str):
@@ -52,6 +52,20 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def read_whole(spark: SparkSession, pattern: str) -> DataFrame:
+    """The ``path`` and ``text`` of each file that matches, read by tasks inside the JVM.
+
+    Unlike Spark's file sources, this gives a row for an empty file too.
+    """
+    if last_match(spark, pattern) is None:
+        return spark.range(0).selectExpr("'' AS path", "'' AS text")
+    encoders = getattr(spark._jvm, "org.apache.spark.sql.Encoders")
+    pairs = encoders.tuple(encoders.STRING(), encoders.STRING())
+    texts = spark._jsc.wholeTextFiles(pattern, spark.sparkContext.defaultParallelism)
+    rows = spark._jsparkSession.createDataset(texts.rdd(), pairs).toDF()
+    return DataFrame(rows, spark).toDF("path", "text")
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a text file that appears whole or not at all. The path must be free."""
     file_system, final = locate(spark, path)

@@ -1,61 +1,83 @@
 """Exchange responses that were saved as plain JSON files, read as the three feed tables."""
 
 import posixpath
+from datetime import date
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from closebell.sources import files
+from closebell.sources.workspace import materialize
+
 PAGES_PER_RUN = 10**9
 STAMP_FORMAT = "yyyyMMdd'T'HHmmss"
+FILE_NAME = "/(.*?)(?:@([0-9]{3}))?[.]json$"
 
 
 class LandingFolder:
-    """One file per response that came back with status 200, in a folder per time of asking::
+    """One file per response, in a folder per time of asking::
 
         trade_feed/20260526T150000/0.json       page 0 of that run's price list
+        trade_feed/20260526T150000/1@503.json   page 1, which came back with status 503
         sector_feed/20260526T150000/0.json      page 0 of the same run's index list
         company_feed/20260529T180000/ABC.json   the lookup of the symbol ABC
 
+    A name without a status stands for 200. Pages count from 0, and a gap in their numbers is read
+    as a request that timed out. Nothing can tell that a run's last page is missing, so a failed
+    request should leave a file too, if only an empty one.
+
     Tasks read each file whole and leave it unparsed, so a broken one is reported by validation.
-    A file that is named in another way stops the job, rather than being passed over.
+    A file that is named in another way stops the job, rather than being passed over. The folders
+    of days before ``since`` are not looked into.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, since: date | None = None):
         self.spark = spark
         self.location = location
+        self.since = since
 
     def read(self, name: str) -> DataFrame:
         """A feed's responses, with the same columns as its Parquet table."""
         stamp = f"""to_timestamp_ntz(split_part(path, '/', 1), "{STAMP_FORMAT}")"""
         named = self._files(name).selectExpr(
             f"{_required(stamp)} AS asked_at",
-            "regexp_extract(path, '/(.*)[.]json$') AS stem",
+            f"regexp_extract(path, '{FILE_NAME}', 1) AS stem",
+            f"nvl(try_cast(regexp_extract(path, '{FILE_NAME}', 2) AS int), 200) AS http_status",
             "*",
         )
         if name == "company_feed":
             identity = ["xxhash64(path) AS request_id", "stem AS symbol", "asked_at AS fetched_at"]
-        else:
-            run = "timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', asked_at)"
-            page = _required("bigint(regexp_substr(stem, '^[0-9]{1,9}$'))")
-            identity = [f"{run} * {PAGES_PER_RUN} + {page} AS page_id", "asked_at AS run_at"]
-        return named.selectExpr(*identity, "200 AS http_status", "body")
+            return named.selectExpr(*identity, "http_status", "body")
+        run = "timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', asked_at)"
+        page = _required("bigint(regexp_substr(stem, '^[0-9]{1,9}$'))")
+        identity = [f"{run} * {PAGES_PER_RUN} + {page} AS page_id", "asked_at AS run_at"]
+        return _one_per_page(materialize(named.selectExpr(*identity, "http_status", "body")))
 
     def _files(self, name: str) -> DataFrame:
-        """Each file's ``body``, and its ``path`` from its own folder on.
+        """Each file's ``body``, and its ``path`` from its own folder on."""
+        feed = posixpath.join(self.location, name)
+        if not files.exists(self.spark, feed):
+            raise FileNotFoundError(f"Nothing has landed at {feed}")
+        found = files.read_whole(self.spark, f"{feed}/{_folders_from(self.since)}/*.json")
+        return found.selectExpr("substring_index(path, '/', -2) AS path", "text AS body")
+
 
-        Spark lists empty files but gives no rows for them. They are failed responses, without
-        which a partial run would pass for a whole one, so they are added from the listing.
-        """
-        reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.json")
-        found = reader.format("binaryFile").load(posixpath.join(self.location, name))
-        filled = found.selectExpr(_short_path("_metadata.file_path"), "string(content) AS body")
-        listed = self.spark.createDataFrame(pa.table({"url": found.inputFiles()}), "url string")
-        empty = listed.selectExpr(_short_path("url")).join(filled, "path", "left_anti")
-        return filled.union(empty.selectExpr("path", "''"))
+def _folders_from(since: date | None) -> str:
+    """A pattern for the names that start with that day, or exceed it in their first other digit."""
+    if since is None:
+        return "*"
+    day = since.isoformat().replace("-", "")
+    later = [f"{day[:place]}[^0-{digit}]" for place, digit in enumerate(day)]
+    return "{" + ",".join([day, *later]) + "}*"
 
 
-def _short_path(url: str) -> str:
-    return f"url_decode(replace(substring_index({url}, '/', -2), '+', '%2B')) AS path"
+def _one_per_page(pages: DataFrame) -> DataFrame:
+    """Drop the failures that a later attempt made good, and add one for each gap in the numbers."""
+    answered = pages.where("http_status = 200")
+    failed = pages.where("http_status != 200").join(answered.select("page_id"), "page_id", "anti")
+    later = pages.where(f"page_id % {PAGES_PER_RUN} != 0")
+    expected = later.selectExpr("page_id - 1 AS page_id", "run_at")
+    missing = expected.join(pages.select("page_id"), "page_id", "anti")
+    return answered.unionByName(failed).unionByName(missing, allowMissingColumns=True)
 
 
 def _required(value: str) -> str:

@@ -50,6 +50,10 @@ REJECTED_PRICES = {
     "other spellings": (price_record(price="1d", high="0x1p3", low="1,500"), "price,high,low"),
     "fractions": (price_record(sharevolume=5.5, tradevolume=1e-30), "volume,trade_count"),
     "large fraction": (price_record(sharevolume="10000000000000000.5"), "volume"),
+    "tiny fractions": (
+        price_record(sharevolume="5.0000000000000000001", tradevolume="4.0000000000000000001"),
+        "volume,trade_count",
+    ),
     "too large": (price_record(sharevolume=2**63, tradevolume=2**31), "volume,trade_count"),
     "number for text": (price_record(symbol=7, name=True), "symbol,name"),
     "bad optional": (price_record(open="", previousClose=[1]), "open_price,prev_close"),
@@ -181,3 +185,21 @@ def test_lookups_are_neither_trimmed_nor_coerced(spark):
         checked.select("request_id", "isin", "issued_quantity", "faults"),
         [(n, *wanted) for n, (_, wanted) in enumerate(cases)],
     )
+
+
+def test_spare_keys_of_extreme_size_cost_a_page_no_record(spark):
+    sound = [
+        f'"{"k" * 60_000}": 1',
+        f'"{"\\n\U0001f600" * 40_000}" : "{"v" * 60_000}"',
+        f'"deep": {"[" * 1_100}{"]" * 1_100}',
+        f'"deep": {'{"a":' * 20_000}"]"{"}" * 20_000}',
+        f'"digits": {"7" * 1_200}',
+    ]
+    broken = [f'"{"k" * 60_000}\\x": 1', f'"deep": {"[" * 1_100}{"]" * 1_099}', "'a': 1"]
+    broken += ['"a": NaN', f'"deep": {"[" * 1_100}']
+    page = json.dumps(trade_page(price_record()))
+    responses = landed(spark, *(page.replace("[{", f"[{{{key}, ") for key in sound + broken))
+    entries = pages.checked_entries(responses, TRADE_FEED).orderBy("page_id").collect()
+    assert [entry.faults for entry in entries] == [None] * len(sound) + ["malformed"] * len(broken)
+    census = rows_of(pages.key_census(responses, TRADE_FEED), "json_key", "json_type")
+    assert {("deep", "array"), ("deep", "object"), ("digits", "number")} < set(census)

@@ -9,6 +9,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 
 from closebell import schemas
+from closebell.feeds.pages import TRADE_FEED, checked_entries
+from closebell.feeds.runs import run_report
 from closebell.plans.sync import sync_from_database
 from closebell.queries import warehouse_sql
 from closebell.queries.market import Market
@@ -44,6 +46,7 @@ def test_landed_files_become_feed_rows(spark, tmp_path):
     assert pages.schema.simpleString() == schemas.PAGES.simpleString()
     assert lookups.schema.simpleString() == schemas.LOOKUPS.simpleString()
     assert [(page.run_at, page.body) for page in pages.orderBy("page_id").collect()] == [
+        (run, None),
         (run, ""),
         (run, "[{"),
         (run, '{"a":\n"ä"}'),
@@ -52,6 +55,28 @@ def test_landed_files_become_feed_rows(spark, tmp_path):
     assert rows_of(lookups, "symbol", "fetched_at") == [("Ä+B C%.N1", datetime(2026, 3, 6, 18))]
 
 
+def test_a_missing_or_failed_page_fails_its_run(spark, tmp_path):
+    runs = {
+        "loaded": [["0", "1"], ["0", "1@503", "1"], ["0@200"]],
+        "failed": [["0", "2"], ["1"], ["0", "1@503"]],
+    }
+    listed = [(outcome, names) for outcome, some in runs.items() for names in some]
+    for day, (_, names) in enumerate(listed, 11):
+        land_files(tmp_path, {f"trade_feed/202603{day}T150000/{name}.json": "{}" for name in names})
+    trades = checked_entries(LandingFolder(spark, str(tmp_path)).read("trade_feed"), TRADE_FEED)
+    report = run_report(trades, trades.limit(0)).orderBy("run_at").collect()
+    assert [run.outcome for run in report] == [outcome for outcome, _ in listed]
+
+
+def test_folders_before_the_first_wanted_day_are_not_looked_into(spark, tmp_path):
+    earlier, wanted = ("20251231", "20260228", "20260318"), ("20260319", "20260320", "20270101")
+    land_files(tmp_path, {f"sector_feed/{day}T150000/misnamed.json": "[]" for day in earlier})
+    land_files(tmp_path, {f"sector_feed/{day}T150000/0.json": "[]" for day in wanted})
+    pages = LandingFolder(spark, str(tmp_path), since=date(2026, 3, 19)).read("sector_feed")
+    assert tuple(f"{run_at:%Y%m%d}" for (run_at,) in rows_of(pages, "run_at")) == wanted
+    assert LandingFolder(spark, str(tmp_path), date(2030, 1, 1)).read("sector_feed").isEmpty()
+
+
 @pytest.mark.parametrize("name", ["yesterday/0.json", "20260309T150000/first.json"])
 def test_a_misnamed_file_stops_the_read(spark, tmp_path, name):
     land_files(tmp_path, {f"sector_feed/{name}": "[]"})
