@@ -1,6 +1,8 @@
 """The feature table: each price with its stock, its sector's index and its recent history."""
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+import math
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from closebell.functions.sql import ratio, with_sql
@@ -27,7 +29,16 @@ METRIC_COLUMNS = """
 TRUE_RANGE = """double(greatest(
     day_high - day_low, abs(day_high - prev_close_val), abs(day_low - prev_close_val)))"""
 
-VOLUME_SURGE_RATIO = ratio("double(trade_volume) * volume_count", "volume_sum")
+# A volume above this many times its average is a surge. Where a double is too coarse to tell, the
+# ratio is put on the side of that bound on which it lies in whole numbers.
+SURGE = 1.2
+VOLUME_SUM = f"(volume_high * {2**32}D + volume_low)"
+ROUGH_SURGE_RATIO = ratio("double(trade_volume) * volume_count", VOLUME_SUM)
+VOLUME_SURGE_RATIO = f"""CASE WHEN nvl(abs({ROUGH_SURGE_RATIO} - {SURGE}D) > 1e-12, true)
+        THEN {ROUGH_SURGE_RATIO}
+    WHEN sign(trade_volume * 1BD * volume_count - {SURGE} * (volume_high * {2**32}BD + volume_low))
+        = sign({VOLUME_SUM}) THEN greatest({ROUGH_SURGE_RATIO}, {math.nextafter(SURGE, 2)}D)
+    ELSE least({ROUGH_SURGE_RATIO}, {SURGE}D) END"""
 
 SECTOR_FEATURES = {
     "alpha_vs_sector": "double(daily_change_pct) - sector_daily_return_pct",
@@ -70,27 +81,33 @@ def index_figures(indices: DataFrame, *also: str) -> DataFrame:
 def rolling_columns(history: WindowSpec) -> dict[str, Column]:
     """All window columns. They share one ordering, so Spark computes them in a single pass.
 
-    Cents and shares are summed as whole numbers, which doubles hold exactly up to 2**53, and
-    each sum is divided only once. So a flat series never looks like a trend, and a volume of
-    exactly 1.2 times its average never looks like more. Spark adds up each frame anew for every
-    row, which is quicker when it knows that no term is null.
+    Cents and shares are summed as whole numbers, shares in a high and a low half so that no sum
+    overflows, and each sum is divided only once. So a flat series never looks like a trend. Spark
+    would add up a sliding frame anew for every row; the difference of two running sums is the
+    same number for two additions.
     """
 
-    def over_last(count: int, aggregate: str) -> Column:
-        return F.expr(aggregate).over(history.rowsBetween(1 - count, 0))
+    def sum_of_last(count: int, term: str) -> Column:
+        now, earlier = (
+            F.sum(F.expr(term)).over(history.rowsBetween(Window.unboundedPreceding, end))
+            for end in (0, -count)
+        )
+        return now - F.coalesce(earlier, F.lit(0))
 
     seen = F.row_number().over(history)
     averages = {
-        f"sma_{count}": over_last(count, "sum(nvl(rint(double(last_price) * 100), 0))")
+        f"sma_{count}": sum_of_last(count, "bigint(rint(double(last_price) * 100))")
         / (F.least(seen, F.lit(count)) * 100)
         for count in AVERAGE_ROWS
     }
+    recent = history.rowsBetween(1 - ACTIVITY_ROWS, 0)
     return {
         "prev_close_val": F.lag("last_price").over(history),
         **averages,
-        "rolling_volatility_20d": over_last(ACTIVITY_ROWS, "stddev_samp(daily_change_pct)"),
-        "volume_sum": over_last(ACTIVITY_ROWS, "sum(nvl(double(trade_volume), 0))"),
-        "volume_count": over_last(ACTIVITY_ROWS, "count(trade_volume)"),
+        "rolling_volatility_20d": F.stddev_samp("daily_change_pct").over(recent),
+        "volume_high": sum_of_last(ACTIVITY_ROWS, "shiftright(trade_volume, 32)"),
+        "volume_low": sum_of_last(ACTIVITY_ROWS, f"trade_volume & {2**32 - 1}"),
+        "volume_count": sum_of_last(ACTIVITY_ROWS, "int(trade_volume IS NOT NULL)"),
     }
 
 
@@ -104,7 +121,7 @@ def with_ratios(rows: DataFrame) -> DataFrame:
         price_range_proximity=f"IF(day_high = day_low, 0D, {place_in_range})",
         true_range=TRUE_RANGE,
         opening_gap_pct=ratio("open_price - prev_close_val", "prev_close_val"),
-        avg_vol_20d=ratio("volume_sum", "volume_count"),
+        avg_vol_20d=ratio(VOLUME_SUM, "volume_count"),
         volume_surge_ratio=VOLUME_SURGE_RATIO,
         avg_value_per_trade=ratio("trade_turnover", "trade_count"),
         turnover_to_mcap_ratio=ratio("trade_turnover", "market_cap_total"),

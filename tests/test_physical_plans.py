@@ -12,9 +12,11 @@ from pyspark import cloudpickle
 from closebell.feeds import companies, pages
 from closebell.functions.correlation import correlate
 from closebell.marts.daily import closing_prices
+from closebell.marts.signals import signal_mart
 from closebell.queries.catalog import all_queries
 from closebell.queries.market import Market
-from closebell.schemas import PRICES
+from closebell.schemas import INDICES, PRICES, STOCKS
+from closebell.sources.workspace import materialize
 from tests.support import frame, write_tables
 
 # HotSpot never compiles a method with more bytecode than this.
@@ -57,6 +59,26 @@ def test_growing_tables_are_never_forced_to_broadcast(market, explained, setting
     assert "Broadcast" not in explained(market.mart) + explained(market.daily)
 
 
+def test_a_hot_symbol_is_split_when_the_stocks_are_too_many_to_broadcast(spark, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    settings("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    settings("spark.sql.shuffle.partitions", 40)
+    made = spark.range(30_000, numPartitions=8).selectExpr(
+        "id AS fact_id",
+        "IF(id % 3 = 0, 'HOT', string(id % 997)) AS symbol",
+        "rand(0) AS price",
+        "TIMESTAMP_NTZ'2026-01-01 12:00:00' AS extracted_at",
+    )
+    prices = materialize(frame(spark, [], PRICES).unionByName(made, allowMissingColumns=True))
+    stocks = frame(spark, [("HOT", "Hot", "Tea")], STOCKS)
+    indices = frame(spark, [(1, "Tea", *[None] * 5, datetime(2026, 1, 1))], INDICES)
+    mart = signal_mart(prices, stocks, indices)
+    mart.collect()
+    joins = re.findall(r"Join\(skew=true\) \[(\w+)", mart._jdf.queryExecution().toString())
+    assert set(joins) == {"stock_symbol", "sector"}
+
+
 def test_after_a_sync_the_watermark_needs_no_history(spark, tmp_path):
     stamps = [{"fact_id": day, "extracted_at": datetime(2026, 5, day)} for day in (1, 2)]
     market = Market(spark, write_tables(tmp_path, fact_stock_prices=stamps[:1]))
@@ -97,7 +119,7 @@ def test_generated_code_is_small_enough_to_be_compiled(market, explained, settin
 
 def test_each_body_is_parsed_once(market, explained):
     entries = pages.checked_entries(market.read("trade_feed"), pages.TRADE_FEED)
-    assert explained(pages.valid_records(entries, pages.TRADE_FEED)).count("parseJson") == 1
+    assert explained(pages.valid_records(entries, pages.TRADE_FEED)).count("from_json(") == 1
 
 
 def test_task_code_loads_where_the_package_is_not_installed():
