@@ -87,6 +87,9 @@ def build_parser() -> ArgumentParser:
     option("data_dir", metavar="FOLDER", help="holds the input tables")
     option("--output", metavar="FOLDER", help="write the result to this new Parquet folder")
 
+    option = add(commands.sql, _locations)
+    option("statement", metavar="STATEMENT")
+
     add(commands.list_queries)
     add(commands.compact, _tables)
     add(commands.list_unused, _tables)

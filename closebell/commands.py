@@ -36,7 +36,8 @@ def init(options: Namespace) -> None:
     site = _site(options)
     for store, names in ((site.warehouse, WAREHOUSE_TABLES), (site.buffer, BUFFER_TABLES)):
         existing = map(InputFolder(site.spark, options.adopt).path, names) if options.adopt else ()
-        store.create(*existing)
+        for table in store.create(*existing).facts:
+            table.note_extents()
     if options.seed:
         listings = InputFolder(site.spark, options.seed).read("listing_feed")
         setup.initialize(site.warehouse, listings, options.at)
@@ -142,7 +143,7 @@ def score(options: Namespace) -> None:
         database = Database.configured(site.spark)
         mart = database.read_after(site.spark, options.mart_table, "trade_date", options.cutoff)
     else:
-        mart = site.marts.signals.read(since=options.cutoff)
+        mart = site.marts.signals.read_after(options.cutoff)
     forecast.score(mart, site.registry, site.predictions, options.cutoff, options.model)
     forecast.preview(site.predictions).show()
 
@@ -170,6 +171,14 @@ def query(options: Namespace) -> None:
         result.show(truncate=False)
 
 
+def sql(options: Namespace) -> None:
+    """Run a SQL statement on the warehouse's tables, the staging views and the marts."""
+    site = _site(options)
+    transforms.register_sources(site.warehouse)
+    site.marts.register()
+    site.spark.sql(options.statement).show(truncate=False)
+
+
 def list_queries(_options: Namespace) -> None:
     """List the queries, with what each returns."""
     print("\n".join(f"{name:28} {function.__doc__}" for name, function in all_queries().items()))
@@ -194,6 +203,8 @@ def _site(options: Namespace) -> Deployment:
 
 
 def _feed(options: Namespace, name: str) -> DataFrame:
-    folder = (LandingFolder if options.json_files else InputFolder)(job_session(), options.feeds)
+    if options.json_files:
+        return LandingFolder(job_session(), options.feeds, options.since).read(name)
+    folder = InputFolder(job_session(), options.feeds)
     asked_at = "fetched_at" if name == "company_feed" else "run_at"
     return folder.read(name).where(day_range(f"date({asked_at})", options.since, None))

@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from closebell.functions.sql import day_literal, ratio, with_sql
-from closebell.marts.features import LOOKBACK_ROWS, PRICE_SERIES, ROLLING_INPUTS, stock_features
-from closebell.marts.staging import stage_indices, stage_prices
-from closebell.operators.lookback import rows_before
+from closebell.marts.features import LOOKBACK_ROWS, PRICE_SERIES, SURGE, stock_features
+from closebell.marts.staging import stage_indices, stage_prices, staged_columns, usable_prices
+from closebell.operators.lookback import with_key_among
+from closebell.operators.ranking import last_rows
 from closebell.schemas import SIGNALS
 from closebell.sources.workspace import materialize
 from closebell.warehouse.store import MarketStore
@@ -22,7 +23,7 @@ IS_STRONG = "algorithmic_signal IN ('STRONG_BUY', 'STRONG_SELL')"
 
 # The side of the 20-row average sets the direction. A volume surge that comes with a move
 # beyond the sector's, in that direction, makes the signal strong.
-IS_SURGE = "volume_surge_ratio > 1.2D"
+IS_SURGE = f"volume_surge_ratio > {SURGE}D"
 SIGNAL = f"""CASE sign(double(last_price) - sma_20)
     WHEN 1 THEN IF({IS_SURGE} AND alpha_vs_sector > 0, 'STRONG_BUY', 'BULLISH_HOLD')
     WHEN -1 THEN IF({IS_SURGE} AND alpha_vs_sector < 0, 'STRONG_SELL', 'BEARISH_HOLD')
@@ -50,26 +51,34 @@ def signal_mart(prices: DataFrame, stocks: DataFrame, indices: DataFrame) -> Dat
     return trade_signals(stock_features(stage_prices(prices), stocks, stage_indices(indices)))
 
 
-def signals_since(warehouse: MarketStore, since: date) -> DataFrame:
-    """The mart's rows from a date on, computed from only the history that their windows reach."""
-
-    def past(start: date | None, end: date) -> DataFrame:
-        staged = stage_prices(warehouse.prices.read(start, end))
-        return staged.select(PRICE_SERIES.key, *PRICE_SERIES.order, *ROLLING_INPUTS)
-
-    new = stage_prices(warehouse.prices.read(since))
-    context = rows_before(past, PRICE_SERIES, new, since, LOOKBACK_ROWS)
-    prices = materialize(new.unionByName(context, allowMissingColumns=True))
-    earliest = prices.selectExpr("min(trade_date)").first()[0]
-    indices = stage_indices(warehouse.indices.read(earliest or since))
-    features = stock_features(prices, warehouse.stocks.read(), indices)
-    return trade_signals(features.where(f"trade_date >= {day_literal(since)}"))
+def signals_since(warehouse: MarketStore, since: date, tails: DataFrame) -> DataFrame:
+    """The mart's rows from a date on. Of earlier prices, only the stocks' ``tails`` are read."""
+    return _continue(warehouse, tails, stage_prices(warehouse.prices.read(since)), since)
 
 
 def newest_signals(warehouse: MarketStore) -> DataFrame:
-    """The mart's rows for its newest trade date."""
+    """The mart's rows for its newest trade date.
+
+    One scan finds the date. A second keeps each stock's last earlier rows and, by making each of
+    them a group of its own, all rows of that date.
+    """
 
     def newest(since: date | None) -> date | None:
-        return stage_prices(warehouse.prices.read(since)).selectExpr("max(trade_date)").first()[0]
+        return usable_prices(warehouse.prices.read(since)).selectExpr("max(trade_date)").first()[0]
 
-    return signals_since(warehouse, newest(warehouse.prices.last_day()) or newest(None) or date.max)
+    day = newest(warehouse.prices.last_day()) or newest(None) or date.max
+    is_new = f"trade_date = {day_literal(day)}"
+    groups = [PRICE_SERIES.key, f"IF({is_new}, fact_id, NULL)"]
+    usable = usable_prices(warehouse.prices.read())
+    rows = materialize(staged_columns(last_rows(usable, groups, PRICE_SERIES.order, LOOKBACK_ROWS)))
+    return _continue(warehouse, rows.where(f"NOT {is_new}"), rows.where(is_new), day)
+
+
+def _continue(warehouse: MarketStore, tails: DataFrame, new: DataFrame, since: date) -> DataFrame:
+    """The signals of staged prices from a date on, whose windows start in the rows before it."""
+    context = with_key_among(tails, PRICE_SERIES.key, new.select(PRICE_SERIES.key).distinct())
+    prices = materialize(new.unionByName(context, allowMissingColumns=True))
+    days = {row.trade_date for row in prices.select("trade_date").distinct().collect()}
+    indices = stage_indices(warehouse.indices.read_days(days))
+    features = stock_features(prices, warehouse.stocks.read(), indices)
+    return trade_signals(features.where(f"trade_date >= {day_literal(since)}"))

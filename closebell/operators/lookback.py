@@ -1,4 +1,10 @@
-"""Reading just enough history to recompute the end of a series."""
+"""Reading just enough of a series to recompute a stretch of it.
+
+``read(since, before)`` returns the rows of a range of days, and a series is ordered by day first.
+Frames count rows, so no number of days is always enough. Most keys find their rows within a few
+months; further days are read only if some do not, such as new listings and stocks that return
+from a suspension.
+"""
 
 from collections.abc import Callable
 from datetime import date, timedelta
@@ -6,37 +12,27 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebell.functions.sql import summarize
-from closebell.operators.ranking import last_rows
+from closebell.operators.ranking import top_rows
 from closebell.operators.series import Series
 from closebell.sources.workspace import materialize
 
 DAYS_PER_ROW = 2
 
+Reader = Callable[[date | None, date | None], DataFrame]
 
-def rows_before(
-    read: Callable[[date | None, date], DataFrame],
-    series: Series,
-    keys: DataFrame,
-    day: date,
-    length: int,
-) -> DataFrame:
-    """For each of some ``keys``, which may repeat, its last ``length`` rows before a day.
 
-    ``read(since, before)`` returns the rows of a range of days, and the series is ordered by
-    day first. Frames count rows, so no number of days is always enough. Most keys find their
-    rows in the last few months; older days are searched only for the keys that do not, such as
-    new listings and stocks that return from a suspension.
-    """
+def rows_before(read: Reader, series: Series, keys: DataFrame, day: date, length: int) -> DataFrame:
+    """For each of some ``keys``, which may repeat, its last ``length`` rows before a day."""
     horizon = day - timedelta(days=DAYS_PER_ROW * length)
-    recent, key = read(horizon, day), series.key
-    wanted = keys.select(key).distinct()
-    both = wanted.selectExpr(key, "true AS is_wanted").union(recent.selectExpr(key, "false"))
-    counts = summarize(both, [key], is_wanted="any(is_wanted)", found="count_if(NOT is_wanted)")
-    short = materialize(counts.where(f"is_wanted AND found < {length}").select(key))
-    older = with_key_among(read(None, horizon), key, short)
-    past = with_key_among(recent, key, wanted).unionByName(older)
-    return last_rows(past, [key], series.order, length)
+    backwards = [f"{name} DESC" for name in series.order]
+    return _nearest(read, [(horizon, day), (None, horizon)], series.key, backwards, keys, length)
+
+
+def rows_from(read: Reader, series: Series, keys: DataFrame, day: date, length: int) -> DataFrame:
+    """For each of some ``keys``, which may repeat, its first ``length`` rows from a day on."""
+    horizon = day + timedelta(days=DAYS_PER_ROW * length)
+    forwards = list(series.order)
+    return _nearest(read, [(day, horizon), (horizon, None)], series.key, forwards, keys, length)
 
 
 def with_key_among(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
@@ -46,3 +42,18 @@ def with_key_among(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
     a hot key's partition when there are too many keys to broadcast.
     """
     return rows.join(keys.toDF("_wanted"), F.expr(f"{key} <=> _wanted"), "left_semi")
+
+
+def _nearest(
+    read: Reader, ranges: list[tuple], key: str, order: list[str], keys: DataFrame, length: int
+) -> DataFrame:
+    def limited(rows: DataFrame) -> DataFrame:
+        return top_rows(rows, [key], order, length, "_place").drop("_place")
+
+    (near, far), wanted = ranges, keys.select(key).distinct()
+    found = materialize(limited(with_key_among(read(*near), key, wanted)))
+    counts = wanted.union(found.select(key)).groupBy(key).count()
+    short = materialize(counts.where(f"count <= {length}").select(key))
+    if short.isEmpty():
+        return found
+    return limited(found.unionByName(with_key_among(read(*far), key, short)))

@@ -52,14 +52,16 @@ class LiveJobs:
 
     def buffer_sync(self) -> DataFrame:
         """Merge both buffer streams into the warehouse by id; summarize it by table and day."""
-        inputs = self.inputs
         tables = {table.kind.buffer_name: table for table in self.site.warehouse.create().facts}
+        synced = {name: self._table(f"synced/{name}", "extracted_at") for name in tables}
         streams = [
-            warehouse.sync_facts(inputs.stream(name), table, self._run(f"buffer_sync/{name}"))
+            warehouse.sync_facts(
+                self.inputs.stream(name), table, synced[name], self._run(f"buffer_sync/{name}")
+            )
             for name, table in tables.items()
         ]
         await_all(*streams)
-        prices, indices = (sync_coverage(tables[name], inputs.read(name)) for name in tables)
+        prices, indices = (sync_coverage(tables[name], synced[name].read()) for name in tables)
         return prices.unionByName(indices)
 
     def latest_quotes(self) -> DataFrame:
@@ -77,13 +79,10 @@ class LiveJobs:
     def daily_signals(self) -> DataFrame:
         """Merge buffered prices into the warehouse, and keep the daily mart in step with them."""
         store, signals = self.site.warehouse.create(), self.site.marts.daily_signals
-        buffered = self.inputs.read("buffer_sector_indices")
-        indices = buffered.unionByName(store.indices.read().join(buffered, "sector_id", "anti"))
+        indices = self.inputs.read("buffer_sector_indices")
         snapshots, run = self.inputs.stream("buffer_stock_prices"), self._run("daily_signals")
-        stream = warehouse.keep_daily_signals(
-            snapshots, store.prices, store.stocks.read(), indices, signals, run
-        )
-        await_all(stream)
+        await_all(warehouse.keep_daily_signals(snapshots, store, indices, signals, run))
+        self.site.marts.register(signals)
         return signals.read()
 
     def sector_alpha(self) -> DataFrame:

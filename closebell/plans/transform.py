@@ -1,56 +1,75 @@
 """The transform: from the warehouse to the stored feature table and signal marts."""
 
+import posixpath
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from closebell.marts.daily import daily_mart
 from closebell.marts.features import stock_features
 from closebell.marts.signals import signal_mart, signals_since, trade_signals
 from closebell.marts.staging import index_view, price_view
-from closebell.session import for_each
+from closebell.marts.tails import PriceTails
+from closebell.session import concurrently, for_each
 from closebell.sources.tables import Table
 from closebell.warehouse.facts import FactTable
 from closebell.warehouse.store import MarketStore
 
 
 class Marts:
-    """The tables that the transform keeps under one folder."""
+    """The tables that the transform keeps under one folder. The marts have a folder per date."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.features = Table(spark, f"{location}/stock_metrics", "trade_date")
         self.signals = Table(spark, f"{location}/investment_signals", "trade_date")
         self.daily_signals = Table(spark, f"{location}/daily_signals", "trade_date")
+        self.tails = PriceTails(spark, f"{location}/price_tails")
+
+    def register(self, *marts: Table) -> None:
+        """Let SQL find some marts, or all that exist, under the names of their folders."""
+        for mart in marts or (self.features, self.signals, self.daily_signals):
+            if mart.exists():
+                mart.read().createOrReplaceTempView(posixpath.basename(mart.location))
+
+
+def register_sources(warehouse: MarketStore) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Name the source tables and staging views for SQL; return staged prices, stocks, indices."""
+    sources = {name: table.read() for name, table in warehouse.tables.items()}
+    for name, rows in sources.items():
+        rows.createOrReplaceTempView(name)
+    stocks, prices, indices = sources.values()
+    return price_view(prices), stocks, index_view(indices)
 
 
 def transform(warehouse: MarketStore, marts: Marts) -> None:
     """Rebuild the feature table and the signal mart, which is stored newest date first."""
-    open_from = _first_open_day(warehouse)
-    build_features(warehouse, marts)
-    signals = trade_signals(marts.features.read()).orderBy(F.desc("trade_date"), "stock_symbol")
-    marts.signals.overwrite(signals, open_from=open_from)
+    open_from, _ = concurrently(
+        warehouse.spark,
+        lambda: _prepare_refresh(warehouse, marts),
+        lambda: build_features(warehouse, marts),
+    )
+    signals = trade_signals(marts.features.read())
+    marts.signals.overwrite_by_day(signals, sorted_by="stock_symbol", open_from=open_from)
+    marts.register(marts.signals)
 
 
 def build_features(warehouse: MarketStore, marts: Marts) -> None:
     """Register the source tables and staging views for SQL, and replace the feature table."""
-    sources = {name: table.read() for name, table in warehouse.tables.items()}
-    for name, rows in sources.items():
-        rows.createOrReplaceTempView(name)
-    prices = price_view(sources["fact_stock_prices"])
-    indices = index_view(sources["fact_sector_indices"])
-    marts.features.overwrite(stock_features(prices, sources["dim_stocks"], indices))
+    marts.features.overwrite_by_day(stock_features(*register_sources(warehouse)))
+    marts.register(marts.features)
 
 
 def build_signals(warehouse: MarketStore, marts: Marts) -> None:
-    """Rebuild the signal mart alone and in no order, which saves a table and a shuffle."""
-    open_from = _first_open_day(warehouse)
-    marts.signals.overwrite(signal_mart(*_sources(warehouse)), open_from=open_from)
+    """Rebuild the signal mart alone and in no order within a date, which saves a table."""
+    open_from = _prepare_refresh(warehouse, marts)
+    marts.signals.overwrite_by_day(signal_mart(*_sources(warehouse)), open_from=open_from)
+    marts.register(marts.signals)
 
 
 def build_daily_signals(warehouse: MarketStore, marts: Marts) -> None:
-    """Rebuild the mart that has one row per stock and day."""
-    marts.daily_signals.overwrite(daily_mart(*_sources(warehouse)))
+    """Rebuild the mart that has one row per stock and day, without any buffered index."""
+    marts.daily_signals.overwrite_by_day(daily_mart(*_sources(warehouse)), index_checksums={})
+    marts.register(marts.daily_signals)
 
 
 def refresh_signals(warehouse: MarketStore, marts: Marts) -> DataFrame:
@@ -67,7 +86,9 @@ def refresh_signals(warehouse: MarketStore, marts: Marts) -> DataFrame:
         build_signals(warehouse, marts)
         return mart.read()
     since, open_from = date.fromisoformat(noted), _first_open_day(warehouse)
-    mart.replace_since(since, signals_since(warehouse, since), open_from=open_from)
+    signals = signals_since(warehouse, since, marts.tails.before(since, warehouse.prices))
+    mart.replace_since(since, signals, open_from=open_from)
+    marts.register(mart)
     return mart.read(since)
 
 
@@ -75,6 +96,13 @@ def _sources(warehouse: MarketStore) -> tuple[DataFrame, DataFrame, DataFrame]:
     return warehouse.prices.read(), warehouse.stocks.read(), warehouse.indices.read()
 
 
+def _prepare_refresh(warehouse: MarketStore, marts: Marts) -> str | None:
+    """Store what the next refresh needs of the history, and return the date it will start at."""
+    if open_from := _first_open_day(warehouse):
+        marts.tails.before(date.fromisoformat(open_from), warehouse.prices)
+    return open_from
+
+
 def _first_open_day(warehouse: MarketStore) -> str | None:
     """The earliest date that the next sync can add rows to; None if it can be any."""
     watermarks = for_each(warehouse.spark, FactTable.watermark, warehouse.facts)

@@ -38,8 +38,8 @@ def run_everything(
     mart = site.marts.signals
     forecast.prepare(mart.read(), site.training_sets, site.registry, cutoff=cutoff)
     forecast.train(site.training_sets, site.registry)
-    forecast.score(mart.read(since=cutoff), site.registry, site.predictions, cutoff)
-    return forecast_sheet(mart.read(since=cutoff), site.predictions.read())
+    forecast.score(mart.read_after(cutoff), site.registry, site.predictions, cutoff)
+    return forecast_sheet(mart.read_after(cutoff), site.predictions.read())
 
 
 def forecast_sheet(mart: DataFrame, predictions: DataFrame) -> DataFrame:

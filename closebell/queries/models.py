@@ -70,8 +70,11 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_day_zero(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the saved model's forecasts for the mart's dates after the cutoff."""
-    site = _trained(Market(spark, data_dir))
-    forecast.score(site.marts.signals.read(since=CUTOFF), site.registry, site.predictions)
+    market = Market(spark, data_dir)
+    mart = market.site.marts.signals
+    mart.overwrite_by_day(market.mart)
+    site = _trained(market, mart.read())
+    forecast.score(mart.read_after(CUTOFF), site.registry, site.predictions)
     return site.predictions.read()
 
 
@@ -146,14 +149,14 @@ def _fitted(market: Market) -> tuple[DataFrame, Forecaster]:
     return forecast.fit_without_sets(datasets.labelled_prices(*market.tables))
 
 
-def _prepared(market: Market) -> Deployment:
+def _prepared(market: Market, stored_mart: DataFrame | None = None) -> Deployment:
     site = market.site
-    site.marts.signals.overwrite(market.mart)
-    forecast.prepare(site.marts.signals.read(), site.training_sets, site.registry)
+    mart = materialize(market.mart) if stored_mart is None else stored_mart
+    forecast.prepare(mart, site.training_sets, site.registry)
     return site
 
 
-def _trained(market: Market) -> Deployment:
-    site = _prepared(market)
+def _trained(market: Market, stored_mart: DataFrame | None = None) -> Deployment:
+    site = _prepared(market, stored_mart)
     forecast.train(site.training_sets, site.registry)
     return site

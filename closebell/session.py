@@ -10,13 +10,14 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# The last three spare small jobs work that they would otherwise repeat: compiling generated
-# code again, fetching classes per session, and recording a call site for every column.
+# The last four spare small jobs needless work: a job just to list a table's days, compiling
+# generated code again, fetching classes per session, and recording a call site for every column.
 LOCAL_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "8g",
     "spark.sql.shuffle.partitions": "8",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -1,7 +1,7 @@
 """Parquet tables whose changes take effect whole or not at all."""
 
 from collections.abc import Callable, Collection, Sequence
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 from typing import Any
 
@@ -21,10 +21,10 @@ DAY_FOLDER = "stored_day"
 class Table:
     """A stored table: the bulk of its last full write, plus a folder per day written since.
 
-    Replacing days writes only those days and strikes them from the bulk's list of days. Reads
-    skip the bulk unless they ask for one of its days, so a daily job costs a day of data however
-    long the history is. No file is ever changed or deleted: a DataFrame from ``read`` stays
-    valid while the table moves on, and may feed its next version.
+    Replacing days writes only those days and strikes them from the bulk's list of days. A read
+    opens just the folders of its days, but all of the bulk if it asks for a day that lies there.
+    No file is ever changed or deleted: a DataFrame from ``read`` stays valid while the table moves
+    on, and may feed its next version.
 
     Every write takes keyword ``notes``, which are published together with the rows. Jobs keep
     their progress there, so that it cannot disagree with the data after a stop.
@@ -73,10 +73,18 @@ class Table:
         condition = day_range(self.day, since, before) if since or before else "true"
         return self._scan(is_wanted, condition)
 
+    def read_after(self, day: date) -> DataFrame:
+        """The rows of all later days."""
+        return self.read(since=day + timedelta(days=1))
+
     def read_days(self, days: Collection[date]) -> DataFrame:
         """The rows of some days."""
         return self._scan(lambda day: day in days, one_of(self.day, map(day_literal, days)))
 
+    def row_count(self) -> int:
+        """The number of rows."""
+        return self.read().count()
+
     def days_of(self, rows: DataFrame) -> set[date]:
         """The days that some rows belong to. The calendar bounds their number."""
         return {row[0] for row in rows.selectExpr(self.day).distinct().collect()}
@@ -91,8 +99,24 @@ class Table:
         """Replace all rows, keeping the order and division in which they come."""
         state, part = self._versions.current(), self._versions.new_part()
         rows.write.parquet(self._versions.path(part))
+        notes |= self._describe(self._versions.path(part))
         self._publish(state, rows.schema, notes, bulk=part, bulk_days=None, days={})
 
+    def overwrite_by_day(self, rows: DataFrame, sorted_by: str | None = None, **notes: Any) -> None:
+        """Replace all rows with a folder per day, so that any later read can skip other days.
+
+        With ``sorted_by``, rows are written newest day first, and by that column within a day.
+        """
+        state, part = self._versions.current(), self._versions.new_part()
+        dated = self._dated(rows, in_order=bool(sorted_by))
+        if sorted_by:
+            ranged = dated.repartitionByRange(F.desc(DAY_FOLDER), sorted_by)
+            dated = ranged.sortWithinPartitions(DAY_FOLDER, sorted_by)
+        written = sorted(self._write_by_day(dated, part), reverse=True)
+        notes |= self._describe(self._versions.path(part))
+        days = {str(day): [part] for day in written}
+        self._publish(state, rows.schema, notes, bulk=None, bulk_days=[], days=days)
+
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows to their days."""
         self._replace(lambda day: False, rows, notes)
@@ -161,7 +185,7 @@ class Table:
         return not state or not (state["bulk"] or state["days"])
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        """The rows in the table's column order. Only ``overwrite`` may change the columns."""
+        """The rows in the table's column order. Only overwriting may change the columns."""
         self.create(rows.schema)
         schema = StructType.fromJson(self._state()["schema"])
         if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
@@ -189,18 +213,26 @@ class Table:
         state, part = self._state(), self._versions.new_part()
         written, bulk_days = concurrently(
             self.spark,
-            lambda: self._write_by_day(rows, self._versions.path(part), in_order),
+            lambda: self._write_by_day(self._dated(rows, in_order), part),
             lambda: list(filter(stays, self._bulk_days(state))),
         )
         days = {day: parts for day, parts in state["days"].items() if stays(day)}
         days |= {str(day): [*days.get(str(day), []), part] for day in written}
         bulk = state["bulk"] if bulk_days else None
+        notes = notes | self._describe(self._versions.path(part), is_gone)
         self._publish(state, rows.schema, notes, bulk=bulk, bulk_days=bulk_days, days=days)
 
-    def _write_by_day(self, rows: DataFrame, folder: str, in_order: bool) -> list[date]:
+    def _describe(self, folder: str, is_gone: Callable[[date], bool] | None = None) -> dict:
+        """Further notes on a write, whose new ``folder`` replaces some days, or else all."""
+        return {}
+
+    def _dated(self, rows: DataFrame, in_order: bool) -> DataFrame:
         dated = rows.withColumn(DAY_FOLDER, F.expr(self.day))
-        arranged = dated if in_order else dated.hint("rebalance", DAY_FOLDER)
-        arranged.write.partitionBy(DAY_FOLDER).parquet(folder)
+        return dated if in_order else dated.hint("rebalance", DAY_FOLDER)
+
+    def _write_by_day(self, dated: DataFrame, part: str) -> list[date]:
+        folder = self._versions.path(part)
+        dated.write.partitionBy(DAY_FOLDER).parquet(folder)
         entries = (name.partition("=") for name in files.names_in(self.spark, folder))
         return [date.fromisoformat(day) for column, _, day in entries if column == DAY_FOLDER]
 

@@ -1,73 +1,125 @@
 """Streams that follow the buffer's fact rows."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from closebell.functions.sql import day_literal, summarize
+from closebell.functions.sql import summarize, with_sql
 from closebell.marts import daily
 from closebell.marts.features import LOOKBACK_ROWS, ROLLING_INPUTS
-from closebell.operators.lookback import rows_before, with_key_among
+from closebell.operators.lookback import rows_before, rows_from, with_key_among
+from closebell.session import concurrently
 from closebell.sources.tables import Table
 from closebell.sources.workspace import materialize
 from closebell.streaming.runner import StreamRun
 from closebell.warehouse.facts import Batch, FactTable
+from closebell.warehouse.store import MarketStore
 
+DAY = list(daily.DAILY_KEYS)
 
-def sync_facts(rows: DataFrame, table: FactTable, run: StreamRun) -> StreamingQuery:
-    """Merge streamed fact rows into a stored table by id, however late they come."""
-    return run.start(rows, lambda batch, _: table.merge(_distinct_batch(batch, table)))
+
+def sync_facts(rows: DataFrame, table: FactTable, synced: Table, run: StreamRun) -> StreamingQuery:
+    """Merge streamed fact rows into a stored table by id, however late they come.
+
+    ``synced`` keeps the id and the stamp of each row that came.
+    """
+    noted = [table.kind.id, "extracted_at"]
+    synced.create(rows.select(*noted).schema)
+
+    def apply(arrived: DataFrame, _number: int) -> None:
+        batch = _distinct_batch(arrived, table)
+        concurrently(
+            table.spark,
+            lambda: table.merge(batch),
+            lambda: synced.upsert(batch.rows.select(*noted), [batch.id]),
+        )
+
+    return run.start(rows, apply)
 
 
 def keep_daily_signals(
     snapshots: DataFrame,
-    history: FactTable,
-    stocks: DataFrame,
-    indices: DataFrame,
+    warehouse: MarketStore,
+    buffered_indices: DataFrame,
     signals: Table,
     run: StreamRun,
 ) -> StreamingQuery:
-    """Merge streamed snapshots into ``history`` and keep its daily mart in ``signals``.
+    """Merge streamed snapshots into the warehouse's prices and keep its daily mart in ``signals``.
+
+    A batch touches the stock and day of each of its rows, and of each stored row that it replaces.
+    Only those days and the ``LOOKBACK_ROWS`` after each are recomputed, and only their dates are
+    rewritten. The signals are stored before the prices, so the replaced rows are still there if
+    the batch has to be repeated.
 
-    A batch recomputes only the stocks it touches, from the earliest day it touches. That
-    includes the stock and day of each stored row that it replaces. The signals are stored
-    before the prices, so those replaced rows are still there if the batch has to be repeated.
-    Rebuild ``signals`` first if another job has changed ``history`` since this one last ran.
+    The buffered indices lie over the warehouse's, and a start first recomputes the days on which
+    they have changed. Rebuild ``signals`` if another job has changed the warehouse meanwhile.
     """
-    if not signals.exists():
-        signals.overwrite(daily.daily_mart(history.read(), stocks, indices))
-    index_closes = daily.closing_indices(indices)
+    history, stocks = warehouse.prices, warehouse.stocks.read()
+    index_batch = Batch.of(buffered_indices, warehouse.indices.kind)
+
+    def recompute(touched: DataFrame, reach: int, batch: Batch | None = None, **notes) -> None:
+        if touched_days := signals.days_of(touched):
+            nearby = _nearby_rows(signals, touched, min(touched_days), max(touched_days), reach)
+            stale = nearby.where("is_stale").select(*DAY)
+            days = signals.days_of(stale)
+            stored = history.read_days(days)
+            closes = daily.closing_prices(batch.laid_over(stored) if batch else stored)
+            series = closes.join(stale, DAY, "semi").unionByName(
+                nearby.where("NOT is_stale").drop("is_stale"), allowMissingColumns=True
+            )
+            indices = index_batch.laid_over(warehouse.indices.read_days(days))
+            computed = daily.signals_of_closes(series, stocks, daily.closing_indices(indices))
+            others = signals.read_days(days).join(stale, DAY, "anti")
+            rows = others.unionByName(computed.join(stale, DAY, "semi"))
+            signals.replace_days(days, rows, **notes)
 
     def apply(rows: DataFrame, _number: int) -> None:
         batch = _distinct_batch(rows, history)
-        changed = batch.rows.unionByName(batch.twins_in(history.read())).where("symbol IS NOT NULL")
-        days = changed.selectExpr("symbol AS stock_symbol", f"{history.day} AS day")
-        touched = materialize(summarize(days, ["stock_symbol"], day="min(day)"))
-        since, symbols = touched.agg(F.min("day")).first()[0], touched.select("stock_symbol")
-        if since:
-            merged = with_key_among(batch.laid_over(history.read(since)), "symbol", symbols)
-            closes = daily.closing_prices(merged).unionByName(
-                _earlier_closes(signals, symbols, since), allowMissingColumns=True
-            )
-            computed = daily.signals_of_closes(closes, stocks, index_closes)
-            new = computed.where(f"trade_date >= {day_literal(since)}")
-            others = signals.read(since).join(symbols, "stock_symbol", "left_anti")
-            signals.replace_since(since, others.unionByName(new))
+        changed = batch.rows.unionByName(history.twins_of(batch)).where("symbol IS NOT NULL")
+        touched = changed.selectExpr("symbol", history.day).toDF(*DAY).distinct()
+        recompute(materialize(touched), LOOKBACK_ROWS, batch)
         history.merge(batch)
 
+    sums, noted = _checksums_by_day(buffered_indices), signals.notes().get("index_checksums", {})
+    if not signals.exists():
+        indices = index_batch.laid_over(warehouse.indices.read())
+        mart = daily.daily_mart(history.read(), stocks, indices)
+        signals.overwrite_by_day(mart, index_checksums=sums)
+    elif revised := {date.fromisoformat(day) for day, _ in sums.items() ^ noted.items()}:
+        recompute(signals.read_days(revised).select(*DAY), reach=0, index_checksums=sums)
     return run.start(snapshots, apply)
 
 
+def _checksums_by_day(rows: DataFrame) -> dict[str, int]:
+    hashed = rows.selectExpr("string(date(extracted_at)) AS day", "xxhash64(*) AS hash").distinct()
+    return dict(summarize(hashed, ["day"], checksum="bit_xor(hash)").collect())
+
+
 def _distinct_batch(rows: DataFrame, table: FactTable) -> Batch:
     return Batch.of(materialize(rows.dropDuplicates([table.kind.id])), table.kind)
 
 
-def _earlier_closes(signals: Table, symbols: DataFrame, since: date) -> DataFrame:
-    """What the windows need of earlier days is in the mart, so no old snapshot is read."""
+def _nearby_rows(
+    signals: Table, touched: DataFrame, first: date, last: date, reach: int
+) -> DataFrame:
+    """The touched stocks' days within a frame's length of the changes, and which of them are stale.
 
-    def read(start: date | None, end: date) -> DataFrame:
-        return signals.read(start, end).select(*daily.DAILY_KEYS, *ROLLING_INPUTS)
+    A touched day is stale, and so are the ``reach`` after it. What the windows need of the other
+    days is in the mart, so their snapshots are not read.
+    """
 
-    return rows_before(read, daily.DAILY_SERIES, symbols, since, LOOKBACK_ROWS)
+    def read(since: date | None, before: date | None) -> DataFrame:
+        return signals.read(since, before).select(*DAY, *ROLLING_INPUTS)
+
+    symbols, end = touched.select("stock_symbol").distinct(), last + timedelta(days=1)
+    earlier, later = concurrently(
+        signals.spark,
+        lambda: rows_before(read, daily.DAILY_SERIES, symbols, first, LOOKBACK_ROWS),
+        lambda: rows_from(read, daily.DAILY_SERIES, symbols, end, LOOKBACK_ROWS),
+    )
+    stored = earlier.union(with_key_among(read(first, end), "stock_symbol", symbols)).union(later)
+    marked = stored.join(with_sql(touched, is_touched="true"), DAY, "full")
+    frame = f"PARTITION BY stock_symbol ORDER BY trade_date ROWS {reach} PRECEDING"
+    is_stale = f"count(is_touched) OVER ({frame}) > 0"
+    return materialize(with_sql(marked, is_stale=is_stale).drop("is_touched"))

@@ -71,7 +71,7 @@ def late_rows(buffered: DataFrame, table: FactTable) -> DataFrame:
     """The buffer rows that a watermark sync would purge without ever having copied them."""
     watermark = time_literal(table.watermark())
     older = Batch.of(buffered.where(f"extracted_at < {watermark}"), table.kind)
-    late = older.rows.join(older.twins_in(table.read()).select(older.id), older.id, "left_anti")
+    late = older.rows.join(table.twins_of(older).select(older.id), older.id, "left_anti")
     days_late = f"datediff(date({watermark}), date(extracted_at))"
     return with_sql(buffer_listing(late, table.kind), days_late=days_late)
 

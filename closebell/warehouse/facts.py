@@ -1,15 +1,16 @@
 """Fact tables: snapshots with a serial id, stored by the day of ``extracted_at``."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from closebell import schemas
-from closebell.functions.sql import time_literal
+from closebell.functions.sql import summarize, time_literal, with_sql
 from closebell.sources.tables import Table
 
 
@@ -91,8 +92,25 @@ class Pulled:
     new_watermark: datetime | None
 
 
+class Extent(NamedTuple):
+    """What a fact table holds of one day, and the table's ``version`` that last wrote to it."""
+
+    rows: int
+    highest_id: int
+    last_at: str
+    version: int
+
+    def plus(self, other: "Extent") -> "Extent":
+        """The extent of both sets of rows together."""
+        return Extent(self.rows + other.rows, *map(max, self[1:], other[1:]))
+
+
 class FactTable(Table):
-    """A stored fact table. Each change rewrites only the days it touches and can be repeated."""
+    """A stored fact table. Each change rewrites only the days it touches and can be repeated.
+
+    Every write notes the ``Extent`` of each day, so the watermark, the highest id, the number of
+    rows and the days that may hold an id are known without opening a file.
+    """
 
     # Spark cannot skip Parquet files by a zoneless timestamp, so only folders tell days apart.
     starts_in_bulk = False
@@ -100,15 +118,43 @@ class FactTable(Table):
     def __init__(self, spark: SparkSession, location: str, kind: FactKind):
         super().__init__(spark, location, day_column="extracted_at")
         self.kind = kind
+        self._adopted: dict[str, Extent] | None = None
+
+    def extents(self) -> dict[str, Extent]:
+        """The extent of each day. Adopted files are scanned for it once."""
+        if (noted := self.notes().get("extents")) is not None:
+            return {day: Extent(*values) for day, values in noted.items()}
+        if self._adopted is None:
+            self._adopted = self._measure(self.read(), version=0)
+        return self._adopted
+
+    def note_extents(self) -> None:
+        """Store the extents of adopted files now, instead of with the first write."""
+        if "extents" not in self.notes():
+            self._publish(self._state(), self.kind.schema, {"extents": self.extents()})
+
+    def row_count(self) -> int:
+        """The number of rows."""
+        return sum(extent.rows for extent in self.extents().values())
 
     def watermark(self) -> datetime | None:
         """The newest stamp; None for an empty table."""
-        return self.read(since=self.last_day()).agg(F.max("extracted_at")).first()[0]
+        stamps = (datetime.fromisoformat(extent.last_at) for extent in self.extents().values())
+        return max(stamps, default=None)
+
+    def revision_before(self, day: date) -> list[int]:
+        """A value that changes whenever an earlier day is written to."""
+        earlier = [extent for other, extent in self.extents().items() if other < str(day)]
+        return [len(earlier), max((extent.version for extent in earlier), default=0)]
+
+    def twins_of(self, batch: Batch) -> DataFrame:
+        """The stored rows that have the id of a row in the batch."""
+        return batch.twins_in(self.read_days(self._days_reaching(batch.lowest_id)))
 
     def highest_id(self) -> int:
         """The highest id the table has held, counting rows that were purged or replaced."""
-        stored = self.read().agg(F.max(self.kind.id)).first()[0]
-        return max(stored or 0, self.notes().get("highest_id", 0))
+        stored = [extent.highest_id for extent in self.extents().values()]
+        return max([*stored, self.notes().get("highest_id", 0)])
 
     def load_days(self, days: Collection[date], records: DataFrame, ids_above: int = 0) -> None:
         """Replace ``days`` with validated feed records, stamped with the time of their run.
@@ -135,7 +181,9 @@ class FactTable(Table):
         On the rewritten days, stored rows that meet the condition ``also_remove`` go as well.
         """
         if batch.count:
-            days = self.days_of(batch.twins_in(self.read())).union(batch.days)
+            days = set(batch.days)
+            if others := self._days_reaching(batch.lowest_id) - days:
+                days |= self.days_of(batch.twins_in(self.read_days(others)))
             stored = self.read_days(days).where(f"NOT ({also_remove})")
             self.replace_days(days, batch.laid_over(stored))
 
@@ -158,6 +206,32 @@ class FactTable(Table):
             remaining = later.where(f"extracted_at > {time_literal(watermark)}")
             self.overwrite(remaining, highest_id=self.highest_id())
 
+    def _days_reaching(self, lowest_id: int) -> set[date]:
+        days = self.extents().items()
+        return {date.fromisoformat(day) for day, extent in days if extent.highest_id >= lowest_id}
+
+    def _measure(self, rows: DataFrame, version: int) -> dict[str, Extent]:
+        by_day = summarize(
+            with_sql(rows, day=self.day),
+            ["day"],
+            rows="count(*)",
+            highest_id=f"max({self.kind.id})",
+            last_at="string(max(extracted_at))",
+        )
+        return {str(day): Extent(*values, version) for day, *values in by_day.collect()}
+
+    def _bulk_days(self, state: dict) -> list[str]:
+        is_unlisted = state["bulk"] and state["bulk_days"] is None
+        return sorted(self.extents()) if is_unlisted else super()._bulk_days(state)
+
+    def _describe(self, folder: str, is_gone: Callable[[date], bool] | None = None) -> dict:
+        written = self.spark.read.schema(self.kind.schema).parquet(folder)
+        extents = self._measure(written, self._versions.current().get("version", 0) + 1)
+        for day, kept in self.extents().items() if is_gone else ():
+            if not is_gone(date.fromisoformat(day)):
+                extents[day] = kept.plus(extents[day]) if day in extents else kept
+        return {"extents": extents}
+
 
 def stamped_since(rows: DataFrame, watermark: datetime | None) -> DataFrame:
     """The fact rows stamped at or after the watermark; without one, all rows."""

@@ -40,6 +40,15 @@ def odd_tables(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_market.tables())
 
 
+@pytest.fixture(scope="session")
+def spoiled_tables() -> str:
+    """The copy of the test tables that has nulls and repeated rows strewn in, if there is one."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(folder):
+        pytest.skip(f"There is no {folder}")
+    return folder
+
+
 @pytest.fixture(scope="session")
 def empty_tables(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))

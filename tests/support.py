@@ -49,10 +49,12 @@ def land_files(folder: Path, bodies: Mapping[str, str]) -> None:
         (folder / name).write_text(body, encoding="utf-8")
 
 
-def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+def run_sql(
+    sql: str, data_dir: str, tables: Iterable[str] = INPUT_TABLES
+) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for a statement over a data folder."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
+        for name in tables:
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         result = connection.sql(sql)
         return list(result.columns), result.fetchall()
@@ -110,8 +112,10 @@ def assert_same_rows(actual: Result, expected: Result | Iterable[Sequence]) -> N
     assert len(got) == len(wanted)
 
 
-def assert_matches_sql(actual: Result, sql: str, data_dir: str) -> None:
-    columns, rows = run_sql(sql, data_dir)
+def assert_matches_sql(
+    actual: Result, sql: str, data_dir: str, tables: Iterable[str] = INPUT_TABLES
+) -> None:
+    columns, rows = run_sql(sql, data_dir, tables)
     assert actual.schema.names == columns
     assert_same_rows(actual, rows)
 

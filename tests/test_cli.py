@@ -28,6 +28,10 @@ def test_the_daily_jobs_one_after_another(spark, odd_tables, tmp_path, settings,
     run(f"sync-and-transform {places} --at '{SYNC_TIME}'")
     assert_matches_sql(site.marts.signals.read(), marts_sql.SYNC_AND_TRANSFORM, odd_tables)
 
+    spark.catalog.dropTempView("stock_metrics")
+    run(f"sql {places} 'SELECT count(*) AS n FROM stock_metrics'")
+    assert f"|{site.marts.signals.row_count()}" in capsys.readouterr().out
+
     run(f"prepare {places} --cutoff 2026-05-01 --features sma_5 alpha_vs_sector")
     run(f"train {places} --trees 2 --depth 2")
     run(f"score {places} --cutoff 2026-05-01")

@@ -1,6 +1,7 @@
 """Staging, features and signals, on rows checked by hand."""
 
 import math
+import posixpath
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -116,6 +117,23 @@ def test_signals_and_segments_at_their_thresholds(spark):
     )
 
 
+def test_the_surge_comparison_is_exact_for_any_volumes(spark):
+    volumes = {"ABOVE": (4, 6, 1), "EQUAL": (4, 6, 0), "BELOW": (4, 6, -1), "MINUS": (-4, -6, -1)}
+    rows = [
+        row
+        for symbol, (first, second, more) in volumes.items()
+        for row in series(
+            symbol,
+            {"price": 1.0, "volume": first * 10**18},
+            {"price": 2.0, "volume": second * 10**18 + more, "change_percentage": 9.0},
+        )
+    ]
+    stocks = tea_stocks(spark, **dict.fromkeys(volumes))
+    mart = signal_mart(price_table(spark, rows), stocks, tea_index(spark, (1, 0.5)))
+    strong = mart.where("algorithmic_signal = 'STRONG_BUY'")
+    assert rows_of(strong, "stock_symbol") == [("ABOVE",), ("MINUS",)]
+
+
 def test_a_flat_series_never_shows_a_trend(spark):
     prices = price_table(spark, series("A", *[{"price": 0.07, "volume": 2**63 - 1}] * 60))
     mart = signal_mart(prices, tea_stocks(spark), tea_index(spark))
@@ -137,7 +155,10 @@ def test_the_transform_registers_views_and_stores_the_newest_date_first(spark, o
     market = Market(spark, odd_tables)
     transform.transform(market.create_warehouse(), market.site.marts)
     assert_matches_sql(spark.table("staged_stock_prices"), marts_sql.STAGE_STOCK_PRICES, odd_tables)
+    assert_matches_sql(spark.table("stock_metrics"), marts_sql.STOCK_METRICS, odd_tables)
+    assert_matches_sql(spark.table("investment_signals"), marts_sql.INVESTMENT_SIGNALS, odd_tables)
     files = sorted(market.site.marts.signals.read().inputFiles())
+    files.sort(key=posixpath.dirname, reverse=True)
     rows = [row for path in files for row in pq.read_table(path).to_pylist()]
     order = [(date.max - row["trade_date"], row["stock_symbol"] or "") for row in rows]
     assert order == sorted(order)

@@ -19,9 +19,10 @@ STATEMENTS = {
     for name in all_queries()
     if hasattr(module, name.upper())
 }
+FOLDERS = ("full_tables", "spoiled_tables", "odd_tables", "empty_tables")
 
 
-@pytest.fixture(scope="module", params=["full_tables", "odd_tables", "empty_tables"])
+@pytest.fixture(scope="module", params=FOLDERS)
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 

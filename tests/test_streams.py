@@ -80,6 +80,17 @@ def test_a_stream_with_an_interval_takes_up_files_while_it_runs(spark, odd_table
     assert_matches_sql(board.read(), streams_sql.STREAM_LATEST_QUOTES, odd_tables)
 
 
+def test_synced_rows_are_those_that_came_through_the_stream(spark, odd_tables, tmp_path):
+    market, inputs = Market(spark, odd_tables), InputFolder(spark, str(tmp_path))
+    market.create_warehouse()
+    land(inputs, *range(FILES))
+    LiveJobs(inputs, market.site).buffer_sync()
+    for delivered in Path(inputs.path("buffer_stock_prices")).iterdir():
+        pq.write_table(pq.read_table(delivered)[:0], delivered)
+    summary = LiveJobs(inputs, market.site).buffer_sync()
+    assert_matches_sql(summary, streams_sql.STREAM_BUFFER_SYNC, odd_tables)
+
+
 def test_resumed_scoring_equals_batch_scoring(spark, odd_tables):
     market = Market(spark, odd_tables)
     site, mart = market.site, materialize(market.mart)
