@@ -1,9 +1,11 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
 from functools import partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -15,7 +17,8 @@ from closebell.llm.words import split_words
 ID = np.dtype("<u4")
 MOST_REMEMBERED_WORDS = 600_000
 WORDS_PER_CALL = 1_000
-SPACING_TRIAL = " One  trial,\ttwo\n3 words. "
+PUNCTUATION = ".,;:!?\"#$%&*)]"
+TRIAL = f" One  TRIAL,\ttwo\n3 words{PUNCTUATION} "
 
 
 def token_pieces(
@@ -57,33 +60,58 @@ def _encode(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts, and the bounds of each text among them.
 
-    A tokenizer that drops white space gives a word the same ids everywhere, so it is asked only
-    about new words, which is several times faster.
+    A tokenizer that drops white space, ignores case and splits off punctuation gives a word the
+    same ids everywhere. It is asked only about new words, which is several times faster.
     """
     encode = partial(tokenizer.encode, add_special_tokens=False)
-    by_word = [token for word in SPACING_TRIAL.split() for token in encode(word).ids]
-    if encode(SPACING_TRIAL).ids != by_word:
-        encoded = [np.array(encode(text or "").ids, ID) for text in texts.to_pylist()]
-        return np.concatenate(encoded), bounds_of([len(ids) for ids in encoded])
+    if encode(TRIAL).ids == _encode_by_word(pa.array([TRIAL]), tokenizer, {})[0].tolist():
+        return _encode_by_word(texts, tokenizer, remembered)
+    encoded = [np.array(encode(text or "").ids, ID) for text in texts.to_pylist()]
+    return np.concatenate(encoded), bounds_of([len(ids) for ids in encoded])
+
+
+def _encode_by_word(
+    texts: pa.Array, tokenizer: Tokenizer, remembered: dict[str, bytes]
+) -> tuple[np.ndarray, np.ndarray]:
     words = split_words(texts)
-    vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
-    spelled = np.fromiter(map(remembered.get, vocabulary), object, len(vocabulary))
+    halves = _stems_and_endings(words.vocabulary).dictionary_encode()
+    spelled = _look_up(halves.dictionary.to_numpy(zero_copy_only=False), tokenizer, remembered)
+    data, bounds = flat_bytes(spelled.take(halves.indices))
+    data, bounds = flat_bytes(binaries(data, bounds[::2]).take(words.ids))
+    return data.view(ID), bounds[bounds_of(words.counts)] // ID.itemsize
+
+
+def _stems_and_endings(words: pa.Array) -> pa.Array:
+    """Each word in two parts, cut between its last letter and the ``PUNCTUATION`` after that.
+
+    A part of ASCII letters alone is put in lower case.
+    """
+    data, bounds = flat_bytes(words)
+    cuts = bounds[:-1] + pc.binary_length(pc.ascii_rtrim(words, PUNCTUATION)).to_numpy()
+    edges = np.repeat(bounds, 2)[:-1]
+    edges[1::2] = np.where(np.strings.isalpha(data[cuts - 1].view("S1")), cuts, bounds[1:])
+    parts = binaries(data, edges).view(pa.large_string())
+    return pc.if_else(pc.ascii_is_alpha(parts), pc.ascii_lower(parts), parts)
+
+
+def _look_up(words: np.ndarray, tokenizer: Tokenizer, remembered: dict[str, bytes]) -> pa.Array:
+    """The ids of each word as bytes, from memory where possible."""
+    spelled = np.fromiter(map(remembered.get, words), object, len(words))
     new = np.flatnonzero(np.equal(spelled, None))
     for first in range(0, len(new), WORDS_PER_CALL):
         some = new[first : first + WORDS_PER_CALL]
-        spelled[some] = _encode_words(vocabulary[some].tolist(), tokenizer)
-    remembered.update(zip(vocabulary[new], spelled[new]))
-    if len(remembered) > MOST_REMEMBERED_WORDS:
-        # The words that came last are the rarest.
-        for _ in range(len(remembered) - MOST_REMEMBERED_WORDS * 3 // 4):
+        spelled[some] = _encode_words(words[some].tolist(), tokenizer)
+    remembered.update(zip(words[new], spelled[new]))
+    # The words that came last are the rarest.
+    while len(remembered) > MOST_REMEMBERED_WORDS:
+        for _ in range(MOST_REMEMBERED_WORDS // 8):
             remembered.popitem()
-    data, bounds = flat_bytes(pa.array(spelled, pa.large_binary()).take(words.ids))
-    return data.view(ID), bounds[bounds_of(words.counts)] // ID.itemsize
+    return pa.array(spelled, pa.large_binary())
 
 
 def _encode_words(words: list[str], tokenizer: Tokenizer) -> np.ndarray:
     """The ids of each word as bytes, from one call on all of them."""
     encoded = tokenizer.encode(" ".join(words), add_special_tokens=False)
-    token_starts = np.array([start for start, _ in encoded.offsets])
+    token_starts = np.fromiter(map(itemgetter(0), encoded.offsets), np.int64)
     bounds = token_starts.searchsorted(bounds_of([len(word) + 1 for word in words]))
     return binaries(np.array(encoded.ids, ID), bounds).to_numpy(zero_copy_only=False)
