@@ -1,4 +1,4 @@
-"""A naive Bayes classifier, in plain DataFrame code, that tells how far a text is of each domain."""
+"""A naive Bayes classifier of texts into domains, in plain DataFrame code."""
 
 import math
 from collections.abc import Sequence

@@ -133,19 +133,25 @@ def _peel(cells: Column, width: Column) -> Column:
     def is_single(cell: Column) -> Column:
         return (F.abs(cell["count"]) == 1) & (cell["checks"] == F.hash(cell["digests"]))
 
+    def singles_in(left: Column) -> Column:
+        """A digest may be alone in several of its cells. Sorting brings those together."""
+
+        def different(listed: Column) -> Column:
+            return F.filter(listed, lambda one, at: ~one.eqNullSafe(F.get(listed, at - 1)))
+
+        alone = F.transform(F.filter(left, is_single), lambda one: one.withField("place", F.lit(0)))
+        return _let(F.sort_array(alone), different)
+
+    def undo(single: Column) -> Column:
+        return _entries(single["digests"], -single["count"], width)
+
     def step(before: Column, _: Column) -> Column:
         def take_out(singles: Column) -> Column:
-            undone = F.transform(singles, lambda one: _entries(one["digests"], -one["count"], width))
-            left = _sum(F.concat(before["cells"], F.flatten(undone)))
+            left = _sum(F.concat(before["cells"], F.flatten(F.transform(singles, undo))))
             return state(left, F.concat(before["found"], singles), F.size(singles) > 0)
 
-        singles = F.filter(before["cells"], is_single)
-        # A digest may be alone in several of its cells. Sorting brings those together.
-        ordered = F.sort_array(F.transform(singles, lambda one: one.withField("place", F.lit(0))))
-        different = _let(
-            ordered, lambda all_: F.filter(all_, lambda one, at: ~one.eqNullSafe(F.get(all_, at - 1)))
-        )
-        return F.when(before["moved"], _let(different, take_out)).otherwise(before)
+        after = _let(singles_in(before["cells"]), take_out)
+        return F.when(before["moved"], after).otherwise(before)
 
     start = state(cells, F.array().cast(f"array<{CELL}>"), F.lit(True))
     return F.aggregate(F.array_repeat(F.lit(0), MOST_PEELS), start, step)

@@ -43,9 +43,9 @@ def spanning_links(members: DataFrame, tester: Tester) -> DataFrame:
     links = placed.select("node", "root")
     crowded = placed.where("blocks > 1")
     if not crowded.where("loose").isEmpty():
-        tiles = _tiles(members, crowded)
-        link = partial(_link_tiles, tester)
-        links = links.union(map_groups(tiles, ["group", "low", "high"], link, "node long, root long"))
+        tiles, link = _tiles(members, crowded), partial(_link_tiles, tester)
+        further = map_groups(tiles, ["group", "low", "high"], link, "node long, root long")
+        links = links.union(further)
     return links.where("node != root")
 
 

@@ -29,6 +29,7 @@ from closebell.sources.workspace import materialize, stored_result
 SKETCHES_PER_BLOCK = 512
 SETS_PER_BLOCK = 128
 SHINGLES_PER_BLOCK = 1_000_000
+SIGNATURE = "doc_id long, n_shingles long, digest binary, bands array<long>, sketch array<long>"
 
 
 def near_duplicate_groups(
@@ -53,8 +54,7 @@ def near_duplicate_groups(
     def group() -> DataFrame:
         texts = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "text")
         sign = partial(_signatures, shingle_words, odd_sketch.band_shape(threshold))
-        schema = "doc_id long, n_shingles long, digest binary, bands array<long>, sketch array<long>"
-        signed = materialize(map_slices(texts, sign, schema))
+        signed = materialize(map_slices(texts, sign, SIGNATURE))
         linkable = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
         sets = _different_sets(linkable)
         copies = linkable.join(sets.where("holders > 1").select("digest", "node"), "digest")

@@ -96,10 +96,10 @@ def search(index: PartitionIndex, queries: DataFrame, neighbours: int = 5) -> Da
     usable = _usable(queries, len(index.router.weights))
     routed = materialize(usable.withColumn("partitions", visited))
     visits = routed.selectExpr("vec_id", "embedding", "explode(partitions) AS partition")
-    stored_blocks = summarize(index.vectors, ["partition"], down=f"ceil(count(*) / {VECTORS_PER_BLOCK})")
-    query_blocks = summarize(visits, ["partition"], across=f"ceil(count(*) / {QUERIES_PER_BLOCK})")
+    down = summarize(index.vectors, ["partition"], down=f"ceil(count(*) / {VECTORS_PER_BLOCK})")
+    across = summarize(visits, ["partition"], across=f"ceil(count(*) / {QUERIES_PER_BLOCK})")
     # The broadcast table has one row for each of the router's partitions.
-    grids = F.broadcast(stored_blocks.join(query_blocks, "partition"))
+    grids = F.broadcast(down.join(across, "partition"))
     stored = with_sql(
         index.vectors.join(grids, "partition"),
         is_query="false",

@@ -31,7 +31,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2_048, shard_pieces: int = 50
     refused. Other columns are passed on, unless a result has their name, and only lengths take
     part in the packing. No rows give no rows.
     """
-    rows = materialize(shielded(pieces, "length").withColumn("row", F.monotonically_increasing_id()))
+    # Once stored, the row numbers stay the same however often a task runs.
+    numbered = shielded(pieces, "length").withColumn("row", F.monotonically_increasing_id())
+    rows = materialize(numbered)
     fits = f"count_if(length BETWEEN 1 AND {capacity})"
     count, fitting = rows.selectExpr("count(*)", fits).first()
     if fitting < count:
@@ -99,8 +101,8 @@ def _pack(lengths: np.ndarray, capacity: int) -> np.ndarray:
 
 def _pack_shards(capacity: int, batch: pa.RecordBatch) -> Columns:
     """Pack each shard, longest pieces first. A sequence is named after its first row."""
-    ordered = batch.sort_by([("shard", "ascending"), ("length", "descending"), ("row", "ascending")])
-    shards, lengths, rows = numbers(ordered, "shard", "length", "row")
+    by = {"shard": "ascending", "length": "descending", "row": "ascending"}
+    shards, lengths, rows = numbers(batch.sort_by(list(by.items())), *by)
     by_shard = np.split(lengths, stretches(shards)[0][1:])
     bins = np.concatenate([_pack(some, capacity) for some in by_shard])
     order = np.lexsort([bins, shards])

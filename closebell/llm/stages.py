@@ -51,7 +51,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut any 50 words that an earlier document has too, and drop a document that loses all."""
-    cut = remove_repeated_passages(shielded(docs, "doc_id", "text"), window=50)
+    unsized = shielded(docs, "doc_id", "text", "n_chars").drop("n_chars")
+    cut = remove_repeated_passages(unsized, window=50)
     kept = cut.where("size(removed) = 0 OR text != ''")
     return restored(kept, docs, n_chars=F.length("text").cast("long"))
 

@@ -38,8 +38,8 @@ def with_next_text(docs: DataFrame) -> DataFrame:
 def _range_openers(rows: DataFrame) -> list[int]:
     """The least id and at most ``MOST_RANGES`` others, ascending."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ids = rows.select("doc_id").dropna()
-    picked = ids.orderBy(F.xxhash64("doc_id")).take(min(RANGES_PER_PARTITION * partitions, MOST_RANGES))
+    ids, count = rows.select("doc_id").dropna(), min(RANGES_PER_PARTITION * partitions, MOST_RANGES)
+    picked = ids.orderBy(F.xxhash64("doc_id")).take(count)
     return sorted({row[0] for row in (*picked, *ids.orderBy("doc_id").take(1))})
 
 

@@ -4,7 +4,7 @@ import hashlib
 import re
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain, count
@@ -45,11 +45,13 @@ def write_archives(
 ) -> DataFrame:
     """Write each ``url`` and ``html`` as a compressed record; list the files by ``archive``.
 
-    A file is closed once it has ``archive_bytes``, so a page is never cut. A task that runs again
-    writes the same files again. Repeated rows are records of their own. Null HTML is an empty
-    payload, a null address is left out, and control characters and spaces in one are escaped.
-    Other columns are ignored, and no rows give no files.
+    The folder must be new or empty. A file is closed once it has ``archive_bytes``, so a page is
+    never cut. A task that runs again writes the same files again. Repeated rows are records of
+    their own. Null HTML is an empty payload, a null address is left out, and control characters
+    and spaces in one are escaped. Other columns are ignored, and no rows give no files.
     """
+    if files.names_in(pages.sparkSession, folder):
+        raise FileExistsError(f"{folder} is not empty")
     texts = pages.selectExpr("make_valid_utf8(url) AS url", "binary(html) AS html")
     stamp = f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     write = partial(_write, files.absolute(pages.sparkSession, folder), stamp, archive_bytes)
@@ -102,7 +104,8 @@ def _write(
     for serial, members in enumerate(_bundles(records, len, archive_bytes)):
         name, content = f"pages-{task:06}-{serial:04}.warc.gz", b"".join(members)
         put_file(folder, name, content)
-        yield pa.record_batch({"archive": [name], "records": [len(members)], "bytes": [len(content)]})
+        written = {"archive": name, "records": len(members), "bytes": len(content)}
+        yield pa.RecordBatch.from_pylist([written])
 
 
 def _record(place: str, stamp: str, url: str | None, html: bytes | None) -> bytes:
@@ -122,7 +125,7 @@ def _record(place: str, stamp: str, url: str | None, html: bytes | None) -> byte
     return zlib.compress(record, zlib.Z_BEST_SPEED, GZIP_BITS)
 
 
-def _bundles(items: Iterable, size, limit: int) -> Iterator[list]:
+def _bundles(items: Iterable, size: Callable, limit: int) -> Iterator[list]:
     """Consecutive items, cut whenever their sizes add up to the limit."""
     bundle, total = [], 0
     for item in items:

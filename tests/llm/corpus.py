@@ -57,7 +57,8 @@ def prose(seed: object, count: int, letters: str = "abcdefghijklmnopqrstuvwxyzä
 def edited(text: str, seed: object, edits: int) -> str:
     """The text with some of its words replaced."""
     parts = text.split(" ")
-    for place, word in zip(random.Random(str(seed)).sample(range(len(parts)), edits), words(seed, edits)):
+    places = random.Random(str(seed)).sample(range(len(parts)), edits)
+    for place, word in zip(places, words(seed, edits)):
         parts[place] = word
     return " ".join(parts)
 
@@ -111,7 +112,9 @@ def repeated_bytes(docs: Docs, window: int) -> dict[tuple, list[bool]]:
     """For each different row, whether each byte lies in a window that occurs twice."""
     data = {row: (row[1] or "").encode() for row in docs}
     seen = Counter(
-        hash(text[at : at + window]) for text in data.values() for at in range(len(text) - window + 1)
+        hash(text[at : at + window])
+        for text in data.values()
+        for at in range(len(text) - window + 1)
     )
     flags = {row: [False] * len(text) for row, text in data.items()}
     for row, text in data.items():

@@ -64,7 +64,8 @@ def test_stored_fingerprints_tell_what_fits_them_and_nothing_else(compared):
 @pytest.mark.parametrize("count", [0, 1, 2, 300])
 def test_each_document_meets_the_next_by_id(spark, monkeypatch, count):
     monkeypatch.setattr(successors, "RANGES_PER_PARTITION", 4)
-    docs = [(n // 2 * 2**55 - 2**62 + 1, None if n % 10 == 4 else f"text {n:03}") for n in range(count)]
+    texts = [None if n % 10 == 4 else f"text {n:03}" for n in range(count)]
+    docs = [(n // 2 * 2**55 - 2**62 + 1, text) for n, text in enumerate(texts)]
     docs += docs[-1:] * (count // 100)
     expected = [(*row, following[1]) for row, following in zip(docs, docs[1:] + docs[:1])]
     given = corpus.with_clashes(table(spark, [*reversed(docs), *[(None, "no id")] * (count % 7)]))

@@ -42,7 +42,8 @@ def test_held_out_documents_of_the_test_tables(spark, full_tables):
 def test_many_languages_and_odd_rows(spark, model):
     assert model.languages == list(LETTERS)
     cases = [(prose("new", 30, letters), lang) for lang, letters in LETTERS.items()]
-    cases += [cases[0], (cases[6][0].upper(), "gg"), (None, "und"), ("", "und"), ("1 + ² €", "und")]
+    cases += [cases[0], (cases[6][0].upper(), "gg")]
+    cases += [(None, "und"), ("", "und"), ("1 + ² €", "und")]
     cases += [(prose(1, 5_000, LETTERS["aa"]) + " " + prose(2, 300_000, LETTERS["dd"]), "dd")]
     given = corpus.with_clashes(table(spark, [(None, *case) for case in cases]))
     found = identify_languages(given.withColumnRenamed("source", "Score"), model).toArrow()
@@ -69,7 +70,7 @@ def test_decoding_corrects_any_one_wrong_bit(languages):
         assert scores.argmax(axis=1).tolist() == list(range(languages))
 
 
-@pytest.mark.parametrize("examples, expected", [([], ("und", 0.0)), ([(1, "ab", "aa")], ("aa", 1.0))])
+@pytest.mark.parametrize("examples, expected", [([], ("und", 0)), ([(1, "ab", "aa")], ("aa", 1))])
 def test_models_of_no_language_and_of_one(spark, examples, expected):
     small = fit_language_model(table(spark, examples))
     found = identify_languages(table(spark, [(1, "words")]), small)
@@ -78,4 +79,5 @@ def test_models_of_no_language_and_of_one(spark, examples, expected):
 
 @pytest.mark.parametrize("docs", [[], [(1, None), (2, " ")]])
 def test_tables_without_any_word(spark, model, docs):
-    assert rows_of(identify_languages(table(spark, docs), model), "lang_pred") == [("und",)] * len(docs)
+    found = identify_languages(table(spark, docs), model)
+    assert rows_of(found, "lang_pred") == [("und",)] * len(docs)

@@ -74,7 +74,8 @@ def test_targets_out_of_reach_end_at_the_limit_of_the_rates(spark, classifier, m
 def test_odd_rows(spark, classifier):
     docs = [(1, None), (2, " \n"), (None, about("law", 0, 30)), (3, about("news", 0, 200_000))]
     docs += [(4, about("code", 0, 50_000))] * 3
-    rated = mixing_rates(corpus.with_clashes(table(spark, docs)), classifier, {"code": 2, "news": 1})
+    given = corpus.with_clashes(table(spark, docs))
+    rated = mixing_rates(given, classifier, {"code": 2, "news": 1})
     assert rows_of(rated.where("rate = 0 AND n_tokens = 0"), "doc_id") == [(1,), (2,)]
     assert rated.count() == len(docs)
     assert expected_shares(rated.toArrow())["code"] == pytest.approx(2 / 3, abs=0.03)

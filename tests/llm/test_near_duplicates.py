@@ -2,20 +2,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from closebell.llm import near_duplicates, odd_sketch, queries
+from closebell.llm import near_duplicates, odd_sketch
 from closebell.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.llm import corpus
 from tests.llm.corpus import edited, prose, table, words
 from tests.support import assert_same_rows, rows_of
 
 
-def test_groups_of_the_test_tables_equal_those_from_all_pairs(spark, full_tables):
-    docs = corpus.stored(full_tables, "documents", "doc_id", "text")
-    expected = corpus.near_duplicates(docs, 0.85)
-    assert not all(kept for *_, kept in expected)
-    assert_same_rows(queries.near_duplicate_components(spark, full_tables), expected)
-
-
 def test_odd_rows_chains_and_pairs_at_the_threshold(spark):
     line, long = words("line", 400), prose("long", 250_000)
     docs = [

@@ -25,7 +25,8 @@ def ranking(rows: list[tuple], every: int, count: int) -> list[tuple]:
     found = []
     for query_id, query in zip(ids, units):
         if query_id % every == 0:
-            others = [pair for pair in zip(-(units * query).sum(axis=1), ids) if pair[1] != query_id]
+            distances = zip(-(units * query).sum(axis=1), ids)
+            others = [(far, other) for far, other in distances if other != query_id]
             nearest = enumerate(sorted(others)[:count], 1)
             found += [(query_id, rank, other, -float(far)) for rank, (far, other) in nearest]
     return found
@@ -33,7 +34,8 @@ def ranking(rows: list[tuple], every: int, count: int) -> list[tuple]:
 
 def test_recall_and_scores_on_the_test_tables(spark, full_tables):
     rows = corpus.stored(full_tables, "embeddings", "vec_id", "embedding")
-    exact = {(query, other): (rank, score) for query, rank, other, score in ranking(rows, 50, len(rows))}
+    everything = ranking(rows, 50, len(rows))
+    exact = {(query, other): (rank, score) for query, rank, other, score in everything}
     found = queries.nearest_embeddings(spark, full_tables).collect()
     assert sorted(row[:2] for row in found) == sorted(row[:2] for row in ranking(rows, 50, 5))
     ranks, scores = zip(*(exact[row.query_id, row.vec_id] for row in found))
@@ -56,7 +58,8 @@ def test_probing_everything_is_exact_among_copies_and_odd_rows(spark, monkeypatc
     monkeypatch.setattr(neighbours, "QUERIES_PER_BLOCK", 10)
     points = clustered(600).tolist()
     rows = [(n, points[n if n % 3 else 0]) for n in range(600)]
-    odd = [None, [], [0.0] * 12, [1.0] * 5, *([1.0] * 11 + [bad] for bad in (None, math.nan, math.inf))]
+    odd = [None, [], [0.0] * 12, [1.0] * 5]
+    odd += [[1.0] * 11 + [bad] for bad in (None, math.nan, math.inf)]
     extreme = [(n, [x * 2.0**power for x in points[n]]) for n, power in ((7, 900), (14, -900))]
     given = [row for row in rows if row[0] not in (7, 14)] + extreme + rows[20:90] * 7
     given += [(700 + 7 * n, vector) for n, vector in enumerate(odd)] + [(None, points[1])]

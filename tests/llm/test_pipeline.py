@@ -36,8 +36,8 @@ def assert_stages_agree(results: dict) -> None:
     assert {doc_id: text.split() for doc_id, text in cut} == left
     assert set(mixed) <= set(cut)
     assert all(len(text) == size for text, size in rows_of(results["mixing"], "text", "n_chars"))
-    first_pieces = [doc_id for doc_id, at in rows_of(results["packing"], "doc_id", "piece") if at == 0]
-    assert first_pieces == [doc_id for doc_id, _ in mixed]
+    pieces = rows_of(results["packing"], "doc_id", "piece")
+    assert [doc_id for doc_id, piece in pieces if piece == 0] == [doc_id for doc_id, _ in mixed]
 
 
 def test_every_stage_takes_effect_on_the_test_tables(spark, full_tables):
@@ -48,8 +48,8 @@ def test_every_stage_takes_effect_on_the_test_tables(spark, full_tables):
     assert sum(cut["n_chars"].to_pylist()) < sum(single["n_chars"].to_pylist())
     english = [docs["lang"].to_pylist().count("en") / len(docs) for docs in (cut, mixed)]
     assert english[1] < english[0] - 0.1
-    places = ["sequence_id", "offset"]
-    assert_same_rows(corpus_pipeline.run(spark, full_tables).drop(*places), packed.drop_columns(places))
+    whole, places = corpus_pipeline.run(spark, full_tables), ["sequence_id", "offset"]
+    assert_same_rows(whole.drop(*places), packed.drop_columns(places))
 
 
 def odd_documents(data_dir: str) -> list[tuple]:
@@ -68,7 +68,9 @@ def test_odd_rows_pass_through_all_stages(spark, full_tables):
     corpus.assert_clashes_survive(results["mixing"])
 
 
-@pytest.mark.parametrize("name, blanks_left", [("near_dedup", 2), ("substring_dedup", 2), ("mixing", 0), ("packing", 2)])
+@pytest.mark.parametrize(
+    "name, blanks_left", [("near_dedup", 2), ("substring_dedup", 2), ("mixing", 0), ("packing", 2)]
+)
 def test_later_stages_take_what_the_first_would_drop(spark, full_tables, name, blanks_left):
     docs = table(spark, [(1, None), (2, ""), (None, None), (3, "some words", "en", "web", 10)])
     result = dict(corpus_pipeline.STAGES)[name](spark, docs, full_tables)

@@ -46,8 +46,8 @@ def test_scores_equal_a_vote_among_all_examples(spark, model):
     expected = []
     for vector in np.sqrt(term_counts(pa.array(texts))) @ model.projection:
         cosines = [vector @ example / np.linalg.norm(vector) for example in model.vectors]
-        nearest = sorted(zip(cosines, model.labels))[-7:]
-        expected.append(sum(near * label for near, label in nearest) / sum(near for near, _ in nearest))
+        weights, labels = zip(*sorted(zip(cosines, model.labels))[-7:])
+        expected.append(np.average(labels, weights=weights))
     scores = dict(rows_of(score_quality(table(spark, enumerate(texts)), model), "doc_id", "score"))
     assert [scores[n] for n in range(300)] == pytest.approx(expected, abs=1e-8)
     assert any(0.1 < score < 0.9 for score in expected)

@@ -1,6 +1,5 @@
 """Repeated passages of words and repeated strings of bytes, against a reading of every window."""
 
-import hashlib
 import random
 from itertools import compress
 from os.path import commonprefix
@@ -33,7 +32,8 @@ def odd_documents() -> list[tuple]:
         *[(24, "For " * 5_000 + own[:99] + " to be" * 300), (25, "For " * 60), (26, "né " * 130)],
         *[(30, long), (31, edited(long, 0, 300))],
         *[(40, prose(40, 99)), (40, prose(40, 99)), (41, prose(41, 99)), (41, prose(41, 120))],
-        *[(None, fifty), (None, prose(50, 99)), (0, prose(50, 99)), (None, None), (-7, prose(11, 70))],
+        *[(None, fifty), (None, prose(50, 99)), (0, prose(50, 99)), (None, None)],
+        (-7, prose(11, 70)),
     ]
 
 
@@ -56,7 +56,8 @@ def assert_passages_cut(spark, docs: list[tuple], window: int) -> None:
     expected = [(row[0], len(flags[row]), spans_of(flags[row])) for row in docs]
     assert_same_rows(cut.select(["doc_id", "n_words", "removed"]), expected)
     left = [(text or "").encode().split() for text in cut["text"].to_pylist()]
-    assert sorted(left) == sorted(spared((row[1] or "").encode().split(), flags[row]) for row in docs)
+    unrepeated = [spared((row[1] or "").encode().split(), flags[row]) for row in docs]
+    assert sorted(left) == sorted(unrepeated)
     corpus.assert_clashes_survive(cut)
 
 
@@ -104,26 +105,6 @@ def test_no_documents_give_no_rows(spark, remove):
     assert remove(table(spark, [])).collect() == []
 
 
-def test_passages_of_the_test_tables(spark, full_tables):
-    docs = corpus.stored(full_tables, "documents", "doc_id", "text")
-    expected = [
-        (doc_id, len(flags), sum(flags), hashlib.sha256(left).hexdigest())
-        for (doc_id, text), flags in corpus.repeated_words(docs, 50).items()
-        for left in [b" ".join(spared(text.encode().split(), flags))]
-    ]
-    assert_same_rows(queries.repeated_passages(spark, full_tables), expected)
-
-
-def test_byte_spans_of_the_test_tables(spark, full_tables):
-    docs = corpus.stored(full_tables, "documents", "doc_id", "text")
-    expected = [
-        (doc_id, len(flags), sum(flags), len(spans_of(flags)), hashlib.sha256(left).hexdigest())
-        for (doc_id, text), flags in corpus.repeated_bytes(docs, 400).items()
-        for left in [bytes(spared(text.encode(), flags))]
-    ]
-    assert_same_rows(queries.repeated_byte_spans(spark, full_tables), expected)
-
-
 @pytest.mark.parametrize("query", [queries.repeated_passages, queries.repeated_byte_spans])
 def test_texts_are_shuffled_once(spark, full_tables, settings, query):
     settings("spark.sql.adaptive.enabled", False)
