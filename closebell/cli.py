@@ -45,6 +45,7 @@ def build_parser() -> ArgumentParser:
     option = add(commands.ingest, _locations, _feeds)
     option("--force-refresh", action="store_true", help="apply the lookups of any weekday")
     option("--refresh-weekday", type=int, default=REFRESH_WEEKDAY, help="0 is Monday")
+    option("--into-database", action="store_true", help="the buffer is the configured database")
 
     add(commands.ingest_tolerantly, _locations, _feeds)
     add(commands.refresh_metadata, _locations, _feeds)

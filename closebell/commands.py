@@ -46,9 +46,9 @@ def init(options: Namespace) -> None:
 def ingest(options: Namespace) -> None:
     """Load the faultless runs of the landed feeds into the buffer."""
     site, feeds = _site(options), (_feed(options, name) for name in FEED_TABLES)
-    report = loads.load_feeds(
-        *feeds, site.buffer, site.warehouse, options.force_refresh, options.refresh_weekday
-    )
+    load = loads.load_feeds_into_database if options.into_database else loads.load_feeds
+    buffer = Database.configured(site.spark) if options.into_database else site.buffer
+    report = load(*feeds, buffer, site.warehouse, options.force_refresh, options.refresh_weekday)
     report.orderBy("run_at", ascending=False).show()
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,6 +33,11 @@ def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*casts).toDF(*schema.names)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table, which the optimizer knows to be empty."""
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+
+
 def is_finite(value: str) -> str:
     """False for NaN, which Spark orders above infinity, and for both infinities."""
     return f"abs({value}) < double('inf')"

@@ -82,7 +82,7 @@ def ingest_stock_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load names and Friday lookups of the faultless runs; return the buffer's stocks."""
     market = Market(spark, data_dir)
     stocks = market.create_buffer().stocks
-    _runs(market).store_stocks(stocks, market.read("company_feed"))
+    stocks.overwrite(_runs(market).updated_stocks(stocks.read(), market.read("company_feed")))
     return stocks.read()
 
 

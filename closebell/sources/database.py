@@ -2,13 +2,15 @@
 
 import os
 import re
+from collections.abc import Collection
 from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta
 from urllib.parse import parse_qsl, unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from closebell.functions.sql import day_literal
+from closebell.functions.sql import day_literal, no_rows
 from closebell.sources.workspace import runs_locally
 
 # Spark redacts settings with 'secret' in their name from its logs.
@@ -102,32 +104,54 @@ class Database:
         rows = self.read(spark, table, split_by=column, split_from=day + timedelta(days=1))
         return rows.where(f"{column} > {day_literal(day)}")
 
-    def replace_table(self, rows: DataFrame, table: str) -> None:
-        """Replace a table with stored rows, so that readers see either all old or all new ones.
+    def create(self, spark: SparkSession, table: str, schema: StructType) -> None:
+        """Create a table unless it exists."""
+        empty = no_rows(spark, schema)
+        empty.write.jdbc(self.url, _checked(table), "ignore", self.properties)
 
-        The rows are loaded into a side table, which is then renamed in one transaction. If an
-        executor is lost just after it commits, its task runs again and inserts its rows twice;
-        the count gives that away, and the load is repeated.
-        """
-        spark, incoming, expected = rows.sparkSession, f"{_checked(table)}_incoming", rows.count()
-        writer = rows.write.options(numPartitions=self.connections, batchsize=BATCH_ROWS)
-        for _ in range(LOAD_ATTEMPTS):
-            writer.jdbc(self.url, incoming, "overwrite", self.properties)
-            if self._row(spark, f"count(*) AS a FROM {incoming}")[0] == expected:
-                break
-        else:
-            raise RuntimeError(f"{incoming} did not receive exactly {expected} rows")
-        # This creates the table if it is missing, so that it can always be dropped.
-        rows.limit(0).write.jdbc(self.url, table, "ignore", self.properties)
+    def replace_table(self, rows: DataFrame, table: str) -> None:
+        """Replace a table with stored rows, so that readers see either all old or all new ones."""
+        incoming = self._stage(rows, table)
         is_derby = self.url.startswith("jdbc:derby:")
         rename = "RENAME TABLE {} TO {}" if is_derby else "ALTER TABLE {} RENAME TO {}"
-        self._execute(spark, f"DROP TABLE {table}", rename.format(incoming, table.split(".")[-1]))
+        renamed = rename.format(incoming, table.split(".")[-1])
+        self._execute(rows.sparkSession, f"DROP TABLE {table}", renamed)
+
+    def append(self, rows: DataFrame, table: str, **replacing: Collection[date]) -> None:
+        """Add stored rows, all or none, in place of those whose named column falls on some days."""
+        spark, incoming = rows.sparkSession, self._stage(rows, table)
+        target, source = self.read(spark, table), self.read(spark, incoming)
+        deletions = [
+            f"DELETE FROM {table} WHERE CAST({_quoted(target, column)} AS DATE) = '{day}'"
+            for column, days in replacing.items()
+            for day in days
+        ]
+        into, values = (
+            ", ".join(_quoted(side, name) for name in rows.columns) for side in (target, source)
+        )
+        insertion = f"INSERT INTO {table} ({into}) SELECT {values} FROM {incoming}"
+        self._execute(spark, *deletions, insertion, f"DROP TABLE {incoming}")
 
     def delete_through(self, spark: SparkSession, table: str, column: str, last: datetime) -> None:
         """Delete the rows whose timestamp ``column`` is at or before ``last``."""
         stamp = _quoted(self.read(spark, table), column)
         self._execute(spark, f"DELETE FROM {table} WHERE {stamp} <= '{last.isoformat(' ')}'")
 
+    def _stage(self, rows: DataFrame, table: str) -> str:
+        """Load rows into a side table, from which one transaction can take them; return its name.
+
+        If an executor is lost just after it commits, its task runs again and inserts its rows
+        twice. The count gives that away, and the load is repeated.
+        """
+        spark, incoming, expected = rows.sparkSession, f"{_checked(table)}_incoming", rows.count()
+        writer = rows.write.options(numPartitions=self.connections, batchsize=BATCH_ROWS)
+        for _ in range(LOAD_ATTEMPTS):
+            writer.jdbc(self.url, incoming, "overwrite", self.properties)
+            if self._row(spark, f"count(*) AS a FROM {incoming}")[0] == expected:
+                self.create(spark, table, rows.schema)
+                return incoming
+        raise RuntimeError(f"{incoming} did not receive exactly {expected} rows")
+
     def _load(self, spark: SparkSession, source: str, **options) -> DataFrame:
         reader = spark.read.options(preferTimestampNTZ=True, fetchsize=BATCH_ROWS, **options)
         return reader.jdbc(self.url, source, properties=self.properties)

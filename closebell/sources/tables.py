@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from closebell.functions.sql import day_literal, day_range, one_of
+from closebell.functions.sql import day_literal, day_range, no_rows, one_of
 from closebell.session import concurrently
 from closebell.sources import files
 from closebell.sources.versions import Versions
@@ -259,7 +259,4 @@ class Table:
         ]
         if folders:
             scans.append(reader.parquet(*folders))
-        if scans:
-            return reduce(DataFrame.unionByName, scans)
-        nothing = self.spark.range(0).select(F.lit(None).cast(schema).alias("row"))
-        return nothing.select("row.*").limit(0)
+        return reduce(DataFrame.unionByName, scans) if scans else no_rows(self.spark, schema)

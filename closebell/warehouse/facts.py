@@ -157,23 +157,11 @@ class FactTable(Table):
         return max([*stored, self.notes().get("highest_id", 0)])
 
     def load_days(self, days: Collection[date], records: DataFrame, ids_above: int = 0) -> None:
-        """Replace ``days`` with validated feed records, stamped with the time of their run.
-
-        New ids rise in feed order. Like those of a database sequence they have gaps, which
-        lets every task number its share of the sorted records on its own. The order is total,
-        so a task that runs again hands out the same ids.
-        """
-        if not days:
-            return
-        highest = max(self.highest_id(), ids_above)
-        numbered = records.orderBy("run_at", "page_id", "record_no").withColumns(
-            {
-                self.kind.id: F.monotonically_increasing_id() + (highest + 1),
-                "extracted_at": F.col("run_at"),
-            }
-        )
-        facts = numbered.selectExpr(*self.kind.schema.names)
-        self.replace_days(days, facts, in_order=True, highest_id=highest)
+        """Replace ``days`` with validated feed records, under ids that were never used."""
+        if days:
+            highest = max(self.highest_id(), ids_above)
+            facts = numbered_facts(records, self.kind, highest)
+            self.replace_days(days, facts, in_order=True, highest_id=highest)
 
     def merge(self, batch: Batch, also_remove: str = "false") -> None:
         """Add rows in place of the stored ones with their ids, on whichever day those lie.
@@ -233,6 +221,19 @@ class FactTable(Table):
         return {"extents": extents}
 
 
+def numbered_facts(records: DataFrame, kind: FactKind, ids_above: int) -> DataFrame:
+    """Validated feed records as fact rows, stamped with the time of their run.
+
+    New ids rise in feed order. Like those of a database sequence they have gaps, which lets every
+    task number its share of the sorted records on its own. The order is total, so a task that
+    runs again hands out the same ids.
+    """
+    numbered = records.orderBy("run_at", "page_id", "record_no").withColumns(
+        {kind.id: F.monotonically_increasing_id() + ids_above + 1, "extracted_at": F.col("run_at")}
+    )
+    return numbered.selectExpr(*kind.schema.names)
+
+
 def stamped_since(rows: DataFrame, watermark: datetime | None) -> DataFrame:
     """The fact rows stamped at or after the watermark; without one, all rows."""
     return rows.where(f"extracted_at >= {time_literal(watermark)}") if watermark else rows

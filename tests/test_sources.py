@@ -1,5 +1,6 @@
 """Landed JSON files and relational databases. All URLs and passwords are made up for the tests."""
 
+import json
 import uuid
 from datetime import date, datetime
 from decimal import Decimal
@@ -11,12 +12,14 @@ from pyspark.sql import DataFrameWriter
 from closebell import schemas
 from closebell.feeds.pages import TRADE_FEED, checked_entries
 from closebell.feeds.runs import run_report
+from closebell.plans.ingest import load_feeds_into_database
 from closebell.plans.sync import sync_from_database
 from closebell.queries import warehouse_sql
 from closebell.queries.market import Market
 from closebell.queries.warehouse import SYNC_TIME
 from closebell.sources.database import URL_SETTING, URL_VARIABLE, Database
 from closebell.sources.landing import LandingFolder
+from tests.odd_market import price_record
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -172,3 +175,15 @@ def test_a_database_can_be_the_buffer(spark, database, tmp_path):
     assert_matches_sql(warehouse.prices.read(), warehouse_sql.SYNC_STOCK_PRICES, data_dir)
     assert_matches_sql(warehouse.stocks.read(), warehouse_sql.SYNC_STOCK_DIMENSION, data_dir)
     assert database.read(spark, "fact_stock_prices").count() == 0
+
+
+def test_a_load_into_a_database_replaces_only_its_own_day(spark, database, empty_tables):
+    market = Market(spark, empty_tables)
+    others = [market.read(name) for name in ("sector_feed", "company_feed")]
+    for day, price in ((1, 5.0), (2, 6.0), (2, 7.0)):
+        page = json.dumps({"reqTradeSummery": [price_record(price=price)]})
+        trades = frame(spark, [(1, datetime(2026, 6, day, 15), 200, page)], schemas.PAGES)
+        load_feeds_into_database(trades, *others, database, market.site.warehouse)
+    prices = database.read(spark, "fact_stock_prices").select("fact_id", "price")
+    assert rows_of(prices) == [(1, 5.0), (3, 7.0)]
+    assert rows_of(database.read(spark, "dim_stocks").select("symbol")) == [("BANK",)]
