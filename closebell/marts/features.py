@@ -52,7 +52,7 @@ def stock_features(prices: DataFrame, stocks: DataFrame, indices: DataFrame) ->
     Windows count these joined rows, so a stock that is polled all day has a very long series.
     """
     joined = with_index(with_stock(prices, stocks), indices)
-    rolled = JOINED_SERIES.with_window(joined, rolling_columns, before=LOOKBACK_ROWS)
+    rolled = JOINED_SERIES.with_window(joined, rolling_columns, LOOKBACK_ROWS, unjoined=prices)
     return with_ratios(rolled).selectExpr(*METRIC_COLUMNS)
 
 

@@ -1,4 +1,4 @@
-"""A repeatable sample, for choosing boundaries. No result is ever computed from one alone."""
+"""A repeatable sample, for choosing boundaries or the examples of a classifier."""
 
 from collections.abc import Sequence
 

@@ -7,7 +7,7 @@ once the window is computed. The result is exactly that of the plain window.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -43,9 +43,16 @@ class Series:
         columns: Callable[[WindowSpec], dict[str, Column]],
         before: int = 0,
         after: int = 0,
+        unjoined: DataFrame | None = None,
     ) -> DataFrame:
-        """Add window ``columns`` that look at most ``before`` rows back and ``after`` ahead."""
-        pieces = self.split(rows, before, after)
+        """Add window ``columns`` that look at most ``before`` rows back and ``after`` ahead.
+
+        Where the rows come from left joins, the cuts can be found in the ``unjoined`` ones, which
+        must be in a total order by the leading ``order`` columns that they have.
+        """
+        source = rows if unjoined is None else unjoined
+        coarser = replace(self, order=tuple(name for name in self.order if name in source.columns))
+        pieces = coarser.split(rows, before, after, source)
         if pieces is None:
             return rows.withColumns(columns(self.window()))
         computed = pieces.withColumns(columns(self.window(PIECE)))
@@ -55,12 +62,14 @@ class Series:
         """The window over whole series, or over their parts with equal ``within`` columns."""
         return Window.partitionBy(self.key, *within).orderBy(*self.order)
 
-    def split(self, rows: DataFrame, before: int = 0, after: int = 0) -> DataFrame | None:
+    def split(
+        self, rows: DataFrame, before: int = 0, after: int = 0, source: DataFrame | None = None
+    ) -> DataFrame | None:
         """The rows distributed by key and ``PIECE``; None if no series is long enough to cut.
 
         A row appears in its own piece, ``_home``, and in a neighbouring one that needs it.
         """
-        listed = self._choose_cuts(rows, before, after)
+        listed = self._choose_cuts(rows if source is None else source, before, after)
         if listed is None:
             return None
         at, home, cuts = F.col("_at"), F.col("_home"), listed.scalar()
