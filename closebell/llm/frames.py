@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebell.operators.ranking import top_rows
+from closebell.operators.sampling import hash_sample
 from closebell.sources.workspace import materialize
 
 MOST_BROADCAST_ROWS = 2_000_000
@@ -60,6 +61,15 @@ def broadcast_if_few(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= MOST_BROADCAST_ROWS else stored
 
 
+def hash_pick(rows: DataFrame, key: str, most: int) -> DataFrame:
+    """At most ``most`` rows, the same ones in every run: those whose ``key`` hashes lowest.
+
+    The rows are thinned out first, or every task would send that many to the one that picks.
+    """
+    thinned = hash_sample(rows, [key], (2 * most + 100) / max(rows.count(), 1))
+    return thinned.orderBy(F.xxhash64(key), *rows.columns).limit(most)
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, most: int, per_label: bool = False
 ) -> DataFrame:
@@ -75,7 +85,7 @@ def labelled_sample(
         groups = ["label", f"pmod(xxhash64(doc_id), {strata})"]
         picked = top_rows(known, groups, ["xxhash64(doc_id)"], most // strata, "place")
     else:
-        picked = known.orderBy(F.xxhash64("doc_id"), "label").limit(most)
+        picked = hash_pick(known, "doc_id", most)
     picked = broadcast_if_few(materialize(picked.select("doc_id", "label").distinct()))
     texts = docs.select("doc_id", "text").dropna().join(picked, "doc_id")
     return materialize(texts.groupBy("doc_id", "label").agg(F.min("text").alias("text")))

@@ -29,12 +29,14 @@ from closebell.llm.batches import (
     numbers,
     row_lists,
 )
+from closebell.llm.frames import hash_pick
 from closebell.llm.router import Router, fit_router
 from closebell.sources.workspace import materialize
 
 SAMPLE_ROWS_PER_PARTITION = 32
-VECTORS_PER_BLOCK = 512
-QUERIES_PER_BLOCK = 512
+SMALLEST_BLOCK = 512
+LARGEST_BLOCK = 8_192
+QUERIES_PER_PRODUCT = 256
 PRODUCT_ERROR = 1e-12
 MATCH = "query_id long, vec_id long, score double, partition int"
 
@@ -69,8 +71,7 @@ def build_index(
     lengths = _usable(vectors).groupBy(F.size("embedding").alias("length")).count()
     length, rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
     usable = _usable(vectors, length)
-    picked = usable.orderBy(F.xxhash64("vec_id"), "embedding").limit(sample_rows + trial_queries)
-    drawn = picked.toArrow()
+    drawn = hash_pick(usable, "vec_id", sample_rows + trial_queries).toArrow()
     trials = drawn[: min(trial_queries, len(drawn) // 3)]
     sample = np.unique(_directions(drawn[len(trials) :]), axis=0) if rows else np.zeros((0, length))
     partitions = min(math.sqrt(rows), len(sample) / SAMPLE_ROWS_PER_PARTITION)
@@ -96,8 +97,8 @@ def search(index: PartitionIndex, queries: DataFrame, neighbours: int = 5) -> Da
     usable = _usable(queries, len(index.router.weights))
     routed = materialize(usable.withColumn("partitions", visited))
     visits = routed.selectExpr("vec_id", "embedding", "explode(partitions) AS partition")
-    down = summarize(index.vectors, ["partition"], down=f"ceil(count(*) / {VECTORS_PER_BLOCK})")
-    across = summarize(visits, ["partition"], across=f"ceil(count(*) / {QUERIES_PER_BLOCK})")
+    down = summarize(index.vectors, ["partition"], down=_blocks())
+    across = summarize(visits, ["partition"], across=_blocks())
     # The broadcast table has one row for each of the router's partitions.
     grids = F.broadcast(down.join(across, "partition"))
     stored = with_sql(
@@ -118,6 +119,12 @@ def search(index: PartitionIndex, queries: DataFrame, neighbours: int = 5) -> Da
     return _best(found.drop("partition"), neighbours).select("query_id", "rank", "vec_id", "score")
 
 
+def _blocks() -> str:
+    """Each block meets all of the other side, so a larger partition gets larger blocks."""
+    size = f"least(greatest(8 * sqrt(count(*)), {SMALLEST_BLOCK}), {LARGEST_BLOCK})"
+    return f"ceil(count(*) / {size})"
+
+
 def _usable(vectors: DataFrame, length: int | None = None) -> DataFrame:
     sound = f"forall(embedding, x -> {is_finite('x')}) AND exists(embedding, x -> x != 0)"
     rows = vectors.selectExpr("CAST(vec_id AS BIGINT) AS vec_id", "embedding").dropna().where(sound)
@@ -178,9 +185,7 @@ def _nearest(
     """
     (ids, partitions), vectors = numbers(stored, "vec_id", "partition"), _directions(stored)
     depth = min(count + 1 + len(ids) - len(np.unique(ids)), len(ids))
-    products = queries @ vectors.T
-    least = np.partition(products, -depth, axis=1)[:, [-depth]] - PRODUCT_ERROR
-    for query_id, query, contends in zip(query_ids, queries, products >= least):
+    for query_id, query, contends in zip(query_ids, queries, _contenders(queries, vectors, depth)):
         rows = np.flatnonzero(contends & (ids != query_id))
         scores = np.clip((vectors[rows] * query).sum(axis=1), -1, 1)
         order = np.lexsort([ids[rows], -scores])
@@ -188,6 +193,12 @@ def _nearest(
         yield np.full(len(best), query_id), ids[rows[best]], scores[best], partitions[rows[best]]
 
 
+def _contenders(queries: np.ndarray, vectors: np.ndarray, depth: int) -> Iterator[np.ndarray]:
+    for first in range(0, len(queries), QUERIES_PER_PRODUCT):
+        products = queries[first : first + QUERIES_PER_PRODUCT] @ vectors.T
+        yield from products >= np.partition(products, -depth, axis=1)[:, [-depth]] - PRODUCT_ERROR
+
+
 def _stacked(matches: Iterator[tuple[np.ndarray, ...]]) -> Columns:
     names = ("query_id", "vec_id", "score", "partition")
     return dict(zip(names, map(np.concatenate, zip(*matches))))

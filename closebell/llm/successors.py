@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebell.llm.frames import restored, shielded
+from closebell.llm.frames import hash_pick, restored, shielded
 
 RANGES_PER_PARTITION = 16
 MOST_RANGES = 200_000
@@ -39,7 +39,7 @@ def _range_openers(rows: DataFrame) -> list[int]:
     """The least id and at most ``MOST_RANGES`` others, ascending."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ids, count = rows.select("doc_id").dropna(), min(RANGES_PER_PARTITION * partitions, MOST_RANGES)
-    picked = ids.orderBy(F.xxhash64("doc_id")).take(count)
+    picked = hash_pick(ids, "doc_id", count).collect()
     return sorted({row[0] for row in (*picked, *ids.orderBy("doc_id").take(1))})
 
 

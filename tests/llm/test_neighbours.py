@@ -54,8 +54,8 @@ def test_clustered_vectors_need_few_probes_for_their_recall(spark):
 
 
 def test_probing_everything_is_exact_among_copies_and_odd_rows(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "VECTORS_PER_BLOCK", 20)
-    monkeypatch.setattr(neighbours, "QUERIES_PER_BLOCK", 10)
+    monkeypatch.setattr(neighbours, "LARGEST_BLOCK", 10)
+    monkeypatch.setattr(neighbours, "QUERIES_PER_PRODUCT", 3)
     points = clustered(600).tolist()
     rows = [(n, points[n if n % 3 else 0]) for n in range(600)]
     odd = [None, [], [0.0] * 12, [1.0] * 5]
