@@ -24,7 +24,7 @@ from closebell.sources.workspace import materialize, stored_result
 MOST_SOURCES = 255
 STEP_SIZES = (1, 2, 4, 16)
 MOST_STEPS = 60
-STEPS_PER_TABLE = 8
+STEPS_PER_TABLE = 4
 LEAST_PROGRESS = 0.01
 
 Weights = Mapping[str | None, float]
@@ -56,8 +56,9 @@ def mixing_rates(
 
     Targets are weights by name, or a function from the present tokens by name to such weights.
     They share out ``budget`` times the corpus's tokens. What has no weight gets no tokens, and a
-    weight for what has no tokens is ignored. Null sources, and any beyond the ``MOST_SOURCES``
-    most frequent, are one source named ``None``. Without source targets the sources are free.
+    weight for what has no tokens is ignored. The source ``None`` pools null sources and all that
+    the weights do not name; a function is told of the ``MOST_SOURCES`` most frequent by name.
+    Without source targets the sources are free.
 
     The fit ends when the totals' root mean square relative error is below ``tolerance``, or when
     targets that cannot all be met come no nearer. ``copies`` is one of the two integers around
@@ -68,12 +69,13 @@ def mixing_rates(
     a result has their name, and no rows give no rows.
     """
     rows = keyed(docs, "text", "source")
-    sources = [None, *(_frequent_sources(rows) if source_targets is not None else ())]
+    listed = _frequent_sources(rows) if callable(source_targets) else source_targets or ()
+    sources = list(dict.fromkeys([None, *listed]))
 
     def fit() -> DataFrame:
         named = F.lit(sources[1:]).cast("array<string>")
         slot = F.coalesce(F.array_position(named, F.col("source").cast("string")), F.lit(0))
-        placed = rows.withColumn("slot", slot if source_targets is not None else F.lit(0))
+        placed = rows.withColumn("slot", slot if sources[1:] else F.lit(0))
         members = materialize(domain_posteriors(placed, ["id", "tag", "slot"], classifier))
         (present,) = _expected_tokens(members, ["1D"], len(classifier.domains), len(sources))
         wanted = Totals(

@@ -49,10 +49,11 @@ def classifier(spark) -> DomainClassifier:
 
 
 def test_expected_tokens_meet_the_targets_of_domains_and_sources(spark, classifier):
-    domains, sources = {"code": 5, "law": 3, "news": 2, "absent": 9}, {"hot": 1, "warm": 1, None: 1}
+    domains = {"code": 5, "law": 3, "news": 2, "absent": 9}
+    sources = {"hot": 1, "warm": 1, None: 1, "cold": 0}
     docs = table(spark, documents(2_000))
     rated = mixing_rates(docs, classifier, domains, sources, budget=0.5, tolerance=0.001).toArrow()
-    wanted = {"code": 0.25, "law": 0.15, "news": 0.1, "cold": 0} | dict.fromkeys(sources, 1 / 6)
+    wanted = dict.fromkeys(sources, 1 / 6) | {"code": 0.25, "law": 0.15, "news": 0.1, "cold": 0}
     assert dict(expected_shares(rated)) == pytest.approx(wanted, abs=0.002)
     rows = rated.to_pylist()
     likeliest = [max(row["posteriors"], key=lambda entry: entry[1]) for row in rows]
@@ -64,9 +65,13 @@ def test_expected_tokens_meet_the_targets_of_domains_and_sources(spark, classifi
 
 
 def test_targets_out_of_reach_end_at_the_limit_of_the_rates(spark, classifier, monkeypatch):
+    def others_only(tokens: dict) -> dict:
+        assert set(tokens) == {"hot", None}
+        return {None: 1}
+
     monkeypatch.setattr(mixing, "MOST_SOURCES", 1)
     docs = table(spark, documents(300))
-    rated = mixing_rates(docs, classifier, tempered(1), {None: 1}, most_rate=1.5).toArrow()
+    rated = mixing_rates(docs, classifier, tempered(1), others_only, most_rate=1.5).toArrow()
     assert {rate for source, rate in rows_of(rated, "source", "rate") if source != "hot"} == {1.5}
     assert expected_shares(rated)["hot"] < 0.15
 
