@@ -30,6 +30,8 @@ from closebell.sources.workspace import materialize, stored_result
 
 KEY = ["id", "tag"]
 RUNS_PER_PART = 1_000
+PARTS_PER_TASK = 8
+ROUTES_PER_PART = 4
 PLACE = "id long, tag long, start int, windows int"
 WITNESS = np.dtype([("digest", "V16"), ("id", "i8"), ("tag", "i8"), ("start", "i4")])
 
@@ -117,7 +119,9 @@ def _list_runs(texts: DataFrame, matcher: Matcher) -> DataFrame:
         size=f"sum(ceil(windows / {matcher.window}))",
         shared="min(id) < max(id)" if matcher.keeps_first else "count(*) > 1",
     )
-    parts = f"int(ceil(least(size / {RUNS_PER_PART}, sqrt(size)))) AS parts"
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part_size = min(RUNS_PER_PART, max(runs.count() // (PARTS_PER_TASK * tasks), 100))
+    parts = f"int(ceil(least(size / {part_size}, sqrt(size)))) AS parts"
     shared = buckets.where("shared").selectExpr("minimizer", parts)
     travelling = join_summary(unknown, shared, "minimizer")
     return summarize(
@@ -159,7 +163,7 @@ def _judge_parts(matcher: Matcher, strings: pa.RecordBatch) -> Columns:
 
 
 def _witnesses(matcher: Matcher, strings: pa.RecordBatch, kinds: np.ndarray) -> pa.Table:
-    """What other parts must learn of each window, packed by the part that its digest picks."""
+    """What other parts must learn of each window, packed by the route that its digest picks."""
     ids, tags, start, windows, minimizer, parts = numbers(
         strings, "id", "tag", "start", "windows", "minimizer", "parts"
     )
@@ -172,7 +176,8 @@ def _witnesses(matcher: Matcher, strings: pa.RecordBatch, kinds: np.ndarray) ->
     rows, offsets = rows[chosen], offsets[chosen]
     digests = b"".join(map(xxhash.xxh3_128_digest, matcher.cut(strings["packed"], rows, offsets)))
     columns = [np.frombuffer(digests, "V16"), ids[rows], tags[rows], start[rows] + offsets]
-    routes = minimizer[rows] + np.frombuffer(digests, np.int64)[::2] % parts[rows]
+    picks = np.frombuffer(digests, np.int64)[::2] % (ROUTES_PER_PART * parts[rows])
+    routes = minimizer[rows] + picks
     order = np.argsort(routes)
     firsts, sizes = stretches(routes[order])
     packed = binaries(np.rec.fromarrays(columns, WITNESS)[order], bounds_of(sizes))
