@@ -20,7 +20,8 @@ from closebell.llm.words import split_words
 SAMPLES = 256
 SKETCH_BITS = 1024
 BAND_MISS_CHANCE = 1e-7
-MARGIN_DEVIATIONS = 6.5
+MARGIN_DEVIATIONS = 5.5
+MARGIN_SAMPLES = 6
 
 
 def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -80,5 +81,9 @@ def estimated_similarity(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def least_plausible_estimate(threshold: float) -> float:
-    """The estimate below which a pair all but certainly falls short of the threshold."""
-    return threshold - MARGIN_DEVIATIONS * math.sqrt(threshold * (1 - threshold) / SAMPLES)
+    """The estimate below which a pair all but certainly falls short of the threshold.
+
+    The number of differing samples is binomial. A few more of them allow for its long tail.
+    """
+    deviation = math.sqrt(SAMPLES * threshold * (1 - threshold))
+    return threshold - (MARGIN_DEVIATIONS * deviation + MARGIN_SAMPLES) / SAMPLES
