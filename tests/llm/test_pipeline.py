@@ -5,7 +5,9 @@ from closebell.llm import stages
 from closebell.sources.workspace import materialize
 from tests.llm import corpus
 from tests.llm.corpus import table
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, side_by_side
+
+BLANKS_LEFT = {"near_dedup": {1, 2}, "substring_dedup": {1, 2}, "mixing": set(), "packing": {1, 2}}
 
 
 def apply_stages(spark, docs, data_dir: str) -> dict:
@@ -40,42 +42,59 @@ def assert_stages_agree(results: dict) -> None:
     assert [doc_id for doc_id, piece in pieces if piece == 0] == [doc_id for doc_id, _ in mixed]
 
 
-def test_every_stage_takes_effect_on_the_test_tables(spark, full_tables):
-    results = apply_stages(spark, stages.read_table(spark, full_tables, "documents"), full_tables)
+def odd_documents(data_dir: str) -> list[tuple]:
+    docs = corpus.stored(data_dir, "documents", "doc_id", "text", "lang", "source", "n_chars")[:80]
+    long = "\n".join(corpus.edited(text, seed, 1) for seed in range(8) for _, text, *_ in docs)
+    odd = [(901, None, "en"), (902, ""), (903, "12 + 34"), (None, docs[1][1]), (904, long)]
+    return [*docs, docs[0], *odd]
+
+
+@pytest.fixture(scope="module")
+def runs(spark, full_tables):
+    inputs = {
+        "test tables": stages.read_table(spark, full_tables, "documents"),
+        "odd rows": corpus.with_clashes(table(spark, odd_documents(full_tables))),
+        "no rows": table(spark, []),
+    }
+    blanks = table(spark, [(1, None), (2, ""), (None, None), (3, "some words", "en", "web", 10)])
+
+    def run(name: str):
+        if name in inputs:
+            return apply_stages(spark, inputs[name], full_tables)
+        if name in BLANKS_LEFT:
+            return dict(corpus_pipeline.STAGES)[name](spark, blanks, full_tables).toArrow()
+        return corpus_pipeline.run(spark, full_tables).toArrow()
+
+    return side_by_side(run, [*inputs, "in one call", *BLANKS_LEFT])
+
+
+def test_every_stage_takes_effect_on_the_test_tables(runs):
+    results = runs["test tables"].result()
     assert_stages_agree(results)
-    given, clear, single, cut, mixed, packed = results.values()
+    given, clear, single, cut, mixed, _ = results.values()
     assert 0.99 * len(given) <= len(clear) and len(single) < len(clear)
     assert sum(cut["n_chars"].to_pylist()) < sum(single["n_chars"].to_pylist())
     english = [docs["lang"].to_pylist().count("en") / len(docs) for docs in (cut, mixed)]
     assert english[1] < english[0] - 0.1
-    whole, places = corpus_pipeline.run(spark, full_tables), ["sequence_id", "offset"]
-    assert_same_rows(whole.drop(*places), packed.drop_columns(places))
 
 
-def odd_documents(data_dir: str) -> list[tuple]:
-    docs = corpus.stored(data_dir, "documents", "doc_id", "text", "lang", "source", "n_chars")[:80]
-    long = "\n".join(corpus.edited(text, seed, 1) for seed in range(8) for _, text, *_ in docs)
-    odd = [(901, None, "en"), (902, ""), (903, "12 + 34"), (None, docs[1][1]), (904, long)]
-    return [*docs, docs[0], *odd]
+def test_one_call_gives_the_pieces_of_the_stages_in_turn(runs):
+    both = runs["in one call"].result(), runs["test tables"].result()["packing"]
+    assert_same_rows(*(pieces.drop_columns(["sequence_id", "offset"]) for pieces in both))
 
 
-def test_odd_rows_pass_through_all_stages(spark, full_tables):
-    docs = corpus.with_clashes(table(spark, odd_documents(full_tables)))
-    results = apply_stages(spark, docs, full_tables)
+def test_odd_rows_pass_through_all_stages(runs):
+    results = runs["odd rows"].result()
     assert_stages_agree(results)
     languages = dict(rows_of(results["language_id"], "doc_id", "lang"))
     assert not {901, 902, 903} & set(languages) and all(languages.values())
     corpus.assert_clashes_survive(results["mixing"])
 
 
-@pytest.mark.parametrize(
-    "name, blanks_left", [("near_dedup", 2), ("substring_dedup", 2), ("mixing", 0), ("packing", 2)]
-)
-def test_later_stages_take_what_the_first_would_drop(spark, full_tables, name, blanks_left):
-    docs = table(spark, [(1, None), (2, ""), (None, None), (3, "some words", "en", "web", 10)])
-    result = dict(corpus_pipeline.STAGES)[name](spark, docs, full_tables)
-    assert result.where("doc_id < 3").count() == blanks_left
+@pytest.mark.parametrize("name", BLANKS_LEFT)
+def test_later_stages_take_what_the_first_would_drop(runs, name):
+    assert {1, 2} & set(runs[name].result()["doc_id"].to_pylist()) == BLANKS_LEFT[name]
 
 
-def test_no_documents_give_no_rows(spark, full_tables):
-    assert not any(map(len, apply_stages(spark, table(spark, []), full_tables).values()))
+def test_no_documents_give_no_rows(runs):
+    assert not any(map(len, runs["no rows"].result().values()))
