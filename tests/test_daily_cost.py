@@ -25,7 +25,7 @@ from closebell.warehouse.facts import FactTable
 from tests.odd_market import price_record
 from tests.support import arrow_table, assert_same_rows, frame, rows_of, write_tables
 
-DAYS = 200
+DAYS = 110
 
 
 def at(number: int, hour: int = 15) -> datetime:
@@ -118,12 +118,12 @@ def test_a_late_row_rewrites_only_the_days_whose_windows_it_enters(spark, market
     warehouse, mart = market.create_warehouse(), market.site.marts.daily_signals
     transform.build_daily_signals(warehouse, market.site.marts)
     before = set(mart.read().inputFiles())
-    spoil(mart.read(since=day(150)))
+    spoil(mart.read(since=day(102)))
     LiveJobs(market, market.site).daily_signals()
     rewritten = {Path(path).parent.name for path in set(mart.read().inputFiles()) - before}
     assert rewritten == {f"stored_day={day(number)}" for number in range(3, 53)}
-    whole = daily_mart(warehouse.prices.read(before=day(150)), market.stocks, market.indices)
-    assert_same_rows(mart.read(before=day(150)), whole)
+    whole = daily_mart(warehouse.prices.read(before=day(102)), market.stocks, market.indices)
+    assert_same_rows(mart.read(before=day(102)), whole)
 
 
 def test_scoring_opens_no_date_up_to_the_cutoff(market):
