@@ -170,8 +170,9 @@ def _search_tiles(count: int, batch: pa.RecordBatch) -> Columns:
     for start, size in zip(*stretches(*numbers(batch, "partition", "row", "column"))):
         tile = batch.slice(start, size)
         ids, is_query = numbers(tile, "vec_id", "is_query")
-        asking = _directions(tile.filter(is_query))
-        found.extend(_nearest(ids[is_query], asking, tile.filter(~is_query), count))
+        if is_query.any() and not is_query.all():
+            asking = _directions(tile.filter(is_query))
+            found.extend(_nearest(ids[is_query], asking, tile.filter(~is_query), count))
     return _stacked(found)
 
 
@@ -200,5 +201,5 @@ def _contenders(queries: np.ndarray, vectors: np.ndarray, depth: int) -> Iterato
 
 
 def _stacked(matches: Iterator[tuple[np.ndarray, ...]]) -> Columns:
-    names = ("query_id", "vec_id", "score", "partition")
-    return dict(zip(names, map(np.concatenate, zip(*matches))))
+    none = dict.fromkeys(("query_id", "vec_id", "score", "partition"), ())
+    return none | dict(zip(none, map(np.concatenate, zip(*matches))))
