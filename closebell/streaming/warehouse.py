@@ -81,7 +81,8 @@ def keep_daily_signals(
         recompute(materialize(touched), LOOKBACK_ROWS, batch)
         history.merge(batch)
 
-    sums, noted = _checksums_by_day(buffered_indices), signals.notes().get("index_checksums", {})
+    sums = _checksums_by_day(buffered_indices.unionByName(warehouse.indices.twins_of(index_batch)))
+    noted = signals.notes().get("index_checksums", {})
     if not signals.exists():
         indices = index_batch.laid_over(warehouse.indices.read())
         mart = daily.daily_mart(history.read(), stocks, indices)
