@@ -41,16 +41,16 @@ def map_groups(rows: DataFrame, keys: Sequence[str], step: Step, schema: str) ->
 
 def computed(step: Step, schema: str, **inputs: Column) -> Column:
     """A struct that a step computes for each row from the named ``inputs``."""
-    kind, names = StructType.fromDDL(schema), list(inputs)
+    kind = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(kind)
+    given = F.struct(*(column.alias(name) for name, column in inputs.items()))
 
-    def compute(*columns: pa.Array) -> pa.Array:
-        pieces = slices([pa.record_batch(list(columns), names)])
-        results = [_batch(step(piece), arrow_schema).to_struct_array() for piece in pieces]
-        return pa.chunked_array(results, pa.struct(arrow_schema)).combine_chunks()
+    def compute(structs: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        pieces = slices(map(pa.RecordBatch.from_struct_array, structs))
+        return (result.to_struct_array() for result in _apply(step, pieces, arrow_schema))
 
     # Unless it is marked like this, a filter on the result would run the step a second time.
-    return F.arrow_udf(compute, kind).asNondeterministic()(*inputs.values())
+    return F.arrow_udf(compute, kind).asNondeterministic()(given)
 
 
 def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,14 +99,24 @@ def _map(rows: DataFrame, cut: Callable, step: Step, schema: str) -> DataFrame:
     arrow_schema = to_arrow_schema(kind)
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_batch(step(piece), arrow_schema) for piece in cut(batches))
+        return _apply(step, cut(batches), arrow_schema)
 
     return rows.mapInArrow(compute, kind)
 
 
-def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
-    arrays = [pa.array(columns[field.name], field.type) for field in schema]
-    return pa.record_batch(arrays, schema=schema)
+def _apply(
+    step: Step, pieces: Iterable[pa.RecordBatch], schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """Workers outlive their tasks, so each task hands back the memory that it has freed."""
+
+    def apply_to(piece: pa.RecordBatch) -> pa.RecordBatch:
+        columns = step(piece)
+        arrays = [pa.array(columns[field.name], field.type) for field in schema]
+        return pa.record_batch(arrays, schema=schema)
+
+    yield from map(apply_to, pieces)
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def _whole_groups(
