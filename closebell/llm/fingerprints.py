@@ -9,7 +9,8 @@ the difference was too large for the table, and it is tried again with a larger
 
 A paragraph is a line that is not blank, without the white space around it. Texts are compared as
 sets of paragraphs. Only cells that are not empty are listed, so a text of n paragraphs costs
-about n log n steps at any width.
+about n log n steps at any width. A null text counts as empty. All functions here turn columns
+into a column, so equal rows get equal results, and other rows and columns play no part.
 """
 
 from collections.abc import Callable

@@ -1,7 +1,6 @@
 """Each operator on a whole table of a data folder, as ``query(spark, data_dir)``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from closebell.functions.sql import with_sql
 from closebell.llm import language, neighbours, quality, stages

@@ -1,7 +1,8 @@
 """The steps from raw documents to packed training sequences, with their production settings.
 
 Each takes a session, the documents that the step before it kept, and the data folder. All but the
-last return the columns that they were given.
+last return the columns that they were given, whatever their names. All read texts of any length
+whole, and give no rows for no rows.
 """
 
 import os
@@ -33,8 +34,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts without letters or of ambiguous language, and fill in ``lang`` where it is null.
 
-    The model learns from the documents that state their language. If none does, there is nothing
-    to judge by, and all stay.
+    Null and empty texts go, as does one for which two languages tie. Repeated rows fare alike. The
+    model learns from the documents that state their language; if none does, all stay.
     """
     model = language.fit_language_model(docs)
     if not model.languages:
@@ -45,12 +46,19 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of documents that are linked by 80 % of their five-word shingles, keep the first."""
+    """Of documents that are linked by 80 % of their five-word shingles, keep the least id.
+
+    A repeated row stays once. Texts without words and rows without an id are linked with nothing.
+    """
     return drop_near_duplicates(docs, threshold=0.8, shingle_words=5)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut any 50 words that an earlier document has too, and drop a document that loses all."""
+    """Cut any 50 words that an earlier document has too, and drop a document that loses all.
+
+    ``n_chars`` is counted anew. Null and empty texts, and rows without an id, stay as they are.
+    Rows with the same id take nothing from each other.
+    """
     unsized = shielded(docs, "doc_id", "text", "n_chars").drop("n_chars")
     cut = remove_repeated_passages(unsized, window=50)
     kept = cut.where("size(removed) = 0 OR text != ''")
@@ -77,7 +85,11 @@ def rate_for_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Draw each document as often as ``rate_for_mix`` says: never, once or up to four times."""
+    """Draw each document as often as ``rate_for_mix`` says: never, once or up to four times.
+
+    Copies keep their id. Texts without words go, null sources count as one source, and repeated
+    rows are each drawn alike.
+    """
     rated = rate_for_mix(spark, shielded(docs, "doc_id", "text", "lang", "source"), data_dir)
     return restored(mixing.draw_copies(rated), docs)
 
@@ -87,6 +99,7 @@ def pack_sequences(
 ) -> DataFrame:
     """Where each piece of each document lies in the sequences, with a checksum of its ids.
 
+    Every row gets its own pieces, also a repeated one, and a null or empty text is just the end id.
     The tokenizer's folder defaults to the one that ``TOKENIZER_DIR`` names.
     """
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
