@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from closebell.llm.arrays import stretches
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 ROW_BYTES = 256
 
 Columns = Mapping[str, object]

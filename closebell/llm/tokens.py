@@ -15,7 +15,7 @@ from closebell.llm.batches import Columns, binaries, flat_bytes, map_slices
 from closebell.llm.words import split_words
 
 ID = np.dtype("<u4")
-MOST_REMEMBERED_WORDS = 600_000
+MOST_REMEMBERED_WORDS = 300_000
 WORDS_PER_CALL = 1_000
 PUNCTUATION = ".,;:!?\"#$%&*)]"
 TRIAL = f" One  TRIAL,\ttwo\n3 words{PUNCTUATION} "
