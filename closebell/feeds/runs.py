@@ -9,11 +9,16 @@ from closebell.feeds.pages import REJECTED_RECORD, VALID_RECORD
 from closebell.functions.sql import one_of, summarize, time_literal, with_sql
 
 
-def run_report(trade_entries: DataFrame, sector_entries: DataFrame) -> DataFrame:
+def run_report(
+    trade_entries: DataFrame, sector_entries: DataFrame, asked: DataFrame | None = None
+) -> DataFrame:
     """Each run's counts and its outcome under the all-or-nothing rule.
 
     One bad page or record makes a run 'failed'. Of a date's other runs the last is 'loaded'
     and the earlier ones are 'replaced'.
+
+    Given the ``asked_pages`` of each ``run_at``, the report also has ``missing_pages``, which fail
+    a run too. So does not being listed there, since nothing then says that the run is whole.
     """
     columns = ["feed", "run_at", "page_status", "record_no", "faults"]
     entries = trade_entries.select(*columns).unionByName(sector_entries.select(*columns))
@@ -28,6 +33,13 @@ def run_report(trade_entries: DataFrame, sector_entries: DataFrame) -> DataFrame
         bad_sectors=f"count_if(feed = 'sector' AND {REJECTED_RECORD})",
     )
     failed = "bad_pages + bad_prices + bad_sectors > 0"
+    if asked is not None:
+        runs = with_sql(
+            runs.join(asked, "run_at", "full").fillna(0, runs.columns),
+            pages="greatest(asked_pages, pages)",
+            missing_pages="asked_pages - least(asked_pages, pages)",
+        ).drop("asked_pages")
+        failed += " OR missing_pages IS DISTINCT FROM 0"
     last_success = f"max(IF({failed}, NULL, run_at)) OVER (PARTITION BY date(run_at))"
     outcome = f"""CASE WHEN {failed} THEN 'failed'
         WHEN run_at = {last_success} THEN 'loaded' ELSE 'replaced' END"""

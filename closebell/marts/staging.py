@@ -6,6 +6,8 @@ from closebell.functions.sql import finite, with_sql
 
 # The least price that no longer rounds into decimal(12, 2). NaN and infinity are above it too.
 PRICE_LIMIT = "9999999999.995D"
+IS_USABLE = f"price > 0 AND price < {PRICE_LIMIT}"
+PRICE_KEYS = {"stock_symbol": "symbol", "trade_date": "date(extracted_at)"}
 
 
 def stage_prices(prices: DataFrame) -> DataFrame:
@@ -19,13 +21,43 @@ def stage_prices(prices: DataFrame) -> DataFrame:
 
 def usable_prices(prices: DataFrame) -> DataFrame:
     """The rows that staging keeps, with their ``stock_symbol`` and ``trade_date``."""
-    usable = prices.where(f"price > 0 AND price < {PRICE_LIMIT}")
-    return with_sql(usable, stock_symbol="symbol", trade_date="date(extracted_at)")
+    return with_sql(prices.where(IS_USABLE), **PRICE_KEYS)
 
 
 def staged_columns(usable: DataFrame) -> DataFrame:
     """The staged form of ``usable_prices``. Rounding is costly, so thin the rows out first."""
-    return usable.selectExpr(
+    return usable.selectExpr(*_price_columns(), "extracted_at")
+
+
+def stage_indices(indices: DataFrame) -> DataFrame:
+    """All index snapshots, with null in place of values that are not finite."""
+    return indices.selectExpr(*_index_columns(), "extracted_at")
+
+
+def price_view(prices: DataFrame, name: str = "staged_stock_prices") -> DataFrame:
+    """Register the staged prices as a view for SQL users, and return it."""
+    return _view(stage_prices(prices), name)
+
+
+def index_view(indices: DataFrame, name: str = "staged_sector_indices") -> DataFrame:
+    """Register the staged indices as a view for SQL users, and return it."""
+    return _view(stage_indices(indices), name)
+
+
+def price_statement(prices: str) -> str:
+    """SQL for the staging view of the price snapshots that another statement gives."""
+    keys = ", ".join(f"{value} AS {name}" for name, value in PRICE_KEYS.items())
+    usable = f"SELECT *, {keys} FROM ({prices}) WHERE {IS_USABLE}"
+    return f"SELECT {', '.join(_price_columns())} FROM ({usable})"
+
+
+def index_statement(indices: str) -> str:
+    """SQL for the staging view of the index snapshots that another statement gives."""
+    return f"SELECT {', '.join(_index_columns())} FROM ({indices})"
+
+
+def _price_columns() -> list[str]:
+    return [
         "fact_id",
         "stock_symbol",
         f"{_money('price')} AS last_price",
@@ -38,13 +70,11 @@ def staged_columns(usable: DataFrame) -> DataFrame:
         "trade_count",
         "try_cast(change_percentage AS decimal(12, 4)) AS daily_change_pct",
         "trade_date",
-        "extracted_at",
-    )
+    ]
 
 
-def stage_indices(indices: DataFrame) -> DataFrame:
-    """All index snapshots, with null in place of values that are not finite."""
-    return indices.selectExpr(
+def _index_columns() -> list[str]:
+    return [
         "sector_id",
         "index_name AS sector_name",
         "index_code",
@@ -53,18 +83,7 @@ def stage_indices(indices: DataFrame) -> DataFrame:
         "sector_volume",
         f"{finite('change_percentage')} AS sector_daily_return_pct",
         "date(extracted_at) AS trade_date",
-        "extracted_at",
-    )
-
-
-def price_view(prices: DataFrame, name: str = "staged_stock_prices") -> DataFrame:
-    """Register the staged prices as a view for SQL users, and return it."""
-    return _view(stage_prices(prices), name)
-
-
-def index_view(indices: DataFrame, name: str = "staged_sector_indices") -> DataFrame:
-    """Register the staged indices as a view for SQL users, and return it."""
-    return _view(stage_indices(indices), name)
+    ]
 
 
 def _money(column: str) -> str:

@@ -7,10 +7,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from closebell.functions.sql import day_literal, with_sql
+from closebell.functions.sql import day_literal, names_where, with_sql
 from closebell.marts import features as metrics
-from closebell.marts.daily import BY_DAY
-from closebell.marts.signals import trade_signals
+from closebell.marts.daily import BY_DAY, DAILY_KEYS
+from closebell.marts.signals import MART_KEYS, trade_signals
 from closebell.marts.staging import stage_indices, stage_prices
 
 # The model's inputs, and the first day of its test period.
@@ -34,8 +34,23 @@ def labelled_snapshots(
     The next row may be a later snapshot of the same day, and the last train row of a stock
     takes its label from the test period. ``labelled_days`` avoids both.
     """
+    return complete_rows(with_labels(mart, cutoff), features)
+
+
+def with_labels(mart: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
+    """All mart rows, complete or not, with ``target`` and ``split``."""
     labelled = metrics.JOINED_SERIES.with_window(mart, _next_change, after=1)
-    return _with_split(complete_rows(labelled, features), cutoff, label_known_on="trade_date")
+    return _with_split(labelled, cutoff, label_known_on="trade_date")
+
+
+def skipped_rows(labelled: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """The labelled rows that are not complete, with the names of their null and NaN features."""
+    faults = {
+        "null_features": names_where({name: f"{name} IS NULL" for name in features}),
+        "nan_features": names_where({name: f"isnan({name})" for name in features}),
+    }
+    rows = with_sql(labelled, **faults).where("coalesce(null_features, nan_features) IS NOT NULL")
+    return rows.select(*MART_KEYS, *DAILY_KEYS, *faults, "target", "split")
 
 
 def labelled_prices(

@@ -34,12 +34,16 @@ log = logging.getLogger(__name__)
 
 
 class TrainingSets:
-    """All labelled rows, the train set and the test set, with raw and scaled feature vectors."""
+    """All labelled rows, the train set and the test set, with raw and scaled feature vectors.
+
+    ``skipped`` lists the mart rows that were in none of them when such a list was last asked for.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self.all_rows = Table(spark, f"{location}/all_rows")
         self.train = Table(spark, f"{location}/train")
         self.test = Table(spark, f"{location}/test")
+        self.skipped = Table(spark, f"{location}/skipped")
 
 
 def fetch_mart(spark: SparkSession, database: Database, table: str) -> DataFrame:
@@ -64,6 +68,27 @@ def prepare(
     return _store_sets(labelled, scaling, sets, registry, name)
 
 
+def prepare_listing_skipped(
+    mart: DataFrame,
+    sets: TrainingSets,
+    registry: Registry,
+    name: str = RETURN_MODEL,
+    features: Sequence[str] = FEATURES,
+    cutoff: date = CUTOFF,
+) -> dict[str, int]:
+    """Like ``prepare``, and also store which rows a null or NaN feature keeps out of the sets.
+
+    Those rows have no part in the scaling, but still label the row before them.
+    """
+    labelled = materialize(datasets.with_labels(mart, cutoff))
+    scaling, _ = concurrently(
+        registry.spark,
+        lambda: fit_scaling(labelled, features),
+        lambda: sets.skipped.overwrite(datasets.skipped_rows(labelled, features)),
+    )
+    return _store_sets(datasets.complete_rows(labelled, features), scaling, sets, registry, name)
+
+
 def prepare_leak_free(
     daily: DataFrame,
     sets: TrainingSets,

@@ -141,6 +141,18 @@ DAILY_SIGNALS = daily_signals_of("fact_stock_prices", "fact_sector_indices")
 LATEST_SIGNALS = f"FROM ({INVESTMENT_SIGNALS}) QUALIFY trade_date = max(trade_date) OVER ()"
 DATABASE_SIGNAL_EXTRACT = f"FROM ({INVESTMENT_SIGNALS}) WHERE trade_date > DATE '2026-04-07'"
 
+PUBLISH_ANALYTICS_CATALOG = " UNION ALL ".join(
+    f"""SELECT '{name}' AS relation_name, '{kind}' AS relation_kind, trade_date,
+        count(*) AS row_count, count(DISTINCT {entity}) AS entities
+    FROM ({rows}) GROUP BY trade_date"""
+    for name, kind, entity, rows in (
+        ("stg_stock_prices", "view", "stock_symbol", STAGE_STOCK_PRICES),
+        ("stg_sector_indices", "view", "sector_name", STAGE_SECTOR_INDICES),
+        ("int_stock_metrics", "table", "stock_symbol", STOCK_METRICS),
+        ("fct_investment_signals", "table", "stock_symbol", INVESTMENT_SIGNALS),
+    )
+)
+
 SYNC_AND_TRANSFORM = _signals(
     _metrics(
         staged_prices(f"({SYNC_STOCK_PRICES})"),

@@ -1,17 +1,21 @@
 """Setting up, syncing and auditing the warehouse."""
 
+import uuid
 from collections.abc import Iterable
 from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closebell.plans import setup, sync
+from closebell.plans import ingest, setup, sync
 from closebell.queries.market import Market
-from closebell.schemas import BUFFER_TABLES, WAREHOUSE_TABLES
+from closebell.schemas import BUFFER_TABLES, FEED_TABLES, WAREHOUSE_TABLES
+from closebell.session import for_each
+from closebell.sources.database import Database
 from closebell.warehouse import audit
 from closebell.warehouse.dimension import pending_changes
 from closebell.warehouse.facts import FACT_KINDS
+from closebell.warehouse.repeats import remove_repeats
 
 # Fixed clock times, so that a query gives the same rows whenever it is run.
 SEED_TIME = datetime(2026, 6, 24, 6)
@@ -62,6 +66,25 @@ def sync_sector_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     return indices.read()
 
 
+def database_load_and_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feeds into a database and sync from there; return all prices with their names."""
+    market, database = Market(spark, data_dir), Database.configured(spark, or_embedded=True)
+    # Tables of its own start empty, and keep the purge away from a real buffer in that database.
+    warehouse, prefix = market.create_warehouse(), f"trial_{uuid.uuid4().hex[:16]}_"
+    feeds = map(market.read, FEED_TABLES)
+    ingest.load_feeds_into_database(*feeds, database, warehouse, prefix=prefix)
+    sync.sync_from_database(database, warehouse, SYNC_TIME, purge=True, prefix=prefix)
+    database.drop(spark, *(prefix + name for name in WAREHOUSE_TABLES))
+    names = warehouse.stocks.read().select("symbol", "name")
+    return names.join(warehouse.prices.read().drop("fact_id"), "symbol", "right")
+
+
+def compact_fact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store both fact tables by day without snapshots appended twice; return the removed rows."""
+    tables = Market(spark, data_dir).create_warehouse().facts
+    return _stacked(for_each(spark, remove_repeats, tables))
+
+
 def purge_synced_buffer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clear the buffer up to the warehouse's watermarks; return the rows that remain."""
     market = Market(spark, data_dir)

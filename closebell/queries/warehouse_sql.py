@@ -1,6 +1,10 @@
 """The results of the warehouse queries, stated in SQL for DuckDB."""
 
-from closebell.queries.feeds_sql import VALIDATE_LISTING_RECORDS
+from closebell.queries.feeds_sql import (
+    INGEST_STOCK_DIMENSION,
+    LOADED_PRICES,
+    VALIDATE_LISTING_RECORDS,
+)
 
 _PRICES = ("fact_stock_prices", "buffer_stock_prices", "fact_id", "symbol")
 _INDICES = ("fact_sector_indices", "buffer_sector_indices", "sector_id", "index_name")
@@ -52,6 +56,24 @@ purged AS (FROM {buffer} WHERE extracted_at <= (SELECT max(extracted_at) FROM ba
 SYNC_STOCK_PRICES = _for_facts(f"{_SYNC_STEPS} FROM kept UNION ALL FROM batch", _PRICES)
 SYNC_SECTOR_INDICES = _for_facts(f"{_SYNC_STEPS} FROM kept UNION ALL FROM batch", _INDICES)
 
+# The load meets an empty buffer, and the sync meets the loaded one.
+DATABASE_LOAD_AND_SYNC = f"""
+WITH buffer_stocks AS (FROM dim_stocks LIMIT 0),
+buffer_stock_prices AS (FROM fact_stock_prices LIMIT 0),
+loaded_stocks AS MATERIALIZED ({INGEST_STOCK_DIMENSION}),
+loaded_prices AS MATERIALIZED ({LOADED_PRICES})
+FROM (
+    WITH buffer_stocks AS (FROM loaded_stocks), buffer_stock_prices AS (FROM loaded_prices)
+    SELECT p.symbol, s.name, p.* EXCLUDE (fact_id, symbol)
+    FROM ({SYNC_STOCK_PRICES}) p LEFT JOIN ({SYNC_STOCK_DIMENSION}) s ON p.symbol = s.symbol)"""
+
+COMPACT_FACT_TABLES = _for_both_facts("""
+SELECT '{table}' AS table_name, row_id, kept_id, {entity} AS entity, extracted_at
+FROM (
+    SELECT *, unnest(ids) AS row_id, list_max(ids) AS kept_id
+    FROM (SELECT * EXCLUDE ({id}), list({id}) AS ids FROM {table} GROUP BY ALL))
+WHERE row_id != kept_id""")
+
 _SYNC_COUNTS = """
 SELECT '{table}' AS table_name, (SELECT max(extracted_at) FROM {table}) AS old_watermark,
     max(extracted_at) AS new_watermark, count(*) AS rows_copied,

@@ -91,8 +91,7 @@ class Database:
         whole = self._load(spark, _checked(table))
         if split_by is None:
             return whole
-        column = _quoted(whole, split_by)
-        least, most = self._row(spark, f"min({column}) AS a, max({column}) AS b FROM {table}")
+        least, most = self.bounds(spark, table, split_by)
         if least is None:
             return whole
         lower = min(max(least, split_from or least), most)
@@ -104,6 +103,11 @@ class Database:
         rows = self.read(spark, table, split_by=column, split_from=day + timedelta(days=1))
         return rows.where(f"{column} > {day_literal(day)}")
 
+    def bounds(self, spark: SparkSession, table: str, column: str) -> tuple:
+        """A column's least and greatest value, found by the database; None if there is none."""
+        name = _quoted(self.read(spark, table), column)
+        return self._row(spark, f"min({name}) AS a, max({name}) AS b FROM {table}")
+
     def create(self, spark: SparkSession, table: str, schema: StructType) -> None:
         """Create a table unless it exists."""
         empty = no_rows(spark, schema)
@@ -137,6 +141,10 @@ class Database:
         stamp = _quoted(self.read(spark, table), column)
         self._execute(spark, f"DELETE FROM {table} WHERE {stamp} <= '{last.isoformat(' ')}'")
 
+    def drop(self, spark: SparkSession, *tables: str) -> None:
+        """Drop tables, all or none."""
+        self._execute(spark, *(f"DROP TABLE {_checked(table)}" for table in tables))
+
     def _stage(self, rows: DataFrame, table: str) -> str:
         """Load rows into a side table, from which one transaction can take them; return its name.
 

@@ -81,6 +81,20 @@ class Table:
         """The rows of some days."""
         return self._scan(lambda day: day in days, one_of(self.day, map(day_literal, days)))
 
+    def statement(self) -> str:
+        """SQL for the table's present rows. It names only files, so any session can run it."""
+        state = self._state()
+        types = {f.name: f.dataType.simpleString() for f in StructType.fromJson(state["schema"])}
+        values = ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items())
+        nulls = ", ".join(f"NULL AS {name}" for name in types)
+        bulk, condition, folders = self._files(state, lambda day: True, "true")
+        sources = [f"{self._file_source(bulk)} WHERE {condition}"] if bulk else []
+        if folders:
+            inner = ",".join(folder.removeprefix(f"{self.location}/") for folder in folders)
+            sources.append(self._file_source(f"{self.location}/{{{inner}}}"))
+        sources = sources or [f"(SELECT {nulls}) WHERE false"]
+        return " UNION ALL ".join(f"SELECT {values} FROM {source}" for source in sources)
+
     def row_count(self) -> int:
         """The number of rows."""
         return self.read().count()
@@ -160,12 +174,15 @@ class Table:
 
         self.fold_in(rows, replace, **notes)
 
-    def compact(self) -> None:
-        """Give one folder of its own to each day that lies in the bulk or in several folders."""
+    def scattered_days(self) -> set[date]:
+        """The days that lie in the bulk or in several folders."""
         state = self._state()
         scattered = [day for day, parts in state["days"].items() if len(parts) > 1]
-        days = set(map(date.fromisoformat, [*scattered, *self._bulk_days(state)]))
-        if days:
+        return set(map(date.fromisoformat, [*scattered, *self._bulk_days(state)]))
+
+    def compact(self) -> None:
+        """Give one folder of its own to each day that lies in the bulk or in several folders."""
+        if days := self.scattered_days():
             self.replace_days(days, self.read_days(days))
 
     def unused_folders(self) -> list[str]:
@@ -246,17 +263,28 @@ class Table:
         state, scans = self._state(), []
         schema = StructType.fromJson(state["schema"])
         reader = self.spark.read.schema(schema)
+        bulk, condition, folders = self._files(state, is_wanted, condition)
+        if bulk:
+            scans.append(reader.parquet(bulk).where(condition))
+        if folders:
+            scans.append(reader.parquet(*folders))
+        return reduce(DataFrame.unionByName, scans) if scans else no_rows(self.spark, schema)
+
+    def _files(
+        self, state: dict, is_wanted: Callable[[date], bool], condition: str
+    ) -> tuple[str | None, str, list[str]]:
+        """The bulk if it may hold a wanted day, the condition on its rows, and the day folders."""
         if state["bulk_days"] is not None:
             listed = [day for day in state["bulk_days"] if is_wanted(date.fromisoformat(day))]
             condition = one_of(self.day, map(day_literal, listed))
-        if state["bulk"] and condition != "false":
-            scans.append(reader.parquet(self._versions.path(state["bulk"])).where(condition))
+        in_bulk = state["bulk"] and condition != "false"
         folders = [
             f"{self._versions.path(part)}/{DAY_FOLDER}={day}"
             for day, parts in state["days"].items()
             for part in parts
             if is_wanted(date.fromisoformat(day))
         ]
-        if folders:
-            scans.append(reader.parquet(*folders))
-        return reduce(DataFrame.unionByName, scans) if scans else no_rows(self.spark, schema)
+        return self._versions.path(state["bulk"]) if in_bulk else None, condition, folders
+
+    def _file_source(self, path: str) -> str:
+        return f"parquet.`{files.absolute(self.spark, path).replace('`', '``')}`"
