@@ -12,13 +12,20 @@ from closebell.ml.registry import RETURN_MODEL
 from closebell.plans.deployment import PLACES
 from closebell.plans.ingest import REFRESH_WEEKDAY
 from closebell.plans.live import LIVE_JOBS
+from closebell.plans.publish import ANALYTICS
 from closebell.queries.catalog import all_queries
 from closebell.sources.workspace import temporary_steps
 
+EXCLUSIVE_OPTIONS = (("json-files", "json-lines"), ("leak-free", "list-skipped"))
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and clear its working files afterwards."""
-    options = build_parser().parse_args(arguments)
+    parser = build_parser()
+    options = parser.parse_args(arguments)
+    for names in EXCLUSIVE_OPTIONS:
+        if all(getattr(options, name.replace("-", "_"), False) for name in names):
+            parser.error("give --{} or --{}, not both".format(*names))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("closebell").setLevel(logging.INFO)
     with temporary_steps():
@@ -66,9 +73,13 @@ def build_parser() -> ArgumentParser:
     option = add(commands.publish, _locations)
     option("--table", default="investment_signals", help="the database table to replace")
 
+    option = add(commands.publish_catalog, _locations)
+    option("--schema", default=ANALYTICS, help="the schema in Spark's catalog")
+
     option = add(commands.prepare, _locations, _model, _cutoff, _mart_source)
     option("--features", nargs="+", default=FEATURES, metavar="COLUMN")
     option("--leak-free", action="store_true", help="use the daily mart, and scale on train only")
+    option("--list-skipped", action="store_true", help="also store the rows that lack a feature")
 
     option = add(commands.train, _locations)
     option("--trees", type=int, default=TreeSettings.boosting_rounds)
@@ -93,6 +104,7 @@ def build_parser() -> ArgumentParser:
 
     add(commands.list_queries)
     add(commands.compact, _tables)
+    add(commands.remove_repeats, _locations)
     add(commands.list_unused, _tables)
     return parser
 
@@ -110,6 +122,7 @@ def _tables(option: Callable) -> None:
 def _feeds(option: Callable) -> None:
     option("--feeds", metavar="FOLDER", required=True, help="holds the landed responses")
     option("--json-files", action="store_true", help="they are JSON files, not Parquet tables")
+    option("--json-lines", action="store_true", help="they are lines of JSON, with run notes")
     option("--since", type=date.fromisoformat, metavar="DATE", help="skip earlier responses")
 
 

@@ -13,13 +13,17 @@ from closebell.plans import sync as syncs
 from closebell.plans import transform as transforms
 from closebell.plans.deployment import PLACES, Deployment
 from closebell.plans.live import LIVE_JOBS, LiveJobs
+from closebell.plans.publish import publish_analytics
 from closebell.queries.catalog import all_queries
 from closebell.schemas import BUFFER_TABLES, FEED_TABLES, WAREHOUSE_TABLES
 from closebell.session import job_session
 from closebell.sources.database import Database
 from closebell.sources.inputs import InputFolder
 from closebell.sources.landing import LandingFolder
+from closebell.sources.response_log import ResponseLog
+from closebell.sources.sql_schema import SqlSchema
 from closebell.sources.tables import Table
+from closebell.warehouse import repeats
 
 log = logging.getLogger(__name__)
 
@@ -45,10 +49,11 @@ def init(options: Namespace) -> None:
 
 def ingest(options: Namespace) -> None:
     """Load the faultless runs of the landed feeds into the buffer."""
-    site, feeds = _site(options), (_feed(options, name) for name in FEED_TABLES)
+    site, feeds = _site(options), [_feed(options, name) for name in FEED_TABLES]
     load = loads.load_feeds_into_database if options.into_database else loads.load_feeds
     buffer = Database.configured(site.spark) if options.into_database else site.buffer
-    report = load(*feeds, buffer, site.warehouse, options.force_refresh, options.refresh_weekday)
+    refresh = options.force_refresh, options.refresh_weekday
+    report = load(*feeds, buffer, site.warehouse, *refresh, asked=_asked_pages(options))
     report.orderBy("run_at", ascending=False).show()
 
 
@@ -118,6 +123,13 @@ def publish(options: Namespace) -> None:
     Database.configured(site.spark).replace_table(site.marts.signals.read(), options.table)
 
 
+def publish_catalog(options: Namespace) -> None:
+    """Rebuild the staging views, the feature table and the signal mart in Spark's catalog."""
+    site = _site(options)
+    schema = SqlSchema(site.spark, options.schema, site.path(f"catalog/{options.schema}"))
+    publish_analytics(site.warehouse, schema)
+
+
 def prepare(options: Namespace) -> None:
     """Label, scale and split the mart's rows; store the training sets and the scaling."""
     site = _site(options)
@@ -125,7 +137,8 @@ def prepare(options: Namespace) -> None:
         mart = forecast.fetch_mart(site.spark, Database.configured(site.spark), options.mart_table)
     else:
         mart = (site.marts.daily_signals if options.leak_free else site.marts.signals).read()
-    job = forecast.prepare_leak_free if options.leak_free else forecast.prepare
+    standard = forecast.prepare_listing_skipped if options.list_skipped else forecast.prepare
+    job = forecast.prepare_leak_free if options.leak_free else standard
     job(mart, site.training_sets, site.registry, options.model, options.features, options.cutoff)
 
 
@@ -151,7 +164,7 @@ def score(options: Namespace) -> None:
 def run_all(options: Namespace) -> None:
     """Ingest, sync, transform, prepare, train and score."""
     site, feeds = _site(options), (_feed(options, name) for name in FEED_TABLES)
-    workflow.run_everything(*feeds, site, options.at, options.cutoff)
+    workflow.run_everything(*feeds, site, options.at, options.cutoff, _asked_pages(options))
     forecast.preview(site.predictions).show()
 
 
@@ -190,6 +203,13 @@ def compact(options: Namespace) -> None:
         Table(job_session(), location).compact()
 
 
+def remove_repeats(options: Namespace) -> None:
+    """Remove the warehouse's snapshots that were appended twice, and store its facts by day."""
+    for table in _site(options).warehouse.facts:
+        removed = repeats.remove_repeats(table).count()
+        log.info("Removed %d repeated rows from %s", removed, table.kind.table_name)
+
+
 def list_unused(options: Namespace) -> None:
     """List the folders that stored tables no longer use, for a retention job to remove."""
     for location in options.tables:
@@ -202,7 +222,14 @@ def _site(options: Namespace) -> Deployment:
     return Deployment(job_session(), options.root, **elsewhere)
 
 
+def _asked_pages(options: Namespace) -> DataFrame | None:
+    landed = ResponseLog(job_session(), options.feeds, options.since)
+    return landed.asked_pages() if options.json_lines else None
+
+
 def _feed(options: Namespace, name: str) -> DataFrame:
+    if options.json_lines:
+        return ResponseLog(job_session(), options.feeds, options.since).read(name)
     if options.json_files:
         return LandingFolder(job_session(), options.feeds, options.since).read(name)
     folder = InputFolder(job_session(), options.feeds)

@@ -31,9 +31,10 @@ def run_everything(
     site: Deployment,
     synced_at: datetime,
     cutoff: date = CUTOFF,
+    asked: DataFrame | None = None,
 ) -> DataFrame:
     """Load, sync, transform, prepare, train and score; return the resulting forecast sheet."""
-    load_feeds(trade_pages, sector_pages, lookups, site.buffer, site.warehouse)
+    load_feeds(trade_pages, sector_pages, lookups, site.buffer, site.warehouse, asked=asked)
     sync_then_transform(site.buffer, site.warehouse, site.marts, synced_at)
     mart = site.marts.signals
     forecast.prepare(mart.read(), site.training_sets, site.registry, cutoff=cutoff)

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from closebell import cli
+from closebell.ml.datasets import z_scores
 from closebell.plans.deployment import Deployment
 from closebell.queries import marts_sql, streams_sql
 from closebell.queries.catalog import all_queries
@@ -33,6 +34,11 @@ def test_the_daily_jobs_one_after_another(spark, odd_tables, tmp_path, settings,
     assert f"|{site.marts.signals.row_count()}" in capsys.readouterr().out
 
     run(f"prepare {places} --cutoff 2026-05-01 --features sma_5 alpha_vs_sector")
+    sets, complete = site.training_sets, site.training_sets.all_rows.read()
+    run(f"prepare {places} --cutoff 2026-05-01 --features sma_5 alpha_vs_sector --list-skipped")
+    keys, features = ["fact_id", "sector_id", "target"], ["sma_5", "alpha_vs_sector"]
+    assert_same_rows(*(z_scores(rows, keys, features) for rows in (sets.all_rows.read(), complete)))
+    assert 0 < sets.skipped.row_count() == site.marts.signals.row_count() - complete.count()
     run(f"train {places} --trees 2 --depth 2")
     run(f"score {places} --cutoff 2026-05-01")
     assert site.registry.notes()["test_rmse"] > 0
@@ -94,3 +100,9 @@ def test_a_job_needs_to_be_told_where_to_store(capsys):
     with pytest.raises(SystemExit):
         run("sync")
     assert "--root" in capsys.readouterr().err
+
+
+def test_options_that_exclude_each_other_are_refused(tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        run(f"prepare --root {tmp_path} --leak-free --list-skipped")
+    assert "not both" in capsys.readouterr().err
