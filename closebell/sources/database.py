@@ -10,7 +10,7 @@ from urllib.parse import parse_qsl, unquote, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from closebell.functions.sql import day_literal, no_rows
+from closebell.functions.sql import day_literal, no_rows, with_sql
 from closebell.sources.workspace import runs_locally
 
 # Spark redacts settings with 'secret' in their name from its logs.
@@ -26,6 +26,12 @@ JDBC_CLASSES = {
     "derby": "org.apache.derby.iapi.jdbc.AutoloadedDriver",
 }
 
+# Between Spark and Derby a zoneless timestamp would pass through the JVM's time zone, so it
+# travels as text. These conversions also keep a time that the zone skips when clocks go forward.
+STAMP_FROM_TEXT = "TIMESTAMP(CAST({0} AS VARCHAR(32)))"
+STAMP_AS_TEXT = """CAST(CAST({0} AS DATE) AS CHAR(10)) || ' ' || CAST(CAST({0} AS TIME) AS CHAR(8))
+    || SUBSTR(CAST({0} AS VARCHAR(32)), 20) AS {0}"""
+
 
 @dataclass(frozen=True)
 class Database:
@@ -76,27 +82,34 @@ class Database:
         spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.method", no_log)
         return cls.from_url(f"jdbc:derby:memory:{name};create=true", connections=2)
 
+    @property
+    def is_derby(self) -> bool:
+        """Whether the database speaks Derby's dialect."""
+        return self.url.startswith("jdbc:derby:")
+
     def read(
         self,
         spark: SparkSession,
         table: str,
         split_by: str | None = None,
         split_from: int | date | None = None,
+        **since: datetime | None,
     ) -> DataFrame:
         """A whole table. Filters on the result are applied by the database.
 
         With ``split_by``, a number or date column, each connection fetches its own range of
         values. The ranges are of equal width from ``split_from`` or the column's least value on.
+        To fetch only the rows from some moment on, give it under a timestamp column's name.
         """
-        whole = self._load(spark, _checked(table))
-        if split_by is None:
-            return whole
-        least, most = self.bounds(spark, table, split_by)
-        if least is None:
-            return whole
-        lower = min(max(least, split_from or least), most)
-        ranges = {"lowerBound": lower, "upperBound": most, "numPartitions": self.connections}
-        return self._load(spark, table, partitionColumn=split_by, **ranges)
+        whole, source = self._load(spark, _checked(table)), table
+        stamps = self._stamps(whole)
+        limits = [f"{_quoted(whole, name)} >= '{first}'" for name, first in since.items() if first]
+        if stamps or limits:
+            values = _listed(whole, whole.columns, stamps, STAMP_AS_TEXT)
+            source = f"(SELECT {values} FROM {table} WHERE {' AND '.join(limits) or '1 = 1'}) AS t"
+        ranges = self._ranges(spark, table, split_by, split_from) if split_by else {}
+        rows = self._load(spark, source, **ranges)
+        return with_sql(rows, **{name: f"CAST({name} AS timestamp_ntz)" for name in stamps})
 
     def read_after(self, spark: SparkSession, table: str, column: str, day: date) -> DataFrame:
         """The rows whose date ``column`` is after ``day``; no others leave the database."""
@@ -105,7 +118,7 @@ class Database:
 
     def bounds(self, spark: SparkSession, table: str, column: str) -> tuple:
         """A column's least and greatest value, found by the database; None if there is none."""
-        name = _quoted(self.read(spark, table), column)
+        name = _quoted(self._load(spark, _checked(table)), column)
         return self._row(spark, f"min({name}) AS a, max({name}) AS b FROM {table}")
 
     def create(self, spark: SparkSession, table: str, schema: StructType) -> None:
@@ -115,30 +128,36 @@ class Database:
 
     def replace_table(self, rows: DataFrame, table: str) -> None:
         """Replace a table with stored rows, so that readers see either all old or all new ones."""
-        incoming = self._stage(rows, table)
-        is_derby = self.url.startswith("jdbc:derby:")
-        rename = "RENAME TABLE {} TO {}" if is_derby else "ALTER TABLE {} RENAME TO {}"
+        if self._stamps(rows):
+            incoming, empty = f"{_checked(table)}_next", no_rows(rows.sparkSession, rows.schema)
+            empty.write.jdbc(self.url, incoming, "overwrite", self.properties)
+            self.append(rows, incoming)
+        else:
+            incoming = self._stage(rows, table)
+        self.create(rows.sparkSession, table, rows.schema)
+        rename = "RENAME TABLE {} TO {}" if self.is_derby else "ALTER TABLE {} RENAME TO {}"
         renamed = rename.format(incoming, table.split(".")[-1])
         self._execute(rows.sparkSession, f"DROP TABLE {table}", renamed)
 
     def append(self, rows: DataFrame, table: str, **replacing: Collection[date]) -> None:
         """Add stored rows, all or none, in place of those whose named column falls on some days."""
-        spark, incoming = rows.sparkSession, self._stage(rows, table)
-        target, source = self.read(spark, table), self.read(spark, incoming)
+        spark, stamps = rows.sparkSession, self._stamps(rows)
+        incoming = self._stage(with_sql(rows, **{one: f"string({one})" for one in stamps}), table)
+        self.create(spark, table, rows.schema)
+        target, source = self._load(spark, table), self._load(spark, incoming)
         deletions = [
             f"DELETE FROM {table} WHERE CAST({_quoted(target, column)} AS DATE) = '{day}'"
             for column, days in replacing.items()
             for day in days
         ]
-        into, values = (
-            ", ".join(_quoted(side, name) for name in rows.columns) for side in (target, source)
-        )
+        into = _listed(target, rows.columns)
+        values = _listed(source, rows.columns, stamps, STAMP_FROM_TEXT)
         insertion = f"INSERT INTO {table} ({into}) SELECT {values} FROM {incoming}"
         self._execute(spark, *deletions, insertion, f"DROP TABLE {incoming}")
 
     def delete_through(self, spark: SparkSession, table: str, column: str, last: datetime) -> None:
         """Delete the rows whose timestamp ``column`` is at or before ``last``."""
-        stamp = _quoted(self.read(spark, table), column)
+        stamp = _quoted(self._load(spark, _checked(table)), column)
         self._execute(spark, f"DELETE FROM {table} WHERE {stamp} <= '{last.isoformat(' ')}'")
 
     def drop(self, spark: SparkSession, *tables: str) -> None:
@@ -156,10 +175,22 @@ class Database:
         for _ in range(LOAD_ATTEMPTS):
             writer.jdbc(self.url, incoming, "overwrite", self.properties)
             if self._row(spark, f"count(*) AS a FROM {incoming}")[0] == expected:
-                self.create(spark, table, rows.schema)
                 return incoming
         raise RuntimeError(f"{incoming} did not receive exactly {expected} rows")
 
+    def _stamps(self, rows: DataFrame) -> list[str]:
+        """The columns that have to travel as text."""
+        return [name for name, kind in rows.dtypes if kind == "timestamp_ntz" and self.is_derby]
+
+    def _ranges(
+        self, spark: SparkSession, table: str, column: str, first: int | date | None
+    ) -> dict:
+        least, most = self.bounds(spark, table, column)
+        if least is None:
+            return {}
+        bounds = {"lowerBound": min(max(least, first or least), most), "upperBound": most}
+        return {"partitionColumn": column, "numPartitions": self.connections, **bounds}
+
     def _load(self, spark: SparkSession, source: str, **options) -> DataFrame:
         reader = spark.read.options(preferTimestampNTZ=True, fetchsize=BATCH_ROWS, **options)
         return reader.jdbc(self.url, source, properties=self.properties)
@@ -189,6 +220,15 @@ def _checked(table: str) -> str:
     return table
 
 
+def _listed(
+    table: DataFrame, columns: Collection[str], converted: Collection[str] = (), form: str = "{}"
+) -> str:
+    """A list of columns for the database, with the ``converted`` ones put into a ``form``."""
+    return ", ".join(
+        (form if name in converted else "{}").format(_quoted(table, name)) for name in columns
+    )
+
+
 def _quoted(table: DataFrame, column: str) -> str:
     """A column's name in the letter case that the database keeps it in."""
     names = {name.lower(): name for name in table.columns}

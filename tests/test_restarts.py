@@ -6,11 +6,12 @@ import pytest
 
 from closebell.functions.sql import is_finite
 from closebell.plans import ingest, setup, transform, workflow
-from closebell.plans.sync import sync
+from closebell.plans.sync import sync, sync_from_database
 from closebell.queries import feeds_sql, marts_sql, warehouse_sql
 from closebell.queries.market import Market
 from closebell.queries.warehouse import SEED_TIME, SYNC_TIME
 from closebell.schemas import FEED_TABLES
+from closebell.sources.database import Database
 from closebell.warehouse.facts import INDEX_FACTS, FactTable
 from tests.support import Outage, assert_matches_sql, selected, side_by_side
 
@@ -55,6 +56,18 @@ def scheduled_run(market: Market, survive) -> dict:
     }
 
 
+def database_run(market: Market, survive) -> dict:
+    buffer, warehouse = Database.embedded(market.spark, "restarted"), market.create_warehouse()
+
+    def load_and_sync() -> None:
+        ingest.load_feeds_into_database(*map(market.read, FEED_TABLES), buffer, warehouse)
+        sync_from_database(buffer, warehouse, SYNC_TIME, purge=True)
+
+    survive(load_and_sync, root=warehouse.prices.location, moments=["after"])
+    prices = warehouse.prices.read().drop("fact_id")
+    return {f"SELECT * EXCLUDE (name) FROM ({warehouse_sql.DATABASE_LOAD_AND_SYNC})": prices}
+
+
 def incremental_refresh(market: Market, survive) -> dict:
     warehouse, marts = market.create_warehouse(), market.site.marts
     transform.build_signals(warehouse, marts)
@@ -80,7 +93,15 @@ def whole_run(market: Market, survive) -> dict:
 
 JOBS = {
     job.__name__: job
-    for job in (whole_run, seeding, daily_load, tolerant_load, scheduled_run, incremental_refresh)
+    for job in (
+        whole_run,
+        seeding,
+        daily_load,
+        tolerant_load,
+        scheduled_run,
+        database_run,
+        incremental_refresh,
+    )
 }
 
 

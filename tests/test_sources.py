@@ -187,3 +187,27 @@ def test_a_load_into_a_database_replaces_only_its_own_day(spark, database, empty
     prices = database.read(spark, "fact_stock_prices").select("fact_id", "price")
     assert rows_of(prices) == [(1, 5.0), (3, 7.0)]
     assert rows_of(database.read(spark, "dim_stocks").select("symbol")) == [("BANK",)]
+
+
+@pytest.fixture
+def jvm_in_new_york(spark):
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    yield
+    zones.setDefault(before)
+
+
+def test_stamps_do_not_shift_with_the_zone_of_the_jvm(spark, database, jvm_in_new_york):
+    skipped_by_clocks = datetime(2026, 3, 8, 2, 30, 0, 123456)
+    stamps = [None, skipped_by_clocks, datetime(2026, 6, 1, 1), datetime(2026, 6, 1, 23)]
+    stamps += [datetime(2026, 11, 1, hour, 30) for hour in (1, 5, 6)]
+    given = list(enumerate(stamps))
+    rows = frame(spark, given, schemas.schema_of(fact_id="long", extracted_at="timestamp_ntz"))
+    database.replace_table(rows, "facts")
+    assert_same_rows(database.read(spark, "facts"), given)
+    assert_same_rows(database.read(spark, "facts", "fact_id", extracted_at=stamps[3]), given[3:])
+    database.append(rows.limit(0), "facts", extracted_at=[date(2026, 6, 1)])
+    assert_same_rows(database.read(spark, "facts"), given[:2] + given[4:])
+    database.delete_through(spark, "facts", "extracted_at", stamps[5])
+    assert_same_rows(database.read(spark, "facts"), [given[0], given[6]])
