@@ -5,15 +5,17 @@ gives. Each document gets a rate, the number of times it is expected to be drawn
 a least-squares problem: the expected tokens of each domain and source should equal their target,
 with every rate between 0 and a limit. It is solved by projected gradient descent.
 
-The gradient at a document depends only on its own memberships and on the few totals' errors. So
-a step is one aggregate over all documents, and no rate ever leaves the executors. Tokens here
-are words between white space.
+The gradient at a document depends only on its own memberships and on the errors of its source and
+of the few domains. So a step joins the documents to a table of all sources and aggregates them, and
+no rate ever leaves the executors. Tokens here are words between white space.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
+from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebell.functions.sql import summarize, with_sql
@@ -21,7 +23,6 @@ from closebell.llm.domains import DomainClassifier, domain_posteriors
 from closebell.llm.frames import keyed, restored, shielded
 from closebell.sources.workspace import materialize, stored_result
 
-MOST_SOURCES = 255
 STEP_SIZES = (1, 2, 4, 16)
 MOST_STEPS = 60
 STEPS_PER_TABLE = 4
@@ -31,16 +32,34 @@ Weights = Mapping[str | None, float]
 Targets = Weights | Callable[[Weights], Weights]
 
 
-class Totals(NamedTuple):
-    """A number for each domain and one for each source."""
+class Tempered(NamedTuple):
+    """Weights that each follow from their own tokens alone, so that executors can compute them."""
 
-    domains: list[float]
-    sources: list[float]
+    exponent: float
 
+    def __call__(self, tokens: Weights) -> Weights:
+        return {name: amount**self.exponent for name, amount in tokens.items()}
 
-def tempered(exponent: float) -> Callable[[Weights], Weights]:
+
+class Domains(NamedTuple):
+    """The tokens that each domain has, and those that it should get."""
+
+    present: list[float]
+    wanted: list[float]
+
+
+class Trial(NamedTuple):
+    """What an SQL expression for the ``rate`` leads to."""
+
+    rate: str
+    sources: DataFrame
+    domain_errors: list[float]
+    loss: float
+
+
+def tempered(exponent: float) -> Tempered:
     """Targets in proportion to a power of the present tokens: 1 keeps the mix, 0 levels it."""
-    return lambda tokens: {name: amount**exponent for name, amount in tokens.items()}
+    return Tempered(exponent)
 
 
 def mixing_rates(
@@ -57,7 +76,8 @@ def mixing_rates(
     Targets are weights by name, or a function from the present tokens by name to such weights.
     They share out ``budget`` times the corpus's tokens. What has no weight gets no tokens, and a
     weight for what has no tokens is ignored. The source ``None`` pools null sources and all that
-    the weights do not name; a function is told of the ``MOST_SOURCES`` most frequent by name.
+    fixed weights do not name. With a function every source has its own target: ``tempered`` is
+    computed by the executors, and any other function is handed the tokens of all sources at once.
     Without source targets the sources are free.
 
     The fit ends when the totals' root mean square relative error is below ``tolerance``, or when
@@ -69,21 +89,15 @@ def mixing_rates(
     a result has their name, and no rows give no rows.
     """
     rows = keyed(docs, "text", "source")
-    listed = _frequent_sources(rows) if callable(source_targets) else source_targets or ()
-    sources = list(dict.fromkeys([None, *listed]))
 
     def fit() -> DataFrame:
-        named = F.lit(sources[1:]).cast("array<string>")
-        slot = F.coalesce(F.array_position(named, F.col("source").cast("string")), F.lit(0))
-        placed = rows.withColumn("slot", slot if sources[1:] else F.lit(0))
-        members = materialize(domain_posteriors(placed, ["id", "tag", "slot"], classifier))
-        (present,) = _expected_tokens(members, ["1D"], len(classifier.domains), len(sources))
-        wanted = Totals(
-            _share_out(domain_targets, classifier.domains, present.domains, budget),
-            _share_out(source_targets or {None: 1}, sources, present.sources, budget),
-        )
+        placed = rows.withColumn("origin", _origin(source_targets))
+        members = materialize(domain_posteriors(placed, ["id", "tag", "origin"], classifier))
+        present = members.selectExpr(_domain_tokens("1D", len(classifier.domains))).first()[0]
+        domains = Domains(present, _share_out(domain_targets, classifier.domains, present, budget))
+        sources = _source_table(members, source_targets or {None: 1}, budget)
         first_rates = with_sql(members, rate=f"{float(min(budget, most_rate))!r}D")
-        return _descend(first_rates, present, wanted, most_rate, tolerance)
+        return _descend(first_rates, sources, domains, most_rate, tolerance)
 
     rate = F.expr("IF(words > 0, rate, 0D)")
     return restored(
@@ -102,9 +116,36 @@ def draw_copies(rated: DataFrame) -> DataFrame:
     return restored(rows, rated, copy=F.col("pos"))
 
 
-def _frequent_sources(rows: DataFrame) -> list[str]:
-    counts = rows.selectExpr("string(source) AS source").dropna().groupBy("source").count()
-    return [row.source for row in counts.orderBy(F.desc("count"), "source").take(MOST_SOURCES)]
+def _origin(targets: Targets | None) -> Column:
+    """The name under which a row's source has its target."""
+    source = F.col("source").cast("string")
+    if callable(targets):
+        return source
+    return F.when(source.isin([name for name in targets or () if name is not None]), source)
+
+
+def _join_sources(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    named = sources.withColumnRenamed("origin", "name")
+    return rows.join(named, F.expr("origin <=> name"), "left").drop("name")
+
+
+def _source_table(members: DataFrame, targets: Targets, budget: float) -> DataFrame:
+    """The ``present`` and ``wanted`` tokens of every ``origin``."""
+    sizes = materialize(summarize(members, ["origin"], present="double(sum(rows * words))"))
+    if isinstance(targets, Tempered):
+        weighted = sizes.withColumn("weight", F.col("present") ** targets.exponent)
+    else:
+        if callable(targets):
+            targets = targets(dict(sizes.where("present > 0").collect()))
+        weights = [(name, float(weight)) for name, weight in targets.items()]
+        listed = members.sparkSession.createDataFrame(weights, "origin string, weight double")
+        weighted = materialize(_join_sources(sizes, listed))
+    weighted = with_sql(weighted, weight="IF(present > 0, coalesce(weight, 0D), 0D)")
+    least, total, tokens = weighted.selectExpr("min(weight)", "sum(weight)", "sum(present)").first()
+    if (least or 0) < 0:
+        raise ValueError("A target weight must not be negative")
+    scale = budget * (tokens or 0) / (total or 1)
+    return weighted.selectExpr("origin", "present", f"weight * {scale:.9e}D AS wanted")
 
 
 def _share_out(
@@ -119,65 +160,74 @@ def _share_out(
 
 
 def _descend(
-    members: DataFrame, present: Totals, wanted: Totals, most_rate: float, tolerance: float
+    members: DataFrame, sources: DataFrame, domains: Domains, most_rate: float, tolerance: float
 ) -> DataFrame:
     """Improve the members' ``rate``. One aggregate tries several step sizes, and the best is taken.
 
     Each squared error is weighted by one over the present tokens, and each document's gradient by
     one over its own. The first step size is then sure to make progress.
+
+    The sources keep their error of each step since the members were last stored, so one join is
+    enough to retrace those steps.
     """
-    shape = len(present.domains), len(present.sources)
-
-    def errors(expected: Totals) -> Totals:
-        return Totals(
-            *(
-                [(got - aim) / (size or 1) for got, aim, size in zip(*facet)]
-                for facet in zip(expected, wanted, present)
-            )
-        )
-
-    def loss(relative: Totals) -> float:
-        sizes, misses = sum(present, []), sum(relative, [])
-        return sum(size * miss**2 for size, miss in zip(sizes, misses)) / (sum(sizes) or 1)
-
-    current = errors(*_expected_tokens(members, ["rate"], *shape))
-    for step in range(1, MOST_STEPS + 1):
-        if loss(current) <= tolerance**2:
-            break
-        sloped = with_sql(members, slope=_slope(current))
-        rates = [f"greatest(0D, least({most_rate}D, rate - {size} * slope))" for size in STEP_SIZES]
-        tried = zip(map(errors, _expected_tokens(sloped, rates, *shape)), rates)
-        before, (current, best) = current, min(tried, key=lambda trial: loss(trial[0]))
-        members = with_sql(sloped, rate=best).drop("slope")
-        if loss(current) > (1 - LEAST_PROGRESS) * loss(before):
-            break
-        if step % STEPS_PER_TABLE == 0:
-            members = materialize(members)
-    return members
-
-
-def _slope(errors: Totals) -> str:
+    limit = f"double('{most_rate}')"
+    taken, rates, before = [], ["rate"], math.inf
+    for step in count():
+        tried = _try_rates(_retrace(members, sources, taken), sources.columns, rates, domains)
+        best = min(tried, key=lambda trial: trial.loss)
+        taken, sources = [*taken, best.rate], best.sources
+        stalled = best.loss > (1 - LEAST_PROGRESS) * before
+        if best.loss <= tolerance**2 or stalled or step == MOST_STEPS:
+            return _retrace(members, sources, taken).select(members.columns)
+        if step and step % STEPS_PER_TABLE == 0:
+            members = materialize(_retrace(members, sources, taken).select(members.columns))
+            taken, sources = [], sources.select("origin", "present", "wanted", "reached")
+        error = F.expr("round((reached - wanted) / greatest(present, 1D), 9)")
+        sources = sources.withColumn(f"error_{step}", error).drop("reached")
+        slope, before = _slope(best.domain_errors, f"error_{step}"), best.loss
+        rates = [f"greatest(0D, least({limit}, rate - {size} * {slope}))" for size in STEP_SIZES]
+
+
+def _retrace(members: DataFrame, sources: DataFrame, taken: Sequence[str]) -> DataFrame:
+    """The members with their source's columns, and their ``rate`` after the steps taken."""
+    rated = _join_sources(members, sources)
+    for rate in taken:
+        rated = with_sql(rated, rate=rate)
+    return rated
+
+
+def _slope(domain_errors: list[float], source_error: str) -> str:
     """The mean of the errors of a document's source and of its domains."""
-    by_domain = " + ".join(f"shares[{at}] * {miss:.9e}D" for at, miss in enumerate(errors.domains))
-    by_source = ", ".join(f"{miss:.9e}D" for miss in errors.sources)
-    return f"({by_domain} + array({by_source})[slot]) / 2"
-
-
-def _expected_tokens(
-    members: DataFrame, rates: Sequence[str], domains: int, sources: int
-) -> list[Totals]:
-    """The totals under each of some SQL expressions for the rate."""
-    sums = {
-        f"trial_{trial}": "array({})".format(
-            ", ".join(f"sum(rows * words * {rate} * shares[{at}])" for at in range(domains))
-        )
-        for trial, rate in enumerate(rates)
-    }
-    by_slot = {row.slot: row for row in summarize(members, ["slot"], **sums).collect()}
-    return [
-        Totals(
-            [sum(row[trial][at] for _, row in sorted(by_slot.items())) for at in range(domains)],
-            [sum(by_slot[slot][trial]) if slot in by_slot else 0 for slot in range(sources)],
-        )
-        for trial in sums
-    ]
+    by_domain = " + ".join(f"shares[{at}] * {miss:.9e}D" for at, miss in enumerate(domain_errors))
+    return f"({by_domain} + {source_error}) / 2"
+
+
+def _domain_tokens(rate: str, domains: int) -> str:
+    """The expected tokens of each domain, as an aggregate of members."""
+    sums = (f"coalesce(sum(rows * words * {rate} * shares[{at}]), 0D)" for at in range(domains))
+    return f"array({', '.join(sums)})"
+
+
+def _try_rates(
+    rated: DataFrame, source_columns: list[str], rates: Sequence[str], domains: Domains
+) -> list[Trial]:
+    """A trial of each SQL expression for the rate. Its sources have their ``reached`` tokens."""
+    places = range(len(domains.present))
+    by_source, overall = {}, []
+    for n in range(len(rates)):
+        by_source[f"reached_{n}"] = f"sum(rows * words * rate_{n})"
+        by_source[f"domains_{n}"] = _domain_tokens(f"rate_{n}", len(places))
+        tokens = ", ".join(f"coalesce(sum(domains_{n}[{at}]), 0D)" for at in places)
+        squares = f"coalesce(sum(pow(reached_{n} - wanted, 2) / greatest(present, 1D)), 0D)"
+        overall.append(f"struct(array({tokens}), {squares})")
+    tried = with_sql(rated, **{f"rate_{n}": rate for n, rate in enumerate(rates)})
+    totals = materialize(summarize(tried, source_columns, **by_source))
+    trials = []
+    for n, (reached, squares) in enumerate(totals.selectExpr(*overall).first()):
+        facets = list(zip(reached, domains.wanted, domains.present))
+        errors = [(got - aim) / (size or 1) for got, aim, size in facets]
+        squares += sum(size * error**2 for size, error in zip(domains.present, errors))
+        loss = squares / (2 * sum(domains.present) or 1)
+        sources = totals.selectExpr(*source_columns, f"reached_{n} AS reached")
+        trials.append(Trial(rates[n], sources, errors, loss))
+    return trials

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from closebell.llm import mixing, queries
+from closebell.llm import queries
 from closebell.llm.domains import DomainClassifier, fit_domain_classifier
 from closebell.llm.mixing import draw_copies, mixing_rates, tempered
 from tests.llm import corpus
@@ -64,12 +64,27 @@ def test_expected_tokens_meet_the_targets_of_domains_and_sources(spark, classifi
     assert drawn == pytest.approx(due, rel=0.05)
 
 
-def test_targets_out_of_reach_end_at_the_limit_of_the_rates(spark, classifier, monkeypatch):
-    def others_only(tokens: dict) -> dict:
-        assert set(tokens) == {"hot", None}
-        return {None: 1}
+def test_a_thousand_equal_sources_each_keep_their_tokens(spark, classifier):
+    docs = [(n, about(DOMAINS[n % 3], n, 20), None, f"site{n // 2}") for n in range(2_000)]
+    rated = mixing_rates(table(spark, docs), classifier, tempered(1), tempered(0.5))
+    means = [mean for _, mean in rated.groupBy("source").avg("rate").collect()]
+    assert means == pytest.approx([1] * 1_000, abs=0.002)
 
-    monkeypatch.setattr(mixing, "MOST_SOURCES", 1)
+
+@pytest.mark.parametrize("targets", [tempered(0.5), lambda tokens: tempered(0.5)(tokens)])
+def test_each_of_many_unequal_sources_has_its_own_target(spark, settings, targets):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    sizes = {f"site{n}": 5 + n % 60 for n in range(600)} | {None: 9, "": 100}
+    docs = [(n, about("law", n, sizes[source]), None, source) for n, source in enumerate(sizes)]
+    blind = fit_domain_classifier(table(spark, docs), table(spark, [], LABELS))
+    rated = mixing_rates(table(spark, docs), blind, tempered(1), targets)
+    scale = sum(sizes.values()) / sum(size**0.5 for size in sizes.values())
+    wanted = {source: scale / size**0.5 for source, size in sizes.items()}
+    assert dict(rows_of(rated, "source", "rate")) == pytest.approx(wanted, rel=0.002)
+
+
+def test_targets_out_of_reach_end_at_the_limit_of_the_rates(spark, classifier):
+    others_only = {"hot": 0, None: 1}
     docs = table(spark, documents(300))
     rated = mixing_rates(docs, classifier, tempered(1), others_only, most_rate=1.5).toArrow()
     assert {rate for source, rate in rows_of(rated, "source", "rate") if source != "hot"} == {1.5}
