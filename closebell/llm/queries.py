@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from closebell.functions.sql import with_sql
 from closebell.llm import language, neighbours, quality, stages
 from closebell.llm.near_duplicates import near_duplicate_groups
+from closebell.llm.packing import pack_pieces
 from closebell.llm.stages import read_table
 from closebell.llm.substring_dedup import remove_repeated_passages
 from closebell.llm.suffix_dedup import remove_repeated_bytes
@@ -63,8 +64,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 2,048 tokens."""
-    return stages.pack_sequences(spark, _texts(spark, data_dir), data_dir)
+    """Where each piece of each document lies in sequences of 2,048 tokens, and its checksum."""
+    pieces = stages.cut_into_pieces(_texts(spark, data_dir))
+    summed = pieces.selectExpr("doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32")
+    return pack_pieces(summed, stages.SEQUENCE_TOKENS)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

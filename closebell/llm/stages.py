@@ -97,12 +97,18 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def pack_sequences(
     spark: SparkSession, docs: DataFrame, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Where each piece of each document lies in the sequences, with a checksum of its ids.
+    """The pieces of ``cut_into_pieces``, each with its token ``ids`` and its place in a sequence.
+
+    ``packing.assemble_sequences`` makes one row a sequence of them, and needs nothing else.
+    """
+    return pack_pieces(cut_into_pieces(docs, tokenizer_dir), SEQUENCE_TOKENS)
+
+
+def cut_into_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's token ids, in pieces that fit a sequence.
 
     Every row gets its own pieces, also a repeated one, and a null or empty text is just the end id.
     The tokenizer's folder defaults to the one that ``TOKENIZER_DIR`` names.
     """
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
-    pieces = token_pieces(docs, tokenizer, SEQUENCE_TOKENS)
-    summed = pieces.selectExpr("doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32")
-    return pack_pieces(summed, SEQUENCE_TOKENS)
+    return token_pieces(docs, tokenizer, SEQUENCE_TOKENS)

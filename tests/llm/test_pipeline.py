@@ -2,9 +2,11 @@ import pytest
 
 import corpus_pipeline
 from closebell.llm import stages
+from closebell.llm.packing import assemble_sequences
 from closebell.sources.workspace import materialize
 from tests.llm import corpus
 from tests.llm.corpus import table
+from tests.llm.test_packing import plain_pieces, tokenizer_file
 from tests.support import assert_same_rows, rows_of, side_by_side
 
 BLANKS_LEFT = {"near_dedup": {1, 2}, "substring_dedup": {1, 2}, "mixing": set(), "packing": {1, 2}}
@@ -83,6 +85,16 @@ def test_one_call_gives_the_pieces_of_the_stages_in_turn(runs):
     assert_same_rows(*(pieces.drop_columns(["sequence_id", "offset"]) for pieces in both))
 
 
+def test_the_result_holds_the_tokens_of_the_cut_and_mixed_texts(spark, runs):
+    mixed = rows_of(runs["test tables"].result()["mixing"], "doc_id", "text")
+    expected = plain_pieces(mixed, tokenizer_file(), stages.SEQUENCE_TOKENS)
+    placed = runs["in one call"].result()
+    assert_same_rows(placed.drop_columns(["sequence_id", "offset"]), expected)
+    sequences = assemble_sequences(spark.createDataFrame(placed))
+    (stored,) = sequences.selectExpr("sum(length(ids))").first()
+    assert stored == sum(len(ids) for *_, ids in expected)
+
+
 def test_odd_rows_pass_through_all_stages(runs):
     results = runs["odd rows"].result()
     assert_stages_agree(results)
