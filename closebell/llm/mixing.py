@@ -3,13 +3,14 @@
 A document belongs to one source, but to every domain with the probability that a classifier
 gives. Each document gets a rate, the number of times it is expected to be drawn. The rates solve
 a least-squares problem: the expected tokens of each domain and source should equal their target,
-with every rate between 0 and a limit. It is solved by projected gradient descent.
+with no rate below 0 or above an optional limit. It is solved by projected gradient descent.
 
 The gradient at a document depends only on its own memberships and on the errors of its source and
 of the few domains. So a step joins the documents to a table of all sources and aggregates them, and
 no rate ever leaves the executors. Tokens here are words between white space.
 """
 
+import logging
 import math
 from collections.abc import Callable, Mapping, Sequence
 from itertools import count
@@ -24,10 +25,11 @@ from closebell.llm.frames import keyed, restored, shielded
 from closebell.sources.workspace import materialize, stored_result
 
 STEP_SIZES = (1, 2, 4, 16)
-MOST_STEPS = 60
 STEPS_PER_TABLE = 4
 LEAST_PROGRESS = 0.01
 
+log = logging.getLogger(__name__)
+
 Weights = Mapping[str | None, float]
 Targets = Weights | Callable[[Weights], Weights]
 
@@ -44,6 +46,7 @@ class Tempered(NamedTuple):
 class Domains(NamedTuple):
     """The tokens that each domain has, and those that it should get."""
 
+    names: list[str]
     present: list[float]
     wanted: list[float]
 
@@ -53,8 +56,10 @@ class Trial(NamedTuple):
 
     rate: str
     sources: DataFrame
+    domain_tokens: list[float]
     domain_errors: list[float]
     loss: float
+    worst_miss: float
 
 
 def tempered(exponent: float) -> Tempered:
@@ -80,9 +85,13 @@ def mixing_rates(
     computed by the executors, and any other function is handed the tokens of all sources at once.
     Without source targets the sources are free.
 
-    The fit ends when the totals' root mean square relative error is below ``tolerance``, or when
-    targets that cannot all be met come no nearer. ``copies`` is one of the two integers around
-    the rate, picked by a hash of the row so that its expected value is the rate.
+    The fit ends when every total is within ``tolerance`` of its target, relative to the target or,
+    where that is 0, to the present tokens. Targets may contradict each other, or ask for more than
+    ``most_rate``, which may be infinite. So it also ends, with a logged warning, when a step gains
+    less than ``LEAST_PROGRESS`` of the squared error. Either way the result tells the tokens of the
+    row's source in ``source_wanted`` and ``source_reached``, and those of all domains by name in
+    ``domains_wanted`` and ``domains_reached``. ``copies`` is one of the two integers around the
+    rate, picked by a hash of the row so that its expected value is the rate.
 
     A null or empty text has no tokens and rate 0. Texts of any length are read whole. Repeated
     rows each count, and get the same result. Ids may be null. Other columns are passed on, unless
@@ -94,7 +103,8 @@ def mixing_rates(
         placed = rows.withColumn("origin", _origin(source_targets))
         members = materialize(domain_posteriors(placed, ["id", "tag", "origin"], classifier))
         present = members.selectExpr(_domain_tokens("1D", len(classifier.domains))).first()[0]
-        domains = Domains(present, _share_out(domain_targets, classifier.domains, present, budget))
+        wanted = _share_out(domain_targets, classifier.domains, present, budget)
+        domains = Domains(classifier.domains, present, wanted)
         sources = _source_table(members, source_targets or {None: 1}, budget)
         first_rates = with_sql(members, rate=f"{float(min(budget, most_rate))!r}D")
         return _descend(first_rates, sources, domains, most_rate, tolerance)
@@ -107,6 +117,10 @@ def mixing_rates(
         posteriors=F.map_from_arrays(F.lit(classifier.domains), "shares"),
         rate=rate,
         copies=F.floor(rate + F.pmod("tag", F.lit(2**32)) / 2**32).cast("int"),
+        source_wanted=F.col("source_wanted"),
+        source_reached=F.col("source_reached"),
+        domains_wanted=F.map_from_arrays(F.lit(classifier.domains), "domains_wanted"),
+        domains_reached=F.map_from_arrays(F.lit(classifier.domains), "domains_reached"),
     )
 
 
@@ -176,9 +190,11 @@ def _descend(
         tried = _try_rates(_retrace(members, sources, taken), sources.columns, rates, domains)
         best = min(tried, key=lambda trial: trial.loss)
         taken, sources = [*taken, best.rate], best.sources
-        stalled = best.loss > (1 - LEAST_PROGRESS) * before
-        if best.loss <= tolerance**2 or stalled or step == MOST_STEPS:
-            return _retrace(members, sources, taken).select(members.columns)
+        if best.worst_miss <= tolerance:
+            return _with_totals(_retrace(members, sources, taken), best, domains)
+        if not best.loss < (1 - LEAST_PROGRESS) * before:
+            _warn_of_misses(best, domains, tolerance)
+            return _with_totals(_retrace(members, sources, taken), best, domains)
         if step and step % STEPS_PER_TABLE == 0:
             members = materialize(_retrace(members, sources, taken).select(members.columns))
             taken, sources = [], sources.select("origin", "present", "wanted", "reached")
@@ -188,6 +204,32 @@ def _descend(
         rates = [f"greatest(0D, least({limit}, rate - {size} * {slope}))" for size in STEP_SIZES]
 
 
+def _with_totals(rated: DataFrame, last: Trial, domains: Domains) -> DataFrame:
+    """The fitted members with the wanted and reached tokens of their source and of all domains."""
+    return rated.select(
+        *("id", "tag", "words", "shares", "rate"),
+        F.round("wanted", 3).alias("source_wanted"),
+        F.round("reached", 3).alias("source_reached"),
+        F.lit([round(tokens, 3) for tokens in domains.wanted]).alias("domains_wanted"),
+        F.lit([round(tokens, 3) for tokens in last.domain_tokens]).alias("domains_reached"),
+    )
+
+
+def _warn_of_misses(last: Trial, domains: Domains, tolerance: float) -> None:
+    by_domain = zip(domains.names, last.domain_tokens, domains.wanted)
+    log.warning(
+        "The mix misses its targets by up to %.2f %%. Sources off target: %d. Domain tokens: %s",
+        100 * last.worst_miss,
+        last.sources.where(F.expr(_miss("reached")) > tolerance).count(),
+        ", ".join(f"{name} {got:.0f} of {aim:.0f}" for name, got, aim in by_domain),
+    )
+
+
+def _miss(reached: str) -> str:
+    """How far a source is from its target, as a share of that or else of its present tokens."""
+    return f"abs({reached} - wanted) / IF(wanted > 0, wanted, greatest(present, 1D))"
+
+
 def _retrace(members: DataFrame, sources: DataFrame, taken: Sequence[str]) -> DataFrame:
     """The members with their source's columns, and their ``rate`` after the steps taken."""
     rated = _join_sources(members, sources)
@@ -219,15 +261,17 @@ def _try_rates(
         by_source[f"domains_{n}"] = _domain_tokens(f"rate_{n}", len(places))
         tokens = ", ".join(f"coalesce(sum(domains_{n}[{at}]), 0D)" for at in places)
         squares = f"coalesce(sum(pow(reached_{n} - wanted, 2) / greatest(present, 1D)), 0D)"
-        overall.append(f"struct(array({tokens}), {squares})")
+        worst = f"coalesce(max({_miss(f'reached_{n}')}), 0D)"
+        overall.append(f"struct(array({tokens}), {squares}, {worst})")
     tried = with_sql(rated, **{f"rate_{n}": rate for n, rate in enumerate(rates)})
     totals = materialize(summarize(tried, source_columns, **by_source))
     trials = []
-    for n, (reached, squares) in enumerate(totals.selectExpr(*overall).first()):
+    for n, (reached, squares, worst) in enumerate(totals.selectExpr(*overall).first()):
         facets = list(zip(reached, domains.wanted, domains.present))
         errors = [(got - aim) / (size or 1) for got, aim, size in facets]
         squares += sum(size * error**2 for size, error in zip(domains.present, errors))
         loss = squares / (2 * sum(domains.present) or 1)
         sources = totals.selectExpr(*source_columns, f"reached_{n} AS reached")
-        trials.append(Trial(rates[n], sources, errors, loss))
+        misses = (abs(got - aim) / (aim or size or 1) for got, aim, size in facets)
+        trials.append(Trial(rates[n], sources, reached, errors, loss, max(worst, *misses)))
     return trials

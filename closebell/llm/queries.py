@@ -19,7 +19,10 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's likeliest domain, its rate in the target mix and the copies drawn of it."""
+    """Each document's likeliest domain, its rate in the target mix and the copies drawn of it.
+
+    Beside them stand the wanted and the reached tokens of its source and of all domains.
+    """
     rated = stages.rate_for_mix(spark, read_table(spark, data_dir, "documents"), data_dir)
     likeliest = "array_max(transform(map_entries(posteriors), one -> struct(one.value, one.key)))"
     return with_sql(rated, likeliest=likeliest).selectExpr(
@@ -31,6 +34,10 @@ def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         "to_json(posteriors) AS posteriors",
         "rate",
         "copies",
+        "source_wanted",
+        "source_reached",
+        "to_json(domains_wanted) AS domains_wanted",
+        "to_json(domains_reached) AS domains_reached",
     )
 
 

@@ -5,6 +5,7 @@ last return the columns that they were given, whatever their names. All read tex
 whole, and give no rows for no rows.
 """
 
+import math
 import os
 import posixpath
 
@@ -69,7 +70,8 @@ def rate_for_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     """``mixing_rates`` that weight sources and domains by the square roots of their sizes.
 
     The ``labels`` table gives the examples: a good document's domain is its language, and poor
-    ones are a domain of their own, which gets only a quarter of its weight.
+    ones are a domain of their own, which gets only a quarter of its weight. Rates have no upper
+    limit, so a small source is repeated as often as its target takes.
     """
     labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
     domain = f"CASE quality WHEN 1 THEN lang WHEN 0 THEN '{LOW_QUALITY}' END AS domain"
@@ -81,11 +83,11 @@ def rate_for_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
         weights = by_size(tokens)
         return {**weights, LOW_QUALITY: LOW_QUALITY_DISCOUNT * weights.get(LOW_QUALITY, 0)}
 
-    return mixing.mixing_rates(docs, classifier, domain_targets, by_size)
+    return mixing.mixing_rates(docs, classifier, domain_targets, by_size, most_rate=math.inf)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Draw each document as often as ``rate_for_mix`` says: never, once or up to four times.
+    """Draw each document as often as ``rate_for_mix`` says: never, once or many times.
 
     Copies keep their id. Texts without words go, null sources count as one source, and repeated
     rows are each drawn alike.

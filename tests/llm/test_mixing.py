@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from closebell.llm import queries
+from closebell.llm import queries, stages
 from closebell.llm.domains import DomainClassifier, fit_domain_classifier
 from closebell.llm.mixing import draw_copies, mixing_rates, tempered
 from tests.llm import corpus
@@ -91,6 +91,30 @@ def test_targets_out_of_reach_end_at_the_limit_of_the_rates(spark, classifier):
     assert expected_shares(rated)["hot"] < 0.15
 
 
+def test_missed_targets_show_in_the_result_and_in_the_log(spark, classifier, caplog):
+    docs = table(spark, documents(300))
+    rated = mixing_rates(docs, classifier, tempered(0), tempered(0), most_rate=1.2).toArrow()
+    rows, shares = rated.to_pylist(), expected_shares(rated)
+    total = sum(row["n_tokens"] for row in rows)
+    reached = {name: shares[name] * total for name in DOMAINS}
+    for row in rows:
+        assert row["source_wanted"] == pytest.approx(total / 4, abs=0.01)
+        assert row["source_reached"] == pytest.approx(shares[row["source"]] * total, abs=0.01)
+        assert dict(row["domains_wanted"]) == pytest.approx(dict.fromkeys(DOMAINS, total / 3))
+        assert dict(row["domains_reached"]) == pytest.approx(reached, abs=0.01)
+    assert shares[None] < 0.2 and "misses its targets" in caplog.text
+
+
+def test_a_small_source_is_repeated_as_often_as_its_target_takes(spark, full_tables, caplog):
+    sizes = {f"site{n}": 1_000 for n in range(20)} | {"small": 20}
+    docs = [(-n, about("law", n, sizes[source]), None, source) for n, source in enumerate(sizes, 1)]
+    rated = stages.rate_for_mix(spark, table(spark, docs), full_tables)
+    scale = sum(sizes.values()) / sum(size**0.5 for size in sizes.values())
+    wanted = {source: scale / size**0.5 for source, size in sizes.items()}
+    assert dict(rows_of(rated, "source", "rate")) == pytest.approx(wanted, rel=0.002)
+    assert wanted["small"] > 7 and "misses its targets" not in caplog.text
+
+
 def test_odd_rows(spark, classifier):
     docs = [(1, None), (2, " \n"), (None, about("law", 0, 30)), (3, about("news", 0, 200_000))]
     docs += [(4, about("code", 0, 50_000))] * 3
