@@ -112,7 +112,7 @@ class Table:
     def overwrite(self, rows: DataFrame, **notes: Any) -> None:
         """Replace all rows, keeping the order and division in which they come."""
         state, part = self._versions.current(), self._versions.new_part()
-        rows.write.parquet(self._versions.path(part))
+        rows.write.parquet(self._versions.path(part), compression=files.CODEC)
         notes |= self._describe(self._versions.path(part))
         self._publish(state, rows.schema, notes, bulk=part, bulk_days=None, days={})
 
@@ -249,7 +249,7 @@ class Table:
 
     def _write_by_day(self, dated: DataFrame, part: str) -> list[date]:
         folder = self._versions.path(part)
-        dated.write.partitionBy(DAY_FOLDER).parquet(folder)
+        dated.write.partitionBy(DAY_FOLDER).parquet(folder, compression=files.CODEC)
         entries = (name.partition("=") for name in files.names_in(self.spark, folder))
         return [date.fromisoformat(day) for column, _, day in entries if column == DAY_FOLDER]
 

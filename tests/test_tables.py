@@ -166,3 +166,16 @@ def test_a_failing_step_waits_for_the_others(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, lambda: 1 / 0, lambda: finished.append(time.sleep(0.2)))
     assert finished
+
+
+@pytest.mark.parametrize("write", [Table.overwrite, Table.overwrite_by_day])
+def test_stored_prices_take_less_room_than_a_plain_write(spark, tmp_path, write):
+    def size(folder: str) -> int:
+        return sum(path.stat().st_size for path in (tmp_path / folder).rglob("*.parquet"))
+
+    rows = spark.range(50_000, numPartitions=1).selectExpr(
+        "DATE'2026-01-01' AS at", "round(rand(0) * 10000, 2) AS price"
+    )
+    rows.write.parquet(str(tmp_path / "plain"))
+    write(Table(spark, str(tmp_path / "table"), "at"), rows)
+    assert size("table") < 0.8 * size("plain")
