@@ -17,7 +17,7 @@ from closebell.warehouse.store import MarketStore
 
 
 class Marts:
-    """The tables that the transform keeps under one folder. The marts have a folder per date."""
+    """The tables that the transform keeps under one folder. Signals have a folder per date."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.features = Table(spark, f"{location}/stock_metrics", "trade_date")
@@ -54,8 +54,12 @@ def transform(warehouse: MarketStore, marts: Marts) -> None:
 
 
 def build_features(warehouse: MarketStore, marts: Marts) -> None:
-    """Register the source tables and staging views for SQL, and replace the feature table."""
-    marts.features.overwrite_by_day(stock_features(*register_sources(warehouse)))
+    """Register the source tables and staging views for SQL, and replace the feature table.
+
+    Jobs read it only as a whole, so its wide rows stay as the windows leave them, stock by stock.
+    That saves a shuffle, and a stock's consecutive rows compress better than those of a date.
+    """
+    marts.features.overwrite(stock_features(*register_sources(warehouse)))
     marts.register(marts.features)
 
 

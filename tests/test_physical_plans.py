@@ -8,11 +8,13 @@ from pathlib import Path
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import DataFrameWriter
 
 from closebell.feeds import companies, pages
 from closebell.functions.correlation import correlate
 from closebell.marts.daily import closing_prices
 from closebell.marts.signals import signal_mart
+from closebell.plans import transform
 from closebell.queries.catalog import all_queries
 from closebell.queries.market import Market
 from closebell.schemas import INDICES, PRICES, STOCKS
@@ -37,6 +39,27 @@ def market(spark, odd_tables) -> Market:
     return Market(spark, odd_tables)
 
 
+@pytest.fixture
+def writes(monkeypatch):
+    """The plans of the Parquet writes so far whose folder has some text in its path."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def noted(writer, path, *given, **named):
+        plans[path] = writer._spark._jvm.PythonSQLUtils.explainString(
+            writer._df._jdf.queryExecution(), "formatted"
+        )
+        write(writer, path, *given, **named)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    return lambda text="": [plan for path, plan in plans.items() if text in path]
+
+
+def shuffles_of(column: str, *plans: str) -> int:
+    """How often the plans send a column through a shuffle."""
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput.*", "\n".join(plans), re.MULTILINE)
+    return sum(f"{column}#" in columns for columns in inputs)
+
+
 def operators(plan: str) -> list[str]:
     """The plan's operators, from the scans upwards."""
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
@@ -125,3 +148,9 @@ def test_each_body_is_parsed_once(market, explained):
 def test_task_code_loads_where_the_package_is_not_installed():
     load = "import pickle, sys; sys.modules['closebell'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(correlate), check=True)
+
+
+def test_finished_features_are_stored_without_a_shuffle(market, writes):
+    transform.build_features(market.create_warehouse(), market.site.marts)
+    (plan,) = writes("stock_metrics")
+    assert (shuffles_of("last_price", plan), shuffles_of("sma_50", plan)) == (1, 0)
