@@ -44,13 +44,12 @@ def closing_indices(indices: DataFrame) -> DataFrame:
 def signals_of_closes(closes: DataFrame, stocks: DataFrame, index_closes: DataFrame) -> DataFrame:
     """Features and signals of daily closes.
 
-    No join multiplies rows here, so the windows can run before the index join, on the
-    partitioning by symbol that the dimension join leaves behind.
+    The joins come first, while the rows are narrow. The windows then leave the rows divided by
+    symbol and sorted by date, which labels and other windows over the signals reuse.
     """
-    listed = features.with_stock(closes, stocks)
-    rolled = listed.withColumns(features.rolling_columns(DAILY_SERIES.window()))
-    joined = features.with_index(rolled, index_closes)
-    return trade_signals(features.with_ratios(joined)).drop(*MART_KEYS)
+    joined = features.with_index(features.with_stock(closes, stocks), index_closes)
+    rolled = joined.withColumns(features.rolling_columns(DAILY_SERIES.window()))
+    return trade_signals(features.with_ratios(rolled)).drop(*MART_KEYS)
 
 
 def daily_mart(prices: DataFrame, stocks: DataFrame, indices: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from closebell.feeds import companies, pages
 from closebell.functions.correlation import correlate
 from closebell.marts.daily import closing_prices
 from closebell.marts.signals import signal_mart
+from closebell.ml.datasets import labelled_days
 from closebell.plans import transform
 from closebell.queries.catalog import all_queries
 from closebell.queries.market import Market
@@ -154,3 +155,9 @@ def test_finished_features_are_stored_without_a_shuffle(market, writes):
     transform.build_features(market.create_warehouse(), market.site.marts)
     (plan,) = writes("stock_metrics")
     assert (shuffles_of("last_price", plan), shuffles_of("sma_50", plan)) == (1, 0)
+
+
+def test_daily_labels_reuse_the_shuffle_of_the_features(market, explained, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = explained(labelled_days(market.daily))
+    assert shuffles_of("last_price", plan) and not shuffles_of("sma_50", plan)
