@@ -29,6 +29,8 @@ SIGNAL = f"""CASE sign(double(last_price) - sma_20)
     WHEN -1 THEN IF({IS_SURGE} AND alpha_vs_sector < 0, 'STRONG_SELL', 'BEARISH_HOLD')
     ELSE 'NEUTRAL' END"""
 
+DERIVED = {"trend_momentum_ratio": ratio("sma_5 - sma_20", "sma_20"), "algorithmic_signal": SIGNAL}
+
 
 def cap_segment(market_cap: str) -> str:
     """SQL for the size segment. A stock whose market cap is unknown counts as small."""
@@ -38,12 +40,18 @@ def cap_segment(market_cap: str) -> str:
 
 def trade_signals(features: DataFrame, *also: str) -> DataFrame:
     """The mart's rows for some feature rows, with any further columns of those."""
-    return with_sql(
-        features,
-        trend_momentum_ratio=ratio("sma_5 - sma_20", "sma_20"),
-        algorithmic_signal=SIGNAL,
-        market_cap_segment=cap_segment("market_cap_total"),
-    ).selectExpr(*SIGNALS.names, *also)
+    return with_signals(signal_inputs(features, *also), *also)
+
+
+def signal_inputs(features: DataFrame, *also: str) -> DataFrame:
+    """The mart's rows without the columns that follow from its others."""
+    segmented = with_sql(features, market_cap_segment=cap_segment("market_cap_total"))
+    return segmented.select(*(name for name in SIGNALS.names if name not in DERIVED), *also)
+
+
+def with_signals(inputs: DataFrame, *also: str) -> DataFrame:
+    """The mart's rows for some ``signal_inputs``."""
+    return with_sql(inputs, **DERIVED).select(*SIGNALS.names, *also)
 
 
 def signal_mart(prices: DataFrame, stocks: DataFrame, indices: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closebell.marts.daily import daily_mart
 from closebell.marts.features import stock_features
-from closebell.marts.signals import signal_mart, signals_since, trade_signals
+from closebell.marts.signals import signal_inputs, signal_mart, signals_since, with_signals
 from closebell.marts.staging import index_view, price_view
 from closebell.marts.tails import PriceTails
 from closebell.session import concurrently, for_each
@@ -48,8 +48,8 @@ def transform(warehouse: MarketStore, marts: Marts) -> None:
         lambda: _prepare_refresh(warehouse, marts),
         lambda: build_features(warehouse, marts),
     )
-    signals = trade_signals(marts.features.read())
-    marts.signals.overwrite_by_day(signals, sorted_by="stock_symbol", open_from=open_from)
+    inputs = signal_inputs(marts.features.read())
+    marts.signals.overwrite_by_day(inputs, "stock_symbol", with_signals, open_from=open_from)
     marts.register(marts.signals)
 
 

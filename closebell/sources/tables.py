@@ -116,16 +116,26 @@ class Table:
         notes |= self._describe(self._versions.path(part))
         self._publish(state, rows.schema, notes, bulk=part, bulk_days=None, days={})
 
-    def overwrite_by_day(self, rows: DataFrame, sorted_by: str | None = None, **notes: Any) -> None:
+    def overwrite_by_day(
+        self,
+        rows: DataFrame,
+        sorted_by: str | None = None,
+        finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        **notes: Any,
+    ) -> None:
         """Replace all rows with a folder per day, so that any later read can skip other days.
 
         With ``sorted_by``, rows are written newest day first, and by that column within a day.
+        ``finish`` gives each row its stored form after the shuffle, so what it adds is not moved.
         """
         state, part = self._versions.current(), self._versions.new_part()
-        dated = self._dated(rows, in_order=bool(sorted_by))
+        moved = self._dated(rows, in_order=bool(sorted_by))
+        if sorted_by:
+            moved = moved.repartitionByRange(F.desc(DAY_FOLDER), sorted_by)
+        rows = finish(moved.drop(DAY_FOLDER))
+        dated = self._dated(rows, in_order=True)
         if sorted_by:
-            ranged = dated.repartitionByRange(F.desc(DAY_FOLDER), sorted_by)
-            dated = ranged.sortWithinPartitions(DAY_FOLDER, sorted_by)
+            dated = dated.sortWithinPartitions(DAY_FOLDER, sorted_by)
         written = sorted(self._write_by_day(dated, part), reverse=True)
         notes |= self._describe(self._versions.path(part))
         days = {str(day): [part] for day in written}

@@ -161,3 +161,9 @@ def test_daily_labels_reuse_the_shuffle_of_the_features(market, explained, setti
     settings("spark.sql.autoBroadcastJoinThreshold", -1)
     plan = explained(labelled_days(market.daily))
     assert shuffles_of("last_price", plan) and not shuffles_of("sma_50", plan)
+
+
+def test_signals_are_derived_after_the_shuffle_by_date(market, writes):
+    transform.transform(market.create_warehouse(), market.site.marts)
+    (plan,) = writes("investment_signals")
+    assert (shuffles_of("sma_20", plan), shuffles_of("trend_momentum_ratio", plan)) == (1, 0)
