@@ -168,19 +168,15 @@ def preview(predictions: Table, count: int = 10) -> DataFrame:
 def _store_sets(
     labelled: DataFrame, scaling: PipelineModel, sets: TrainingSets, registry: Registry, name: str
 ) -> dict[str, int]:
-    scaling_id, _ = concurrently(
-        registry.spark,
-        lambda: registry.save_pipeline(name, scaling),
-        lambda: sets.all_rows.overwrite(scaling.transform(labelled)),
-    )
-
-    def store(table: Table, condition: str) -> int:
-        rows = sets.all_rows.read().where(condition)
-        table.overwrite(rows, model=name, scaling=scaling_id, features=features_of(scaling))
-        return table.read().count()
-
-    train_rows, test_rows = for_each(
-        registry.spark, store, (sets.train, sets.test), (IS_TRAIN, IS_TEST)
+    # The write needs each task's rows set by set. They are sorted before the vectors widen them.
+    sets.all_rows.overwrite_with_subsets(
+        scaling.transform(labelled.sortWithinPartitions("split")),
+        "split",
+        {"train": sets.train, "test": sets.test},
+        model=name,
+        scaling=registry.save_pipeline(name, scaling),
+        features=features_of(scaling),
     )
+    train_rows, test_rows = for_each(registry.spark, Table.row_count, (sets.train, sets.test))
     log.info("Stored %d train rows and %d test rows", train_rows, test_rows)
     return {"train": train_rows, "test": test_rows}

@@ -6,7 +6,7 @@ from closebell.analytics.macro import RateCalendar
 from closebell.analytics.shortlists import highest_forecasts
 from closebell.functions.sql import day_literal
 from closebell.marts.daily import DAILY_KEYS
-from closebell.marts.signals import MART_KEYS
+from closebell.marts.signals import DERIVED, MART_KEYS, with_signals
 from closebell.ml import datasets, evaluation, experiments, monitoring, second_tier
 from closebell.ml.datasets import CUTOFF, FEATURES, IS_TEST, IS_TRAIN
 from closebell.ml.model import Forecaster
@@ -72,7 +72,7 @@ def score_day_zero(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the saved model's forecasts for the mart's dates after the cutoff."""
     market = Market(spark, data_dir)
     mart = market.site.marts.signals
-    mart.overwrite_by_day(market.mart)
+    mart.overwrite_by_day(market.mart.drop(*DERIVED), finish=with_signals)
     site = _trained(market, mart.read())
     forecast.score(mart.read_after(CUTOFF), site.registry, site.predictions)
     return site.predictions.read()

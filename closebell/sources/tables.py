@@ -1,6 +1,7 @@
 """Parquet tables whose changes take effect whole or not at all."""
 
-from collections.abc import Callable, Collection, Sequence
+import posixpath
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date, timedelta
 from functools import reduce
 from typing import Any
@@ -16,6 +17,7 @@ from closebell.sources.versions import Versions
 from closebell.sources.workspace import materialize
 
 DAY_FOLDER = "stored_day"
+SUBSET_FOLDER = "stored_subset"
 
 
 class Table:
@@ -141,6 +143,25 @@ class Table:
         days = {str(day): [part] for day in written}
         self._publish(state, rows.schema, notes, bulk=None, bulk_days=[], days=days)
 
+    def overwrite_with_subsets(
+        self, rows: DataFrame, column: str, subsets: Mapping[str, "Table"], **notes: Any
+    ) -> None:
+        """Replace all rows, and each of some sibling tables with those of one word in ``column``.
+
+        A single write fills them all, since each subset's folder lies inside that of all rows.
+        """
+        state, part = self._versions.current(), self._versions.new_part()
+        folder = self._versions.path(part)
+        writer = rows.withColumn(SUBSET_FOLDER, F.col(column)).write.partitionBy(SUBSET_FOLDER)
+        writer.parquet(folder, compression=files.CODEC)
+        users = [posixpath.relpath(table.location, self.location) for table in subsets.values()]
+        self._publish(state, rows.schema, notes, bulk=part, bulk_days=None, days={}, users=users)
+        for word, table in subsets.items():
+            own = f"{folder}/{SUBSET_FOLDER}={word}"
+            bulk = posixpath.relpath(own, table.location) if files.exists(self.spark, own) else None
+            previous = table._versions.current()
+            table._publish(previous, rows.schema, notes, bulk=bulk, bulk_days=None, days={})
+
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows to their days."""
         self._replace(lambda day: False, rows, notes)
@@ -199,6 +220,9 @@ class Table:
         """Folders that only older versions or unfinished writes use, for a retention job."""
         state = self._state()
         used = {state["bulk"]}.union(*state["days"].values())
+        for user in state.get("users", ()):
+            shared = Versions(self.spark, self._versions.path(user)).current().get("bulk") or ""
+            used.update(shared.split("/"))
         return [self._versions.path(part) for part in self._versions.parts() if part not in used]
 
     def _state(self) -> dict[str, Any]:
@@ -275,7 +299,7 @@ class Table:
         reader = self.spark.read.schema(schema)
         bulk, condition, folders = self._files(state, is_wanted, condition)
         if bulk:
-            scans.append(reader.parquet(bulk).where(condition))
+            scans.append(reader.parquet(bulk).drop(SUBSET_FOLDER).where(condition))
         if folders:
             scans.append(reader.parquet(*folders))
         return reduce(DataFrame.unionByName, scans) if scans else no_rows(self.spark, schema)

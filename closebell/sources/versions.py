@@ -47,7 +47,9 @@ class Versions:
         return files.names_in(self.spark, f"{self.location}/data")
 
     def path(self, part: str) -> str:
-        """Where a subfolder lies. A full path, as of files that lie elsewhere, stays as it is."""
+        """Where a subfolder lies. Files that lie elsewhere go by a full or a relative path."""
+        if part.startswith("../"):
+            return f"{self.location}/{part}"
         return part if "/" in part else f"{self.location}/data/{part}"
 
     def _entry(self, version: int) -> str:

@@ -15,12 +15,12 @@ from closebell.functions.correlation import correlate
 from closebell.marts.daily import closing_prices
 from closebell.marts.signals import signal_mart
 from closebell.ml.datasets import labelled_days
-from closebell.plans import transform
+from closebell.plans import forecast, transform
 from closebell.queries.catalog import all_queries
 from closebell.queries.market import Market
 from closebell.schemas import INDICES, PRICES, STOCKS
 from closebell.sources.workspace import materialize
-from tests.support import frame, write_tables
+from tests.support import assert_same_rows, frame, write_tables
 
 # HotSpot never compiles a method with more bytecode than this.
 LARGEST_COMPILED_METHOD = 8_000
@@ -167,3 +167,14 @@ def test_signals_are_derived_after_the_shuffle_by_date(market, writes):
     transform.transform(market.create_warehouse(), market.site.marts)
     (plan,) = writes("investment_signals")
     assert (shuffles_of("sma_20", plan), shuffles_of("trend_momentum_ratio", plan)) == (1, 0)
+
+
+def test_one_write_fills_the_three_folders_of_the_training_sets(spark, market, writes):
+    sets = market.site.training_sets
+    forecast.prepare(materialize(market.mart), sets, market.site.registry)
+    assert len(writes("training_sets")) == 1
+    for split, table in {"train": sets.train, "test": sets.test}.items():
+        (folder,) = {path.rpartition("/")[0] for path in table.read().inputFiles()}
+        expected = sets.all_rows.read().where(f"split = '{split}'")
+        assert expected.columns[-4:] == ["target", "split", "raw_features", "features"]
+        assert_same_rows(spark.read.parquet(folder), expected)

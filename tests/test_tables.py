@@ -179,3 +179,14 @@ def test_stored_prices_take_less_room_than_a_plain_write(spark, tmp_path, write)
     rows.write.parquet(str(tmp_path / "plain"))
     write(Table(spark, str(tmp_path / "table"), "at"), rows)
     assert size("table") < 0.8 * size("plain")
+
+
+def test_a_subset_keeps_its_folder_until_it_has_moved_on(spark, tmp_path, events, monkeypatch):
+    whole, subset = (Table(spark, f"file://{tmp_path}/{name}") for name in ("whole", "subset"))
+    whole.overwrite_with_subsets(events(a=1, b=2), "name", {"a": subset})
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(subset, "_publish", lambda *given, **named: 1 / 0)
+        whole.overwrite_with_subsets(events(c=3), "name", {"a": subset})
+    assert (names(whole.read()), names(subset.read()), whole.unused_folders()) == ("c", "a", [])
+    whole.overwrite_with_subsets(events(c=3), "name", {"a": subset})
+    assert (names(subset.read()), len(whole.unused_folders())) == ("", 2)
