@@ -61,14 +61,12 @@ def labelled_prices(
     cutoff: date = CUTOFF,
 ) -> DataFrame:
     """The same rows from the warehouse tables, with labels and features from a single window."""
-    staged = stage_prices(prices)
-    joined = metrics.with_index(metrics.with_stock(staged, stocks), stage_indices(indices))
-    rolled = metrics.JOINED_SERIES.with_window(
-        joined,
+    rolled = metrics.with_history(
+        stage_prices(prices),
+        stocks,
+        stage_indices(indices),
         lambda series: metrics.rolling_columns(series) | _next_change(series),
-        before=metrics.LOOKBACK_ROWS,
         after=1,
-        unjoined=staged,
     )
     labelled = trade_signals(metrics.with_ratios(rolled), "target")
     return _with_split(complete_rows(labelled, features), cutoff, label_known_on="trade_date")

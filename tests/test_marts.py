@@ -9,8 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from closebell import schemas
+from closebell.functions.sql import with_sql
 from closebell.marts.daily import closing_prices
-from closebell.marts.features import stock_features
+from closebell.marts.features import SMALL_INDEX_ROWS_SETTING, stock_features
 from closebell.marts.signals import signal_mart
 from closebell.marts.staging import stage_indices, stage_prices
 from closebell.ml.datasets import labelled_prices
@@ -173,3 +174,19 @@ def test_a_refresh_leaves_the_files_and_rows_of_earlier_dates(spark, odd_tables)
     transform.refresh_signals(warehouse, marts)
     assert marts.signals.read(before=LAST_DAY).inputFiles() == earlier.inputFiles()
     assert_same_rows(marts.signals.read(before=LAST_DAY), earlier)
+
+
+@pytest.mark.parametrize("piece_rows", [10, 20_000])
+def test_lanes_give_the_rows_of_plain_joins(spark, settings, odd_tables, piece_rows):
+    prices, stocks, indices = Market(spark, odd_tables).tables
+    sector = indices.groupBy("index_name").count().sort("count").tail(1)[0].index_name
+    relisted = with_sql(stocks.where("hash(symbol) % 2 = 0"), sector=f"'{sector} II'")
+    renamed = with_sql(indices, index_name="index_name || ' II'", sector_id="-1 - sector_id")
+    twice = prices, stocks.union(relisted), indices.union(renamed)
+    # Without an index match a price's two rows tie in the order, so either sector may come first.
+    expected = labelled_prices(*twice).drop("sector").toArrow()
+    settings(MIN_PIECE_ROWS_SETTING, piece_rows)
+    settings(SMALL_INDEX_ROWS_SETTING, 0)
+    assert_same_rows(labelled_prices(*twice).drop("sector"), expected)
+    features = stock_features(stage_prices(prices), stocks, stage_indices(indices))
+    assert_matches_sql(features, marts_sql.STOCK_METRICS, odd_tables)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrameWriter
 from closebell.feeds import companies, pages
 from closebell.functions.correlation import correlate
 from closebell.marts.daily import closing_prices
+from closebell.marts.features import SMALL_INDEX_ROWS_SETTING
 from closebell.marts.signals import signal_mart
 from closebell.ml.datasets import labelled_days
 from closebell.plans import forecast, transform
@@ -178,3 +179,10 @@ def test_one_write_fills_the_three_folders_of_the_training_sets(spark, market, w
         expected = sets.all_rows.read().where(f"split = '{split}'")
         assert expected.columns[-4:] == ["target", "split", "raw_features", "features"]
         assert_same_rows(spark.read.parquet(folder), expected)
+
+
+def test_a_large_index_table_costs_the_prices_no_shuffle(market, explained, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    settings(SMALL_INDEX_ROWS_SETTING, 0)
+    # One shuffle is for the stocks, which are not broadcast here, and one for all the rest.
+    assert shuffles_of("last_price", explained(market.mart)) == 2
