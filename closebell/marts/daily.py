@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from closebell.marts import features
 from closebell.marts.signals import MART_KEYS, trade_signals
 from closebell.marts.staging import stage_indices, staged_columns, usable_prices
+from closebell.operators.matching import left_join_within
 from closebell.operators.ranking import last_rows, summarize_last
 from closebell.operators.series import Series
 
@@ -41,17 +42,32 @@ def closing_indices(indices: DataFrame) -> DataFrame:
     return last_rows(stage_indices(indices), ["trade_date", "sector_name"], INDEX_ORDER)
 
 
-def signals_of_closes(closes: DataFrame, stocks: DataFrame, index_closes: DataFrame) -> DataFrame:
-    """Features and signals of daily closes.
+def signals_of_closes(
+    closes: DataFrame, stocks: DataFrame, index_closes: DataFrame, *also: str
+) -> DataFrame:
+    """Features and signals of daily closes, with any further columns of those.
 
     The joins come first, while the rows are narrow. The windows then leave the rows divided by
     symbol and sorted by date, which labels and other windows over the signals reuse.
     """
     joined = features.with_index(features.with_stock(closes, stocks), index_closes)
     rolled = joined.withColumns(features.rolling_columns(DAILY_SERIES.window()))
-    return trade_signals(features.with_ratios(rolled)).drop(*MART_KEYS)
+    return trade_signals(features.with_ratios(rolled), *also).drop(*MART_KEYS)
 
 
 def daily_mart(prices: DataFrame, stocks: DataFrame, indices: DataFrame) -> DataFrame:
     """The signal mart with one row per stock and quoted day, from the warehouse tables."""
     return signals_of_closes(closing_prices(prices), stocks, closing_indices(indices))
+
+
+def daily_mart_by_date(prices: DataFrame, stocks: DataFrame, indices: DataFrame) -> DataFrame:
+    """The same rows in order of their dates. The shuffle for that also serves the index join."""
+    listed = features.with_stock(closing_prices(prices), stocks)
+    keys = ["trade_date", "sector"]
+    joined = left_join_within(
+        listed.withColumns(features.rolling_columns(DAILY_SERIES.window())),
+        features.index_figures(closing_indices(indices), "trade_date"),
+        keys,
+        lambda rows: rows.repartitionByRange(*keys),
+    )
+    return trade_signals(features.with_ratios(joined)).drop(*MART_KEYS)

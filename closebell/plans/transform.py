@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closebell.marts.daily import daily_mart
+from closebell.marts.daily import daily_mart_by_date
 from closebell.marts.features import stock_features
 from closebell.marts.signals import signal_inputs, signal_mart, signals_since, with_signals
 from closebell.marts.staging import index_view, price_view
@@ -72,7 +72,8 @@ def build_signals(warehouse: MarketStore, marts: Marts) -> None:
 
 def build_daily_signals(warehouse: MarketStore, marts: Marts) -> None:
     """Rebuild the mart that has one row per stock and day, without any buffered index."""
-    marts.daily_signals.overwrite_by_day(daily_mart(*_sources(warehouse)), index_checksums={})
+    rows = daily_mart_by_date(*_sources(warehouse))
+    marts.daily_signals.overwrite_by_day(rows, in_order=True, index_checksums={})
     marts.register(marts.daily_signals)
 
 

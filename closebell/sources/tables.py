@@ -123,15 +123,18 @@ class Table:
         rows: DataFrame,
         sorted_by: str | None = None,
         finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        *,
+        in_order: bool = False,
         **notes: Any,
     ) -> None:
         """Replace all rows with a folder per day, so that any later read can skip other days.
 
         With ``sorted_by``, rows are written newest day first, and by that column within a day.
         ``finish`` gives each row its stored form after the shuffle, so what it adds is not moved.
+        Rows that come ``in_order`` of their days need no shuffle.
         """
         state, part = self._versions.current(), self._versions.new_part()
-        moved = self._dated(rows, in_order=bool(sorted_by))
+        moved = self._dated(rows, in_order or bool(sorted_by))
         if sorted_by:
             moved = moved.repartitionByRange(F.desc(DAY_FOLDER), sorted_by)
         rows = finish(moved.drop(DAY_FOLDER))

@@ -65,13 +65,14 @@ def keep_daily_signals(
             days = signals.days_of(stale)
             stored = history.read_days(days)
             closes = daily.closing_prices(batch.laid_over(stored) if batch else stored)
-            series = closes.join(stale, DAY, "semi").unionByName(
-                nearby.where("NOT is_stale").drop("is_stale"), allowMissingColumns=True
+            series = with_sql(closes.join(stale, DAY, "semi"), is_stale="true").unionByName(
+                nearby.where("NOT is_stale"), allowMissingColumns=True
             )
             indices = index_batch.laid_over(warehouse.indices.read_days(days))
-            computed = daily.signals_of_closes(series, stocks, daily.closing_indices(indices))
+            index_closes = daily.closing_indices(indices)
+            computed = daily.signals_of_closes(series, stocks, index_closes, "is_stale")
             others = signals.read_days(days).join(stale, DAY, "anti")
-            rows = others.unionByName(computed.join(stale, DAY, "semi"))
+            rows = others.unionByName(computed.where("is_stale").drop("is_stale"))
             signals.replace_days(days, rows, **notes)
 
     def apply(rows: DataFrame, _number: int) -> None:
@@ -85,8 +86,8 @@ def keep_daily_signals(
     noted = signals.notes().get("index_checksums", {})
     if not signals.exists():
         indices = index_batch.laid_over(warehouse.indices.read())
-        mart = daily.daily_mart(history.read(), stocks, indices)
-        signals.overwrite_by_day(mart, index_checksums=sums)
+        mart = daily.daily_mart_by_date(history.read(), stocks, indices)
+        signals.overwrite_by_day(mart, in_order=True, index_checksums=sums)
     elif revised := {date.fromisoformat(day) for day, _ in sums.items() ^ noted.items()}:
         recompute(signals.read_days(revised).select(*DAY), reach=0, index_checksums=sums)
     return run.start(snapshots, apply)

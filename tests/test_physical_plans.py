@@ -17,6 +17,7 @@ from closebell.marts.features import SMALL_INDEX_ROWS_SETTING
 from closebell.marts.signals import signal_mart
 from closebell.ml.datasets import labelled_days
 from closebell.plans import forecast, transform
+from closebell.plans.live import LiveJobs
 from closebell.queries.catalog import all_queries
 from closebell.queries.market import Market
 from closebell.schemas import INDICES, PRICES, STOCKS
@@ -186,3 +187,13 @@ def test_a_large_index_table_costs_the_prices_no_shuffle(market, explained, sett
     settings(SMALL_INDEX_ROWS_SETTING, 0)
     # One shuffle is for the stocks, which are not broadcast here, and one for all the rest.
     assert shuffles_of("last_price", explained(market.mart)) == 2
+
+
+def test_a_batch_shuffles_its_new_signals_only_to_their_dates(market, writes, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    market.create_warehouse()
+    LiveJobs(market, market.site).daily_signals()
+    first_build, batch = writes("daily_signals/data")
+    # The second shuffle of a batch is that of the stored rows which it leaves as they are.
+    assert (shuffles_of("sma_50", first_build), shuffles_of("sma_50", batch)) == (1, 2)
+    assert not shuffles_of("alpha_vs_sector", first_build)
