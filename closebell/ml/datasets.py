@@ -43,13 +43,19 @@ def with_labels(mart: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
     return _with_split(labelled, cutoff, label_known_on="trade_date")
 
 
-def skipped_rows(labelled: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """The labelled rows that are not complete, with the names of their null and NaN features."""
+def skipped_rows(
+    mart: DataFrame, features: Sequence[str] = FEATURES, cutoff: date = CUTOFF
+) -> DataFrame:
+    """The mart rows that are not complete, labelled, with the names of their null and NaN features.
+
+    The faults are named first, so that the features need not be shuffled for the labels.
+    """
     faults = {
         "null_features": names_where({name: f"{name} IS NULL" for name in features}),
         "nan_features": names_where({name: f"isnan({name})" for name in features}),
     }
-    rows = with_sql(labelled, **faults).where("coalesce(null_features, nan_features) IS NOT NULL")
+    labelled = with_labels(with_sql(mart, **faults), cutoff)
+    rows = labelled.where("coalesce(null_features, nan_features) IS NOT NULL")
     return rows.select(*MART_KEYS, *DAILY_KEYS, *faults, "target", "split")
 
 

@@ -80,13 +80,12 @@ def prepare_listing_skipped(
 
     Those rows have no part in the scaling, but still label the row before them.
     """
-    labelled = materialize(datasets.with_labels(mart, cutoff))
-    scaling, _ = concurrently(
+    sizes, _ = concurrently(
         registry.spark,
-        lambda: fit_scaling(labelled, features),
-        lambda: sets.skipped.overwrite(datasets.skipped_rows(labelled, features)),
+        lambda: prepare(mart, sets, registry, name, features, cutoff),
+        lambda: sets.skipped.overwrite(datasets.skipped_rows(mart, features, cutoff)),
     )
-    return _store_sets(datasets.complete_rows(labelled, features), scaling, sets, registry, name)
+    return sizes
 
 
 def prepare_leak_free(

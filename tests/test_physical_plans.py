@@ -197,3 +197,11 @@ def test_a_batch_shuffles_its_new_signals_only_to_their_dates(market, writes, se
     # The second shuffle of a batch is that of the stored rows which it leaves as they are.
     assert (shuffles_of("sma_50", first_build), shuffles_of("sma_50", batch)) == (1, 2)
     assert not shuffles_of("alpha_vs_sector", first_build)
+
+
+def test_listing_skipped_rows_makes_no_further_copy_of_the_mart(market, writes):
+    site, supplied = market.site, market.site.table("supplied")
+    supplied.overwrite(market.mart)
+    forecast.prepare_listing_skipped(supplied.read(), site.training_sets, site.registry)
+    assert not any("sma_50" in plan for plan in writes("/step-"))
+    assert shuffles_of("sma_20", *writes("training_sets")) == 1
