@@ -151,8 +151,11 @@ def _fitted(market: Market) -> tuple[DataFrame, Forecaster]:
 
 def _prepared(market: Market, stored_mart: DataFrame | None = None) -> Deployment:
     site = market.site
-    mart = materialize(market.mart) if stored_mart is None else stored_mart
-    forecast.prepare(mart, site.training_sets, site.registry)
+    if stored_mart is None:
+        table = site.table("signals_by_stock")
+        table.overwrite(market.mart)
+        stored_mart = table.read()
+    forecast.prepare(stored_mart, site.training_sets, site.registry)
     return site
 
 

@@ -6,6 +6,7 @@ import sys
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import DataFrameWriter
@@ -205,3 +206,16 @@ def test_listing_skipped_rows_makes_no_further_copy_of_the_mart(market, writes):
     forecast.prepare_listing_skipped(supplied.read(), site.training_sets, site.registry)
     assert not any("sma_50" in plan for plan in writes("/step-"))
     assert shuffles_of("sma_20", *writes("training_sets")) == 1
+
+
+def test_training_sets_are_prepared_from_a_compressed_table(spark, odd_tables, monkeypatch):
+    marts, prepare = [], forecast.prepare
+
+    def noted(mart, *places):
+        marts.append(mart)
+        return prepare(mart, *places)
+
+    monkeypatch.setattr(forecast, "prepare", noted)
+    all_queries()["prepare_training_sets"](spark, odd_tables)
+    stored = [pq.read_metadata(path.removeprefix("file://")) for path in marts[0].inputFiles()]
+    assert {file.row_group(0).column(0).compression for file in stored} == {"ZSTD"}
