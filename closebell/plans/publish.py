@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from closebell.functions.sql import summarize
 from closebell.marts import staging
-from closebell.marts.features import stock_features
+from closebell.marts.features import metrics_of, rolling_columns, with_history
 from closebell.marts.signals import trade_signals
 from closebell.sources.sql_schema import SqlSchema
 from closebell.warehouse.store import MarketStore
@@ -35,8 +35,10 @@ def publish_analytics(warehouse: MarketStore, schema: SqlSchema) -> None:
     price_view = staging.price_statement(warehouse.prices.statement())
     index_view = staging.index_statement(warehouse.indices.statement())
     prices, indices = map(warehouse.spark.sql, (price_view, index_view))
-    rows = stock_features(prices, warehouse.stocks.read(), indices)
-    features = schema.store(FEATURE_TABLE, rows.hint("rebalance", "trade_date"), "trade_date")
+    rolled = with_history(prices, warehouse.stocks.read(), indices, rolling_columns)
+    # The ratios would widen the shuffle by date, so they are added after it.
+    rows = metrics_of(rolled.hint("rebalance", "trade_date"))
+    features = schema.store(FEATURE_TABLE, rows, "trade_date")
     signals = schema.store(SIGNAL_TABLE, trade_signals(features.rows), "trade_date")
     schema.create()
     schema.publish_table(FEATURE_TABLE, features)

@@ -219,3 +219,9 @@ def test_training_sets_are_prepared_from_a_compressed_table(spark, odd_tables, m
     all_queries()["prepare_training_sets"](spark, odd_tables)
     stored = [pq.read_metadata(path.removeprefix("file://")) for path in marts[0].inputFiles()]
     assert {file.row_group(0).column(0).compression for file in stored} == {"ZSTD"}
+
+
+def test_published_ratios_are_added_after_the_shuffle_by_date(spark, odd_tables, writes):
+    all_queries()["publish_analytics_catalog"](spark, odd_tables)
+    (plan,) = writes("int_stock_metrics")
+    assert (shuffles_of("sma_50", plan), shuffles_of("volume_surge_ratio", plan)) == (1, 0)
