@@ -27,6 +27,8 @@ QUANTILE_LEVELS = 32
 MOST_LEVELS = QUANTILE_LEVELS + 1
 LEVEL_BITS = 16
 CELLS_PER_TASK = 15_000
+MOST_SMALL_TASKS = 24
+MOST_CELLS_PER_TASK = 250_000
 
 
 def weighted_cells(scaled: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -51,7 +53,7 @@ def weighted_cells(scaled: DataFrame, features: Sequence[str]) -> DataFrame:
     cells = materialize(
         summarize(placed, grid, target=ratio("sum(target)", "count(*)"), weight="count(*)")
     )
-    arranged = cells.repartition(math.ceil(cells.count() / CELLS_PER_TASK), *grid)
+    arranged = cells.repartition(_task_count(cells.count()), *grid)
     position = ", ".join(f"{_array(levels)}[int({name})]" for name, levels in grid.items())
     vector = array_to_vector(F.expr(f"array({position})")).alias("features")
     return arranged.sortWithinPartitions(*grid).select(vector, "target", "weight")
@@ -79,6 +81,12 @@ def quantile_levels(rows: DataFrame, values: Sequence[str]) -> dict[str, list[fl
     }
 
 
+def _task_count(cells: int) -> int:
+    """Each of a fit's passes starts every task anew, so tasks grow before they multiply further."""
+    small_tasks = min(math.ceil(cells / CELLS_PER_TASK), MOST_SMALL_TASKS)
+    return max(small_tasks, math.ceil(cells / MOST_CELLS_PER_TASK))
+
+
 def _edges(levels: Sequence[float]) -> list[float]:
     """Bucket bounds under which a value halfway between two levels goes down, as in a tree.
 

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor
 
 from closebell.functions.sql import day_literal, summarize, with_sql
@@ -180,3 +180,11 @@ def test_the_test_period_has_no_bearing_on_a_leak_free_train_set(spark, odd_tabl
         return sets.train.read().select("trade_date", "target", vector_to_array("features")[0])
 
     assert_same_rows(train_set(1), train_set(5))
+
+
+def test_many_cells_make_larger_tasks_instead_of_ever_more(spark):
+    values = f"array({', '.join(f'randn({100 * seed})' for seed in range(6))}) AS features"
+    rows = spark.range(400_000, numPartitions=8).selectExpr(values, "1D AS target")
+    cells = weighted_cells(rows.withColumn("features", array_to_vector("features")), "abcdef")
+    assert cells.rdd.getNumPartitions() == 24
+    assert cells.selectExpr("sum(weight)").first()[0] == 400_000
