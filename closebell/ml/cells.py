@@ -11,12 +11,12 @@ it sees, which is just where one cell ends, so the trees apply to the original v
 
 import math
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebell.functions.sql import is_finite, ratio, summarize, with_sql
@@ -37,16 +37,19 @@ def weighted_cells(scaled: DataFrame, features: Sequence[str]) -> DataFrame:
     The same rows give the same cells in the same order, however they are divided into files,
     and hence the same model. Without any rows there is one cell that says that nothing changes.
     """
-    if scaled.isEmpty():
-        one_row = scaled.sparkSession.range(1, numPartitions=1)
+    scores = {name: F.col("scores")[place] for place, name in enumerate(features)}
+    return cells_of_scores(scaled.withColumn("scores", vector_to_array("features")), scores)
+
+
+def cells_of_scores(train: DataFrame, scores: Mapping[str, Column]) -> DataFrame:
+    """The ``weighted_cells`` of rows whose scaled features are columns instead of a vector."""
+    if train.isEmpty():
+        one_row = train.sparkSession.range(1, numPartitions=1)
         nothing = one_row.selectExpr("0D AS target", "1D AS weight")
-        return nothing.withColumn("features", array_to_vector(F.lit([0.0] * len(features))))
+        return nothing.withColumn("features", array_to_vector(F.lit([0.0] * len(scores))))
 
-    values = [f"z_{name}" for name in features]
-    rows = with_sql(
-        scaled.withColumn("scores", vector_to_array("features")),
-        **{name: f"nanvl(scores[{place}], 0)" for place, name in enumerate(values)},
-    )
+    known = {f"z_{name}": F.nanvl(score, F.lit(0.0)) for name, score in scores.items()}
+    rows, values = train.withColumns(known), list(known)
     grid = quantile_levels(rows, values)
     edges = [_edges(levels) for levels in grid.values()]
     placed = Bucketizer(splitsArray=edges, inputCols=values, outputCols=list(grid)).transform(rows)

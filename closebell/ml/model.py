@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from closebell.ml.cells import MOST_LEVELS, weighted_cells
+from closebell.ml.cells import MOST_LEVELS, cells_of_scores
 from closebell.ml.datasets import FEATURES, complete_rows
 
 
@@ -45,6 +46,13 @@ def features_of(scaling: PipelineModel) -> list[str]:
     return scaling.stages[0].getInputCols()
 
 
+def scaled_columns(scaling: PipelineModel) -> dict[str, Column]:
+    """The values that a fitted scaling gives each feature, without building a vector per row."""
+    scaler = scaling.stages[1]
+    figures = zip(features_of(scaling), map(float, scaler.mean), map(float, scaler.std))
+    return {name: (F.col(name) - mean) * (1 / std if std else 0.0) for name, mean, std in figures}
+
+
 def fit_scaling(rows: DataFrame, features: Sequence[str] = FEATURES) -> PipelineModel:
     """Fit the step that adds the vectors ``raw_features`` and, standardized, ``features``.
 
@@ -80,6 +88,5 @@ def fit_forecaster(
     train: DataFrame, scaling: PipelineModel, settings: TreeSettings = TreeSettings()
 ) -> Forecaster:
     """Fit trees to the labelled rows that have all the features of a fitted scaling."""
-    features = features_of(scaling)
-    cells = weighted_cells(scaling.transform(complete_rows(train, features)), features)
+    cells = cells_of_scores(complete_rows(train, features_of(scaling)), scaled_columns(scaling))
     return Forecaster(scaling, fit_trees(cells, settings))

@@ -13,7 +13,7 @@ from closebell.ml import second_tier
 from closebell.ml.cells import MOST_LEVELS, QUANTILE_LEVELS, quantile_levels, weighted_cells
 from closebell.ml.datasets import CUTOFF, FEATURES
 from closebell.ml.evaluation import masking_importances, rmse
-from closebell.ml.model import TreeSettings, fit_forecaster, fit_scaling
+from closebell.ml.model import TreeSettings, fit_forecaster, fit_scaling, scaled_columns
 from closebell.ml.monitoring import accuracy_by_day
 from closebell.ml.registry import Registry
 from closebell.plans import forecast
@@ -188,3 +188,13 @@ def test_many_cells_make_larger_tasks_instead_of_ever_more(spark):
     cells = weighted_cells(rows.withColumn("features", array_to_vector("features")), "abcdef")
     assert cells.rdd.getNumPartitions() == 24
     assert cells.selectExpr("sum(weight)").first()[0] == 400_000
+
+
+def test_a_fit_scales_plain_columns_to_exactly_the_values_of_the_vectors(rows, monkeypatch):
+    rows = with_sql(rows, flat="3D")
+    scaling = fit_scaling(rows, ["x", "y", "flat", "id", "target"])
+    vectors = scaling.transform(rows).select(vector_to_array("features")).collect()
+    columns = rows.select(*scaled_columns(scaling).values()).collect()
+    assert sorted(map(list, columns)) == sorted(vector for (vector,) in vectors)
+    monkeypatch.setattr(scaling, "transform", None)
+    assert fit_forecaster(rows, scaling, TreeSettings(1, 1)).trees.numFeatures == 5
