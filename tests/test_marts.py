@@ -15,7 +15,7 @@ from closebell.marts.features import SMALL_INDEX_ROWS_SETTING, stock_features
 from closebell.marts.signals import signal_mart
 from closebell.marts.staging import stage_indices, stage_prices
 from closebell.ml.datasets import labelled_prices
-from closebell.operators.series import MIN_PIECE_ROWS_SETTING
+from closebell.operators.series import MIN_PIECE_ROWS_SETTING, TASK_ROWS_SETTING
 from closebell.plans import transform
 from closebell.plans.sync import sync
 from closebell.queries import marts_sql, models, models_sql
@@ -190,3 +190,28 @@ def test_lanes_give_the_rows_of_plain_joins(spark, settings, odd_tables, piece_r
     assert_same_rows(labelled_prices(*twice).drop("sector"), expected)
     features = stock_features(stage_prices(prices), stocks, stage_indices(indices))
     assert_matches_sql(features, marts_sql.STOCK_METRICS, odd_tables)
+
+
+@pytest.mark.parametrize("small_index_rows", [0, 1_000])
+@pytest.mark.parametrize("polled_rows", [0, 2_000])
+def test_more_prices_get_more_tasks_instead_of_larger_sorts(
+    spark, settings, small_index_rows, polled_rows
+):
+    days = [{"price": 1.0 + n, "volume": n, "change_percentage": n / 4} for n in range(10)]
+    symbols = [f"S{n}" for n in range(400)]
+    rows = [row for symbol in symbols for row in series(symbol, *days)]
+    rows += series("S0", *days) * (polled_rows // len(days))
+    tables = (
+        stage_prices(price_table(spark, rows)),
+        tea_stocks(spark, **dict.fromkeys(symbols[:60], 1e6)),
+        stage_indices(tea_index(spark, (1, 0.5), (1, 0.25), (7, 2.0))),
+    )
+    settings("spark.sql.shuffle.partitions", 1)
+    settings(SMALL_INDEX_ROWS_SETTING, small_index_rows)
+    expected = stock_features(*tables).toArrow()
+    settings(MIN_PIECE_ROWS_SETTING, 100)
+    settings(TASK_ROWS_SETTING, 500)
+    features = with_sql(stock_features(*tables), task="spark_partition_id()").toArrow()
+    assert max(features["task"].value_counts().field("counts").to_pylist()) < 1_500
+    keys = [("fact_id", "ascending"), ("sector_id", "ascending")]
+    assert features.drop("task").sort_by(keys).to_pylist() == expected.sort_by(keys).to_pylist()
